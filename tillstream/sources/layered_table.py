@@ -1,0 +1,172 @@
+"""A table on plain Parquet that takes upserts atomically, without being rewritten for each one."""
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillstream.sources import folders
+from tillstream.sources.parquet import empty_frame
+
+Merge = Callable[[DataFrame], DataFrame]
+
+_LAYER_NAME = re.compile(r"versions-(\d+)-(\d+)-\w+")
+
+
+@dataclass(frozen=True)
+class _Layer:
+    path: str
+    first: int
+    last: int
+
+
+def keep_greatest(keys: Sequence[str], progress: str) -> Merge:
+    """A merge that keeps, for each key, the row in which an ever-growing column is greatest."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [F.max_by(name, progress).alias(name) for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*values)
+
+    return merge
+
+
+class LayeredTable:
+    """Numbered commits, stored as a few Parquet folders that each cover a run of versions.
+
+    A commit writes one new folder, which counts once Spark has marked it complete. Nothing is
+    changed in place, so a stop at any moment leaves the previous version intact.
+
+    The new folder takes in the youngest ones as long as they are small next to what it already
+    holds. A small table is thus always a single folder with one row per key. A large one is a
+    logarithmic number of folders, and a row is rewritten a logarithmic number of times.
+
+    Args:
+        schema: The columns, as DDL.
+        merge: Reduces rows to one per key, whatever their order. Without it, commits append.
+        live: Tells rows that are in the table from those that record the removal of a key.
+        sort_by: The column that reads filter on, so that Parquet statistics skip the rest.
+        small_bytes: A folder up to this size is always taken in by the next commit.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge | None = None,
+        *,
+        live: Column | None = None,
+        sort_by: str | None = None,
+        small_bytes: int = 16 << 20,
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+        self._merge = merge
+        self._live = F.lit(True) if live is None else live
+        self._sort_by = sort_by
+        self._small_bytes = small_bytes
+
+    def version(self) -> int:
+        """The number of the last commit; -1 before the first."""
+        layers = self._layers()
+        return layers[0].last if layers else -1
+
+    def read(self, where: Column | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a version.
+
+        ``where`` is applied to the stored rows ahead of the merge, so that it reaches the scan. If
+        it accepts a row, it must accept the later rows of the same key too.
+        """
+        layers = self._layers(before)
+        rows = self._scan(layers)
+        if where is not None:
+            rows = rows.where(where)
+        return (self._merged(rows) if len(layers) > 1 else rows).where(self._live)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows with the given key values. Other rows are not merged."""
+        layers = self._layers()
+        rows = self._scan(layers).join(keys, keys.columns, "left_semi")
+        return (self._merged(rows) if len(layers) > 1 else rows).where(self._live)
+
+    def commit(self, changes: DataFrame, version: int | None = None) -> None:
+        """Merge in changes, at most one row per key, as the next version or as the one given.
+
+        Giving the last version again redoes that commit, which makes a stream's replay harmless.
+        """
+        version = self._checked(version)
+        layers = self._layers(before=version)
+        taken = self._worth_rewriting(layers)
+        kept = layers[len(taken) :]
+        rows = changes.to(self._schema)
+        if taken:
+            rows = self._merged(rows.unionByName(self._scan(taken)))
+        if kept:
+            self._write(rows, kept[0].last + 1, version)
+        else:
+            self._write(rows.where(self._live), 0, version)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Commit rows as the whole content of the table."""
+        self._write(rows.to(self._schema), 0, self._checked(version))
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that neither a read nor a replay needs any more, for housekeeping to expire."""
+        version = self.version()
+        needed = {*self._layers(), *self._layers(before=version)}
+        return [
+            layer.path for layer in self._listed() if layer not in needed and layer.last <= version
+        ]
+
+    def _checked(self, version: int | None) -> int:
+        stored = self.version()
+        if version is not None and version < stored:
+            raise ValueError(f"{self._path} is at version {stored} and cannot go back to {version}")
+        return stored + 1 if version is None else version
+
+    def _listed(self) -> list[_Layer]:
+        names = map(_LAYER_NAME.fullmatch, folders.child_names(self._spark, self._path))
+        return [_Layer(f"{self._path}/{name[0]}", int(name[1]), int(name[2])) for name in names if name]
+
+    def _layers(self, before: int | None = None) -> list[_Layer]:
+        """The complete folders that together cover every version once, youngest first."""
+        chain: list[_Layer] = []
+        for layer in sorted(self._listed(), key=lambda layer: -layer.last):
+            if chain:
+                fits = layer.last == chain[-1].first - 1
+            else:
+                fits = before is None or layer.last < before
+            if fits and folders.exists(self._spark, f"{layer.path}/_SUCCESS"):
+                chain.append(layer)
+        if chain and chain[-1].first > 0:
+            raise FileNotFoundError(f"{self._path} lacks the versions before {chain[-1].first}")
+        return chain
+
+    def _worth_rewriting(self, layers: Sequence[_Layer]) -> list[_Layer]:
+        """The youngest layers, up to the oldest that is small or no larger than those above it."""
+        count = above = 0
+        for depth, layer in enumerate(layers, start=1):
+            size = folders.size_in_bytes(self._spark, layer.path)
+            if size <= max(self._small_bytes, above):
+                count = depth
+            above += size
+        return list(layers[:count])
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(layer.path for layer in layers))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows if self._merge is None else self._merge(rows).to(self._schema)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._path}/versions-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
