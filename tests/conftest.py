@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import deliver
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,18 @@ def spark() -> Iterator[SparkSession]:
 def samples() -> Path:
     """The folder that holds the sample data folders ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """In turn: realistic data, data made of hard cases, and tables without rows."""
+    if request.param == "sample":
+        return str(request.getfixturevalue("samples") / "sf0.01")
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    return deliver(tmp_path_factory.mktemp("empty"))

@@ -139,10 +139,18 @@ def deliver(data_dir: Path, **tables: Iterable[dict]) -> str:
         folder = data_dir / f"{table}.parquet"
         if table in tables or not folder.exists():
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow(table, tables.get(table, [])), folder / f"{uuid4().hex}.parquet")
+            pq.write_table(arrow(table, tables.get(table, [])), folder / "_incoming")
+            (folder / "_incoming").rename(folder / f"{uuid4().hex}.parquet")
     return str(data_dir)
 
 
+def forget_last_commit(progress: Path) -> None:
+    """Leave a stream as a stop would just after its last micro-batch had written its output."""
+    last = max(int(path.name) for path in (progress / "commits").glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (progress / "commits" / name).unlink(missing_ok=True)
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the raw tables of a data folder."""
     with duckdb.connect() as database:
@@ -163,9 +171,9 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Both have the same columns and types, and the same rows as often, in any order."""
     actual = result.toArrow()
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), (actual.schema, expected.schema)
     got, wanted = Counter(rows(actual)), Counter(rows(expected))
-    assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], [])
+    assert got == wanted, f"surplus {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}"
 
 
 @contextmanager

@@ -1,0 +1,98 @@
+"""Tables that take upserts, and the merges built on them."""
+
+import random
+import shutil
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tests import awkward
+from tests.support import assert_same, deliver, events, orders, rows, run_sql
+from tillstream.jobs import merges
+from tillstream.plans.sql import statements
+from tillstream.sources import layered_table
+from tillstream.sources.layered_table import LayeredTable, keep_greatest
+
+
+def stock(spark, path):
+    newest = keep_greatest(["key"], "step")
+    schema = "key bigint, step int, units int"
+    return LayeredTable(spark, str(path), schema, newest, live=F.col("units") > 0)
+
+
+def changes(spark, keys: range, step: int, units: int):
+    ids = spark.range(keys.start, keys.stop, numPartitions=1).toDF("key")
+    return ids.withColumns({"step": F.lit(step), "units": F.lit(units)})
+
+
+def test_many_commits_read_like_a_dictionary_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "SMALL_BYTES", 0)
+    table, expected, choices = stock(spark, tmp_path), {}, random.Random(1)
+    for step in range(20):
+        first, units = choices.randrange(8), choices.randrange(3)
+        table.commit(changes(spark, range(first, first + 3), step, units))
+        expected |= dict.fromkeys(range(first, first + 3), units)
+        assert dict(rows(table.read().drop("step"))) == {k: v for k, v in expected.items() if v}
+        for folder in table.obsolete_folders():
+            shutil.rmtree(folder)
+        assert len(list(tmp_path.iterdir())) <= 7
+
+
+def test_a_small_change_does_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "SMALL_BYTES", 10_000)
+    table = stock(spark, tmp_path)
+    table.commit(changes(spark, range(100_000), 0, 1))
+    for step in (1, 2, 3):
+        table.commit(changes(spark, range(step), step, 0))
+    assert [spark.read.parquet(str(f)).count() for f in sorted(tmp_path.iterdir())] == [100_000, 1, 2, 3]
+    assert table.read().count() == 100_000 - 3
+
+
+def test_a_small_table_is_one_plain_folder_without_removed_keys(spark, tmp_path):
+    table = stock(spark, tmp_path)
+    table.commit(changes(spark, range(3), 0, 5))
+    table.commit(changes(spark, range(2), 1, 0))
+    assert rows(spark.read.parquet(str(max(tmp_path.iterdir())))) == [(2, 0, 5)]
+
+
+def test_a_failed_commit_leaves_the_previous_version(spark, tmp_path):
+    table = stock(spark, tmp_path)
+    table.commit(changes(spark, range(1), 0, 5))
+    with pytest.raises(PySparkException):
+        table.commit(changes(spark, range(9), 1, 6).withColumn("units", F.raise_error("stopped")))
+    assert (table.version(), rows(table.read())) == (0, [(0, 0, 5)])
+    table.commit(changes(spark, range(1), 1, 6))
+    assert (table.version(), rows(table.read())) == (1, [(0, 1, 6)])
+
+
+def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
+    log = LayeredTable(spark, str(tmp_path), "id bigint")
+    for version in (0, 1, 1):
+        log.commit(spark.range(1), version)
+    assert rows(log.read()) == [(0,), (0,)]
+    with pytest.raises(ValueError, match="cannot go back"):
+        log.commit(spark.range(1), 0)
+
+
+def test_a_missing_layer_is_an_error_and_not_a_smaller_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "SMALL_BYTES", 0)
+    table = stock(spark, tmp_path)
+    for step in range(2):
+        table.commit(changes(spark, range(step, step + 1), step, 1))
+    shutil.rmtree(min(tmp_path.iterdir()))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
+def test_merges_ignore_the_order_of_loads_and_repeated_loads(spark, tmp_path):
+    tables = awkward.tables(seed=2)
+    for part in (2, 0, 2, 1):
+        load = orders(spark, *tables["transaction_events"][part::3])
+        merges.upsert_transaction_status(load, f"{tmp_path}/status")
+        merges.merge_dimensions(load, events(spark, *tables["user_events"][part::3]), str(tmp_path))
+
+    data, sql = deliver(tmp_path / "data", **tables), statements()
+    status = merges.status_table(spark, f"{tmp_path}/status").read()
+    assert_same(status, run_sql(data, sql["upsert_transaction_status"]))
+    assert_same(merges.read_dimensions(spark, str(tmp_path)), run_sql(data, sql["merge_dimensions"]))

@@ -10,10 +10,12 @@ from string import Template
 _FOLDER = Path(__file__).parent
 
 
+def expand(statement: str) -> str:
+    """A statement with the shared expressions that it names written out."""
+    shared = {path.stem: path.read_text().strip() for path in _FOLDER.glob("shared/*.sql")}
+    return Template(statement).safe_substitute(shared)
+
+
 def statements(folder: Path = _FOLDER) -> dict[str, str]:
     """The complete statement of every ``<report>.sql`` in a folder, by report."""
-    shared = {path.stem: path.read_text().strip() for path in _FOLDER.glob("shared/*.sql")}
-    return {
-        path.stem: Template(path.read_text()).safe_substitute(shared)
-        for path in sorted(folder.glob("*.sql"))
-    }
+    return {path.stem: expand(path.read_text()) for path in sorted(folder.glob("*.sql"))}

@@ -21,6 +21,8 @@ from tillstream.schemas import ENVELOPE, LANDING_FILE
 from tillstream.sources import folders
 from tillstream.sources.parquet import empty_frame
 
+LAYOUTS = ("lines", "arrays", "parquet")
+
 _LINES = "value string, batch_id string"
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 

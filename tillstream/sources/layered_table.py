@@ -14,6 +14,9 @@ from tillstream.sources.parquet import empty_frame
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# A folder up to this size is always taken in by the next commit.
+SMALL_BYTES = 16 << 20
+
 _LAYER_NAME = re.compile(r"versions-(\d+)-(\d+)-\w+")
 
 
@@ -49,7 +52,6 @@ class LayeredTable:
         merge: Reduces rows to one per key, whatever their order. Without it, commits append.
         live: Tells rows that are in the table from those that record the removal of a key.
         sort_by: The column that reads filter on, so that Parquet statistics skip the rest.
-        small_bytes: A folder up to this size is always taken in by the next commit.
     """
 
     def __init__(
@@ -61,7 +63,6 @@ class LayeredTable:
         *,
         live: Column | None = None,
         sort_by: str | None = None,
-        small_bytes: int = 16 << 20,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -69,7 +70,6 @@ class LayeredTable:
         self._merge = merge
         self._live = F.lit(True) if live is None else live
         self._sort_by = sort_by
-        self._small_bytes = small_bytes
 
     def version(self) -> int:
         """The number of the last commit; -1 before the first."""
@@ -152,7 +152,7 @@ class LayeredTable:
         count = above = 0
         for depth, layer in enumerate(layers, start=1):
             size = folders.size_in_bytes(self._spark, layer.path)
-            if size <= max(self._small_bytes, above):
+            if size <= max(SMALL_BYTES, above):
                 count = depth
             above += size
         return list(layers[:count])

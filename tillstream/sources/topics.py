@@ -27,23 +27,18 @@ class MessageLog(Protocol):
 class KafkaLog:
     """A Kafka cluster. Spark's ``spark-sql-kafka-0-10`` package must be on the class path.
 
-    ``starting_offsets`` applies only until a run has stored its position. ``options`` go to the
-    connector as they are, such as ``maxOffsetsPerTrigger`` or ``minPartitions``, which spreads a
-    hot partition over several tasks.
+    ``options`` go to the connector as they are. The very first run starts at the latest offsets
+    unless ``startingOffsets`` says otherwise; ``maxOffsetsPerTrigger`` bounds a micro-batch, and
+    ``minPartitions`` spreads a hot partition over several tasks.
     """
 
     bootstrap_servers: str
-    starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
     sink_format: ClassVar[str] = "kafka"
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        records = spark.readStream.load(
-            format="kafka",
-            subscribe=",".join(topics),
-            startingOffsets=self.starting_offsets,
-            **self.sink_options(),
-        )
+        reader = spark.readStream.format("kafka").options(**self.sink_options())
+        records = reader.option("subscribe", ",".join(topics)).load()
         names = {"partition": "partition_id", "offset": "log_offset", "timestamp": "broker_time"}
         return records.withColumnsRenamed(names).to(MESSAGE)
 
