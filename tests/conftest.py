@@ -18,7 +18,9 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-Xms3g -XX:+AlwaysPreTouch")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -164,10 +164,10 @@ def test_a_batch_that_arrives_in_pieces_lists_each_member_once(stream_in, gold,
 def test_a_restart_completes_a_batch_that_stopped_between_tables(stream_in, stored, monkeypatch):
     write = storage.write_gold_table
 
-    def fail_on_some(rows, gold, table, piece):
+    def fail_on_some(rows, gold, table, *how):
         if table in ("dim_users", "fact_transactions"):
             raise OSError("the disk is full")
-        write(rows, gold, table, piece)
+        write(rows, gold, table, *how)
 
     stream_in(envelope("b1", event()))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -2,7 +2,8 @@
 
 Spark's JSON parsers stop after the first value, so they accept two payloads glued together or one
 followed by rubbish. The functions here parse the text inside a frame that ends in a marker: the
-marker arrives in its place only if the text was exactly one value. That costs no second parse.
+marker arrives in its place only if the text was exactly one value. That costs no second parse. The
+marker is a hash of the text, so a payload cannot close the frame with a marker of its own.
 """
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_END = "_frame_end"
+
 
 def utf8_text(value: Column) -> Column:
     """Bytes as text; null if they are not valid UTF-8. Bad bytes are never replaced."""
@@ -19,7 +22,7 @@ def utf8_text(value: Column) -> Column:
 
 def json_elements(text: Column, element_type: str = "string") -> Column:
     """The elements of a JSON array, as ``string`` or ``variant``; null unless it is complete."""
-    marker = F.xxhash64(text).cast("string")
+    marker = _marker(text)
     framed = F.concat(F.lit("["), text, F.lit(",["), marker, F.lit("]]"))
     parsed = F.from_json(framed, f"array<array<{element_type}>>", _STRICT)
     intact = F.filter(
@@ -29,13 +32,18 @@ def json_elements(text: Column, element_type: str = "string") -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text is exactly one complete JSON value of any kind. Never null."""
-    return F.array_size(json_elements(F.concat(F.lit("["), text, F.lit("]")))).eqNullSafe(1)
+    """Whether a text is exactly one complete JSON value of any kind. Never null.
+
+    Objects, the usual case, are checked by a parse that skips every field and builds nothing.
+    """
+    objects = F.array_size(_intact_frames(text, StructType()))
+    values = F.array_size(json_elements(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.when(is_object(text), objects).otherwise(values).eqNullSafe(1)
 
 
 def is_object(json_text: Column) -> Column:
     """Whether a JSON value is an object."""
-    return json_text.rlike(r"\A[ \t\r\n]*\{")
+    return F.startswith(json_text, F.lit("{")) | json_text.rlike(r"\A[ \t\r\n]*\{")
 
 
 def decoded_records(value: Column, schema: StructType) -> Column:
@@ -45,23 +53,8 @@ def decoded_records(value: Column, schema: StructType) -> Column:
     ``schema``. Missing fields are null, unknown ones are ignored and text fields take any value.
     Exploding the array drops bad payloads with a single parse, where a filter would parse again.
     """
-    item = StructType([*schema.fields, StructField("_frame_end", StringType())])
-    frame = StructType([StructField("_frame", ArrayType(item)), StructField("error", StringType())])
-    framed = F.concat(F.lit('{"_frame":['), utf8_text(value), F.lit(',{"_frame_end":""}]}'))
-    parsed = F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "error"})
-
-    def is_intact(result: Column) -> Column:
-        items = result["_frame"]
-        return (
-            result["error"].isNull()
-            & (F.array_size(items) == 2)
-            & F.get(items, 0).isNotNull()
-            & F.get(items, 1)["_frame_end"].isNotNull()
-        )
-
     return F.transform(
-        F.filter(F.array(parsed), is_intact),
-        lambda result: result["_frame"][0].dropFields("_frame_end"),
+        _intact_frames(value, schema), lambda frame: frame["items"][0].dropFields(_END)
     )
 
 
@@ -81,3 +74,29 @@ def encode_json(record: Column, key: Column, topic: str) -> Column:
         F.nullif(key, F.lit("")).cast("binary").alias("key"),
         F.to_json(record, {"ignoreNullFields": "true"}).cast("binary").alias("value"),
     )
+
+
+def _marker(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
+
+
+def _intact_frames(value: Column, schema: StructType) -> Column:
+    """An array holding the parsed frame, if the payload in it is one object that fits a schema."""
+    item = StructType([*schema.fields, StructField(_END, StringType())])
+    frame = StructType([StructField("items", ArrayType(item)), StructField("error", StringType())])
+    marker = _marker(value)
+    framed = F.concat(
+        F.lit('{"items":['), utf8_text(value), F.lit(f',{{"{_END}":"'), marker, F.lit('"}]}')
+    )
+    parsed = F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "error"})
+
+    def is_intact(result: Column) -> Column:
+        items = result["items"]
+        return (
+            result["error"].isNull()
+            & (F.array_size(items) == 2)
+            & F.get(items, 0).isNotNull()
+            & (F.get(items, 1)[_END] == marker)
+        )
+
+    return F.filter(F.array(parsed), is_intact)

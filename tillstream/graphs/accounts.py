@@ -16,20 +16,16 @@ def linked_accounts(transactions: DataFrame) -> DataFrame:
     Addresses match without outer spaces and letter case, and only if they are complete. Each user
     is linked to the smallest user of an address, so a busy pick-up point adds one edge per user.
     """
-    transactions = having(transactions, "user_id")
     parts = [F.lower(F.trim(F.col("shipping_address")[name])).alias(name) for name in _ADDRESS]
-    shipments = (
-        transactions.select("user_id", *parts)
-        .distinct()
-        .where(all_present(F.nullif(F.col(name), F.lit("")) for name in _ADDRESS))
-    )
-    hubs = shipments.groupBy(*_ADDRESS).agg(F.min("user_id").alias("parent"))
-    edges = lookup_join(shipments, hubs, _ADDRESS).select(F.col("user_id").alias("node"), "parent")
+    shipments = materialize(having(transactions, "user_id").select("user_id", *parts).distinct())
+    usable = shipments.where(all_present(F.nullif(F.col(name), F.lit("")) for name in _ADDRESS))
+    hubs = usable.groupBy(*_ADDRESS).agg(F.min("user_id").alias("parent"))
+    edges = lookup_join(usable, hubs, _ADDRESS).select(F.col("user_id").alias("node"), "parent")
 
     roots = connected_components(edges).toDF("user_id", "root")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     members = (
-        transactions.select("user_id")
+        shipments.select("user_id")
         .distinct()
         .join(roots, "user_id", "left")
         .select("user_id", F.coalesce("root", "user_id").alias("group_id"))
@@ -84,7 +80,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _crossings(edges: DataFrame) -> DataFrame:
     """Nodes that have a parent and another edge. Without any, each component is one star."""
-    ends = edges.unpivot([], ["node", "parent"], "end", "id").groupBy("id")
-    return ends.agg((F.bool_or(F.col("end") == "node") & (F.count("*") > 1)).alias("open")).where(
-        "open"
-    )
+    is_crossing = F.bool_or(F.col("end") == "node") & (F.count("*") > 1)
+    ends = edges.unpivot([], ["node", "parent"], "end", "id")
+    return ends.groupBy("id").agg(is_crossing.alias("is_crossing")).where("is_crossing")

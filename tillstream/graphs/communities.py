@@ -1,6 +1,6 @@
 """Shelves that follow demand: communities of products that are bought with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_if, sum_or_zero
@@ -30,11 +30,11 @@ def product_communities(
     """
     items = materialize(basket_items(transactions))
     catalogue = numbered_catalogue(items)
-    edges = _edges(lookup_join(items, catalogue, ["product_id"]))
-    with cached(edges):
+    with cached(_edges(lookup_join(items, catalogue, ["product_id"]))) as edges:
         shelves = _local_moving(edges, max_sweeps, unsettled)
 
-    placed = catalogue.join(shelves, "node", "left").withColumn("shelf", F.coalesce("shelf", "node"))
+    shelf = F.coalesce("shelf", "node")
+    placed = catalogue.join(shelves, "node", "left").withColumn("shelf", shelf)
     names = placed.groupBy("shelf").agg(
         F.min_by("product_id", "node").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -44,12 +44,13 @@ def product_communities(
 
 
 def _edges(members: DataFrame) -> DataFrame:
-    """``(node, neighbour, weight)`` in both directions, and a weightless loop on every node.
+    """``(node, neighbour, weight, degree)`` in both directions, and a weightless loop on each node.
 
     A small basket links its products directly. A large one becomes a node of its own that they all
-    link to, so it adds as many edges as it has products.
+    link to, so it adds as many edges as it has products. The edges are summed per pair and then
+    partitioned by node, which spares every sweep a shuffle.
     """
-    blocks = in_blocks(members, "node")
+    blocks = materialize(in_blocks(members, "node"))
     is_small = F.col("size") <= BLOCK
     direct = pairs_within_blocks(blocks.where(is_small)).select(
         "a", "b", F.floor(_UNIT / (F.col("size") - 1)).alias("weight")
@@ -58,15 +59,20 @@ def _edges(members: DataFrame) -> DataFrame:
     spokes = blocks.where(~is_small).select(
         basket_node.alias("a"), F.explode("members").alias("b"), F.lit(_UNIT).alias("weight")
     )
-    links = direct.unionByName(spokes).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
     a, b, weight, none = F.col("a"), F.col("b"), F.col("weight"), F.lit(0).cast("long")
     directed = F.stack(F.lit(4), *(a, b, weight), *(b, a, weight), *(a, a, none), *(b, b, none))
-    return links.select(directed.alias("node", "neighbour", "weight")).distinct()
+    return (
+        direct.unionByName(spokes)
+        .select(directed.alias("node", "neighbour", "weight"))
+        .groupBy("node", "neighbour")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node")))
+    )
 
 
 def _local_moving(edges: DataFrame, max_sweeps: int, unsettled: float) -> DataFrame:
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    state = materialize(degrees.withColumn("shelf", F.col("node")))
+    alone = edges.where(F.col("node") == F.col("neighbour"))
+    state = materialize(alone.select("node", "degree", F.col("node").alias("shelf")))
     nodes, all_weight = state.agg(F.count("*"), sum_or_zero("degree")).first()
     for sweep in range(max_sweeps):
         # A quarter of the nodes waits each time; otherwise neighbours swap places for ever.
@@ -85,17 +91,23 @@ def _local_moving(edges: DataFrame, max_sweeps: int, unsettled: float) -> DataFr
 
 
 def _best_shelves(edges: DataFrame, state: DataFrame, nodes: int, all_weight: int) -> DataFrame:
-    around = state.select(F.col("node").alias("neighbour"), F.col("shelf").alias("option"), "degree")
-    volumes = around.groupBy("option").agg(F.sum("degree").alias("volume"))
+    """Each node's current ``shelf``, found through its loop, and the ``best`` one for it."""
+    volumes = state.groupBy("shelf").agg(F.sum("degree").alias("volume"))
+    around = lookup_join(state, volumes, ["shelf"], lookup_rows=nodes).select(
+        F.col("node").alias("neighbour"), F.col("shelf").alias("option"), "volume"
+    )
     options = (
         lookup_join(edges, around, ["neighbour"], lookup_rows=nodes)
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
-        .transform(lookup_join, volumes, ["option"], lookup_rows=nodes)
-        .transform(lookup_join, state, ["node"], lookup_rows=nodes)
+        .groupBy("node", "degree", "option", "volume")
+        .agg(
+            F.sum("weight").alias("pull"),
+            F.bool_or(F.col("node") == F.col("neighbour")).alias("stays"),
+        )
     )
-    stays = F.col("option") == F.col("shelf")
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * (others / all_weight)
-    best = F.max_by("option", F.struct(gain, stays, -F.col("option")))
-    return options.groupBy("node", "degree", "shelf").agg(best.alias("best"))
+    return options.groupBy("node", "degree").agg(
+        F.max(F.when(stays, F.col("option"))).alias("shelf"),
+        F.max_by("option", F.struct(gain, stays, -F.col("option"))).alias("best"),
+    )

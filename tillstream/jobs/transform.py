@@ -1,59 +1,88 @@
 """From the landing zone to gold, a whole batch at a time."""
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.operators.envelopes import route_transactions, route_user_events
-from tillstream.operators.facts import fact_transactions, fact_user_events
+from tillstream.operators import facts
+from tillstream.operators.envelopes import record_of
 from tillstream.operators.landing_files import newest_file
-from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS
-from tillstream.session import run_together
-from tillstream.sources.gold import write_empty_star, write_star
-from tillstream.sources.landing import LandingFolder
+from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, TRANSACTION_TOPIC, USER_TOPIC
+from tillstream.session import cached
+from tillstream.sources.gold import TABLES, write_empty_batches, write_gold
+from tillstream.sources.landing import Landing, open_landing
 
+# A backfill loads this many batches in one pass: a day's worth at one batch every three minutes.
+BATCHES_PER_PASS = 480
 
-def load_envelopes(envelopes: DataFrame, gold: str, piece: int | None = None) -> dict[str, set[str]]:
-    """Route, flatten and clean envelopes into the eight tables; return each fact's written batches.
 
-    A fact without rows writes nothing, and does not hold up the other.
+def load_envelopes(
+    envelopes: DataFrame, gold: str, piece: int | None = None
+) -> dict[str, set[str]]:
+    """Route, flatten and clean envelopes into the eight tables; return each table's batches.
+
+    The envelopes are read and parsed once, and only the fields that gold needs are kept meanwhile.
+    """
+    records = envelopes.select(
+        "batch_id",
+        record_of(TRANSACTION_TOPIC).alias("order"),
+        record_of(USER_TOPIC).alias("event"),
+    )
+    needed = records.select(
+        "batch_id", _trimmed("order", facts.ORDER_FIELDS), _trimmed("event", facts.EVENT_COLUMNS)
+    )
+    with cached(needed):
+        orders, events = (needed.select("batch_id", f"{name}.*") for name in ("order", "event"))
+        rows = {
+            FACT_TRANSACTIONS: facts.fact_transactions(orders, "batch_id"),
+            FACT_USER_EVENTS: facts.fact_user_events(events, "batch_id"),
+        }
+        return write_gold(rows, gold, piece)
+
+
+def transform_latest_batch(
+    spark: SparkSession, landing: str, gold: str, archived: bool = False
+) -> str | None:
+    """Load the batch of the landing file that was changed last, and return its id, if any.
+
+    ``landing`` is a folder of files or, with ``archived``, a Parquet archive of them.
     """
-    facts = {
-        FACT_TRANSACTIONS: fact_transactions(route_transactions(envelopes), "batch_id"),
-        FACT_USER_EVENTS: fact_user_events(route_user_events(envelopes), "batch_id"),
-    }
-    writes = [partial(write_star, rows, gold, fact, piece) for fact, rows in facts.items()]
-    return dict(zip(facts, run_together(envelopes.sparkSession, writes), strict=True))
-
-
-def transform_latest_batch(spark: SparkSession, landing: str, gold: str) -> str | None:
-    """Load the batch of the landing file that was changed last, and return its id, if any."""
-    folder = LandingFolder(spark, landing)
-    newest = newest_file(folder.batches()).first()
+    source = open_landing(spark, landing, archived)
+    newest = newest_file(source.batches()).first()
     if newest is None:
         return None
-    _reload(spark, folder, gold, [newest.batch_id])
+    _reload(spark, source, gold, [newest.batch_id])
     return newest.batch_id
 
 
 def backfill(
-    spark: SparkSession, landing: str, gold: str, batches: Sequence[str] | None = None
+    spark: SparkSession,
+    landing: str,
+    gold: str,
+    batches: Sequence[str] | None = None,
+    archived: bool = False,
 ) -> list[str]:
-    """Load every landed batch, or those named, in one pass, and return their ids.
+    """Load every landed batch, or those named, and return their ids.
 
     Each replaces its earlier output, whole or half-written; other batches stay as they are. Naming
     a batch that is not in landing is an error, so a slip of the pen cannot empty one in gold.
     """
-    folder = LandingFolder(spark, landing)
-    landed = {row.batch_id for row in folder.batches().select("batch_id").distinct().collect()}
-    wanted = landed if batches is None else set(batches)
-    if unknown := wanted - landed:
-        raise ValueError(f"{landing} holds no batch named {', '.join(sorted(unknown))}")
-    _reload(spark, folder, gold, sorted(wanted))
-    return sorted(wanted)
-
-
-def _reload(spark: SparkSession, folder: LandingFolder, gold: str, batches: Sequence[str]) -> None:
-    for fact, written in load_envelopes(folder.envelopes(batches), gold).items():
-        write_empty_star(spark, gold, fact, set(batches) - written)
+    source = open_landing(spark, landing, archived)
+    landed = {row.batch_id for row in source.batches().select("batch_id").distinct().collect()}
+    wanted = sorted(landed if batches is None else set(batches))
+    if unknown := [batch for batch in wanted if batch not in landed]:
+        raise ValueError(f"{landing} holds no batch named {', '.join(unknown)}")
+    for first in range(0, len(wanted), BATCHES_PER_PASS):
+        _reload(spark, source, gold, wanted[first : first + BATCHES_PER_PASS])
+    return wanted
+
+
+def _trimmed(record: str, fields: Sequence[str]) -> Column:
+    return F.struct(*[F.col(record)[name].alias(name) for name in fields]).alias(record)
+
+
+def _reload(spark: SparkSession, source: Landing, gold: str, batches: Sequence[str]) -> None:
+    written = load_envelopes(source.envelopes(batches), gold)
+    for table in TABLES:
+        write_empty_batches(spark, gold, table, set(batches) - written[table])

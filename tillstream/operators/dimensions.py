@@ -11,19 +11,21 @@ from tillstream.operators.sequences import greatest, least, timed, total, with_p
 from tillstream.session import materialize
 
 
-def dimension(fact: DataFrame, column: str, *within: str) -> DataFrame:
-    """The distinct values of a fact column, overall or within groups such as ``batch_id``.
+def dimension(fact: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a fact column. ``schemas.DIMENSIONS`` names the six of gold."""
+    return fact.select(column).distinct()
 
-    ``schemas.DIMENSIONS`` names the six that gold keeps.
-    """
-    return fact.select(column, *within).distinct()
+
+def dimension_members(fact: DataFrame, tables: Mapping[str, str], *carry: str) -> DataFrame:
+    """Each fact row's ``(table_name, member)`` in several dimensions, so one pass feeds them all."""
+    columns = [F.col(column).alias(table) for table, column in tables.items()]
+    return fact.unpivot(list(carry), columns, "table_name", "member")
 
 
 def member_spans(fact: DataFrame, tables: Mapping[str, str]) -> DataFrame:
-    """When each ``member`` of several dimensions first and last landed, in one pass over a fact."""
-    columns = [F.col(column).alias(table) for table, column in tables.items()]
+    """When each ``member`` of several dimensions first and last landed."""
     return (
-        fact.unpivot("landed_at", columns, "table_name", "member")
+        dimension_members(fact, tables, "landed_at")
         .groupBy("table_name", "member")
         .agg(
             F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at")

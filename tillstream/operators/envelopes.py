@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.payloads import decoded_records, encode_json, is_json, utf8_text
-from tillstream.schemas import (
-    STORED_ENVELOPE,
-    TRANSACTION,
-    TRANSACTION_TOPIC,
-    USER_EVENT,
-    USER_TOPIC,
-)
+from tillstream.functions.payloads import decode_json, decoded_records, encode_json, is_json
+from tillstream.schemas import PAYLOADS, TRANSACTION, TRANSACTION_TOPIC, USER_EVENT, USER_TOPIC
+
+# The fixed text of a line that the ingest job writes: {"Topic":<name>,"Data":<payload>}
+_BEFORE_TOPIC = '{"Topic":'
+_BEFORE_DATA = ',"Data":'
 
 
 def to_messages(records: DataFrame, schema: StructType, topic: str) -> DataFrame:
@@ -22,8 +20,8 @@ def to_messages(records: DataFrame, schema: StructType, topic: str) -> DataFrame
 
 def wrap_envelope(messages: DataFrame) -> DataFrame:
     """``(topic, data)`` for each message whose value is one UTF-8 JSON value of any kind."""
-    wrapped = messages.select("topic", utf8_text(F.col("value")).alias("data"))
-    return wrapped.where(is_json(F.col("data")))
+    wrapped = messages.select("topic", F.col("value").cast("string").alias("data"))
+    return wrapped.where(F.is_valid_utf8("data") & is_json(F.col("data")))
 
 
 def envelope_line(topic: Column, data: Column) -> Column:
@@ -34,15 +32,19 @@ def envelope_line(topic: Column, data: Column) -> Column:
     quoted_topic = F.btrim(F.to_json(F.array(topic)), F.lit("[]"))
     for line_break in "\r\n":
         data = F.replace(data, F.lit(line_break), F.lit(" "))
-    return F.concat(F.lit('{"Topic":'), quoted_topic, F.lit(',"Data":'), data, F.lit("}"))
+    return F.concat(F.lit(_BEFORE_TOPIC), quoted_topic, F.lit(_BEFORE_DATA), data, F.lit("}"))
 
 
 def from_lines(lines: DataFrame) -> DataFrame:
-    """Read ``(batch_id, value)`` rows, each one line of JSON, as ``(batch_id, topic, data)``."""
-    stored = F.from_json("value", STORED_ENVELOPE)
-    # A variant cannot hold an object that names a field twice; such a payload is copied as text.
-    data = F.coalesce(F.to_json(stored["Data"]), F.get_json_object("value", "$.Data"))
-    return lines.select("batch_id", stored["Topic"].alias("topic"), data.alias("data"))
+    """Undo :func:`envelope_line`: from ``(batch_id, value)`` to ``(batch_id, topic, data)``.
+
+    The payload was checked when it landed, so it is cut out of the line and not parsed.
+    """
+    head = F.substring_index("value", _BEFORE_DATA, 1)
+    topic = F.get_json_object(F.concat(head, F.lit("}")), "$.Topic")
+    start = F.octet_length(head) + len(_BEFORE_DATA) + 1
+    data = F.substr(F.col("value").cast("binary"), start, F.octet_length("value") - start)
+    return lines.select("batch_id", topic.alias("topic"), data.cast("string").alias("data"))
 
 
 def drop_malformed(rows: DataFrame, schema: StructType, payload: str = "data") -> DataFrame:
@@ -61,6 +63,14 @@ def route_user_events(rows: DataFrame, payload: str = "data") -> DataFrame:
     return drop_malformed(rows.where(F.col("topic") == USER_TOPIC), USER_EVENT, payload)
 
 
+def record_of(topic: str, payload: str = "data") -> Column:
+    """A row's typed record if it belongs to a topic and is valid, else null.
+
+    With one such column per topic, a single pass routes both.
+    """
+    return F.when(F.col("topic") == topic, decode_json(F.col(payload), PAYLOADS[topic]))
+
+
 def with_text_fields(envelopes: DataFrame, *names: str) -> DataFrame:
     """Add top-level payload fields as text, unvalidated; null if the payload is no object."""
     return envelopes.select("*", F.json_tuple("data", *names).alias(*names))

@@ -11,12 +11,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS, PRODUCT
+from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS, PRODUCT, TRANSACTION
 
 # A line needs a product id to be kept, although the fact table does not store it.
 LINE_COLUMNS = (*FACTS[FACT_TRANSACTIONS].names, "product_id")
 EVENT_COLUMNS = tuple(FACTS[FACT_USER_EVENTS].names)
 
+# The fields of a transaction that its lines are made from.
+ORDER_FIELDS = (
+    *(name for name in TRANSACTION.names if name in LINE_COLUMNS),
+    "products",
+    "billing_address",
+)
+
 
 def all_present(values: Iterable[Column]) -> Column:
     """Whether none of some values is null. Unlike ``dropna``, this is pushed down to scans."""
@@ -29,7 +36,7 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def line_values(product: Column) -> dict[str, Column]:
-    """The columns of a line, from one product of a transaction row. The country is the billed one."""
+    """The columns of a line, from one product of a transaction. The country is the billed one."""
     nested = {name: product[name] for name in PRODUCT.names}
     nested["country"] = F.col("billing_address.country")
     return {name: nested.get(name, F.col(name)) for name in LINE_COLUMNS}

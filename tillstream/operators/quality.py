@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_or_zero
 from tillstream.functions.bits import bit_in_word, word_of
-from tillstream.functions.payloads import decode_json, is_json, is_object, utf8_text
+from tillstream.functions.payloads import is_json, is_object, utf8_text
 from tillstream.functions.times import HOUR, batch_label, iso_timestamp, micros, utc_date
 from tillstream.operators import facts
-from tillstream.operators.envelopes import is_known_topic
+from tillstream.operators.envelopes import is_known_topic, record_of
 from tillstream.operators.ranking import exact_percentiles
 from tillstream.operators.sequences import with_time
 from tillstream.operators.sets import union_batches
@@ -41,7 +41,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .otherwise("wrong_type")
     )
     for topic in PAYLOADS:
-        messages = messages.where(_record_of(topic, "value").isNull())
+        messages = messages.where(record_of(topic, "value").isNull())
     return messages.withColumn("reason", reason)
 
 
@@ -93,8 +93,8 @@ def batch_reconciliation(envelopes: DataFrame) -> DataFrame:
     decoded = envelopes.select(
         "batch_id",
         is_known_topic(F.col("topic")).alias("routed"),
-        _record_of(TRANSACTION_TOPIC, "data").alias("order"),
-        _record_of(USER_TOPIC, "data").alias("event"),
+        record_of(TRANSACTION_TOPIC).alias("order"),
+        record_of(USER_TOPIC).alias("event"),
     ).select("*", "order.*")
     is_order, is_event = F.col("order").isNotNull(), F.col("event").isNotNull()
     lines = F.coalesce(F.array_size("products"), F.lit(0))
@@ -185,10 +185,6 @@ def arrival_lag_report(sources: Mapping[str, DataFrame]) -> DataFrame:
     return counts.join(percentiles, day, "left").withColumns(in_seconds)
 
 
-def _record_of(topic: str, payload: str) -> Column:
-    return F.when(F.col("topic") == topic, decode_json(F.col(payload), PAYLOADS[topic]))
-
-
 def _deliveries(sources: Mapping[str, DataFrame]) -> DataFrame:
     return with_time(
         union_batches(

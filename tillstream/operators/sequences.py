@@ -96,29 +96,42 @@ def asof_join(
     """Give each probe the nearest candidate of its key at or before its time, or at or after it.
 
     Candidates of one time are ranked by their other columns, in order, with nulls last. A probe
-    without a candidate within ``tolerance`` gets nulls. Both sides are merged into one timeline,
-    so the work is linear however many probes and candidates lie close together.
+    without a candidate within ``tolerance`` gets nulls. Both sides are merged into one timeline
+    that is cut into hours, so the work is linear however many rows lie close together.
     """
     details = [name for name in candidates.columns if name not in (*keys, candidate_time)]
     preference = [part for name in details for part in (F.col(name).isNull(), F.col(name))]
     direction = -1 if forward else 1
-    at = F.col("_at")
+    at, offer = F.col("_at"), F.col("_offer")
 
     offers = (
         candidates.withColumn("_at", F.unix_micros(candidate_time) * direction)
-        .groupBy(*keys, "_at")
-        .agg(F.min(F.struct(at, *preference, candidate_time)).alias("_offer"))
+        .groupBy(*keys, at)
+        .agg(F.min(F.struct(at, *preference)).alias("_offer"))
     )
     asks = probes.withColumn("_at", F.unix_micros(probe_time) * direction)
-    is_probe = F.col("_offer").isNull()
-    timeline = with_preceding(
-        offers.unionByName(asks, allowMissingColumns=True),
-        keys,
-        chunk=F.floor(at / micros(HOUR)),
-        order=[at, is_probe],
-        _match=greatest(F.col("_offer")),
-    )
+    timeline = offers.unionByName(asks, allowMissingColumns=True)
+    order = [at, offer.isNull()]
+
+    if tolerance <= HOUR:
+        # An offer that is still valid in the next hour is copied there, so hours are independent.
+        last_use = at + F.when(offer.isNull(), 0).otherwise(micros(tolerance))
+        hours = F.explode(F.sequence(_hour_of(at), _hour_of(last_use)))
+        in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
+        latest = F.last(offer, ignorenulls=True).over(
+            in_hour.rowsBetween(Window.unboundedPreceding, 0)
+        )
+        timeline = timeline.withColumn("_hour", hours).withColumn("_match", latest)
+    else:
+        timeline = with_preceding(timeline, keys, _hour_of(at), order, _match=greatest(offer))
+
     match = F.when(at - F.col("_match._at") <= micros(tolerance), F.col("_match"))
-    return timeline.where(is_probe).select(
-        *probes.columns, *[match[name].alias(name) for name in (candidate_time, *details)]
+    return timeline.where(offer.isNull()).select(
+        *probes.columns,
+        F.timestamp_micros(match["_at"] * direction).alias(candidate_time),
+        *[match[name].alias(name) for name in details],
     )
+
+
+def _hour_of(microseconds: Column) -> Column:
+    return F.floor(microseconds / micros(HOUR))

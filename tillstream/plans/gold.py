@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import compaction, drifting_batches, merges
+from tillstream.jobs import compaction, drifting_batches, merges, transform
 from tillstream.operators import dimensions, facts
 from tillstream.operators.arrivals import arrival_loads, with_arrival_batch
 from tillstream.plans.catalog import clean_events, clean_lines, report, transactions, user_events
@@ -65,6 +65,22 @@ def dim_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dimension(clean_lines(spark, data_dir), "payment_method")
 
 
+@report
+def transform_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest landing batch into the eight gold tables, and list what those hold."""
+    landing, gold = table_path(data_dir, "landing_files"), scratch_folder(spark, "gold")
+    transform.transform_latest_batch(spark, landing, gold, archived=True)
+    return gold_inventory(spark, gold)
+
+
+@report
+def backfill_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landing batch into the eight gold tables, and list what those hold."""
+    landing, gold = table_path(data_dir, "landing_files"), scratch_folder(spark, "gold")
+    transform.backfill(spark, landing, gold, archived=True)
+    return gold_inventory(spark, gold)
+
+
 @report
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed envelopes into the eight gold tables, and list what those hold."""

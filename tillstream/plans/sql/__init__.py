@@ -16,6 +16,6 @@ def expand(statement: str) -> str:
     return Template(statement).safe_substitute(shared)
 
 
-def statements(folder: Path = _FOLDER) -> dict[str, str]:
-    """The complete statement of every ``<report>.sql`` in a folder, by report."""
-    return {path.stem: expand(path.read_text()) for path in sorted(folder.glob("*.sql"))}
+def statements() -> dict[str, str]:
+    """The complete statement of every ``<report>.sql``, by report."""
+    return {path.stem: expand(path.read_text()) for path in sorted(_FOLDER.glob("*.sql"))}

@@ -5,14 +5,15 @@ A batch that is loaded whole lies in ``<gold>/<table>/batch=<id>/``. A batch tha
 Parquet file at any depth, so they also accept folders named ``<id>_transformed``.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstream.operators.dimensions import dimension
+from tillstream.operators.dimensions import dimension_members
 from tillstream.operators.sets import union_batches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS
 from tillstream.session import cached, run_together
@@ -27,13 +28,12 @@ _SCHEMAS = {fact: StructType([*schema, _BATCH_ID]) for fact, schema in FACTS.ite
     for table, column in tables.items()
 }
 
+TABLES = tuple(_SCHEMAS)
 
-def read_gold(
-    spark: SparkSession, gold: str, table: str, batches: Collection[str] | None = None
-) -> DataFrame:
-    """A gold table with its ``batch_id``, or some of its batches. A missing table is empty."""
-    roots = [f"{gold}/{table}"] if batches is None else _batch_folders(gold, table, batches)
-    return read_tree(spark, _SCHEMAS[table], *roots)
+
+def read_gold(spark: SparkSession, gold: str, table: str) -> DataFrame:
+    """A gold table with its ``batch_id``. A missing table is empty."""
+    return read_tree(spark, _SCHEMAS[table], f"{gold}/{table}")
 
 
 def read_gold_transactions(spark: SparkSession, gold: str) -> DataFrame:
@@ -46,38 +46,52 @@ def read_gold_user_events(spark: SparkSession, gold: str) -> DataFrame:
     return read_gold(spark, gold, FACT_USER_EVENTS).drop("batch_id")
 
 
-def write_gold_table(rows: DataFrame, gold: str, table: str, piece: int | None = None) -> None:
+def write_gold_table(
+    rows: DataFrame, gold: str, table: str, piece: int | None = None, rebalance: bool = True
+) -> None:
     """Store rows by their ``batch_id``, replacing those batches or just this piece of them."""
     layout = {"batch": F.col("batch_id")} | ({} if piece is None else {"piece": F.lit(piece)})
     stored = rows.select(_SCHEMAS[table].names).withColumns(layout)
-    replace_partitions(stored, f"{gold}/{table}", *layout)
+    replace_partitions(stored, f"{gold}/{table}", *layout, rebalance=rebalance)
 
 
-def write_star(rows: DataFrame, gold: str, fact: str, piece: int | None = None) -> set[str]:
-    """Store a fact and the dimensions drawn from it, and return the batches that had rows.
+def write_gold(
+    facts: Mapping[str, DataFrame], gold: str, piece: int | None = None
+) -> dict[str, set[str]]:
+    """Store both facts and their dimensions, and return the batches written to each table.
 
+    The facts are read twice, so their input should be cached. A fact without rows writes nothing.
     Writing the same rows again gives the same tables, so a replay repairs an interrupted write.
     """
-    with cached(rows):
-        batches = {row.batch_id for row in rows.select("batch_id").distinct().collect()}
-        if batches:
-            tables = {fact: rows}
-            for table, column in DIMENSIONS[fact].items():
-                tables[table] = dimension(rows, column, "batch_id")
-                if piece:
-                    known = _earlier_pieces(rows.sparkSession, gold, table, batches, piece)
-                    tables[table] = tables[table].join(known, [column, "batch_id"], "left_anti")
-            writes = [partial(write_gold_table, tables[name], gold, name, piece) for name in tables]
-            run_together(rows.sparkSession, writes)
-    return batches
-
-
-def write_empty_star(spark: SparkSession, gold: str, fact: str, batches: Collection[str]) -> None:
-    """Record that reloaded batches no longer give this fact any rows, where they once did."""
-    for table in (fact, *DIMENSIONS[fact]):
-        for folder in _batch_folders(gold, table, batches):
-            if folders.exists(spark, folder):
-                empty_frame(spark, _SCHEMAS[table]).write.parquet(folder, mode="overwrite")
+    members = union_batches(
+        dimension_members(rows, DIMENSIONS[fact], "batch_id") for fact, rows in facts.items()
+    )
+    with cached(members.distinct()) as members:
+        batches: dict[str, set[str]] = defaultdict(set)
+        for table, batch in members.select("table_name", "batch_id").distinct().collect():
+            batches[table].add(batch)
+
+        writes = []
+        for fact, rows in facts.items():
+            batches[fact] = set().union(*(batches[table] for table in DIMENSIONS[fact]))
+            if batches[fact]:
+                several = len(batches[fact]) > 1
+                writes.append(partial(write_gold_table, rows, gold, fact, piece, several))
+                writes += [
+                    partial(_write_dimension, members, gold, table, batches[table], piece)
+                    for table in DIMENSIONS[fact]
+                ]
+        run_together(members.sparkSession, writes)
+    return dict(batches)
+
+
+def write_empty_batches(
+    spark: SparkSession, gold: str, table: str, batches: Collection[str]
+) -> None:
+    """Record that reloaded batches no longer give a table any rows, where they once did."""
+    for folder in _batch_folders(gold, table, batches):
+        if folders.exists(spark, folder):
+            empty_frame(spark, _SCHEMAS[table]).write.parquet(folder, mode="overwrite")
 
 
 def holds_pieces(spark: SparkSession, gold: str) -> bool:
@@ -104,17 +118,24 @@ def gold_inventory(spark: SparkSession, gold: str) -> DataFrame:
     )
 
 
-def _batch_folders(gold: str, table: str, batches: Collection[str]) -> list[str]:
-    return [folders.partition_folder(f"{gold}/{table}", "batch", batch) for batch in batches]
+def _write_dimension(
+    members: DataFrame, gold: str, table: str, batches: Collection[str], piece: int | None
+) -> None:
+    """Store one dimension's members. A later piece leaves out those that its batch already has."""
+    schema = _SCHEMAS[table]
+    rows = members.where(F.col("table_name") == table).select("member", "batch_id")
+    rows = rows.toDF(*schema.names)
+    if piece:
+        earlier = [
+            f"{folder}/{name}"
+            for folder in _batch_folders(gold, table, batches)
+            for name in folders.child_names(members.sparkSession, folder)
+            if name != f"piece={piece}" and not name.startswith(("_", "."))
+        ]
+        known = read_tree(members.sparkSession, schema, *earlier)
+        rows = rows.join(known, schema.names, "left_anti")
+    write_gold_table(rows, gold, table, piece)
 
 
-def _earlier_pieces(
-    spark: SparkSession, gold: str, table: str, batches: Collection[str], piece: int
-) -> DataFrame:
-    earlier = [
-        f"{folder}/{name}"
-        for folder in _batch_folders(gold, table, batches)
-        for name in folders.child_names(spark, folder)
-        if name != f"piece={piece}" and not name.startswith(("_", "."))
-    ]
-    return read_tree(spark, _SCHEMAS[table], *earlier)
+def _batch_folders(gold: str, table: str, batches: Collection[str]) -> list[str]:
+    return [folders.partition_folder(f"{gold}/{table}", "batch", batch) for batch in batches]

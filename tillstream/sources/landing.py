@@ -1,14 +1,19 @@
 """The landing zone: raw payloads in ``{"Topic": ..., "Data": ...}`` envelopes, batch by batch.
 
-One folder may hold two layouts:
+A landing folder may hold two layouts:
 
 * *lines*, ``batch_id=<batch>/part-*``, with one envelope per line. The ingest job writes these.
   They can be split over tasks, and only the files that it has committed are visible.
-* *arrays*, ``<any folders>/<batch>.json``, with one JSON array per file, as stand-alone consumers
-  write them. Files of the same name form one batch.
+* *arrays*, ``<any folders>/<batch>.json``, with one indented JSON array per file, as stand-alone
+  consumers write them. Files of the same name form one batch.
+
+Array files are small and many, so a long history of them is best kept packed in an *archive*: a
+Parquet table with the path, the modification time and the content of each file.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstream.operators import envelopes, landing_files
 from tillstream.schemas import ENVELOPE, LANDING_FILE
 from tillstream.sources import folders
-from tillstream.sources.parquet import empty_frame
+from tillstream.sources.parquet import empty_frame, file_stream
 
 LAYOUTS = ("lines", "arrays", "parquet")
 
@@ -43,76 +48,92 @@ def stream_landing(spark: SparkSession, landing: str, layout: str = "lines") ->
 
     ``layout`` is ``lines``, ``arrays``, or ``parquet`` for a table that already has these columns.
     """
-    reader = spark.readStream
     if layout == "lines":
-        return envelopes.from_lines(reader.schema(_LINES).text(landing))
+        return envelopes.from_lines(file_stream(spark, _LINES).text(landing))
     if layout == "arrays":
-        reader = reader.format("binaryFile").schema(_WHOLE_FILES)
+        reader = file_stream(spark, _WHOLE_FILES).format("binaryFile")
         scan = reader.load(folders.as_pattern(landing), recursiveFileLookup=True)
         return landing_files.unpack(_as_files(scan, landing)).drop("file_path")
     if layout == "parquet":
-        return reader.schema(ENVELOPE).parquet(folders.as_pattern(landing))
+        return file_stream(spark, ENVELOPE).parquet(folders.as_pattern(landing))
     raise ValueError(f"Unknown landing layout {layout!r}")
 
 
-class LandingFolder:
-    """What a landing folder held when this object was made. A missing folder holds nothing."""
+class Landing(ABC):
+    """The batches that lie at a path. A missing path holds none."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._arrays = self._lines = None
-        if folders.exists(spark, path):
-            self._arrays = spark.read.format("binaryFile").load(
-                folders.as_pattern(path), recursiveFileLookup=True
-            )
-        if folders.matches_any(spark, f"{path}/batch_id=*"):
-            self._lines = spark.read.schema(_LINES).text(path)
 
+    @abstractmethod
     def files(self) -> DataFrame:
         """Every file, as ``(file_path, modified_at, content)``. Content is read only if used."""
-        if self._arrays is None:
+
+    @abstractmethod
+    def envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """``(batch_id, topic, data)`` of every batch, or of those named."""
+
+    def batches(self) -> DataFrame:
+        """One ``(batch_id, file_path, modified_at)`` per file that belongs to a batch."""
+        batch_id = self._batch_of(F.col("file_path")).alias("batch_id")
+        return self.files().select(batch_id, "file_path", "modified_at").dropna(subset="batch_id")
+
+    def _batch_of(self, path: Column) -> Column:
+        return F.when(landing_files.is_batch_file(path), landing_files.batch_of(path))
+
+
+class LandingArchive(Landing):
+    """Array files packed into a Parquet table, one row per file."""
+
+    def files(self) -> DataFrame:
+        if not folders.exists(self._spark, self._path):
             return empty_frame(self._spark, LANDING_FILE)
-        scan = self._arrays.unionByName(self._blank_files(), allowMissingColumns=True)
-        return _as_files(scan, self._path)
+        return self._spark.read.schema(LANDING_FILE).parquet(self._path)
 
-    def array_envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The envelopes of the array files, each with its ``file_path``."""
-        return landing_files.unpack(self._array_files(batches))
+    def envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
+        wanted = self.files().where(_among(landing_files.batch_of(F.col("file_path")), batches))
+        return landing_files.unpack(wanted).drop("file_path")
+
+
+class LandingFolder(Landing):
+    """Files in either layout. They are listed once, and only the batches asked for are opened."""
+
+    def files(self) -> DataFrame:
+        scan = self._scan.unionByName(self._blank_files(), allowMissingColumns=True)
+        return _as_files(scan, self._path)
 
     def envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """``(batch_id, topic, data)`` from both layouts. Only the batches asked for are opened."""
-        found = self.array_envelopes(batches).drop("file_path")
-        if self._lines is None:
+        found = self._array_envelopes(batches)
+        if not folders.matches_any(self._spark, f"{self._path}/batch_id=*"):
             return found
-        lines = self._lines.where(_among(F.col("batch_id"), batches))
-        return found.unionByName(envelopes.from_lines(lines))
+        lines = self._spark.read.schema(_LINES).text(self._path)
+        wanted = lines.where(_among(F.col("batch_id"), batches))
+        return found.unionByName(envelopes.from_lines(wanted))
 
-    def batches(self) -> DataFrame:
-        """One ``(batch_id, file_path, modified_at)`` per file that belongs to a batch."""
-        path = F.col("file_path")
-        batch_id = F.when(landing_files.is_batch_file(path), landing_files.batch_of(path))
+    def _batch_of(self, path: Column) -> Column:
         in_folder = F.nullif(F.regexp_extract(path, "^batch_id=([^/]+)/", 1), F.lit(""))
-        listed = self.files().select(
-            F.coalesce(batch_id, in_folder).alias("batch_id"), "file_path", "modified_at"
-        )
-        return listed.dropna(subset="batch_id")
+        return F.coalesce(super()._batch_of(path), in_folder)
 
-    def _array_files(self, batches: Sequence[str] | None) -> DataFrame:
-        if self._arrays is None:
-            return empty_frame(self._spark, LANDING_FILE)
+    @cached_property
+    def _scan(self) -> DataFrame:
+        roots = [folders.as_pattern(self._path)] if folders.exists(self._spark, self._path) else []
+        return self._spark.read.format("binaryFile").load(roots, recursiveFileLookup=True)
+
+    def _array_envelopes(self, batches: Sequence[str] | None) -> DataFrame:
         # A filter on _metadata is applied to the listing, before any file is opened.
         name = _uri_decode(F.col("_metadata.file_name"))
         wanted = landing_files.is_batch_file(name) & _among(landing_files.batch_of(name), batches)
-        return _as_files(self._arrays.where(wanted), self._path)
+        files = _as_files(self._scan.where(wanted), self._path)
+        return landing_files.unpack(files).drop("file_path")
 
     def _blank_files(self) -> DataFrame:
         """Files without bytes, which Spark lists but gives no row."""
-        uris = pa.table({"uri": pa.array(self._arrays.inputFiles(), pa.string())})
+        uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
         listed = self._spark.createDataFrame(uris).select(
             F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("uri")
         )
-        scanned = self._arrays.select(F.col("_metadata.file_path").alias("uri"))
+        scanned = self._scan.select(F.col("_metadata.file_path").alias("uri"))
         paths = [unquote(row.uri) for row in listed.join(scanned, "uri", "left_anti").collect()]
         times = [folders.modified_millis(self._spark, path) for path in paths]
         blank = pa.table({"path": pa.array(paths, pa.string()), "ms": pa.array(times, pa.int64())})
@@ -121,6 +142,11 @@ class LandingFolder:
         )
 
 
+def open_landing(spark: SparkSession, landing: str, archived: bool = False) -> Landing:
+    """The landing folder at a path, or the archive there."""
+    return LandingArchive(spark, landing) if archived else LandingFolder(spark, landing)
+
+
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """Every envelope of a landing folder, as ``(batch_id, topic, data)``."""
     return LandingFolder(spark, landing).envelopes()

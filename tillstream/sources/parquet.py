@@ -1,11 +1,16 @@
-"""Parquet reads and writes that the stored tables share."""
+"""Reads and writes that the stored tables share."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.sources import folders
 
+# A backlog is worked off in micro-batches of this size. That bounds what a job caches, and what
+# it has to do again after a stop.
+MICRO_BATCH_BYTES = 256 << 30
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty."""
@@ -13,6 +18,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).where(F.lit(False))
 
 
+def file_stream(spark: SparkSession, schema: StructType | str, **options: str) -> DataStreamReader:
+    """A reader of arriving files, in micro-batches of bounded size unless options set a limit."""
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**(limit | options))
+
+
 def read_tree(spark: SparkSession, schema: StructType, *roots: str) -> DataFrame:
     """Every Parquet file at any depth below some folders. A missing folder holds no rows."""
     present = [root for root in roots if folders.exists(spark, root)]
@@ -23,13 +34,14 @@ def read_tree(spark: SparkSession, schema: StructType, *roots: str) -> DataFrame
     )
 
 
-def replace_partitions(rows: DataFrame, table: str, *columns: str) -> None:
+def replace_partitions(rows: DataFrame, table: str, *columns: str, rebalance: bool = True) -> None:
     """Write rows by partition, replacing the partitions that they fall in and no others.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. It costs a
+    shuffle, which is wasted when all rows go to the same partition.
     """
     (
-        rows.hint("rebalance", *columns)
+        (rows.hint("rebalance", *columns) if rebalance else rows)
         .write.partitionBy(*columns)
         .option("partitionOverwriteMode", "dynamic")
         .parquet(table, mode="overwrite")

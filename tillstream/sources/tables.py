@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import RAW_TABLES
 from tillstream.sources.folders import as_pattern
+from tillstream.sources.parquet import file_stream
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,4 +20,4 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table as a stream of the files that it holds or gains."""
     pattern = as_pattern(table_path(data_dir, table))
-    return spark.readStream.schema(RAW_TABLES[table]).parquet(pattern)
+    return file_stream(spark, RAW_TABLES[table]).parquet(pattern)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE
 from tillstream.sources.folders import as_pattern
+from tillstream.sources.parquet import file_stream
 
 
 class MessageLog(Protocol):
@@ -58,7 +59,7 @@ class ParquetLog:
     sink_format: ClassVar[str] = "parquet"
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE).options(**self.options)
+        reader = file_stream(spark, MESSAGE, **self.options)
         return reader.parquet(as_pattern(self.path)).where(F.col("topic").isin(*topics))
 
     def sink_options(self) -> dict[str, str]:

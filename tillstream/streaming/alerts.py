@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import micros, time_slot
 from tillstream.operators.facts import purchases
 from tillstream.operators.sequences import timed
-from tillstream.session import cached
 from tillstream.sources.layered_table import LayeredTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
@@ -45,8 +44,8 @@ class FailedPaymentAlerts(TableJob):
         return failed.select("user_id", "transaction_id", "time")
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        with cached(batch.distinct()) as new:
-            self.table.commit(self._alerts(self.failures.extend(new, epoch).distinct()), epoch)
+        with self.failures.extended(batch, epoch) as failures:
+            self.table.commit(self._alerts(failures), epoch)
 
     def _alerts(self, failures: DataFrame) -> DataFrame:
         """Each instant is copied into the next slot, so that slots can be counted independently."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import DAY, HOUR, time_slot
 from tillstream.operators.facts import listed_products, purchases
 from tillstream.operators.sequences import asof_join, timed
-from tillstream.session import cached
 from tillstream.sources.layered_table import LayeredTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
@@ -17,7 +16,7 @@ _ENTRY = ["user_id", "product_id"]
 
 
 class CartOutcomes(TableJob):
-    """Matches each cart addition to the first completed purchase of its product within ``patience``.
+    """Matches each cart addition to the first completed purchase of its product in ``patience``.
 
     An addition is stored at once, as abandoned if need be. Whichever side arrives later finds the
     other in the history, and a stored outcome only ever gives way to an earlier purchase.
@@ -43,18 +42,19 @@ class CartOutcomes(TableJob):
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         is_addition = F.col("transaction_id").isNull()
-        with cached(batch.distinct()) as new:
-            signals = self.signals.extend(new, epoch)
+        with self.signals.extended(batch, epoch) as signals:
+            added = signals.where(is_addition).drop("transaction_id")
+            bought = signals.where(~is_addition).withColumnRenamed("is_new", "is_new_purchase")
             outcomes = asof_join(
-                signals.where(is_addition).select(*_ENTRY, F.col("time").alias("added_at")).distinct(),
-                signals.where(~is_addition).withColumnRenamed("time", "purchased_at"),
+                added.withColumnRenamed("time", "added_at"),
+                bought.withColumnRenamed("time", "purchased_at"),
                 _ENTRY,
                 probe_time="added_at",
                 candidate_time="purchased_at",
                 tolerance=self.patience,
                 forward=True,
             )
-            self.table.commit(outcomes, epoch)
+            self.table.commit(outcomes.where(F.col("is_new") | F.col("is_new_purchase")), epoch)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("abandoned", F.col("transaction_id").isNull())
@@ -91,9 +91,9 @@ class CartContents(TableJob):
         return changes.select(*_ENTRY, "time", "event_id", "event_type", "quantity")
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        with cached(batch.distinct()) as new:
-            self.hours.commit(_hourly_runs(self.changes.extend(new, epoch).distinct()), epoch)
-            carts = _chain(self.hours.lookup(new.select(_ENTRY).distinct()), _ENTRY)
+        with self.changes.extended(batch, epoch) as changes:
+            self.hours.commit(_hourly_runs(changes), epoch)
+            carts = _chain(self.hours.lookup(changes.select(_ENTRY).distinct()), _ENTRY)
             units = F.col("net") - F.least("lowest", F.lit(0))
             self.table.commit(carts.withColumn("units", units), epoch)
 

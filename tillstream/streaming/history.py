@@ -1,13 +1,15 @@
 """The rows that a stream has seen, kept so that a late row can be put in its context."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import slot_start, time_slot, utc_date
 from tillstream.operators.joins import lookup_join
+from tillstream.session import cached
 from tillstream.sources.layered_table import LayeredTable
 
 # A micro-batch that touches more days than this reads the history without a filter on the day.
@@ -35,27 +37,45 @@ class History:
         self._width = width
         self._reach = reach
 
-    def extend(self, rows: DataFrame, epoch: int) -> DataFrame:
-        """Store a micro-batch, which should be cached, and return it together with its context."""
-        self.remember(rows, epoch)
-        return rows.unionByName(self.context(rows, epoch))
+    @contextmanager
+    def extended(self, batch: DataFrame, epoch: int) -> Iterator[DataFrame]:
+        """Store the rows of a micro-batch that were not seen before.
+
+        Yields the rows of the batch and of its context, each once; ``is_new`` marks those stored.
+        """
+        with cached(batch.distinct().withColumn("is_new", F.lit(True))) as arrived:
+            if epoch == 0:
+                self.remember(arrived, epoch)
+                yield arrived
+                return
+            known = self.context(arrived, epoch).withColumn("is_new", F.lit(False))
+            copies = arrived.unionByName(known).groupBy(*batch.columns)
+            with cached(copies.agg(F.bool_and("is_new").alias("is_new"))) as rows:
+                self.remember(rows.where("is_new"), epoch)
+                yield rows
 
     def remember(self, rows: DataFrame, epoch: int) -> None:
         """Store the rows of a micro-batch."""
-        slot = time_slot(F.col("time"), self._width)
-        self.table.commit(rows.withColumn("day", utc_date(slot_start(slot, self._width))), epoch)
+        self.table.commit(rows.withColumn("day", self._day_of(self._slot())), epoch)
 
     def context(self, rows: DataFrame, epoch: int) -> DataFrame:
-        """The rows of earlier micro-batches that lie near some of these."""
+        """The rows of earlier micro-batches that lie near some of these, which should be cached."""
         if epoch == 0:
             return self.table.read(before=epoch).drop("day")
-        slot = time_slot(F.col("time"), self._width)
+        slot = self._slot()
         near = F.explode(F.sequence(slot - self._reach, slot + self._reach)).alias("slot")
         wanted = rows.select(*self._keys, near)
 
-        days = wanted.select(utc_date(slot_start(F.col("slot"), self._width))).distinct()
+        days = wanted.select(self._day_of(F.col("slot"))).distinct()
         listed = [day for (day,) in days.take(_MOST_LISTED_DAYS + 1)]
         on_those_days = F.col("day").isin(listed) if len(listed) <= _MOST_LISTED_DAYS else None
 
         stored = self.table.read(on_those_days, before=epoch).withColumn("slot", slot)
-        return lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi").drop("slot", "day")
+        nearby = lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi")
+        return nearby.drop("slot", "day")
+
+    def _slot(self) -> Column:
+        return time_slot(F.col("time"), self._width)
+
+    def _day_of(self, slot: Column) -> Column:
+        return utc_date(slot_start(slot, self._width))
