@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import compaction, publish, refresh, transform
+from tillstream.jobs import compaction, publish, quarantine, refresh, transform
 from tillstream.operators import landing_files
 from tillstream.plans import REPORTS
 from tillstream.schemas import PAYLOADS
 from tillstream.session import build_session
 from tillstream.sources.folders import as_pattern
-from tillstream.sources.landing import LAYOUTS, LandingFolder
+from tillstream.sources.landing import LAYOUTS, open_landing
+from tillstream.sources.parquet import file_stream
 from tillstream.sources.topics import KafkaLog, MessageLog, ParquetLog
 from tillstream.streaming.gold import incremental_gold
 from tillstream.streaming.ingest import DEFAULT_DURATION, DEFAULT_TOPICS, ingest_batch
@@ -26,7 +27,7 @@ _FOLDERS = {
     "gold": "the folder of the gold tables",
     "progress": "where the job records how far it has read",
     "root": "the folder that holds landing, gold and progress",
-    "target": "the folder of the rewritten table",
+    "target": "the folder of the table to write",
     "records": "a Parquet table with the payload's columns",
     "data": "the folder of the raw tables",
 }
@@ -67,18 +68,21 @@ def build_parser() -> ArgumentParser:
             options.add_argument("--output", help="a new folder for the whole result, as Parquet")
         return options
 
-    _add_subscription(command("ingest", _ingest, "landing", "progress"), DEFAULT_DURATION)
-    _add_subscription(command("run", _run, "root", table=True), None)
-    command("transform", _transform, "landing", "gold")
-    command("backfill", _backfill, "landing", "gold").add_argument(
+    ingesting = _add_subscription(command("ingest", _ingest, "landing", "progress"))
+    _add_duration(ingesting, DEFAULT_DURATION)
+    _add_duration(_add_subscription(command("run", _run, "root", table=True)), None)
+    _add_archived(command("transform", _transform, "landing", "gold"))
+    _add_archived(command("backfill", _backfill, "landing", "gold")).add_argument(
         "--batches", nargs="+", help="the batches to reload; all by default"
     )
+    _add_archived(command("check", _check, "landing", "gold", table=True))
     command("incremental", _incremental, "landing", "gold", "progress").add_argument(
         "--layout", choices=LAYOUTS, default="lines", help="how the envelopes are stored"
     )
     command("refresh", _refresh, "gold", table=True)
     command("compact", _compact, "gold", "target")
-    command("audit", _audit, "landing", table=True)
+    _add_archived(command("audit", _audit, "landing", table=True))
+    _add_subscription(command("quarantine", _quarantine, "target", "progress"))
 
     publishing = command("publish", _publish, "records")
     _add_log(publishing)
@@ -106,9 +110,20 @@ def _add_log(options: ArgumentParser) -> None:
     )
 
 
-def _add_subscription(options: ArgumentParser, duration: float | None) -> None:
+def _add_archived(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument(
+        "--archived", action="store_true", help="landing is a Parquet table with a row per file"
+    )
+    return options
+
+
+def _add_subscription(options: ArgumentParser) -> ArgumentParser:
     _add_log(options)
     options.add_argument("--topics", default=DEFAULT_TOPICS, help="comma-separated topic names")
+    return options
+
+
+def _add_duration(options: ArgumentParser, duration: float | None) -> None:
     length = options.add_mutually_exclusive_group()
     length.add_argument("--duration", type=float, help="seconds to listen for")
     length.add_argument(
@@ -136,16 +151,22 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _transform(spark: SparkSession, args: Namespace) -> str:
     """Load the newest landing batch into gold."""
-    batch = transform.transform_latest_batch(spark, args.landing, args.gold)
+    batch = transform.transform_latest_batch(spark, args.landing, args.gold, args.archived)
     return "Nothing has landed yet" if batch is None else f"Loaded {batch}"
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> str:
     """Load landing batches into gold, replacing their earlier output."""
-    batches = transform.backfill(spark, args.landing, args.gold, args.batches)
+    batches = transform.backfill(spark, args.landing, args.gold, args.batches, args.archived)
     return f"Loaded {len(batches)} batches"
 
 
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the batches that gold lacks, in whole or in part."""
+    found = transform.check_gold(spark, args.landing, args.gold, args.archived)
+    return found.where(found.state != "complete")
+
+
 def _incremental(spark: SparkSession, args: Namespace) -> str:
     """Load the envelopes that landed since the last run into gold."""
     incremental_gold(spark, args.landing, args.gold, args.progress, args.layout)
@@ -165,14 +186,20 @@ def _compact(spark: SparkSession, args: Namespace) -> str:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the array files of a landing folder with their health."""
-    return landing_files.audit(LandingFolder(spark, args.landing).files())
+    return landing_files.audit(open_landing(spark, args.landing, args.archived).files())
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> str:
+    """Set aside the new messages that cannot be decoded, with their bytes and the reason."""
+    quarantine.follow_topics(spark, _log(args), args.topics, args.target, args.progress)
+    return f"Updated {args.target}"
 
 
 def _publish(spark: SparkSession, args: Namespace) -> str:
     """Publish stored records as JSON messages keyed by user."""
     schema, topic = PAYLOADS[args.payload], args.topic or args.payload
-    reader = spark.readStream if args.progress else spark.read
-    records = reader.schema(schema).parquet(as_pattern(args.records))
+    reader = file_stream(spark, schema) if args.progress else spark.read.schema(schema)
+    records = reader.parquet(as_pattern(args.records))
     publish.publish_events(records, schema, _log(args), topic, args.progress)
     return f"Published to {topic}"
 

@@ -1,6 +1,7 @@
 """Order arithmetic, exact to the cent. Rounding takes halves away from zero."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from tillstream.schemas import AMOUNT_SUM
 # The transaction types that pay money back.
 REVERSALS = ("refund", "chargeback")
 
+# Dollars per unit of each currency, for use when the caller has no rates of its own.
+USD_RATES = {
+    "USD": Decimal("1"),
+    "EUR": Decimal("1.10"),
+    "GBP": Decimal("1.25"),
+    "CAD": Decimal("0.75"),
+    "AUD": Decimal("0.65"),
+}
+
 
 def line_revenue(quantity: Column, unit_price: Column) -> Column:
     """The value of a product line before tax."""
@@ -47,6 +57,14 @@ def at_rate(amount: Column, rate: Column) -> Column:
     return F.round(amount * rate, 2)
 
 
+def rate_of(currency: Column, rates: Mapping[str, Decimal]) -> Column:
+    """The exchange rate of a currency; null for one that is not listed exactly."""
+    rate = F.lit(None)
+    for name, value in rates.items():
+        rate = F.when(currency == name, Decimal(str(value))).otherwise(rate)
+    return rate
+
+
 def signed_total(subtotal: Column, tax: Column, transaction_type: Column) -> Column:
     """Subtotal plus tax, negative for refunds and chargebacks."""
     return signed_revenue(subtotal + tax, transaction_type, REVERSALS)

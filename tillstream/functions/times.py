@@ -60,6 +60,11 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def weeks_between(first: Column, last: Column) -> Column:
+    """The number of whole weeks from one date to a later one."""
+    return (F.datediff(last, first) / 7).cast("int")
+
+
 def _utc_clock(instant: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.f]`` in UTC; ``date_format`` would use the session time zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

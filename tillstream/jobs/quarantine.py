@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators.quality import rejected_messages
 from tillstream.schemas import MESSAGE
 from tillstream.sources.layered_table import LayeredTable
+from tillstream.sources.topics import MessageLog, read_topics
+from tillstream.streaming.job import start
 
 
 def quarantine_table(spark: SparkSession, path: str) -> LayeredTable:
@@ -17,3 +19,12 @@ def quarantine_messages(messages: DataFrame, path: str) -> None:
     table = quarantine_table(messages.sparkSession, path)
     position = ["topic", "partition_id", "log_offset"]
     table.commit(rejected_messages(messages).join(table.read(), position, "left_anti"))
+
+
+def follow_topics(
+    spark: SparkSession, log: MessageLog, topics: str, path: str, progress: str
+) -> None:
+    """Quarantine the rejected ones among the messages that arrived since the last run."""
+    writer = read_topics(spark, log, topics).writeStream
+    checked = writer.foreachBatch(lambda messages, _: quarantine_messages(messages, path))
+    start(checked, progress).awaitTermination()

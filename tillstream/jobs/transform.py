@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillstream.operators import facts
 from tillstream.operators.envelopes import record_of
 from tillstream.operators.landing_files import newest_file
+from tillstream.operators.monitoring import completeness, expected_gold_rows
 from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import cached
-from tillstream.sources.gold import TABLES, write_empty_batches, write_gold
+from tillstream.sources.gold import TABLES, stored_rows, write_empty_batches, write_gold
 from tillstream.sources.landing import Landing, open_landing
 
 # A backfill loads this many batches in one pass: a day's worth at one batch every three minutes.
@@ -78,6 +79,15 @@ def backfill(
     return wanted
 
 
+def check_gold(spark: SparkSession, landing: str, gold: str, archived: bool = False) -> DataFrame:
+    """Per table and batch, the rows that landing should give against those that gold holds.
+
+    A batch whose ``state`` is not ``complete`` was missed or half-written: pass it to a backfill.
+    """
+    envelopes = open_landing(spark, landing, archived).envelopes()
+    return completeness(expected_gold_rows(envelopes), stored_rows(spark, gold))
+
+
 def _trimmed(record: str, fields: Sequence[str]) -> Column:
     return F.struct(*[F.col(record)[name].alias(name) for name in fields]).alias(record)
 

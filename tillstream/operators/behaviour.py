@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import any_row, sum_if
-from tillstream.functions.times import HOUR, time_slot, utc_date, week_start
+from tillstream.functions.searches import has_term, search_term
+from tillstream.functions.times import HOUR, time_slot, utc_date, week_start, weeks_between
 from tillstream.operators.ranking import top_k
 from tillstream.operators.sequences import greatest, timed, with_preceding
 
@@ -16,7 +17,8 @@ _SESSION = ("user_id", "session_id")
 def session_summary(events: DataFrame) -> DataFrame:
     """Span, size, entry and exit page of each recorded session. Redelivered events count once."""
     page, elapsed = F.col("page"), F.unix_micros("time")
-    entry, exit_ = (F.min(F.when(page.isNotNull(), F.struct(at, page))) for at in (elapsed, -elapsed))
+    first_visit = F.min(F.when(page.isNotNull(), F.struct(elapsed, page)))
+    last_visit = F.min(F.when(page.isNotNull(), F.struct(-elapsed, page)))
     return (
         timed(events, *_SESSION)
         .select(*_SESSION, "event_id", "event_type", "time", "page")
@@ -27,15 +29,15 @@ def session_summary(events: DataFrame) -> DataFrame:
             F.max("time").alias("ended_at"),
             F.count("*").alias("events"),
             F.count_if(F.col("event_type") == "add_to_cart").alias("cart_adds"),
-            entry["page"].alias("entry_page"),
-            exit_["page"].alias("exit_page"),
+            first_visit["page"].alias("entry_page"),
+            last_visit["page"].alias("exit_page"),
             any_row(page == "checkout").alias("reached_checkout"),
         )
     )
 
 
 def page_transitions(events: DataFrame) -> DataFrame:
-    """How often one page follows another in a session, and its share of all moves from that page."""
+    """How often one page follows another in a session, and its share of moves from that page."""
     step = ["time", "page"]
     steps = timed(events, *_SESSION, "page").select(*_SESSION, *step).distinct()
     hour = time_slot(F.col("time"), HOUR)
@@ -49,12 +51,18 @@ def page_transitions(events: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("transitions") / leaving)
 
 
+def searches(events: DataFrame) -> DataFrame:
+    """The search events that ask for something, each with its normalised ``term``."""
+    query = F.col("search_query")
+    asking = events.where((F.col("event_type") == "search") & has_term(query))
+    return asking.withColumn("term", search_term(query))
+
+
 def top_search_terms(events: DataFrame, k: int = 100) -> DataFrame:
-    """The most searched terms, ignoring letter case and spacing. Redelivered searches count once."""
-    term = F.trim(F.regexp_replace(F.lower("search_query"), r"[ \t\r\n]+", " "))
+    """The most searched terms, ignoring case and spacing. Redelivered searches count once."""
     terms = (
-        events.where((F.col("event_type") == "search") & F.col("search_query").rlike(r"[^ \t\r\n]"))
-        .select(term.alias("term"), "event_id", "user_id", "timestamp")
+        searches(events)
+        .select("term", "event_id", "user_id", "timestamp")
         .distinct()
         .groupBy("term")
         .agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("users"))
@@ -88,9 +96,9 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
-    """The share of each week's new users who are active in each later week. Weeks start on Monday."""
+    """The share of each week's new users active in each later week. Weeks start on Monday."""
     week = week_start(utc_date(F.col("time"))).alias("week")
-    offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    offset = weeks_between(F.col("cohort_week"), F.col("week")).alias("week_offset")
     active = (
         timed(events, "user_id")
         .select("user_id", week)

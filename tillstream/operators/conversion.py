@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_date
+from tillstream.operators.behaviour import searches
 from tillstream.operators.facts import listed_products, purchases
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.sequences import asof_join, timed
@@ -41,7 +42,7 @@ def product_cart_conversion(events: DataFrame, transactions: DataFrame) -> DataF
 
 
 def purchase_funnel(events: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per UTC day, the users who viewed a page, then added to the cart, then completed a purchase."""
+    """Per UTC day, the users who viewed a page, then filled a cart, then completed a purchase."""
     visit = ["user_id", "funnel_date"]
     step = ["user_id", utc_date(F.col("time")).alias("funnel_date"), "event_type", "time"]
     views, adds = (
@@ -79,7 +80,7 @@ def purchase_funnel(events: DataFrame, transactions: DataFrame) -> DataFrame:
 def purchase_attribution(
     events: DataFrame, transactions: DataFrame, lookback: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Give each purchase, of any status, the buyer's last activity within ``lookback`` before it."""
+    """Give each purchase, of any status, the buyer's last activity in the ``lookback`` before."""
     orders = (
         timed(purchases(transactions), "transaction_id", "user_id")
         .groupBy("transaction_id", "user_id")
@@ -98,6 +99,29 @@ def purchase_attribution(
     )
 
 
+def search_conversion(events: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """Per search term, how many searches were followed by a cart addition ``within`` some time.
+
+    A frequent term that seldom leads to the cart names something that users cannot find.
+    """
+    asked = timed(searches(events), "user_id").select("term", "event_id", "user_id", "time")
+    additions = timed(_of_type(events, "add_to_cart"), "user_id")
+    followed = asof_join(
+        asked.distinct().drop("event_id"),
+        additions.select("user_id", F.col("time").alias("added_at")),
+        ["user_id"],
+        probe_time="time",
+        candidate_time="added_at",
+        tolerance=within,
+        forward=True,
+    )
+    return (
+        followed.groupBy("term")
+        .agg(F.count("*").alias("searches"), F.count("added_at").alias("carted"))
+        .withColumn("conversion", F.col("carted") / F.col("searches"))
+    )
+
+
 def _of_type(events: DataFrame, *kinds: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*kinds))
 

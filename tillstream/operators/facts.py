@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import REVERSALS
 from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS, PRODUCT, TRANSACTION
 
 # A line needs a product id to be kept, although the fact table does not store it.
@@ -85,6 +86,12 @@ def purchases(transactions: DataFrame, status: str | None = None) -> DataFrame:
     return bought if status is None else bought.where(F.col("status") == status)
 
 
+def settled(transactions: DataFrame) -> DataFrame:
+    """The deliveries of completed purchases, refunds and chargebacks that have an id."""
+    is_known = F.col("transaction_type").isin("purchase", *REVERSALS)
+    return having(transactions, "transaction_id").where(is_known & (F.col("status") == "completed"))
+
+
 def listed_products(transactions: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each transaction beside every non-null ``product_id`` that it lists."""
     listed = transactions.select(*columns, F.explode("products.product_id").alias("product_id"))

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import money
 from tillstream.functions.aggregates import any_row, sum_if
-from tillstream.functions.times import utc_date
-from tillstream.operators.facts import having, purchases
+from tillstream.functions.times import HOUR, micros, utc_date
+from tillstream.operators.facts import having, purchases, settled
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.ranking import top_k_per_group
 from tillstream.operators.sequences import timed, with_time
+from tillstream.session import materialize
 
 # The lowest and the highest tax rate that the shop charges.
 TAX_RATES = (Decimal("0.05"), Decimal("0.10"))
 
 
 def order_summary(transactions: DataFrame) -> DataFrame:
-    """A ledger line per delivery: the direction of the money, its amount and the number of items."""
+    """A ledger line per delivery: the direction of the money, its amount and the item count."""
     summary = money.order_summary(F.col("total"), F.col("products")).alias("summary")
     kept = ["transaction_id", "transaction_type", "status"]
     return transactions.select(*kept, summary).select(*kept, "summary.*")
@@ -71,10 +72,10 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def daily_net_sales(transactions: DataFrame) -> DataFrame:
-    """Completed sales per UTC day and currency, each transaction once, with 7-day and running sums."""
+    """Completed sales per UTC day and currency, each counted once, with 7-day and running sums."""
     kind = F.col("transaction_type")
     days = (
-        timed(_settled(transactions), "currency", "total")
+        timed(settled(transactions), "currency", "total")
         .groupBy("transaction_id", kind, "currency", "total")
         .agg(utc_date(F.min("time")).alias("sales_date"))
         .groupBy("sales_date", "currency")
@@ -99,7 +100,7 @@ def product_return_rates(transactions: DataFrame) -> DataFrame:
     """Units refunded or charged back against units sold, per product, over completed orders."""
     kind = F.col("transaction_type")
     items = (
-        _settled(transactions)
+        settled(transactions)
         .select("transaction_id", kind, "products")
         .distinct()
         .select(kind, F.inline("products"))
@@ -149,7 +150,7 @@ def disputed_ids(transactions: DataFrame) -> DataFrame:
 
 
 def payment_method_outcomes(transactions: DataFrame) -> DataFrame:
-    """How the distinct purchases of each payment method ended, with failure and chargeback rates."""
+    """How each payment method's distinct purchases ended, with failure and chargeback rates."""
     final = ("completed", "failed", "cancelled")
     orders = (
         having(purchases(transactions), "transaction_id", "payment_method")
@@ -175,6 +176,71 @@ def payment_method_outcomes(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _settled(transactions: DataFrame) -> DataFrame:
-    known_type = F.col("transaction_type").isin("purchase", *money.REVERSALS)
-    return having(transactions, "transaction_id").where(known_type & (F.col("status") == "completed"))
+def reversal_delays(transactions: DataFrame) -> DataFrame:
+    """Refunds and chargebacks by the UTC days since their purchase, with the share in by then.
+
+    This tells how long a day's sales stay open. Reversals of unknown purchases are left out.
+    """
+    original, kind = "original_transaction_id", F.col("transaction_type")
+    first_day = utc_date(F.min("time"))
+    reversals = (
+        timed(transactions.where(kind.isin(*money.REVERSALS)), "transaction_id", original)
+        .groupBy("transaction_id", kind, original)
+        .agg(first_day.alias("reversed_on"))
+    )
+    bought = (
+        timed(purchases(transactions))
+        .groupBy(F.col("transaction_id").alias(original))
+        .agg(first_day.alias("bought_on"))
+    )
+    of_kind, count = Window.partitionBy(kind), F.sum("reversals")
+    return (
+        lookup_join(reversals, bought, [original])
+        .groupBy(kind, F.datediff("reversed_on", "bought_on").alias("days"))
+        .agg(F.count("*").alias("reversals"))
+        .withColumn("share_so_far", count.over(of_kind.orderBy("days")) / count.over(of_kind))
+    )
+
+
+def stuck_pending_orders(transactions: DataFrame, patience_hours: int = 24) -> DataFrame:
+    """The transactions that have been pending too long, as of the last delivery of any."""
+    now = transactions.agg(F.max("landed_at")).scalar()
+    waited = F.call_function(
+        "div", F.unix_micros(now) - F.unix_micros("landed_at"), F.lit(micros(HOUR))
+    )
+    return (
+        current_versions(transaction_versions(transactions))
+        .where(F.col("status") == "pending")
+        .select("transaction_id", "user_id", "total", "landed_at", waited.alias("hours_pending"))
+        .where(F.col("hours_pending") >= patience_hours)
+    )
+
+
+def product_discounts(transactions: DataFrame) -> DataFrame:
+    """Per product, the units sold below its list price and the ``discount`` given on them.
+
+    The list price is the one on most lines of completed purchases, the higher one in a tie. Lines
+    without a positive quantity and price are errors and not sales.
+    """
+    price, list_price = F.col("unit_price"), F.col("list_price")
+    by_price = materialize(
+        having(purchases(transactions, "completed"), "transaction_id")
+        .select("transaction_id", "products")
+        .distinct()
+        .select(F.inline("products"))
+        .where(F.col("product_id").isNotNull() & (F.col("quantity") > 0) & (price > 0))
+        .groupBy("product_id", price)
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    )
+    listed = by_price.groupBy("product_id").agg(
+        F.max_by(price, F.struct("lines", price)).alias("list_price")
+    )
+    return (
+        lookup_join(by_price, listed, ["product_id"])
+        .groupBy("product_id", list_price)
+        .agg(
+            F.sum("units").alias("units"),
+            sum_if(price < list_price, "units").alias("discounted_units"),
+            F.sum(F.col("units") * F.greatest(list_price - price, F.lit(0))).alias("discount"),
+        )
+    )

@@ -15,19 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_if, sum_or_zero
-from tillstream.functions.money import REVERSALS, at_rate, net_revenue
+from tillstream.functions.money import REVERSALS, USD_RATES, at_rate, net_revenue, rate_of
 from tillstream.operators.ranking import top_k, top_k_per_group
 from tillstream.operators.sets import union_batches
 
-# Dollars per unit of each currency, for use when the caller has no rates of its own.
-USD_RATES = {
-    "USD": Decimal("1"),
-    "EUR": Decimal("1.10"),
-    "GBP": Decimal("1.25"),
-    "CAD": Decimal("0.75"),
-    "AUD": Decimal("0.65"),
-}
-
 
 def total_sales(lines: DataFrame) -> DataFrame:
     """``(grain, total_sales, counted)``: the signed totals and their number, at both grains."""
@@ -61,9 +52,7 @@ def top_spender(lines: DataFrame) -> DataFrame:
 
 def spend_in_one_currency(lines: DataFrame, rates: Mapping[str, Decimal] = USD_RATES) -> DataFrame:
     """Each user's orders and net spend in dollars. Orders without a rate are counted apart."""
-    rate = F.lit(None)
-    for currency, value in rates.items():
-        rate = F.when(F.col("currency") == currency, Decimal(str(value))).otherwise(rate)
+    rate = rate_of(F.col("currency"), rates)
     return (
         lines.select("transaction_id", "user_id", "currency", "total")
         .distinct()

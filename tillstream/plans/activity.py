@@ -109,3 +109,9 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.purchase_attribution(
         user_events(spark, data_dir), transactions(spark, data_dir)
     )
+
+
+@report
+def search_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term, how often the user added something to the cart within ten minutes."""
+    return conversion.search_conversion(user_events(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators import envelopes, landing_files, quality
+from tillstream.operators import envelopes, landing_files, monitoring, quality
 from tillstream.operators.schema_profile import schema_profile
 from tillstream.plans.catalog import report, transactions, user_events
 from tillstream.schemas import PAYLOADS
@@ -33,6 +33,12 @@ def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.message_count(read_table(spark, data_dir, "landing_envelopes"))
 
 
+@report
+def topic_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's messages per topic against the usual number, to notice a producer going down."""
+    return monitoring.topic_volume_drops(read_table(spark, data_dir, "landing_envelopes"))
+
+
 @report
 def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed batch has anything to write to each fact table."""

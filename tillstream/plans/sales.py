@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import ledger, sales
+from tillstream.operators import growth, ledger, sales
 from tillstream.operators.ranking import with_position
 from tillstream.operators.sets import union_batches
 from tillstream.plans.catalog import clean_lines, report, transactions
@@ -125,3 +125,33 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_method_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure and chargeback rates of purchases per payment method."""
     return ledger.payment_method_outcomes(transactions(spark, data_dir))
+
+
+@report
+def reversal_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a purchase its refunds and chargebacks come."""
+    return ledger.reversal_delays(transactions(spark, data_dir))
+
+
+@report
+def stuck_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that have been pending for a day or more."""
+    return ledger.stuck_pending_orders(transactions(spark, data_dir))
+
+
+@report
+def product_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's list price, and what was given away by selling below it."""
+    return ledger.product_discounts(transactions(spark, data_dir))
+
+
+@report
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each week's new buyers spend in the weeks that follow, and their value so far."""
+    return growth.cohort_revenue(transactions(spark, data_dir))
+
+
+@report
+def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's ten products whose sold units rose most over the week before."""
+    return growth.trending_products(transactions(spark, data_dir))

@@ -1,8 +1,2 @@
-WITH elements AS (
-    SELECT regexp_extract(file_path, '([^/]*)\.json$', 1) AS batch_id,
-           unnest(json_extract(try_cast(content AS JSON), '$[*]')) AS element
-    FROM landing_files WHERE ends_with(file_path, '.json')
-),
-payloads AS (SELECT batch_id, element ->> 'Topic' AS topic, element -> 'Data' AS doc FROM elements),
-$decoded_events, $facts, $gold_inventory
+WITH $file_payloads, $decoded_events, $facts, $gold_inventory
 SELECT * FROM gold_inventory

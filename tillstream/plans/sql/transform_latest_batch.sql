@@ -1,12 +1,2 @@
-WITH files AS (
-    SELECT *, regexp_extract(file_path, '([^/]*)\.json$', 1) AS batch_id
-    FROM landing_files WHERE ends_with(file_path, '.json')
-),
-elements AS (
-    SELECT batch_id, unnest(json_extract(try_cast(content AS JSON), '$[*]')) AS element
-    FROM files
-    WHERE batch_id = (SELECT batch_id FROM files ORDER BY modified_at DESC, file_path DESC LIMIT 1)
-),
-payloads AS (SELECT batch_id, element ->> 'Topic' AS topic, element -> 'Data' AS doc FROM elements),
-$decoded_events, $facts, $gold_inventory
-SELECT * FROM gold_inventory
+WITH $file_payloads, $decoded_events, $facts, $gold_inventory
+SELECT * FROM gold_inventory WHERE batch_id IN (FROM newest_batch)

@@ -99,6 +99,15 @@ def holds_pieces(spark: SparkSession, gold: str) -> bool:
     return folders.matches_any(spark, f"{gold}/*/batch=*/piece=*")
 
 
+def stored_rows(spark: SparkSession, gold: str) -> DataFrame:
+    """``(table_name, batch_id, stored_rows)`` for each batch that has rows in a table."""
+    rows = union_batches(
+        read_gold(spark, gold, table).select(F.lit(table).alias("table_name"), "batch_id")
+        for table in TABLES
+    )
+    return rows.groupBy("table_name", "batch_id").agg(F.count("*").alias("stored_rows"))
+
+
 def gold_inventory(spark: SparkSession, gold: str) -> DataFrame:
     """What the eight tables hold, as ``(table_name, batch_id, member, row_count, amount)``.
 
