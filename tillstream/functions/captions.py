@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstream.functions.lookups import look_up
+
 # Per kind of tile: the text before the number, its format, and the text after it.
 CAPTIONS = {
     "sales": ("$", "#,##0.00", ""),
@@ -14,8 +16,7 @@ CAPTIONS = {
 }
 
 
-def format_kpi(value: Column, kind: str) -> Column:
+def format_kpi(value: Column, kind: Column | str) -> Column:
     """Format a tile's value, such as ``$1,234.50`` or ``12 bought``; see :data:`CAPTIONS`."""
-    before, pattern, after = CAPTIONS[kind]
-    number = F.call_function("format_number", value, F.lit(pattern))
-    return F.concat(F.lit(before), number, F.lit(after))
+    caption = look_up(F.lit(kind), CAPTIONS, "array<string>")
+    return F.concat(caption[0], F.call_function("format_number", value, caption[1]), caption[2])

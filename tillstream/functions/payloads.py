@@ -31,6 +31,11 @@ def json_elements(text: Column, element_type: str = "string") -> Column:
     return F.get(F.get(intact, 0), 0)
 
 
+def json_records(value: Column, schema: StructType) -> Column:
+    """The records in a JSON array; null unless it is complete and all of them fit the schema."""
+    return F.get(_intact_frames(value, schema, in_array=True), 0)["items"][0]
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one complete JSON value of any kind. Never null.
 
@@ -80,13 +85,18 @@ def _marker(value: Column) -> Column:
     return F.xxhash64(value).cast("string")
 
 
-def _intact_frames(value: Column, schema: StructType) -> Column:
-    """An array holding the parsed frame, if the payload in it is one object that fits a schema."""
-    item = StructType([*schema.fields, StructField(_END, StringType())])
+def _intact_frames(value: Column, schema: StructType, in_array: bool = False) -> Column:
+    """An array holding the parsed frame, if the text in it is one record, or one array of them."""
+    record = StructType([*schema.fields, StructField(_END, StringType())])
+    item, opening, closing = (ArrayType(record), "[{", "}]") if in_array else (record, "{", "}")
     frame = StructType([StructField("items", ArrayType(item)), StructField("error", StringType())])
     marker = _marker(value)
     framed = F.concat(
-        F.lit('{"items":['), utf8_text(value), F.lit(f',{{"{_END}":"'), marker, F.lit('"}]}')
+        F.lit('{"items":['),
+        utf8_text(value),
+        F.lit(f',{opening}"{_END}":'),
+        marker,
+        F.lit(closing + "]}"),
     )
     parsed = F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 
@@ -94,9 +104,8 @@ def _intact_frames(value: Column, schema: StructType) -> Column:
         items = result["items"]
         return (
             result["error"].isNull()
-            & (F.array_size(items) == 2)
             & F.get(items, 0).isNotNull()
-            & (F.get(items, 1)[_END] == marker)
+            & (F.get(items, 1)[_END] == (F.array(marker) if in_array else marker))
         )
 
     return F.filter(F.array(parsed), is_intact)

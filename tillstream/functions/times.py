@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
+MINUTE = timedelta(minutes=1)
 
 # ISO-8601 in UTC with an optional fraction, such as 2026-01-05T09:30:00.25Z. There is no year 0.
 _WIRE_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?Z\z"

@@ -18,7 +18,7 @@ def linked_accounts(transactions: DataFrame) -> DataFrame:
     """
     parts = [F.lower(F.trim(F.col("shipping_address")[name])).alias(name) for name in _ADDRESS]
     shipments = materialize(having(transactions, "user_id").select("user_id", *parts).distinct())
-    usable = shipments.where(all_present(F.nullif(F.col(name), F.lit("")) for name in _ADDRESS))
+    usable = shipments.where(all_present(f"nullif({name}, '')" for name in _ADDRESS))
     hubs = usable.groupBy(*_ADDRESS).agg(F.min("user_id").alias("parent"))
     edges = lookup_join(usable, hubs, _ADDRESS).select(F.col("user_id").alias("node"), "parent")
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.facts import having, listed_products, purchases
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import lookup_join, measured_lookup
 from tillstream.operators.ranking import with_position
-from tillstream.session import materialize
+from tillstream.operators.skew import find_hot_keys
+from tillstream.session import measure
 
 # The most products that a row holds. Larger baskets are cut into several blocks.
 BLOCK = 32
@@ -15,14 +16,15 @@ BLOCK = 32
 def basket_items(transactions: DataFrame) -> DataFrame:
     """Distinct ``(basket, product_id)`` over all deliveries of each completed purchase."""
     completed = having(purchases(transactions, "completed"), "transaction_id")
-    return listed_products(completed, F.col("transaction_id").alias("basket")).distinct()
+    orders = completed.withColumnRenamed("transaction_id", "basket")
+    return find_hot_keys(orders, "basket").gather(listed_products(orders, "basket")).distinct()
 
 
-def numbered_catalogue(items: DataFrame) -> DataFrame:
-    """``(product_id, node)``: products numbered from 1, best seller first."""
+def numbered_catalogue(items: DataFrame) -> tuple[DataFrame, int]:
+    """``(product_id, node)``, with products numbered from 1, best seller first; and how many."""
     sold = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
     numbered = with_position(sold, "baskets", "product_id")
-    return materialize(numbered.select("product_id", F.col("position").cast("long").alias("node")))
+    return measured_lookup(numbered.selectExpr("product_id", "bigint(position) AS node"))
 
 
 def in_blocks(items: DataFrame, column: str) -> DataFrame:
@@ -53,11 +55,12 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
     pair that qualifies also occurs in another one, and gains 1 if the largest holds both products.
     Other large baskets are expanded tile by tile, on many tasks.
     """
-    blocks = materialize(in_blocks(basket_items(transactions), "product_id"))
-    all_baskets, largest = blocks.agg(
-        F.count_if(F.col("block") == 0), F.max_by("basket", "size")
-    ).first()
-    is_largest = F.col("basket") == F.lit(largest)
+    blocks, found = measure(
+        in_blocks(basket_items(transactions), "product_id"),
+        baskets=F.count_if(F.col("block") == 0),
+        largest=F.max_by("basket", "size"),
+    )
+    is_largest = F.col("basket") == F.lit(found["largest"])
 
     others = blocks.where(~is_largest)
     pairs = (
@@ -66,7 +69,7 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
         .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
         .count()
     )
-    support = (
+    support, _ = measured_lookup(
         blocks.select("basket", F.explode("members").alias("product"))
         .groupBy("product")
         .agg(F.count("*").alias("holding"), F.bool_or(is_largest).alias("in_largest"))
@@ -83,7 +86,7 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
         baskets.alias("baskets"),
         (baskets / F.col("holding_a")).alias("confidence_a"),
         (baskets / F.col("holding_b")).alias("confidence_b"),
-        (baskets * float(all_baskets) / by_chance).alias("lift"),
+        (baskets * float(found["baskets"]) / by_chance).alias("lift"),
     )
 
 

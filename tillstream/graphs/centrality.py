@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.bits import bit_in_word, word_of
 from tillstream.graphs.baskets import BLOCK, basket_items, numbered_catalogue
 from tillstream.operators.joins import lookup_join
-from tillstream.session import cached, materialize
+from tillstream.session import cached, measure
 
 _STEPS_PER_CHECKPOINT = 4
 
@@ -29,13 +29,15 @@ def product_copurchase_rank(
     if not (0 <= damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-9")
     size = F.count("*").over(Window.partitionBy("basket"))
-    items = materialize(basket_items(transactions).withColumn("size", size).where("size > 1"))
-    catalogue = numbered_catalogue(items)
-    products = catalogue.count()
+    items, found = measure(
+        basket_items(transactions).withColumn("size", size).where("size > 1"),
+        strength=F.sum(F.col("size") - 1),
+    )
+    catalogue, products = numbered_catalogue(items)
 
     members = lookup_join(items, catalogue, ["product_id"]).drop("product_id")
     with cached(members.repartition("basket").sortWithinPartitions("basket")) as by_basket:
-        scores = _page_rank(by_basket, max(products, 1), damping, tolerance)
+        scores = _page_rank(by_basket, products or 1, found["strength"] or 1, damping, tolerance)
     return (
         catalogue.join(_neighbour_counts(members), "node")
         .join(scores, "node")
@@ -43,10 +45,18 @@ def product_copurchase_rank(
     )
 
 
-def _page_rank(members: DataFrame, nodes: int, damping: float, tolerance: float) -> DataFrame:
-    teleport = (1 - damping) / nodes
+def _page_rank(
+    members: DataFrame, nodes: int, all_strength: int, damping: float, tolerance: float
+) -> DataFrame:
+    """Iterate until the residuals prove the ``previous`` scores to be close enough.
+
+    A residual that is a share of the teleport term causes the same share of error in the scores,
+    and one in proportion to strength causes an error in proportion to strength. The first guess
+    is a sum of two such terms, so residuals are measured as a share of it.
+    """
+    teleport, slope = (1 - damping) / nodes, damping / all_strength
     strengths = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("strength"))
-    guess = teleport + damping * F.col("strength") / strengths.agg(F.sum("strength")).scalar()
+    guess = teleport + slope * F.col("strength")
     state = strengths.withColumns({"score": guess, "previous": F.lit(0.0)})
 
     sent = F.col("score") / F.col("strength")
@@ -66,8 +76,13 @@ def _page_rank(members: DataFrame, nodes: int, damping: float, tolerance: float)
                     F.abs(target - score).alias("residual"),
                 )
             )
-        state = materialize(state)
-        if _error_bound(state, nodes, damping) <= tolerance:
+        state, worst = measure(
+            state,
+            share=F.max(F.col("residual") / guess),
+            leverage=F.max(F.try_divide("strength", F.abs("previous"))),
+        )
+        error = (worst["share"] or 0) * (1 + (worst["leverage"] or 0) * slope / (1 - damping))
+        if error <= tolerance:
             return state.select("node", F.col("previous").alias("score"))
 
 
@@ -80,17 +95,6 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _error_bound(state: DataFrame, nodes: int, damping: float) -> float:
-    """The largest relative error that the ``previous`` scores can have, given their residuals.
-
-    A residual that is a share of the teleport term causes the same share of error in the scores,
-    and one in proportion to strength causes an error in proportion to strength.
-    """
-    per_strength = state.agg(F.min(F.col("previous") / F.col("strength"))).scalar()
-    scale = 1 / nodes + F.greatest(per_strength, F.lit(0.0)) * F.col("strength")
-    return state.agg(F.max(2 * F.col("residual") / ((1 - damping) * scale))).first()[0] or 0.0
-
-
 def _neighbour_counts(members: DataFrame) -> DataFrame:
     """The size of the union of each product's baskets, taken as bit masks of 64 products.
 

@@ -12,7 +12,8 @@ from tillstream.graphs.baskets import (
     pairs_within_blocks,
 )
 from tillstream.operators.joins import lookup_join
-from tillstream.session import cached, materialize
+from tillstream.operators.sets import union_batches
+from tillstream.session import cached, measure, materialize
 
 # The weight that a basket gives each of its products. Whole numbers add up alike in any order.
 _UNIT = 10_000
@@ -29,12 +30,11 @@ def product_communities(
     a product that is in every third order does not pull the whole catalogue onto one shelf.
     """
     items = materialize(basket_items(transactions))
-    catalogue = numbered_catalogue(items)
+    catalogue, _ = numbered_catalogue(items)
     with cached(_edges(lookup_join(items, catalogue, ["product_id"]))) as edges:
         shelves = _local_moving(edges, max_sweeps, unsettled)
 
-    shelf = F.coalesce("shelf", "node")
-    placed = catalogue.join(shelves, "node", "left").withColumn("shelf", shelf)
+    placed = shelves.join(catalogue, "node")
     names = placed.groupBy("shelf").agg(
         F.min_by("product_id", "node").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -44,7 +44,7 @@ def product_communities(
 
 
 def _edges(members: DataFrame) -> DataFrame:
-    """``(node, neighbour, weight, degree)`` in both directions, and a weightless loop on each node.
+    """``(node, neighbour, weight, degree)`` both ways, and a weightless loop on each node.
 
     A small basket links its products directly. A large one becomes a node of its own that they all
     link to, so it adds as many edges as it has products. The edges are summed per pair and then
@@ -59,10 +59,11 @@ def _edges(members: DataFrame) -> DataFrame:
     spokes = blocks.where(~is_small).select(
         basket_node.alias("a"), F.explode("members").alias("b"), F.lit(_UNIT).alias("weight")
     )
+    loners = blocks.where("size = 1").selectExpr("members[0] a", "members[0] b", "0 AS weight")
     a, b, weight, none = F.col("a"), F.col("b"), F.col("weight"), F.lit(0).cast("long")
     directed = F.stack(F.lit(4), *(a, b, weight), *(b, a, weight), *(a, a, none), *(b, b, none))
     return (
-        direct.unionByName(spokes)
+        union_batches([direct, spokes, loners])
         .select(directed.alias("node", "neighbour", "weight"))
         .groupBy("node", "neighbour")
         .agg(F.sum("weight").alias("weight"))
@@ -72,20 +73,24 @@ def _edges(members: DataFrame) -> DataFrame:
 
 def _local_moving(edges: DataFrame, max_sweeps: int, unsettled: float) -> DataFrame:
     alone = edges.where(F.col("node") == F.col("neighbour"))
-    state = materialize(alone.select("node", "degree", F.col("node").alias("shelf")))
-    nodes, all_weight = state.agg(F.count("*"), sum_or_zero("degree")).first()
+    state, size = measure(
+        alone.selectExpr("node", "degree", "node AS shelf"),
+        nodes=F.count("*"),
+        weight=sum_or_zero("degree"),
+    )
     for sweep in range(max_sweeps):
         # A quarter of the nodes waits each time; otherwise neighbours swap places for ever.
         waits = F.xxhash64("node", F.lit(sweep)) < -(1 << 62)
-        state = materialize(
-            _best_shelves(edges, state, nodes, all_weight).select(
+        state, moving = measure(
+            _best_shelves(edges, state, size["nodes"], size["weight"]).select(
                 "node",
                 "degree",
                 F.when(waits, F.col("shelf")).otherwise(F.col("best")).alias("shelf"),
                 (F.col("best") != F.col("shelf")).alias("restless"),
-            )
+            ),
+            weight=sum_if(F.col("restless"), "degree"),
         )
-        if state.agg(sum_if(F.col("restless"), "degree")).first()[0] <= unsettled * all_weight:
+        if moving["weight"] <= unsettled * size["weight"]:
             break
     return state.select("node", "shelf")
 
@@ -106,7 +111,7 @@ def _best_shelves(edges: DataFrame, state: DataFrame, nodes: int, all_weight: in
     )
     stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others / all_weight)
+    gain = F.col("pull") - F.col("degree") * (others / max(all_weight, 1))
     return options.groupBy("node", "degree").agg(
         F.max(F.when(stays, F.col("option"))).alias("shelf"),
         F.max_by("option", F.struct(gain, stays, -F.col("option"))).alias("best"),

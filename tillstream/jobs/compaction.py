@@ -1,5 +1,7 @@
 """Rewrite the transaction fact from many small arrival batches to a few files per event date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -8,7 +10,7 @@ from tillstream.functions.times import parse_timestamp, utc_date
 from tillstream.schemas import FACT_TRANSACTIONS, FACTS
 from tillstream.sources import folders
 from tillstream.sources.gold import read_gold_transactions
-from tillstream.sources.parquet import empty_frame, replace_partitions
+from tillstream.sources.parquet import replace_partitions
 
 _LINE = FACTS[FACT_TRANSACTIONS]
 _DATED_LINE = StructType([*_LINE, StructField("event_date", DateType())])
@@ -17,19 +19,24 @@ _DATED_LINE = StructType([*_LINE, StructField("event_date", DateType())])
 def compact_transactions(spark: SparkSession, gold: str, target: str) -> None:
     """Make ``target`` hold exactly the stored lines, in one ``event_date=`` folder per UTC date.
 
-    Late lines go to their own date, and lines without a valid time to the null date. Gold is only
-    read and each date is replaced as a whole, so a rerun repairs an interrupted one.
+    Late lines go to their own date, and lines without a valid time to the null date. A later run
+    compares a count and a checksum per date and replaces only the dates that differ, which also
+    repairs an interrupted run. Gold is only read.
+
+    Raises:
+        ValueError: The target has a date that gold lacks. It may be the only copy, so it is kept.
     """
-    earlier = {name for name in folders.child_names(spark, target) if name.startswith("event_date=")}
     lines = read_gold_transactions(spark, gold).withColumn(
         "event_date", utc_date(parse_timestamp(F.col("timestamp")))
     )
+    if folders.exists(spark, target):
+        wanted, stored = _checksums(lines), _checksums(read_compacted(spark, target))
+        if orphans := sorted(map(str, stored.keys() - wanted.keys())):
+            raise ValueError(f"{target} has dates that {gold} lacks: {', '.join(orphans)}")
+        stale = [day for day in wanted if wanted[day] != stored.get(day)]
+        day = F.col("event_date")
+        lines = lines.where(day.isin(stale) | (day.isNull() & F.lit(None in stale)))
     replace_partitions(lines, target, "event_date")
-    if earlier:
-        dates = lines.select("event_date").distinct().collect()
-        current = {folders.partition_folder(target, "event_date", day) for (day,) in dates}
-        for vacated in {f"{target}/{name}" for name in earlier} - current:
-            empty_frame(spark, _LINE).write.parquet(vacated, mode="overwrite")
 
 
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
@@ -45,3 +52,9 @@ def totals_by_date(lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.sum("total").alias("line_total"),
     )
+
+
+def _checksums(lines: DataFrame) -> dict[date | None, list]:
+    checksum = F.sum(F.xxhash64(*_LINE.names).cast("decimal(38, 0)"))
+    days = lines.groupBy("event_date").agg(F.count("*"), checksum).collect()
+    return {day: sums for day, *sums in days}

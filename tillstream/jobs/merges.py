@@ -15,7 +15,7 @@ from tillstream.operators.ledger import current_versions, transaction_versions
 from tillstream.operators.sets import union_batches
 from tillstream.operators.sketches import daily_user_sketches, merge_user_sketches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS
-from tillstream.session import cached, run_together
+from tillstream.session import materialize, run_together
 from tillstream.sources.layered_table import LayeredTable
 
 
@@ -36,12 +36,12 @@ def merge_dimensions(transactions: DataFrame, events: DataFrame, folder: str) ->
         FACT_TRANSACTIONS: fact_transactions(transactions, "landed_at"),
         FACT_USER_EVENTS: fact_user_events(events, "landed_at"),
     }
-    with cached(union_batches(member_spans(facts[f], DIMENSIONS[f]) for f in facts)) as spans:
-        commits = [
-            partial(table.commit, spans.where(F.col("table_name") == name))
-            for name, table in dimension_tables(spark, folder).items()
-        ]
-        run_together(spark, commits)
+    spans = materialize(union_batches(member_spans(facts[f], DIMENSIONS[f]) for f in facts))
+    commits = [
+        partial(table.commit, spans.where(F.col("table_name") == name))
+        for name, table in dimension_tables(spark, folder).items()
+    ]
+    run_together(spark, commits)
 
 
 def read_dimensions(spark: SparkSession, folder: str) -> DataFrame:

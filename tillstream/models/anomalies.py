@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.aggregates import sum_if
 from tillstream.functions.times import HOUR, time_slot
 from tillstream.models.orders import placed_orders
+from tillstream.operators.conversion import busy_users
 from tillstream.operators.facts import having
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.sequences import asof_join, timed
-from tillstream.session import materialize
+from tillstream.session import measure
 
 _HABITS = (
     "payment_method",
@@ -21,6 +23,7 @@ _HABITS = (
     "browser",
     "visit_country",
 )
+_TRAITS = ("amount", *_HABITS)
 
 # A buyer's usual amount starts out as that of the whole shop, with the weight of this many orders.
 _PRIOR_ORDERS = 5
@@ -46,50 +49,52 @@ def unusual_orders(transactions: DataFrame, events: DataFrame, threshold: float
     orders = asof_join(
         having(placed_orders(transactions), "user_id"),
         visits,
-        ["user_id"],
+        busy_users(events, transactions),
         probe_time="time",
         candidate_time="visited_at",
         tolerance=timedelta(hours=1),
     )
     quarter = F.pmod(time_slot(F.col("time"), 6 * HOUR), F.lit(4)).cast("string")
-    shown = ["transaction_id", "user_id", "time", "total"]
-    orders = materialize(orders.withColumn("time_of_day", quarter).select(*shown, "log_total", *_HABITS))
-
-    surprise = F.col("surprise")
-    notable = [
-        F.when(F.bool_or((F.col("trait") == trait) & (surprise >= _NOTABLE)), trait)
-        for trait in ("amount", *_HABITS)
-    ]
-    scores = (
-        _amount_surprise(orders)
-        .unionByName(_habit_surprise(orders))
-        .groupBy("transaction_id")
-        .agg(F.round(F.sum(surprise), 4).alias("score"), F.concat_ws(",", *notable).alias("reasons"))
+    shown, amount = ["transaction_id", "user_id", "time", "total"], F.col("log_total")
+    orders, shop = measure(
+        orders.withColumn("time_of_day", quarter).select(*shown, amount, *_HABITS),
+        mean=F.avg(amount),
+        square=F.avg(amount**2),
     )
-    return (
-        orders.select(*shown)
-        .withColumnRenamed("time", "ordered_at")
-        .join(scores, "transaction_id")
-        .withColumn("flagged", F.col("score") >= threshold)
+
+    per_habit = [sum_if(F.col("trait") == habit, "surprise").alias(habit) for habit in _HABITS]
+    habits = _habit_surprise(orders).groupBy("transaction_id").agg(*per_habit)
+    surprises = (
+        _with_amount_surprise(orders.select(*shown, amount), shop["mean"], shop["square"])
+        .join(habits, "transaction_id", "left")
+        .fillna(0.0, _TRAITS)
     )
+    score = F.round(sum(map(F.col, _TRAITS)), 4)
+    notable = [F.when(F.col(trait) >= _NOTABLE, trait) for trait in _TRAITS]
+    return surprises.select(
+        *shown,
+        score.alias("score"),
+        F.concat_ws(",", *notable).alias("reasons"),
+        (score >= threshold).alias("flagged"),
+    ).withColumnRenamed("time", "ordered_at")
 
 
-def _amount_surprise(orders: DataFrame) -> DataFrame:
+def _with_amount_surprise(
+    orders: DataFrame, shop_mean: float | None, shop_square: float | None
+) -> DataFrame:
     """Half the squared z-score of a high amount among the buyer's other orders, on a log scale."""
     amount = F.col("log_total")
-    priced = having(orders, "log_total").select("transaction_id", "user_id", amount)
-    shop_mean, shop_square = priced.agg(F.avg(amount), F.avg(amount**2)).first()
-    buyers = priced.groupBy("user_id").agg(
-        F.count("*").alias("orders"), F.sum(amount).alias("sum"), F.sum(amount**2).alias("squares")
+    buyers = orders.groupBy("user_id").agg(
+        F.count(amount).alias("orders"),
+        F.sum(amount).alias("sum"),
+        F.sum(amount**2).alias("squares"),
     )
     others = F.col("orders") - 1 + _PRIOR_ORDERS
     mean = (F.col("sum") - amount + _PRIOR_ORDERS * F.lit(shop_mean)) / others
     square = (F.col("squares") - amount**2 + _PRIOR_ORDERS * F.lit(shop_square)) / others
     variance = F.greatest(square - mean**2, F.lit(0.01))
     surprise = F.greatest(amount - mean, F.lit(0.0)) ** 2 / (2 * variance)
-    return lookup_join(priced, buyers, ["user_id"]).select(
-        "transaction_id", F.lit("amount").alias("trait"), surprise.alias("surprise")
-    )
+    return lookup_join(orders, buyers, ["user_id"]).withColumn("amount", surprise)
 
 
 def _habit_surprise(orders: DataFrame) -> DataFrame:
@@ -98,11 +103,11 @@ def _habit_surprise(orders: DataFrame) -> DataFrame:
     A first order surprises nobody, and neither does a shared account on which all values differ.
     """
     habit, choice = ["user_id", "trait"], ["user_id", "trait", "value"]
-    traits = having(orders.unpivot(["transaction_id", "user_id"], _HABITS, "trait", "value"), "value")
-    counts = traits.groupBy(*choice).count()
+    traits = orders.unpivot(["transaction_id", "user_id"], _HABITS, "trait", "value")
+    counts = having(traits, "value").groupBy(*choice).count()
     typical = counts.groupBy(*habit).agg(
         (F.sum(F.col("count") * F.log("count")) / F.sum("count")).alias("typical")
     )
     surprise = F.greatest(F.col("typical") - F.log("count"), F.lit(0.0)).alias("surprise")
-    rated = lookup_join(counts, typical, habit).select(*choice, surprise)
+    rated = lookup_join(counts, typical, habit).select(*choice, surprise).where("surprise > 0")
     return lookup_join(traits, rated, choice).select("transaction_id", "trait", "surprise")

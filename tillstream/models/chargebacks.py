@@ -5,16 +5,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY, HOUR, micros, time_slot
+from tillstream.functions.times import DAY, HOUR, MINUTE, micros, time_slot
 from tillstream.models.logistic import with_probability
 from tillstream.models.orders import placed_orders
+from tillstream.operators.facts import having
 from tillstream.operators.ledger import disputed_ids
 from tillstream.operators.sequences import timed, total, with_preceding
 from tillstream.operators.sets import union_batches
+from tillstream.operators.skew import Keys, find_hot_keys
 from tillstream.session import materialize
 
 # The shop's payment methods. Any other value is the baseline that these are compared with.
-PAYMENT_METHODS = ("credit_card", "debit_card", "paypal", "apple_pay", "google_pay", "bank_transfer")
+PAYMENT_METHODS = (
+    "credit_card",
+    "debit_card",
+    "paypal",
+    "apple_pay",
+    "google_pay",
+    "bank_transfer",
+)
 
 # Roughly how long a dispute takes to arrive.
 _DISPUTE_DELAY = 5 * DAY
@@ -29,8 +38,9 @@ def chargeback_risk(transactions: DataFrame, cutoff: datetime) -> DataFrame:
     is_past = F.col("time") < F.lit(cutoff)
     disputes = timed(transactions.where(F.col("transaction_type") == "chargeback")).where(is_past)
     features = _features(cutoff)
+    buyers = find_hot_keys(_with_buyer(transactions), "buyer")
     orders = materialize(
-        _with_track_record(placed_orders(transactions), disputes).select(
+        _with_track_record(placed_orders(transactions), disputes, buyers).select(
             "transaction_id",
             "time",
             *[F.coalesce(f.cast("double"), F.lit(0.0)).alias(name) for name, f in features.items()],
@@ -61,22 +71,29 @@ def _features(cutoff: datetime) -> dict[str, Column]:
     }
 
 
-def _with_track_record(orders: DataFrame, disputes: DataFrame) -> DataFrame:
+def _with_buyer(rows: DataFrame) -> DataFrame:
+    """An order without a user counts as the only order of a buyer of its own."""
+    buyer = F.expr("coalesce('user ' || user_id, 'order ' || transaction_id)")
+    return rows.withColumn("buyer", buyer)
+
+
+def _with_track_record(orders: DataFrame, disputes: DataFrame, buyers: Keys) -> DataFrame:
     """Add how many orders and disputes the buyer had before each order."""
-    raised = disputes.groupBy("user_id", "original_transaction_id").agg(F.min("time").alias("time"))
-    is_order, has_buyer = F.col("transaction_id").isNotNull(), F.col("user_id").isNotNull()
+    raised = (
+        having(disputes, "user_id")
+        .groupBy("user_id", "original_transaction_id")
+        .agg(F.min("time").alias("time"))
+    )
+    is_order = F.col("transaction_id").isNotNull()
     timeline = with_preceding(
-        union_batches([orders, raised.select("user_id", "time")]).where(has_buyer),
-        ["user_id"],
-        time_slot(F.col("time"), HOUR),
+        _with_buyer(union_batches([orders, raised.select("user_id", "time")])),
+        buyers.columns,
+        buyers.cut(time_slot(F.col("time"), MINUTE)),
         ["time", F.asc_nulls_last("transaction_id")],
         earlier_orders=total(is_order.cast("int")),
         earlier_disputes=total((~is_order).cast("int")),
     )
-    strangers = orders.where(~has_buyer).withColumns(
-        {"earlier_orders": F.lit(0), "earlier_disputes": F.lit(0)}
-    )
-    return timeline.where(is_order).unionByName(strangers)
+    return timeline.where(is_order)
 
 
 def _with_outcome(orders: DataFrame, transactions: DataFrame) -> DataFrame:

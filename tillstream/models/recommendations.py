@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillstream.graphs.communities import product_communities
 from tillstream.operators.facts import listed_products, purchases
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import lookup_join, measured_lookup
 from tillstream.operators.ranking import top_k_per_group, with_position
 from tillstream.operators.sequences import timed, total, with_preceding
+from tillstream.operators.sets import union_batches
+from tillstream.operators.skew import find_hot_keys
 from tillstream.session import materialize
 
 # A buyer's taste starts out as that of the whole shop, with the weight of this many products.
@@ -34,7 +36,7 @@ def product_recommendations(transactions: DataFrame, cutoff: datetime, k: int =
         F.col("time") < F.lit(cutoff)
     )
     history = materialize(listed_products(past, "user_id").distinct())
-    catalogue = materialize(_catalogue(history, product_communities(past)))
+    catalogue, _ = measured_lookup(_catalogue(history, product_communities(past)))
     tastes = materialize(
         lookup_join(history, catalogue, ["product_id"])
         .groupBy("user_id", "shelf")
@@ -46,12 +48,18 @@ def product_recommendations(transactions: DataFrame, cutoff: datetime, k: int =
         ranks = wanting.withColumn(slot[-1], F.explode(F.sequence(F.lit(1), F.col(owned) + k)))
         return lookup_join(ranks, catalogue, slot).select("user_id", *catalogue.columns, owned)
 
+    sources = [
+        leaders(tastes, "owned_here", "shelf", "shelf_rank"),
+        leaders(buyers, "owned", "shop_rank").drop("owned"),
+        history.withColumn("is_owned", F.lit(True)),
+    ]
+    known = ("owned_here", "shelf_share", "shop_share", "is_owned")
     candidates = (
-        leaders(tastes, "owned_here", "shelf", "shelf_rank")
-        .unionByName(leaders(buyers, "owned", "shop_rank").drop("owned"), allowMissingColumns=True)
+        find_hot_keys(history, "user_id")
+        .gather(union_batches(sources))
         .groupBy("user_id", "product_id")
-        .agg(*[F.max(name).alias(name) for name in ("owned_here", "shelf_share", "shop_share")])
-        .join(history, ["user_id", "product_id"], "left_anti")
+        .agg(*[F.max(name).alias(name) for name in known])
+        .where("is_owned IS NULL")
     )
     from_taste = F.coalesce(F.col("owned_here") * F.col("shelf_share"), F.lit(0.0))
     weighed = candidates.withColumn("weight", from_taste + _PRIOR_PRODUCTS * F.col("shop_share"))

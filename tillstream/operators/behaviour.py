@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import any_row, sum_if
 from tillstream.functions.searches import has_term, search_term
-from tillstream.functions.times import HOUR, time_slot, utc_date, week_start, weeks_between
+from tillstream.functions.times import MINUTE, time_slot, utc_date, week_start, weeks_between
 from tillstream.operators.ranking import top_k
-from tillstream.operators.sequences import greatest, timed, with_preceding
+from tillstream.operators.sequences import latest, timed, with_preceding
+from tillstream.operators.skew import find_hot_keys
 
 _SESSION = ("user_id", "session_id")
 
@@ -22,6 +23,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     return (
         timed(events, *_SESSION)
         .select(*_SESSION, "event_id", "event_type", "time", "page")
+        .transform(find_hot_keys(events, *_SESSION).gather)
         .distinct()
         .groupBy(*_SESSION)
         .agg(
@@ -38,11 +40,11 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often one page follows another in a session, and its share of moves from that page."""
-    step = ["time", "page"]
-    steps = timed(events, *_SESSION, "page").select(*_SESSION, *step).distinct()
-    hour = time_slot(F.col("time"), HOUR)
+    sessions, step = find_hot_keys(events, *_SESSION), ["time", "page"]
+    steps = sessions.gather(timed(events, *_SESSION, "page").select(*_SESSION, *step)).distinct()
+    minute = sessions.cut(time_slot(F.col("time"), MINUTE))
     moves = (
-        with_preceding(steps, _SESSION, hour, step, previous=greatest(F.struct(*step)))
+        with_preceding(steps, _SESSION, minute, step, previous=latest(F.struct(*step)))
         .where(F.col("previous").isNotNull())
         .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
         .agg(F.count("*").alias("transitions"))

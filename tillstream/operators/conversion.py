@@ -10,6 +10,7 @@ from tillstream.operators.behaviour import searches
 from tillstream.operators.facts import listed_products, purchases
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.sequences import asof_join, timed
+from tillstream.operators.skew import Keys, find_hot_keys
 
 
 def product_cart_conversion(events: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def purchase_attribution(
     return asof_join(
         orders,
         activity,
-        ["user_id"],
+        busy_users(events, transactions),
         probe_time="purchase_time",
         candidate_time="event_time",
         tolerance=lookback,
@@ -109,7 +110,7 @@ def search_conversion(events: DataFrame, within: timedelta = timedelta(minutes=1
     followed = asof_join(
         asked.distinct().drop("event_id"),
         additions.select("user_id", F.col("time").alias("added_at")),
-        ["user_id"],
+        find_hot_keys(events, "user_id"),
         probe_time="time",
         candidate_time="added_at",
         tolerance=within,
@@ -122,6 +123,11 @@ def search_conversion(events: DataFrame, within: timedelta = timedelta(minutes=1
     )
 
 
+def busy_users(events: DataFrame, transactions: DataFrame) -> Keys:
+    """The users who are too busy, over both event streams, for one task to follow."""
+    return find_hot_keys(events.select("user_id").union(transactions.select("user_id")), "user_id")
+
+
 def _of_type(events: DataFrame, *kinds: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*kinds))
 

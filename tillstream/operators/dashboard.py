@@ -4,14 +4,16 @@ All panels of a fact come from one scan and one aggregation, :func:`tally`, foll
 :func:`rank`. The first step also runs on a stream, which is how the live panels stay current.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.captions import format_kpi
+from tillstream.functions.lookups import look_up
 from tillstream.functions.money import net_revenue
 from tillstream.operators.ranking import top_k_per_group
 from tillstream.schemas import AMOUNT_SUM
@@ -62,18 +64,17 @@ ACTIVITY_CHARTS = (Panel("top_event_types", "Top 10 Event Types", "rows", "event
 
 def tally(fact: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """``(tally, label, value)``: the sums of every group that some panel ranks."""
-    measures = {"rows": F.lit(1), "total": F.col("total"), "revenue": net_revenue()}
-    entries = {
-        panel.tally: (
-            F.lit(panel.tally),
-            F.col(panel.group) if panel.group else F.lit(None).cast("string"),
-            measures[panel.measure].cast(AMOUNT_SUM),
-        )
+    measures = {panel.measure for panel in panels}
+    if "revenue" in measures:
+        fact = fact.withColumn("revenue", net_revenue())
+    value_type = "bigint" if measures == {"rows"} else AMOUNT_SUM.simpleString()
+    entries = dict.fromkeys(
+        f"'{panel.tally}', string({panel.group or 'NULL'}), CAST({panel.measure} AS {value_type})"
         for panel in panels
-    }
-    stacked = F.stack(F.lit(len(entries)), *[part for entry in entries.values() for part in entry])
+    )
     return (
-        fact.select(stacked.alias("tally", "label", "value"))
+        fact.withColumn("rows", F.lit(1))
+        .selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (tally, label, value)")
         .groupBy("tally", "label")
         .agg(F.sum("value").alias("value"))
     )
@@ -81,16 +82,20 @@ def tally(fact: DataFrame, panels: Sequence[Panel]) -> DataFrame:
 
 def rank(tallies: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """``(panel, position, label, value)`` from tallies. Ties go to the smaller label."""
-    readers = F.filter(F.array(*map(_describe, panels)), lambda p: p["reads"] == F.col("tally"))
-    merit = F.when(F.col("ascending"), -F.col("value")).otherwise(F.col("value"))
-    ranked = top_k_per_group(
-        tallies.select("label", "value", F.inline(readers)),
-        ["panel"],
-        [merit.desc(), F.asc("label")],
-        max(panel.size for panel in panels),
+    readers = defaultdict(list)
+    for panel in panels:
+        readers[panel.tally].append(vars(panel))
+    layout = "array<struct<name string, size int, ascending boolean>>"
+    return (
+        top_k_per_group(
+            tallies.select("*", F.inline(look_up(F.col("tally"), readers, layout))),
+            ["name"],
+            [F.expr("if(ascending, value, -value)"), F.col("label")],
+            max(panel.size for panel in panels),
+        )
+        .where("position <= size")
+        .selectExpr("name AS panel", "position", "label", "value")
     )
-    shown = ranked.where(F.col("position") <= F.col("size"))
-    return shown.select("panel", "position", "label", "value")
 
 
 def dashboard_panels(lines: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,18 +110,15 @@ def dashboard_tiles(lines: DataFrame, events: DataFrame) -> DataFrame:
 
 def as_tiles(ranked: DataFrame) -> DataFrame:
     """Ranked one-row panels as ``(metric, label, value)``."""
-    return ranked.select(F.col("panel").alias("metric"), "label", "value")
+    return ranked.selectExpr("panel AS metric", "label", "value")
 
 
 def kpi_summary(lines: DataFrame, events: DataFrame) -> DataFrame:
     """The seven tiles ready to show: ``metric`` is the title and ``caption`` the formatted value."""
-    title = caption = F.lit(None)
-    for tile in SALES_TILES + ACTIVITY_TILES:
-        is_tile = F.col("metric") == tile.name
-        title = F.when(is_tile, tile.title).otherwise(title)
-        caption = F.when(is_tile, format_kpi(F.col("value"), tile.caption)).otherwise(caption)
-    return dashboard_tiles(lines, events).select(
-        title.alias("metric"), "label", "value", caption.alias("caption")
+    tiles = {tile.name: vars(tile) for tile in SALES_TILES + ACTIVITY_TILES}
+    tile = look_up(F.col("metric"), tiles, "struct<title string, caption string>")
+    return dashboard_tiles(lines, events).withColumns(
+        {"metric": tile["title"], "caption": format_kpi(F.col("value"), tile["caption"])}
     )
 
 
@@ -124,12 +126,3 @@ def _both_facts(
     lines: DataFrame, events: DataFrame, sales: Sequence[Panel], activity: Sequence[Panel]
 ) -> DataFrame:
     return rank(tally(lines, sales).unionByName(tally(events, activity)), [*sales, *activity])
-
-
-def _describe(panel: Panel) -> Column:
-    return F.struct(
-        F.lit(panel.name).alias("panel"),
-        F.lit(panel.tally).alias("reads"),
-        F.lit(panel.size).alias("size"),
-        F.lit(panel.ascending).alias("ascending"),
-    )

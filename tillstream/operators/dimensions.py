@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, time_slot
-from tillstream.operators.facts import having
-from tillstream.operators.sequences import greatest, least, timed, total, with_preceding
+from tillstream.functions.times import MINUTE, time_slot
+from tillstream.operators.facts import having, listed_products
+from tillstream.operators.sequences import latest, least, timed, total, with_preceding
+from tillstream.operators.skew import find_hot_keys
 from tillstream.session import materialize
 
 
@@ -46,20 +47,25 @@ def product_name_history(transactions: DataFrame) -> DataFrame:
 
     Of several names at one instant the smallest counts. The current version has no ``valid_to``.
     """
-    time, hour, keys = F.col("time"), time_slot(F.col("time"), HOUR), ["product_id"]
+    time, minute, keys = F.col("time"), time_slot(F.col("time"), MINUTE), ["product_id"]
+    products = find_hot_keys(listed_products(transactions), *keys)
+    forward, backward = products.cut(minute), products.cut(-minute)
     sightings = (
         having(timed(transactions).select(time, F.inline("products")), *keys, "product_name")
+        .transform(products.gather)
         .groupBy(*keys, time)
         .agg(F.min("product_name").alias("product_name"))
     )
     sighting = F.struct(time, "product_name")
-    renames = materialize(
-        with_preceding(sightings, keys, hour, [time], previous=greatest(sighting))
+    renames = (
+        with_preceding(sightings, keys, forward, [time], previous=latest(sighting))
         .where(~F.col("previous.product_name").eqNullSafe(F.col("product_name")))
         .drop("previous")
     )
-    numbered = with_preceding(renames, keys, hour, [time], earlier=total(F.lit(1)))
-    return with_preceding(numbered, keys, -hour, [time.desc()], valid_to=least(time)).select(
+    if products.hot:
+        renames = materialize(renames)
+    numbered = with_preceding(renames, keys, forward, [time], earlier=total(F.lit(1)))
+    return with_preceding(numbered, keys, backward, [time.desc()], valid_to=least(time)).select(
         "product_id",
         (F.col("earlier") + 1).cast("int").alias("version"),
         "product_name",

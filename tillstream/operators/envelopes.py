@@ -20,8 +20,17 @@ def to_messages(records: DataFrame, schema: StructType, topic: str) -> DataFrame
 
 def wrap_envelope(messages: DataFrame) -> DataFrame:
     """``(topic, data)`` for each message whose value is one UTF-8 JSON value of any kind."""
-    wrapped = messages.select("topic", F.col("value").cast("string").alias("data"))
-    return wrapped.where(F.is_valid_utf8("data") & is_json(F.col("data")))
+    text = F.col("value").cast("string")
+    is_valid = F.is_valid_utf8(text) & is_json(text)
+    return messages.select("topic", only_if(is_valid, text).alias("data"))
+
+
+def only_if(costly_check: Column, value: Column) -> Column:
+    """A column that also drops the rows that fail a check.
+
+    A filter would be pushed down into the scan, and so onto the few cores that read a small table.
+    """
+    return F.explode(F.when(costly_check, F.array(value)))
 
 
 def envelope_line(topic: Column, data: Column) -> Column:

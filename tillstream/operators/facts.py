@@ -5,8 +5,6 @@ and odd numbers all stay. ``carry`` names further columns to pass through, such
 """
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +16,11 @@ from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS, PRODU
 LINE_COLUMNS = (*FACTS[FACT_TRANSACTIONS].names, "product_id")
 EVENT_COLUMNS = tuple(FACTS[FACT_USER_EVENTS].names)
 
+# Where each column of a line is found in a transaction and one ``product`` of it.
+LINE_FIELDS = {
+    name: f"product.{name}" if name in PRODUCT.names else name for name in LINE_COLUMNS
+} | {"country": "billing_address.country"}
+
 # The fields of a transaction that its lines are made from.
 ORDER_FIELDS = (
     *(name for name in TRANSACTION.names if name in LINE_COLUMNS),
@@ -26,32 +29,25 @@ ORDER_FIELDS = (
 )
 
 
-def all_present(values: Iterable[Column]) -> Column:
-    """Whether none of some values is null. Unlike ``dropna``, this is pushed down to scans."""
-    return reduce(and_, (value.isNotNull() for value in values))
+def all_present(fields: Iterable[str]) -> str:
+    """The condition that none of some fields is null. Unlike ``dropna``, it reaches the scan."""
+    return " AND ".join(f"{field} IS NOT NULL" for field in fields) or "true"
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in each of some columns."""
-    return rows.where(all_present(map(F.col, columns)))
-
-
-def line_values(product: Column) -> dict[str, Column]:
-    """The columns of a line, from one product of a transaction. The country is the billed one."""
-    nested = {name: product[name] for name in PRODUCT.names}
-    nested["country"] = F.col("billing_address.country")
-    return {name: nested.get(name, F.col(name)) for name in LINE_COLUMNS}
+    return rows.where(all_present(columns))
 
 
 def explode_products(transactions: DataFrame) -> DataFrame:
     """One row per ``product`` of each transaction; none for a null or empty list."""
-    return transactions.select("*", F.explode("products").alias("product")).drop("products")
+    return transactions.selectExpr("* EXCEPT (products)", "explode(products) AS product")
 
 
 def flatten_transactions(exploded: DataFrame, *carry: str) -> DataFrame:
     """Flat lines. The whole order's ``total`` repeats on each of them."""
-    values = line_values(F.col("product"))
-    return exploded.select(*[value.alias(name) for name, value in values.items()], *carry)
+    columns = [f"{field} AS {name}" for name, field in LINE_FIELDS.items()]
+    return exploded.selectExpr(*columns, *carry)
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:
@@ -67,7 +63,7 @@ def fact_transactions(transactions: DataFrame, *carry: str) -> DataFrame:
 
 def flatten_user_events(events: DataFrame, *carry: str) -> DataFrame:
     """The columns of a user event that the fact keeps."""
-    return events.select(*EVENT_COLUMNS, *carry)
+    return events.selectExpr(*EVENT_COLUMNS, *carry)
 
 
 def clean_user_events(events: DataFrame) -> DataFrame:

@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.aggregates import sum_or_zero
+from tillstream.session import measure
+
 # The most rows of a few fixed-width columns that are worth sending to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# The most text that those rows may hold besides.
+BROADCAST_TEXT_BYTES = 32 << 20
+
 
 def lookup_join(
     rows: DataFrame,
@@ -30,3 +36,11 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def measured_lookup(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize a flat lookup and count its rows. It is marked for broadcast if proven small."""
+    text = F.concat_ws("", *[name for name, kind in lookup.dtypes if kind == "string"])
+    lookup, size = measure(lookup, rows=F.count("*"), text=sum_or_zero(F.octet_length(text)))
+    is_small = size["rows"] <= BROADCAST_ROWS and size["text"] <= BROADCAST_TEXT_BYTES
+    return F.broadcast(lookup) if is_small else lookup, size["rows"]

@@ -9,8 +9,8 @@ from tillstream.functions.aggregates import sum_or_zero
 from tillstream.functions.bits import bit_in_word, word_of
 from tillstream.functions.payloads import is_json, is_object, utf8_text
 from tillstream.functions.times import HOUR, batch_label, iso_timestamp, micros, utc_date
-from tillstream.operators import facts
-from tillstream.operators.envelopes import is_known_topic, record_of
+from tillstream.operators import facts, joins
+from tillstream.operators.envelopes import is_known_topic, only_if, record_of
 from tillstream.operators.ranking import exact_percentiles
 from tillstream.operators.sequences import with_time
 from tillstream.operators.sets import union_batches
@@ -22,6 +22,7 @@ from tillstream.schemas import (
     TRANSACTION_TOPIC,
     USER_TOPIC,
 )
+from tillstream.session import measure
 
 _SECOND = 1_000_000
 
@@ -40,9 +41,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .when(~is_object(text), "not_object")
         .otherwise("wrong_type")
     )
-    for topic in PAYLOADS:
-        messages = messages.where(record_of(topic, "value").isNull())
-    return messages.withColumn("reason", reason)
+    is_rejected = F.least(*[record_of(topic, "value").isNull() for topic in PAYLOADS])
+    return messages.withColumn("reason", only_if(is_rejected, reason))
 
 
 def partition_offsets_report(messages: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def batch_reconciliation(envelopes: DataFrame) -> DataFrame:
     ).select("*", "order.*")
     is_order, is_event = F.col("order").isNotNull(), F.col("event").isNotNull()
     lines = F.coalesce(F.array_size("products"), F.lit(0))
-    kept = F.filter("products", lambda item: facts.all_present(facts.line_values(item).values()))
-    is_complete = facts.all_present(F.col("event")[name] for name in facts.EVENT_COLUMNS)
+    kept = F.expr(f"filter(products, product -> {facts.all_present(facts.LINE_FIELDS.values())})")
+    is_complete = F.expr(facts.all_present(f"event.{name}" for name in facts.EVENT_COLUMNS))
     return decoded.groupBy("batch_id").agg(
         F.count("*").alias("envelopes"),
         F.count_if(~F.col("routed")).alias("other_topic"),
@@ -134,7 +134,7 @@ def cleaning_loss_report(transactions: DataFrame, events: DataFrame) -> DataFram
 def duplicate_deliveries(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The ids that each topic's events delivered more than once, with their distinct contents."""
     return union_batches(
-        facts.having(rows, RECORD_IDS[topic])
+        _without_most_singles(rows, RECORD_IDS[topic])
         .groupBy(*PAYLOADS[topic].names)
         .agg(
             F.count("*").alias("copies"),
@@ -166,23 +166,36 @@ def normalize_event_times(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def arrival_lag_report(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per topic and UTC day of landing, the seconds that events took to land. Over an hour is late."""
-    day, lag = ["source", "landed_date"], F.col("lag")
+    """Per topic and UTC day of landing, the seconds that events took. Over an hour is late."""
+    lag = F.col("lag")
     lags = _deliveries(sources).select(
         "source",
         utc_date(F.col("landed_at")).alias("landed_date"),
         (F.unix_micros("landed_at") - F.unix_micros("time")).alias("lag"),
     )
-    counts = lags.groupBy(*day).agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(lag.isNull()).alias("untimed"),
-        F.count_if(lag < 0).alias("early"),
-        F.count_if(lag > micros(HOUR)).alias("late"),
-    )
     percents = {"median_lag": 50, "p99_lag": 99, "max_lag": 100}
-    percentiles = exact_percentiles(lags, day, "lag", percents, bin_width=_SECOND)
-    in_seconds = {name: F.col(name) / _SECOND for name in percents}
-    return counts.join(percentiles, day, "left").withColumns(in_seconds)
+    days = exact_percentiles(
+        lags,
+        ["source", "landed_date"],
+        "lag",
+        percents,
+        bin_width=_SECOND,
+        deliveries=F.count("*"),
+        untimed=F.count_if(lag.isNull()),
+        early=F.count_if(lag < 0),
+        late=F.count_if(lag > micros(HOUR)),
+    )
+    return days.withColumns({name: F.col(name) / _SECOND for name in percents})
+
+
+def _without_most_singles(rows: DataFrame, record_id: str) -> DataFrame:
+    """Where few ids repeat, drop the others before their wide rows are shuffled."""
+    hashed = facts.having(rows, record_id).withColumn("id_hash", F.xxhash64(record_id))
+    repeats = hashed.groupBy("id_hash").count().where("count > 1").drop("count")
+    repeats, found = measure(repeats, rows=F.count("*"))
+    if found["rows"] > joins.BROADCAST_ROWS:
+        return hashed
+    return hashed.join(F.broadcast(repeats), "id_hash", "left_semi")
 
 
 def _deliveries(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -200,20 +213,14 @@ def _deliveries(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _losses(candidates: DataFrame, table: str, required: Sequence[str]) -> DataFrame:
-    missing = F.col("_missing")
-    per_column = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("candidate_rows"),
-            F.count_if(missing > 0).alias("dropped_rows"),
-            F.count_if(F.col(name).isNull()).alias("null_rows"),
-            F.count_if(F.col(name).isNull() & (missing == 1)).alias("only_null_rows"),
-        )
+    missing = " + ".join(f"int({name} IS NULL)" for name in required)
+    per_column = ", ".join(
+        f"'{name}', count_if({name} IS NULL), count_if({name} IS NULL AND missing = 1)"
         for name in required
-    ]
-    return (
-        candidates.withColumn("_missing", sum(F.isnull(name).cast("int") for name in required))
-        .agg(F.array(*per_column).alias("columns"))
-        .select(F.inline("columns"))
     )
+    counts = candidates.selectExpr("*", f"{missing} AS missing").selectExpr(
+        "count(*) AS candidate_rows",
+        "count_if(missing > 0) AS dropped_rows",
+        f"stack({len(required)}, {per_column}) AS (column_name, null_rows, only_null_rows)",
+    )
+    return counts.selectExpr(f"'{table}' AS table_name", "column_name", "* EXCEPT (column_name)")

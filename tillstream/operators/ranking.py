@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.sequences import total, with_preceding
-from tillstream.session import materialize
+from tillstream.session import measure, materialize
 
+# The most rows that are numbered in a single task.
+ROWS_FOR_ONE_TASK = 100_000
 
-def top_k(rows: DataFrame, measure: str, key: str, k: int, ascending: bool = False) -> DataFrame:
-    """The ``k`` rows with the highest or lowest measure, by ``position``; ties go to the smaller key.
 
-    Every task keeps its own best ``k`` rows, and only the final ``k`` are numbered.
+def top_k(rows: DataFrame, by: str, key: str, k: int, ascending: bool = False) -> DataFrame:
+    """The ``k`` rows with the highest or lowest ``by``, each with its ``position``.
+
+    Ties go to the smaller key. Every task keeps its own best ``k`` rows, and only the final ``k``
+    are numbered.
     """
-    order = [F.asc(measure) if ascending else F.desc(measure), F.asc(key)]
+    order = [F.asc(by) if ascending else F.desc(by), F.asc(key)]
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
@@ -31,57 +35,64 @@ def top_k_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def with_position(rows: DataFrame, measure: str, key: str) -> DataFrame:
-    """Number all rows from 1, highest measure first; ties go to the smaller key.
+def with_position(rows: DataFrame, by: str, key: str) -> DataFrame:
+    """Number all rows from 1, highest ``by`` first; ties go to the smaller key.
 
-    The rows are cut into ranges that are numbered in parallel. The cuts come from a sample, so
-    they are fixed by a checkpoint before anything is counted.
+    Rows too many for one task are cut into ranges that are numbered in parallel. The cuts come
+    from a sample, so they are fixed by a checkpoint before anything is counted.
     """
-    order = [F.desc(measure), F.asc(key)]
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    counted = with_preceding(ranges, [], F.col("_range"), order, _ahead=total(F.lit(1)))
+    rows, found = measure(rows, rows=F.count("*"))
+    if found["rows"] <= ROWS_FOR_ONE_TASK:
+        return top_k(rows, by, key, found["rows"]).select(*rows.columns, "position")
+    order = [F.desc(by), F.asc(key)]
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ahead = total(F.lit(1))
+    counted = with_preceding(materialize(ranges), [], F.col("_range"), order, _ahead=ahead)
     return counted.select(*rows.columns, (F.col("_ahead") + 1).cast("int").alias("position"))
 
 
 def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str], column: str, percents: Mapping[str, int], bin_width: int
+    rows: DataFrame,
+    groups: Sequence[str],
+    column: str,
+    percents: Mapping[str, int],
+    bin_width: int,
+    **counts: Column,
 ) -> DataFrame:
-    """Nearest-rank percentiles of an integer column: one row per group, one column per name.
+    """Per group, some ``counts`` and the named nearest-rank percentiles of an integer column.
 
     A histogram finds the bin that holds each wanted rank, and a second pass counts the values of
     those bins alone. No task sorts more than ``bin_width`` values, whatever the size of a group.
+    ``counts`` are aggregates that add up, which ride along with the histogram.
     """
-    binned = rows.where(F.col(column).isNotNull()).select(
-        *groups, column, F.floor(F.col(column) / bin_width).alias("bin")
-    )
-    histogram = materialize(binned.groupBy(*groups, "bin").agg(F.count("*").alias("in_bin")))
-    sizes = histogram.groupBy(*groups).agg(F.sum("in_bin").alias("size"))
-    bins = with_preceding(
-        histogram, groups, F.floor(F.col("bin") / bin_width), ["bin"], below=total(F.col("in_bin"))
+    binned = rows.withColumn("bin", F.floor(F.col(column) / bin_width))
+    counts = {"in_bin": F.count(column), **counts}
+    histogram = materialize(
+        binned.groupBy(*groups, "bin").agg(*[count.alias(name) for name, count in counts.items()])
     )
-    rank = F.call_function("div", F.col("size") * F.col("percent") + 99, F.lit(100))
-    targets = (
-        bins.join(sizes, list(groups))
+    totals = histogram.groupBy(*groups).agg(*[F.sum(name).alias(name) for name in counts])
+    band, below = F.floor(F.col("bin") / bin_width), total(F.col("in_bin"))
+    targets, found = measure(
+        with_preceding(histogram.where("in_bin > 0"), groups, band, ["bin"], below=below)
+        .join(totals.selectExpr(*groups, "in_bin AS size"), list(groups))
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("rank_in_bin", rank - F.col("below"))
-        .where(F.col("rank_in_bin").between(1, F.col("in_bin")))
-        .select(*groups, "bin", "percent", "rank_in_bin")
-        .transform(materialize)
+        .withColumn("rank_in_bin", F.expr("(size * percent + 99) DIV 100 - below"))
+        .where("rank_in_bin BETWEEN 1 AND in_bin")
+        .select(*groups, "bin", "percent", "rank_in_bin"),
+        rows=F.count("*"),
     )
-    values = (
-        lookup_join(binned, targets, [*groups, "bin"], lookup_rows=targets.count())
+    reached = F.sum("count").over(Window.partitionBy(*groups, "percent").orderBy(column))
+    picks = [
+        F.min(F.when(F.col("percent") == percent, F.col(column))).alias(name)
+        for name, percent in percents.items()
+    ]
+    percentiles = (
+        lookup_join(binned, targets, [*groups, "bin"], lookup_rows=found["rows"])
         .groupBy(*groups, "percent", "rank_in_bin", column)
         .count()
-    )
-    reached = F.sum("count").over(Window.partitionBy(*groups, "percent").orderBy(column))
-    return (
-        values.withColumn("reached", reached)
-        .where(F.col("reached") >= F.col("rank_in_bin"))
+        .withColumn("reached", reached)
+        .where("reached >= rank_in_bin")
         .groupBy(*groups)
-        .agg(
-            *[
-                F.min(F.when(F.col("percent") == percent, F.col(column))).alias(name)
-                for name, percent in percents.items()
-            ]
-        )
+        .agg(*picks)
     )
+    return totals.drop("in_bin").join(percentiles, list(groups), "left")

@@ -1,61 +1,62 @@
-"""Computations along each key's timeline that never bring a whole key into one task.
+"""Computations along each key's timeline that never bring a hot key into one task.
 
 A plain window sorts all rows of a key in one task, and a single account or product can hold a
-third of the data. Here a timeline is cut into chunks that are sorted independently; only one
+third of the data. Here such a timeline is cut into chunks that are sorted independently; only one
 summary row per chunk is passed along the key.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, micros, parse_timestamp
+from tillstream.functions.times import MINUTE, micros, parse_timestamp
+from tillstream.operators.facts import having
+from tillstream.operators.skew import Keys
 
 
 class Fold(NamedTuple):
-    """An associative aggregate of a value: over rows, and over two partial results."""
+    """An aggregate of a value: over rows in order, over rows in any order, and of two results."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    running: Callable[[Column], Column]
+    summary: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def total(value: Column) -> Fold:
     """The sum of a value; 0 over no rows."""
-    return Fold(value, F.sum, lambda a, b: F.coalesce(a + b, a, b, F.lit(0)))
+    return Fold(value, F.sum, F.sum, lambda a, b: F.coalesce(a + b, a, b, F.lit(0)))
 
 
-def greatest(value: Column) -> Fold:
-    """The greatest non-null value; null over no rows."""
-    return Fold(value, F.max, F.greatest)
+def latest(value: Column) -> Fold:
+    """The last non-null value, which must also be the greatest; null over no rows."""
+    return Fold(value, partial(F.last, ignorenulls=True), F.max, F.greatest)
 
 
 def least(value: Column) -> Fold:
     """The smallest non-null value; null over no rows."""
-    return Fold(value, F.min, F.least)
+    return Fold(value, F.min, F.min, F.least)
 
 
 def with_time(events: DataFrame) -> DataFrame:
     """Add ``time``, the parsed ``timestamp``, which is null where that text is invalid."""
-    return events.withColumn("time", parse_timestamp(F.col("timestamp")))
+    # A filter cannot be pushed through a generator, so the text is parsed once and not twice.
+    return events.withColumn("time", F.explode(F.array(parse_timestamp(F.col("timestamp")))))
 
 
 def timed(events: DataFrame, *required: str) -> DataFrame:
     """The events that have a valid ``time`` and a value in each required column."""
-    for name in required:
-        events = events.where(F.col(name).isNotNull())
-    # A filter cannot be pushed through a generator, so the text is parsed once and not twice.
-    time = F.explode(F.array(parse_timestamp(F.col("timestamp"))))
-    return events.withColumn("time", time).where(F.col("time").isNotNull())
+    return having(with_time(events), *required, "time")
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    chunk: Column,
+    chunk: Column | None,
     order: Sequence[Column | str],
     **folds: Fold,
 ) -> DataFrame:
@@ -63,30 +64,44 @@ def with_preceding(
 
     Args:
         keys: Non-null columns that tell the timelines apart.
-        chunk: A non-null value that never falls along ``order``, such as the hour.
+        chunk: A value that never falls along ``order``, such as the minute. It may be null on all
+            rows of a key that fits in one task, or None if every key does: see ``Keys.cut``.
         order: The order of a timeline.
     """
-    chunked = rows.withColumn("_chunk", chunk)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_key = earlier.partitionBy(*keys).orderBy("_chunk")
-    in_chunk = earlier.partitionBy(*keys, "_chunk").orderBy(*order)
+    if chunk is None:
+        in_key = earlier.partitionBy(*keys).orderBy(*order)
+        running = {name: fold.running(fold.value).over(in_key) for name, fold in folds.items()}
+        results = {name: fold.combine(F.lit(None), F.col(name)) for name, fold in folds.items()}
+        return rows.withColumns(running).withColumns(results)
 
-    summaries = chunked.groupBy(*keys, "_chunk").agg(
-        *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
+    chunked = rows.withColumn("_chunk", chunk)
+    summaries = (
+        having(chunked, "_chunk")
+        .groupBy(*keys, "_chunk")
+        .agg(*[fold.summary(fold.value).alias(name) for name, fold in folds.items()])
     )
-    carry = [fold.aggregate(F.col(name)).over(in_key).alias(name) for name, fold in folds.items()]
+    in_key = earlier.partitionBy(*keys).orderBy("_chunk")
+    carry = [fold.summary(F.col(name)).over(in_key).alias(name) for name, fold in folds.items()]
     carried = summaries.select(*keys, "_chunk", F.struct(*carry).alias("_carry"))
+
+    in_chunk = earlier.partitionBy(*keys, "_chunk").orderBy(*order)
+    running = {name: fold.running(fold.value).over(in_chunk) for name, fold in folds.items()}
     results = {
-        name: fold.combine(F.col("_carry")[name], fold.aggregate(fold.value).over(in_chunk))
-        for name, fold in folds.items()
+        name: fold.combine(F.col("_carry")[name], F.col(name)) for name, fold in folds.items()
     }
-    return chunked.join(carried, [*keys, "_chunk"]).withColumns(results).drop("_chunk", "_carry")
+    return (
+        chunked.withColumns(running)
+        .join(carried, [*keys, "_chunk"], "left")
+        .withColumns(results)
+        .select(*rows.columns, *folds)
+    )
 
 
 def asof_join(
     probes: DataFrame,
     candidates: DataFrame,
-    keys: Sequence[str],
+    keys: Keys,
     *,
     probe_time: str,
     candidate_time: str,
@@ -96,34 +111,29 @@ def asof_join(
     """Give each probe the nearest candidate of its key at or before its time, or at or after it.
 
     Candidates of one time are ranked by their other columns, in order, with nulls last. A probe
-    without a candidate within ``tolerance`` gets nulls. Both sides are merged into one timeline
-    that is cut into hours, so the work is linear however many rows lie close together.
+    without a candidate within ``tolerance`` gets nulls. Both sides are merged into one timeline,
+    so the work is linear however many rows lie close together. ``keys`` must know the hot keys of
+    both sides, whose timelines are cut into minutes.
     """
-    details = [name for name in candidates.columns if name not in (*keys, candidate_time)]
-    preference = [part for name in details for part in (F.col(name).isNull(), F.col(name))]
+    details = [name for name in candidates.columns if name not in (*keys.columns, candidate_time)]
     direction = -1 if forward else 1
     at, offer = F.col("_at"), F.col("_offer")
 
-    offers = (
-        candidates.withColumn("_at", F.unix_micros(candidate_time) * direction)
-        .groupBy(*keys, at)
-        .agg(F.min(F.struct(at, *preference)).alias("_offer"))
-    )
+    offers = candidates.withColumn("_at", F.unix_micros(candidate_time) * direction)
+    if keys.hot:
+        # Spark applies this limit before the shuffle too, which collapses a flood at one instant.
+        preference = [F.asc_nulls_last(name) for name in ("_at", *details)]
+        rank = F.row_number().over(Window.partitionBy(at, *keys.columns).orderBy(*preference))
+        offers = offers.withColumn("_rank", rank).where("_rank = 1")
+    offers = offers.select(*keys.columns, at, F.struct(at, *details).alias("_offer"))
     asks = probes.withColumn("_at", F.unix_micros(probe_time) * direction)
-    timeline = offers.unionByName(asks, allowMissingColumns=True)
-    order = [at, offer.isNull()]
-
-    if tolerance <= HOUR:
-        # An offer that is still valid in the next hour is copied there, so hours are independent.
-        last_use = at + F.when(offer.isNull(), 0).otherwise(micros(tolerance))
-        hours = F.explode(F.sequence(_hour_of(at), _hour_of(last_use)))
-        in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-        latest = F.last(offer, ignorenulls=True).over(
-            in_hour.rowsBetween(Window.unboundedPreceding, 0)
-        )
-        timeline = timeline.withColumn("_hour", hours).withColumn("_match", latest)
-    else:
-        timeline = with_preceding(timeline, keys, _hour_of(at), order, _match=greatest(offer))
+    timeline = with_preceding(
+        offers.unionByName(asks, allowMissingColumns=True),
+        keys.columns,
+        keys.cut(F.floor(at / micros(MINUTE))),
+        [at, offer.isNull(), *[offer[name].desc_nulls_first() for name in details]],
+        _match=latest(offer),
+    )
 
     match = F.when(at - F.col("_match._at") <= micros(tolerance), F.col("_match"))
     return timeline.where(offer.isNull()).select(
@@ -131,7 +141,3 @@ def asof_join(
         F.timestamp_micros(match["_at"] * direction).alias(candidate_time),
         *[match[name].alias(name) for name in details],
     )
-
-
-def _hour_of(microseconds: Column) -> Column:
-    return F.floor(microseconds / micros(HOUR))

@@ -6,7 +6,7 @@ from tillstream.operators import envelopes, landing_files, monitoring, quality
 from tillstream.operators.schema_profile import schema_profile
 from tillstream.plans.catalog import report, transactions, user_events
 from tillstream.schemas import PAYLOADS
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_payloads, read_table
 
 
 @report
@@ -18,13 +18,13 @@ def partition_offsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing files with their health, so that lost batches are noticed."""
-    return landing_files.audit(read_table(spark, data_dir, "landing_files"))
+    return landing_files.audit(read_payloads(spark, data_dir, "landing_files"))
 
 
 @report
 def landing_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that landed payloads really have, and when each first appeared."""
-    return schema_profile(read_table(spark, data_dir, "landing_envelopes"))
+    return schema_profile(read_payloads(spark, data_dir, "landing_envelopes"))
 
 
 @report
@@ -42,13 +42,13 @@ def topic_volume_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def batch_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed batch has anything to write to each fact table."""
-    return quality.batch_readiness(read_table(spark, data_dir, "landing_envelopes"))
+    return quality.batch_readiness(read_payloads(spark, data_dir, "landing_envelopes"))
 
 
 @report
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every landed envelope, batch by batch."""
-    return quality.batch_reconciliation(read_table(spark, data_dir, "landing_envelopes"))
+    return quality.batch_reconciliation(read_payloads(spark, data_dir, "landing_envelopes"))
 
 
 @report

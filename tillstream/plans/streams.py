@@ -10,7 +10,7 @@ from tillstream.operators.facts import fact_transactions, fact_user_events
 from tillstream.plans.catalog import report
 from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import stream_table
+from tillstream.sources.tables import stream_payloads, stream_table
 from tillstream.streaming.alerts import FailedPaymentAlerts
 from tillstream.streaming.carts import CartContents, CartOutcomes
 from tillstream.streaming.dedup import DistinctUserEvents
@@ -51,7 +51,7 @@ def live_product_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per currency in three-minute windows of event time, straight from the topic."""
     job = SalesWindows(spark, scratch_folder(spark, "sales-windows"))
-    return job.catch_up(stream_table(spark, data_dir, "topic_messages"))
+    return job.catch_up(stream_payloads(spark, data_dir, "topic_messages"))
 
 
 @report

@@ -10,7 +10,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 TRANSACTION_TOPIC = "transaction_events"
@@ -64,8 +63,8 @@ MESSAGE = StructType(
     + _fields(BinaryType(), "key", "value")
 )
 
-# An envelope as it lies in a landing file. Data may be any JSON value until it has been routed.
-STORED_ENVELOPE = StructType(_text("Topic") + _fields(VariantType(), "Data"))
+# An envelope as it lies in a landing file. Data stays JSON text until it has been routed.
+STORED_ENVELOPE = StructType(_text("Topic", "Data"))
 
 # An envelope as a row: the batch it landed in, its topic and its payload as JSON text.
 ENVELOPE = StructType(_text("batch_id", "topic", "data"))

@@ -1,7 +1,7 @@
 """Read-only questions about paths, put to the file system that Spark uses for them."""
 
 import re
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+class Usage(NamedTuple):
+    """The number and the total size of some files."""
+
+    files: int
+    bytes: int
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -47,10 +54,11 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def usage(spark: SparkSession, path: str) -> Usage:
+    """What lies at a path and below it."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
 
 
 def as_pattern(path: str) -> str:

@@ -5,7 +5,6 @@ A batch that is loaded whole lies in ``<gold>/<table>/batch=<id>/``. A batch tha
 Parquet file at any depth, so they also accept folders named ``<id>_transformed``.
 """
 
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -16,9 +15,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillstream.operators.dimensions import dimension_members
 from tillstream.operators.sets import union_batches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS
-from tillstream.session import cached, run_together
+from tillstream.session import measure, run_together
 from tillstream.sources import folders
-from tillstream.sources.parquet import empty_frame, read_tree, replace_partitions
+from tillstream.sources.parquet import read_tree, replace_partitions
 
 _BATCH_ID = StructField("batch_id", StringType())
 
@@ -47,11 +46,11 @@ def read_gold_user_events(spark: SparkSession, gold: str) -> DataFrame:
 
 
 def write_gold_table(
-    rows: DataFrame, gold: str, table: str, piece: int | None = None, rebalance: bool = True
+    rows: DataFrame, gold: str, table: str, piece: int | None = None, rebalance: bool = False
 ) -> None:
     """Store rows by their ``batch_id``, replacing those batches or just this piece of them."""
     layout = {"batch": F.col("batch_id")} | ({} if piece is None else {"piece": F.lit(piece)})
-    stored = rows.select(_SCHEMAS[table].names).withColumns(layout)
+    stored = rows.selectExpr(*_SCHEMAS[table].names).withColumns(layout)
     replace_partitions(stored, f"{gold}/{table}", *layout, rebalance=rebalance)
 
 
@@ -66,32 +65,33 @@ def write_gold(
     members = union_batches(
         dimension_members(rows, DIMENSIONS[fact], "batch_id") for fact, rows in facts.items()
     )
-    with cached(members.distinct()) as members:
-        batches: dict[str, set[str]] = defaultdict(set)
-        for table, batch in members.select("table_name", "batch_id").distinct().collect():
-            batches[table].add(batch)
-
-        writes = []
-        for fact, rows in facts.items():
-            batches[fact] = set().union(*(batches[table] for table in DIMENSIONS[fact]))
-            if batches[fact]:
-                several = len(batches[fact]) > 1
-                writes.append(partial(write_gold_table, rows, gold, fact, piece, several))
-                writes += [
-                    partial(_write_dimension, members, gold, table, batches[table], piece)
-                    for table in DIMENSIONS[fact]
-                ]
-        run_together(members.sparkSession, writes)
-    return dict(batches)
-
-
-def write_empty_batches(
+    members, found = measure(
+        members.distinct().hint("rebalance", "table_name", "batch_id"),
+        folders=F.collect_set(F.struct("table_name", "batch_id")),
+    )
+    batches: dict[str, set[str]] = {table: set() for table in TABLES}
+    for table, batch in found["folders"]:
+        batches[table].add(batch)
+
+    writes = []
+    for fact, rows in facts.items():
+        batches[fact].update(*(batches[table] for table in DIMENSIONS[fact]))
+        if batches[fact]:
+            several = len(batches[fact]) > 1
+            writes.append(partial(write_gold_table, rows, gold, fact, piece, several))
+            writes += [
+                partial(_write_dimension, members, gold, table, batches[table], piece)
+                for table in DIMENSIONS[fact]
+            ]
+    run_together(members.sparkSession, writes)
+    return batches
+
+
+def stored_batch_folders(
     spark: SparkSession, gold: str, table: str, batches: Collection[str]
-) -> None:
-    """Record that reloaded batches no longer give a table any rows, where they once did."""
-    for folder in _batch_folders(gold, table, batches):
-        if folders.exists(spark, folder):
-            empty_frame(spark, _SCHEMAS[table]).write.parquet(folder, mode="overwrite")
+) -> list[str]:
+    """The folders that a table has for some batches."""
+    return [path for path in _batch_folders(gold, table, batches) if folders.exists(spark, path)]
 
 
 def holds_pieces(spark: SparkSession, gold: str) -> bool:
@@ -102,7 +102,7 @@ def holds_pieces(spark: SparkSession, gold: str) -> bool:
 def stored_rows(spark: SparkSession, gold: str) -> DataFrame:
     """``(table_name, batch_id, stored_rows)`` for each batch that has rows in a table."""
     rows = union_batches(
-        read_gold(spark, gold, table).select(F.lit(table).alias("table_name"), "batch_id")
+        read_gold(spark, gold, table).selectExpr(f"'{table}' AS table_name", "batch_id")
         for table in TABLES
     )
     return rows.groupBy("table_name", "batch_id").agg(F.count("*").alias("stored_rows"))
@@ -117,8 +117,11 @@ def gold_inventory(spark: SparkSession, gold: str) -> DataFrame:
     for tables in DIMENSIONS.values():
         members |= tables
     rows = union_batches(
-        read_gold(spark, gold, table).withColumns(
-            {"table_name": F.lit(table), "member": F.col(column)}
+        read_gold(spark, gold, table).selectExpr(
+            f"'{table}' AS table_name",
+            "batch_id",
+            f"{column} AS member",
+            "total" if table == FACT_TRANSACTIONS else "NULL AS total",
         )
         for table, column in members.items()
     )

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstream.operators import envelopes, landing_files
 from tillstream.schemas import ENVELOPE, LANDING_FILE
 from tillstream.sources import folders
-from tillstream.sources.parquet import empty_frame, file_stream
+from tillstream.sources.parquet import empty_frame, file_stream, spread, stream_parquet
 
 LAYOUTS = ("lines", "arrays", "parquet")
 
@@ -55,7 +55,7 @@ def stream_landing(spark: SparkSession, landing: str, layout: str = "lines") ->
         scan = reader.load(folders.as_pattern(landing), recursiveFileLookup=True)
         return landing_files.unpack(_as_files(scan, landing)).drop("file_path")
     if layout == "parquet":
-        return file_stream(spark, ENVELOPE).parquet(folders.as_pattern(landing))
+        return spread(stream_parquet(spark, ENVELOPE, landing), landing)
     raise ValueError(f"Unknown landing layout {layout!r}")
 
 
@@ -93,7 +93,7 @@ class LandingArchive(Landing):
 
     def envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
         wanted = self.files().where(_among(landing_files.batch_of(F.col("file_path")), batches))
-        return landing_files.unpack(wanted).drop("file_path")
+        return landing_files.unpack(spread(wanted, self._path)).drop("file_path")
 
 
 class LandingFolder(Landing):

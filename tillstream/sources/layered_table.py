@@ -151,7 +151,7 @@ class LayeredTable:
         """The youngest layers, up to the oldest that is small or no larger than those above it."""
         count = above = 0
         for depth, layer in enumerate(layers, start=1):
-            size = folders.size_in_bytes(self._spark, layer.path)
+            size = folders.usage(self._spark, layer.path).bytes
             if size <= max(SMALL_BYTES, above):
                 count = depth
             above += size

@@ -11,6 +11,9 @@ from tillstream.sources import folders
 # it has to do again after a stop.
 MICRO_BATCH_BYTES = 256 << 30
 
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 512 << 10
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty."""
@@ -24,6 +27,27 @@ def file_stream(spark: SparkSession, schema: StructType | str, **options: str) -
     return spark.readStream.schema(schema).options(**(limit | options))
 
 
+def stream_parquet(spark: SparkSession, schema: StructType, path: str, **options: str) -> DataFrame:
+    """A Parquet file or folder as a stream. A missing one is an error and not a silent stream."""
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}")
+    return file_stream(spark, schema, **options).parquet(folders.as_pattern(path))
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Share the rows of a small table among all cores, ahead of costly work on each row.
+
+    A Parquet row group is read by one task, so a table of a few files that are a row group each
+    would leave most cores idle. Any larger table is returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    usage = folders.usage(spark, path)
+    readers = max(usage.files, usage.bytes // _ROW_GROUP_BYTES)
+    tasks = min(cores, usage.bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * readers else rows
+
+
 def read_tree(spark: SparkSession, schema: StructType, *roots: str) -> DataFrame:
     """Every Parquet file at any depth below some folders. A missing folder holds no rows."""
     present = [root for root in roots if folders.exists(spark, root)]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.schemas import RAW_TABLES
-from tillstream.sources.folders import as_pattern
-from tillstream.sources.parquet import file_stream
+from tillstream.sources.parquet import spread, stream_parquet
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -17,7 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A raw table of which every row is about to be parsed or encoded, on all cores."""
+    return spread(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table as a stream of the files that it holds or gains."""
-    pattern = as_pattern(table_path(data_dir, table))
-    return file_stream(spark, RAW_TABLES[table]).parquet(pattern)
+    return stream_parquet(spark, RAW_TABLES[table], table_path(data_dir, table))
+
+
+def stream_payloads(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """:func:`read_payloads` as a stream."""
+    return spread(stream_table(spark, data_dir, table), table_path(data_dir, table))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.schemas import MESSAGE
-from tillstream.sources.folders import as_pattern
-from tillstream.sources.parquet import file_stream
+from tillstream.sources.parquet import spread, stream_parquet
 
 
 class MessageLog(Protocol):
@@ -59,8 +58,8 @@ class ParquetLog:
     sink_format: ClassVar[str] = "parquet"
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        reader = file_stream(spark, MESSAGE, **self.options)
-        return reader.parquet(as_pattern(self.path)).where(F.col("topic").isin(*topics))
+        messages = stream_parquet(spark, MESSAGE, self.path, **self.options)
+        return spread(messages.where(F.col("topic").isin(*topics)), self.path)
 
     def sink_options(self) -> dict[str, str]:
         return {"path": self.path}

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY, HOUR, time_slot
+from tillstream.functions.times import DAY, HOUR, MINUTE, time_slot
 from tillstream.operators.facts import listed_products, purchases
 from tillstream.operators.sequences import asof_join, timed
+from tillstream.operators.skew import find_hot_keys
 from tillstream.sources.layered_table import LayeredTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
@@ -48,7 +49,7 @@ class CartOutcomes(TableJob):
             outcomes = asof_join(
                 added.withColumnRenamed("time", "added_at"),
                 bought.withColumnRenamed("time", "purchased_at"),
-                _ENTRY,
+                find_hot_keys(signals, *_ENTRY),
                 probe_time="added_at",
                 candidate_time="purchased_at",
                 tolerance=self.patience,
@@ -93,7 +94,8 @@ class CartContents(TableJob):
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         with self.changes.extended(batch, epoch) as changes:
             self.hours.commit(_hourly_runs(changes), epoch)
-            carts = _chain(self.hours.lookup(changes.select(_ENTRY).distinct()), _ENTRY)
+            touched = changes.select(_ENTRY).distinct()
+            carts = _chain(self.hours.lookup(touched) if epoch else self.hours.read(), _ENTRY)
             units = F.col("net") - F.least("lowest", F.lit(0))
             self.table.commit(carts.withColumn("units", units), epoch)
 
@@ -111,11 +113,15 @@ def _hourly_runs(changes: DataFrame) -> DataFrame:
     """Additions go first at equal times, so the changes of one instant act as their sum."""
     quantity = F.col("quantity").cast("long")
     net = F.sum(F.when(F.col("event_type") == "add_to_cart", quantity).otherwise(-quantity))
-    instants = changes.groupBy(*_ENTRY, F.col("time").alias("changed_at")).agg(
-        net.alias("net"), net.alias("lowest"), F.count("*").alias("changes")
+    entries, time = find_hot_keys(changes, *_ENTRY), F.col("changed_at")
+    runs = (
+        entries.gather(changes)
+        .groupBy(*_ENTRY, F.col("time").alias("changed_at"))
+        .agg(net.alias("net"), net.alias("lowest"), F.count("*").alias("changes"))
     )
-    hour = time_slot(F.col("changed_at"), HOUR)
-    return _chain(instants.withColumn("hour", hour), [*_ENTRY, "hour"])
+    if entries.hot:
+        runs = _chain(runs.withColumn("minute", time_slot(time, MINUTE)), [*_ENTRY, "minute"])
+    return _chain(runs.withColumn("hour", time_slot(time, HOUR)), [*_ENTRY, "hour"])
 
 
 def _chain(runs: DataFrame, keys: list[str]) -> DataFrame:

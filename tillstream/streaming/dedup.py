@@ -15,8 +15,8 @@ class DistinctUserEvents(TableJob):
     """Appends each event whose payload has not been seen before.
 
     The output is its own memory. A repeat carries the timestamp of the original, so it is looked
-    for only among the SHA-256 digests of that day. Unlike a streaming ``dropDuplicates``, this holds
-    no state for all of history and collapses a flood of copies before it is shuffled.
+    for only among the SHA-256 digests of that day. Unlike a streaming ``dropDuplicates``, this
+    holds no state for all of history and collapses a flood of copies before it is shuffled.
     """
 
     def open_table(self, path: str) -> LayeredTable:
@@ -32,7 +32,11 @@ class DistinctUserEvents(TableJob):
             "digest": F.unhex(F.sha2(F.to_json(F.array(*USER_EVENT.names)), 256)),
             "time": F.coalesce(parse_timestamp(F.col("timestamp")), F.timestamp_micros(F.lit(0))),
         }
-        with cached(batch.distinct().withColumns(identity)) as events:
+        events = batch.distinct().withColumns(identity)
+        if epoch == 0:
+            self.seen.remember(events, epoch)
+            return
+        with cached(events):
             repeats = self.seen.context(events, epoch).select("digest")
             self.seen.remember(events.join(repeats, "digest", "left_anti"), epoch)
 

@@ -43,11 +43,11 @@ class History:
 
         Yields the rows of the batch and of its context, each once; ``is_new`` marks those stored.
         """
+        if epoch == 0:
+            self.remember(batch.distinct(), epoch)
+            yield self.table.read().drop("day").withColumn("is_new", F.lit(True))
+            return
         with cached(batch.distinct().withColumn("is_new", F.lit(True))) as arrived:
-            if epoch == 0:
-                self.remember(arrived, epoch)
-                yield arrived
-                return
             known = self.context(arrived, epoch).withColumn("is_new", F.lit(False))
             copies = arrived.unionByName(known).groupBy(*batch.columns)
             with cached(copies.agg(F.bool_and("is_new").alias("is_new"))) as rows:
@@ -59,7 +59,7 @@ class History:
         self.table.commit(rows.withColumn("day", self._day_of(self._slot())), epoch)
 
     def context(self, rows: DataFrame, epoch: int) -> DataFrame:
-        """The rows of earlier micro-batches that lie near some of these, which should be cached."""
+        """The rows of earlier micro-batches that lie near these, which should be cached."""
         if epoch == 0:
             return self.table.read(before=epoch).drop("day")
         slot = self._slot()

@@ -45,18 +45,21 @@ class UserSessions(TableJob):
             F.count("*").alias("events"),
             F.count_if(F.col("event_type") == "add_to_cart").alias("cart_adds"),
         )
+        if epoch == 0:
+            self._commit(self._join_up(fragments), epoch)
+            return
         with cached(fragments.select(_SESSION)) as new:
             stored = self._stored_near(new, epoch)
             sessions = self._join_up(new.unionByName(stored))
             absorbed = stored.join(sessions, ["user_id", "started_at"], "left_anti")
-            changes = sessions.withColumn("absorbed", F.lit(False)).unionByName(
-                absorbed.withColumn("absorbed", F.lit(True))
-            )
-            self.table.commit(changes.withColumn("last_day", utc_date(F.col("ended_at"))), epoch)
+            self._commit(sessions.unionByName(absorbed.withColumn("absorbed", F.lit(True))), epoch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(_SESSION)
 
+    def _commit(self, changes: DataFrame, epoch: int) -> None:
+        self.table.commit(changes.withColumn("last_day", utc_date(F.col("ended_at"))), epoch)
+
     def _stored_near(self, fragments: DataFrame, epoch: int) -> DataFrame:
         gap = micros(self.gap)
         since = F.timestamp_micros(F.unix_micros(F.min("started_at")) - gap)
@@ -85,7 +88,7 @@ class UserSessions(TableJob):
                 F.sum("events").alias("events"),
                 F.sum("cart_adds").alias("cart_adds"),
             )
-            .select(_SESSION)
+            .select(*_SESSION, F.lit(False).alias("absorbed"))
         )
 
 
