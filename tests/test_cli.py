@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.support import deliver, event, order, rows
+from tests.support import deliver, event, message, order, rows
 from tillstream.cli import build_parser, main
+from tillstream.jobs import merges
+from tillstream.streaming.catalog import JOBS
 
 
 @pytest.fixture
@@ -34,7 +36,39 @@ def test_records_travel_from_publishing_to_the_dashboard(spark, tmp_path, run):
     assert "$11.00" in run(f"report kpi_summary --data {data}")
 
 
-@pytest.mark.parametrize(("options", "duration"), [("", 40), ("--duration 5", 5), ("--drain", None)])
+@pytest.mark.parametrize("job", JOBS)
+def test_every_streaming_job_can_follow_the_log(spark, tmp_path, run, job):
+    added = event(event_type="add_to_cart", product_id="p1", quantity="2")
+    records = [added, *[order(f"t{number}", status="failed") for number in range(3)]]
+    data = deliver(tmp_path, topic_messages=[message(*entry) for entry in enumerate(records)])
+    run(f"follow {job} --log {data}/topic_messages.parquet --target {tmp_path}/job")
+    run(f"show {job} --target {tmp_path}/job --output {tmp_path}/result")
+    assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
+
+
+def test_a_bad_message_is_quarantined_and_replayed(tmp_path, run):
+    # The unreadable total is made up for this test.
+    data = deliver(tmp_path, topic_messages=[message(1, order() | {"total": "n/a"})])
+    log = f"--log {data}/topic_messages.parquet"
+    run(f"quarantine {log} --target {tmp_path}/bad --progress {tmp_path}/progress")
+    assert run(f"replay {log} --quarantine {tmp_path}/bad") == "Replayed 1 messages\n"
+
+
+def test_a_load_is_merged(spark, tmp_path, run):
+    data = deliver(tmp_path / "data", transaction_events=[order()], user_events=[event()])
+    run(f"merge --data {data} --target {tmp_path}")
+    assert merges.read_dimensions(spark, str(tmp_path)).count() == 6
+    assert merges.status_table(spark, f"{tmp_path}/transaction_status").read().count() == 1
+
+
+def test_a_mistyped_source_is_an_error_and_not_an_empty_run(tmp_path, run):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        run(f"run --log {tmp_path}/nowhere --root {tmp_path}/root")
+
+
+@pytest.mark.parametrize(
+    ("options", "duration"), [("", 40), ("--duration 5", 5), ("--drain", None)]
+)
 def test_how_long_ingest_listens(options, duration):
     line = f"ingest --bootstrap-servers broker:9092 --landing l --progress p {options}"
     assert build_parser().parse_args(line.split()).duration == duration

@@ -7,15 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import compaction, publish, quarantine, refresh, transform
+from tillstream.jobs import compaction, merges, publish, quarantine, refresh, transform
 from tillstream.operators import landing_files
 from tillstream.plans import REPORTS
-from tillstream.schemas import PAYLOADS
+from tillstream.schemas import PAYLOADS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import build_session
-from tillstream.sources.folders import as_pattern
 from tillstream.sources.landing import LAYOUTS, open_landing
-from tillstream.sources.parquet import file_stream
+from tillstream.sources.parquet import stream_parquet
+from tillstream.sources.tables import read_table
 from tillstream.sources.topics import KafkaLog, MessageLog, ParquetLog
+from tillstream.streaming.catalog import JOBS
 from tillstream.streaming.gold import incremental_gold
 from tillstream.streaming.ingest import DEFAULT_DURATION, DEFAULT_TOPICS, ingest_batch
 
@@ -27,7 +28,8 @@ _FOLDERS = {
     "gold": "the folder of the gold tables",
     "progress": "where the job records how far it has read",
     "root": "the folder that holds landing, gold and progress",
-    "target": "the folder of the table to write",
+    "target": "the folder that the job keeps",
+    "quarantine": "the folder of the quarantine table",
     "records": "a Parquet table with the payload's columns",
     "data": "the folder of the raw tables",
 }
@@ -83,6 +85,14 @@ def build_parser() -> ArgumentParser:
     command("compact", _compact, "gold", "target")
     _add_archived(command("audit", _audit, "landing", table=True))
     _add_subscription(command("quarantine", _quarantine, "target", "progress"))
+    _add_log(command("replay", _replay, "quarantine"))
+    command("merge", _merge, "data", "target")
+
+    following = command("follow", _follow, "target")
+    _add_log(following)
+    following.add_argument("--interval", help='keep running, such as every "1 minute"')
+    for options in (following, command("show", _show, "target", table=True)):
+        options.add_argument("job", choices=JOBS, help="the streaming job")
 
     publishing = command("publish", _publish, "records")
     _add_log(publishing)
@@ -195,11 +205,37 @@ def _quarantine(spark: SparkSession, args: Namespace) -> str:
     return f"Updated {args.target}"
 
 
+def _replay(spark: SparkSession, args: Namespace) -> str:
+    """Repair what can be repaired in a quarantine, and publish it again."""
+    return f"Replayed {quarantine.replay_quarantine(spark, args.quarantine, _log(args))} messages"
+
+
+def _merge(spark: SparkSession, args: Namespace) -> str:
+    """Merge a load of events into the all-history dimensions and the transaction status."""
+    transactions = read_table(spark, args.data, TRANSACTION_TOPIC)
+    merges.merge_dimensions(transactions, read_table(spark, args.data, USER_TOPIC), args.target)
+    merges.upsert_transaction_status(transactions, f"{args.target}/transaction_status")
+    return f"Updated {args.target}"
+
+
+def _follow(spark: SparkSession, args: Namespace) -> str:
+    """Run a streaming job on the message log, until it has caught up or at an interval."""
+    JOBS[args.job](spark, args.target).follow(_log(args), args.interval).awaitTermination()
+    return f"Updated {args.target}"
+
+
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the table that a streaming job keeps, even while it runs."""
+    return JOBS[args.job](spark, args.target).read()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> str:
     """Publish stored records as JSON messages keyed by user."""
     schema, topic = PAYLOADS[args.payload], args.topic or args.payload
-    reader = file_stream(spark, schema) if args.progress else spark.read.schema(schema)
-    records = reader.parquet(as_pattern(args.records))
+    if args.progress:
+        records = stream_parquet(spark, schema, args.records)
+    else:
+        records = spark.read.schema(schema).parquet(args.records)
     publish.publish_events(records, schema, _log(args), topic, args.progress)
     return f"Published to {topic}"
 

@@ -72,47 +72,44 @@ def _edges(members: DataFrame) -> DataFrame:
 
 
 def _local_moving(edges: DataFrame, max_sweeps: int, unsettled: float) -> DataFrame:
-    alone = edges.where(F.col("node") == F.col("neighbour"))
     state, size = measure(
-        alone.selectExpr("node", "degree", "node AS shelf"),
+        edges.where("node = neighbour").selectExpr("node", "degree", "node AS shelf", "0 AS sweep"),
         nodes=F.count("*"),
         weight=sum_or_zero("degree"),
     )
-    for sweep in range(max_sweeps):
+    restless = sum_if(F.col("restless"), "degree")
+    for _ in range(max_sweeps):
         # A quarter of the nodes waits each time; otherwise neighbours swap places for ever.
-        waits = F.xxhash64("node", F.lit(sweep)) < -(1 << 62)
-        state, moving = measure(
-            _best_shelves(edges, state, size["nodes"], size["weight"]).select(
-                "node",
-                "degree",
-                F.when(waits, F.col("shelf")).otherwise(F.col("best")).alias("shelf"),
-                (F.col("best") != F.col("shelf")).alias("restless"),
-            ),
-            weight=sum_if(F.col("restless"), "degree"),
+        moved = _best_shelves(edges, state, size["nodes"], size["weight"]).selectExpr(
+            "node",
+            "degree",
+            "if(xxhash64(node, sweep) < shiftleft(-1L, 62), shelf, best) AS shelf",
+            "sweep + 1 AS sweep",
+            "best != shelf AS restless",
         )
+        state, moving = measure(moved, weight=restless)
         if moving["weight"] <= unsettled * size["weight"]:
             break
     return state.select("node", "shelf")
 
 
 def _best_shelves(edges: DataFrame, state: DataFrame, nodes: int, all_weight: int) -> DataFrame:
-    """Each node's current ``shelf``, found through its loop, and the ``best`` one for it."""
+    """Each node's current ``shelf``, found through its loop, and the ``best`` one for it.
+
+    The number of the ``sweep`` travels as a column, so that all sweeps run the same generated code.
+    """
     volumes = state.groupBy("shelf").agg(F.sum("degree").alias("volume"))
-    around = lookup_join(state, volumes, ["shelf"], lookup_rows=nodes).select(
-        F.col("node").alias("neighbour"), F.col("shelf").alias("option"), "volume"
+    around = lookup_join(state, volumes, ["shelf"], lookup_rows=nodes).selectExpr(
+        "node AS neighbour", "shelf AS option", "volume", "sweep"
     )
-    options = (
+    others = f"(volume - if(stays, degree, 0)) / {max(all_weight, 1)}"
+    return (
         lookup_join(edges, around, ["neighbour"], lookup_rows=nodes)
-        .groupBy("node", "degree", "option", "volume")
+        .groupBy("node", "degree", "sweep", "option", "volume")
+        .agg(F.expr("sum(weight) AS pull"), F.expr("bool_or(node = neighbour) AS stays"))
+        .groupBy("node", "degree", "sweep")
         .agg(
-            F.sum("weight").alias("pull"),
-            F.bool_or(F.col("node") == F.col("neighbour")).alias("stays"),
+            F.expr("max(option) FILTER (WHERE stays) AS shelf"),
+            F.expr(f"max_by(option, struct(pull - degree * ({others}), stays, -option)) AS best"),
         )
     )
-    stays = F.col("stays")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("pull") - F.col("degree") * (others / max(all_weight, 1))
-    return options.groupBy("node", "degree").agg(
-        F.max(F.when(stays, F.col("option"))).alias("shelf"),
-        F.max_by("option", F.struct(gain, stays, -F.col("option"))).alias("best"),
-    )

@@ -10,7 +10,7 @@ from tillstream.functions.times import parse_timestamp, utc_date
 from tillstream.schemas import FACT_TRANSACTIONS, FACTS
 from tillstream.sources import folders
 from tillstream.sources.gold import read_gold_transactions
-from tillstream.sources.parquet import replace_partitions
+from tillstream.sources.parquet import replace_partitions, retire, without_retired
 
 _LINE = FACTS[FACT_TRANSACTIONS]
 _DATED_LINE = StructType([*_LINE, StructField("event_date", DateType())])
@@ -22,17 +22,14 @@ def compact_transactions(spark: SparkSession, gold: str, target: str) -> None:
     Late lines go to their own date, and lines without a valid time to the null date. A later run
     compares a count and a checksum per date and replaces only the dates that differ, which also
     repairs an interrupted run. Gold is only read.
-
-    Raises:
-        ValueError: The target has a date that gold lacks. It may be the only copy, so it is kept.
     """
     lines = read_gold_transactions(spark, gold).withColumn(
         "event_date", utc_date(parse_timestamp(F.col("timestamp")))
     )
     if folders.exists(spark, target):
         wanted, stored = _checksums(lines), _checksums(read_compacted(spark, target))
-        if orphans := sorted(map(str, stored.keys() - wanted.keys())):
-            raise ValueError(f"{target} has dates that {gold} lacks: {', '.join(orphans)}")
+        vacated = stored.keys() - wanted.keys()
+        retire(spark, target, [folders.partition_folder(target, "event_date", d) for d in vacated])
         stale = [day for day in wanted if wanted[day] != stored.get(day)]
         day = F.col("event_date")
         lines = lines.where(day.isin(stale) | (day.isNull() & F.lit(None in stale)))
@@ -41,7 +38,7 @@ def compact_transactions(spark: SparkSession, gold: str, target: str) -> None:
 
 def read_compacted(spark: SparkSession, target: str) -> DataFrame:
     """The compacted lines. A filter on ``event_date`` skips the other folders."""
-    return spark.read.schema(_DATED_LINE).parquet(target)
+    return without_retired(spark.read.schema(_DATED_LINE).parquet(target), target)
 
 
 def totals_by_date(lines: DataFrame) -> DataFrame:

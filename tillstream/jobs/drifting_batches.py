@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillstream.operators.envelopes import drop_malformed
 from tillstream.operators.facts import EVENT_COLUMNS, clean_user_events
 from tillstream.schemas import USER_TOPIC
-from tillstream.session import cached, materialize, run_together
+from tillstream.session import cached, measure, run_together
 from tillstream.sources.parquet import read_tree, replace_partitions
 
 OPTIONAL_FIELDS = ("search_query", "product_id", "app_version")
@@ -19,23 +19,20 @@ OPTIONAL_FIELDS = ("search_query", "product_id", "app_version")
 def store_batches(
     envelopes: DataFrame, folder: str, optional: Sequence[str] = OPTIONAL_FIELDS
 ) -> None:
-    """Store each batch's complete user events, with only the optional fields that it has values for.
+    """Store each batch's complete user events, with only the optional fields that it fills.
 
     Batches with the same columns are written together, so the number of writes follows the number
     of layouts and not of batches. Storing a batch again replaces it.
     """
     payloads = envelopes.where(F.col("topic") == USER_TOPIC).select("batch_id", "data")
-    with cached(clean_user_events(drop_malformed(payloads, _text(*EVENT_COLUMNS, *optional)))) as events:
-        filled = F.array_compact(F.array(*[F.when(F.count(name) > 0, name) for name in optional]))
-        layouts = materialize(events.groupBy("batch_id").agg(filled.alias("layout")))
-
-        def store(layout: list[str]) -> None:
-            batches = layouts.where(F.col("layout") == F.lit(layout))
-            rows = events.join(batches, "batch_id", "left_semi").withColumn("batch", F.col("batch_id"))
-            replace_partitions(rows.select("batch_id", *EVENT_COLUMNS, *layout, "batch"), folder, "batch")
-
-        distinct = layouts.select("layout").distinct().collect()
-        run_together(envelopes.sparkSession, [partial(store, layout) for (layout,) in distinct])
+    events = clean_user_events(drop_malformed(payloads, _text(*EVENT_COLUMNS, *optional)))
+    filled = F.array_compact(F.array(*[F.when(F.count(name) > 0, name) for name in optional]))
+    with cached(events):
+        layouts, found = measure(
+            events.groupBy("batch_id").agg(filled.alias("layout")), layouts=F.collect_set("layout")
+        )
+        writes = [partial(_store, events, layouts, layout, folder) for layout in found["layouts"]]
+        run_together(envelopes.sparkSession, writes)
 
 
 def read_batches(
@@ -45,5 +42,11 @@ def read_batches(
     return read_tree(spark, _text("batch_id", *EVENT_COLUMNS, *optional), folder)
 
 
+def _store(events: DataFrame, layouts: DataFrame, layout: list[str], folder: str) -> None:
+    rows = events.join(layouts.where(F.col("layout") == F.lit(layout)), "batch_id", "left_semi")
+    stored = rows.selectExpr("batch_id", *EVENT_COLUMNS, *layout, "batch_id AS batch")
+    replace_partitions(stored, folder, "batch")
+
+
 def _text(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

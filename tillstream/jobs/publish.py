@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillstream.operators.envelopes import to_messages
-from tillstream.sources.topics import MessageLog
+from tillstream.sources.topics import MessageLog, send
 from tillstream.streaming.job import start
 
 
@@ -23,7 +23,7 @@ def publish_events(
     """
     messages = to_messages(records, schema, topic)
     if not messages.isStreaming:
-        messages.write.save(format=sink.sink_format, mode="append", **sink.sink_options())
+        send(messages, sink)
     elif progress is None:
         raise ValueError("Publishing a stream needs a progress folder")
     else:

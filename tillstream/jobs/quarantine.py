@@ -1,24 +1,35 @@
 """Keep the messages that cannot be decoded, so that they can be repaired and replayed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.operators.quality import rejected_messages
+from tillstream.operators.repairs import repaired_messages
 from tillstream.schemas import MESSAGE
+from tillstream.session import measure
 from tillstream.sources.layered_table import LayeredTable
-from tillstream.sources.topics import MessageLog, read_topics
+from tillstream.sources.topics import MessageLog, read_topics, send
 from tillstream.streaming.job import start
 
+_POSITION = ["topic", "partition_id", "log_offset"]
+
 
 def quarantine_table(spark: SparkSession, path: str) -> LayeredTable:
     """The rejected messages with their original bytes and the ``reason``."""
     return LayeredTable(spark, path, f"{MESSAGE.toDDL()}, reason string")
 
 
+def replay_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The messages of a quarantine that were sent again, with the topic and value they got."""
+    schema = """topic string, partition_id bigint, log_offset bigint, reason string,
+        new_topic string, new_value binary"""
+    return LayeredTable(spark, f"{path}/replayed", schema)
+
+
 def quarantine_messages(messages: DataFrame, path: str) -> None:
     """Add the rejected ones among some messages, unless their log position is there already."""
     table = quarantine_table(messages.sparkSession, path)
-    position = ["topic", "partition_id", "log_offset"]
-    table.commit(rejected_messages(messages).join(table.read(), position, "left_anti"))
+    table.commit(rejected_messages(messages).join(table.read(), _POSITION, "left_anti"))
 
 
 def follow_topics(
@@ -28,3 +39,17 @@ def follow_topics(
     writer = read_topics(spark, log, topics).writeStream
     checked = writer.foreachBatch(lambda messages, _: quarantine_messages(messages, path))
     start(checked, progress).awaitTermination()
+
+
+def replay_quarantine(spark: SparkSession, path: str, log: MessageLog) -> int:
+    """Publish the quarantined messages that can be repaired and were not yet; return how many.
+
+    They are recorded after they have been sent, so a stop in between sends them twice, not never.
+    """
+    replayed = replay_table(spark, path)
+    waiting = quarantine_table(spark, path).read().join(replayed.read(), _POSITION, "left_anti")
+    repaired, found = measure(repaired_messages(waiting), messages=F.count("*"))
+    if found["messages"]:
+        send(repaired.selectExpr("new_topic AS topic", "key", "new_value AS value"), log)
+        replayed.commit(repaired)
+    return found["messages"]

@@ -1,6 +1,5 @@
 """From the landing zone to gold, a whole batch at a time."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,9 @@ from tillstream.operators.landing_files import newest_file
 from tillstream.operators.monitoring import completeness, expected_gold_rows
 from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import cached
-from tillstream.sources.gold import TABLES, stored_batch_folders, stored_rows, write_gold
+from tillstream.sources.gold import TABLES, retire_batches, stored_rows, write_gold
 from tillstream.sources.landing import Landing, open_landing
 
-logger = logging.getLogger(__name__)
-
 # A backfill loads this many batches in one pass: a day's worth at one batch every three minutes.
 BATCHES_PER_PASS = 480
 
@@ -68,9 +65,8 @@ def backfill(
 ) -> list[str]:
     """Load every landed batch, or those named, and return their ids.
 
-    Each replaces its earlier output, whole or half-written; other batches stay as they are. Rows
-    are only ever replaced by rows: if landing has lost all that a batch once gave a table, gold has
-    the only copy, which is kept and reported.
+    Each replaces its earlier output, whole or half-written; other batches stay as they are. Naming
+    a batch that is not in landing is an error, so a slip of the pen cannot empty one in gold.
     """
     source = open_landing(spark, landing, archived)
     landed = {row.batch_id for row in source.batches().select("batch_id").distinct().collect()}
@@ -99,5 +95,4 @@ def _trimmed(record: str, fields: Sequence[str]) -> str:
 def _reload(spark: SparkSession, source: Landing, gold: str, batches: Sequence[str]) -> None:
     written = load_envelopes(source.envelopes(batches), gold)
     for table in TABLES:
-        for folder in stored_batch_folders(spark, gold, table, set(batches) - written[table]):
-            logger.warning("Kept %s, although landing has no rows for it any more", folder)
+        retire_batches(spark, gold, table, set(batches) - written[table])

@@ -9,7 +9,7 @@ from tillstream.functions.times import utc_date
 from tillstream.operators.facts import purchases
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.sequences import timed, total, with_preceding
-from tillstream.session import materialize
+from tillstream.session import measure
 
 _MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -23,21 +23,20 @@ def buyer_profiles(transactions: DataFrame) -> DataFrame:
     Days are counted up to the shop's latest purchase. Currencies are added unconverted.
     """
     order = ["user_id", "transaction_id", "total"]
-    buyers = materialize(
+    buyers, shop = measure(
         timed(purchases(transactions, "completed"), *order)
         .groupBy(*order)
         .agg(F.max("time").alias("time"))
         .groupBy("user_id")
         .agg(
-            utc_date(F.max("time")).alias("last_day"),
+            F.unix_date(utc_date(F.max("time"))).alias("last_day"),
             F.count("*").alias("frequency"),
             F.sum("total").alias("monetary"),
-        )
-    )
-    today = F.lit(buyers.agg(F.max("last_day")).first()[0]).cast("date")
-    return buyers.withColumn("recency_days", F.datediff(today, "last_day")).select(
-        "user_id", *_MEASURES
+        ),
+        last_day=F.max("last_day"),
     )
+    recency = F.lit(shop["last_day"]) - F.col("last_day")
+    return buyers.withColumn("recency_days", recency).select("user_id", *_MEASURES)
 
 
 def customer_rfm_scores(transactions: DataFrame) -> DataFrame:

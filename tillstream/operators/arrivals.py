@@ -5,14 +5,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY, batch_label, slot_start, time_slot
+from tillstream.functions.times import utc_date, week_start
 
 
-def with_arrival_batch(events: DataFrame, days: int = 7) -> DataFrame:
-    """Add a ``batch_id`` that events share with all others that landed in the same run of days."""
-    period = days * DAY
-    start = slot_start(time_slot(F.col("landed_at"), period), period)
-    return events.withColumn("batch_id", batch_label(start))
+def with_arrival_batch(events: DataFrame) -> DataFrame:
+    """Add a ``batch_id`` that events share with all others that landed in the same UTC week."""
+    monday = week_start(utc_date(F.col("landed_at")))
+    return events.withColumn("batch_id", F.concat(monday.cast("string"), F.lit("_week")))
 
 
 def arrival_loads(events: DataFrame, loads: int) -> list[DataFrame]:

@@ -61,6 +61,9 @@ ACTIVITY_TILES = (
 )
 ACTIVITY_CHARTS = (Panel("top_event_types", "Top 10 Event Types", "rows", "event_type", size=10),)
 
+SALES_PANELS = SALES_TILES + SALES_CHARTS
+ACTIVITY_PANELS = ACTIVITY_TILES + ACTIVITY_CHARTS
+
 
 def tally(fact: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     """``(tally, label, value)``: the sums of every group that some panel ranks."""
@@ -100,7 +103,7 @@ def rank(tallies: DataFrame, panels: Sequence[Panel]) -> DataFrame:
 
 def dashboard_panels(lines: DataFrame, events: DataFrame) -> DataFrame:
     """Every tile and chart. An empty fact omits its own panels and leaves the others."""
-    return _both_facts(lines, events, SALES_TILES + SALES_CHARTS, ACTIVITY_TILES + ACTIVITY_CHARTS)
+    return _both_facts(lines, events, SALES_PANELS, ACTIVITY_PANELS)
 
 
 def dashboard_tiles(lines: DataFrame, events: DataFrame) -> DataFrame:

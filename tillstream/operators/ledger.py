@@ -29,12 +29,13 @@ def order_amount_audit(
     transactions: DataFrame, tax_rates: tuple[Decimal, Decimal] = TAX_RATES
 ) -> DataFrame:
     """Recompute each delivery's amounts and flag those that disagree; null where one is missing."""
-    subtotal, tax = F.col("subtotal"), F.col("tax")
+    subtotal, tax, kind = F.col("subtotal"), F.col("tax"), F.col("transaction_type")
+    lowest, highest = (money.order_total(subtotal, F.lit(rate), kind) for rate in tax_rates)
     expected = {
         "line_subtotal": money.order_subtotal(F.col("products")),
-        "tax_low": money.at_rate(subtotal, F.lit(tax_rates[0])),
-        "tax_high": money.at_rate(subtotal, F.lit(tax_rates[1])),
-        "expected_total": money.signed_total(subtotal, tax, F.col("transaction_type")),
+        "tax_low": lowest["tax"],
+        "tax_high": highest["tax"],
+        "expected_total": money.signed_total(subtotal, tax, kind),
     }
     return transactions.withColumns(expected).select(
         "transaction_id",

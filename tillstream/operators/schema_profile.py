@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import is_json, is_object
 from tillstream.operators.sets import union_batches
-from tillstream.session import materialize
+from tillstream.session import materialize, measure
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"[-\d][-+.\deE]*+"
 
 
 def schema_profile(envelopes: DataFrame) -> DataFrame:
-    """Per topic, field path and JSON type: the envelopes that have it, and their first and last batch.
+    """Per topic, field path and JSON type: the envelopes with it, and their first and last batch.
 
     Paths read like ``products[].quantity``. Payloads are first reduced to their shapes, which
     repeat endlessly, and only the distinct shapes are taken apart, one level at a time.
@@ -31,10 +31,13 @@ def schema_profile(envelopes: DataFrame) -> DataFrame:
     )
 
     parents = shapes.select("shape", F.lit(None).cast("string").alias("field_path"), "node")
-    levels = []
-    while not levels or not parents.isEmpty():
-        levels.append(materialize(parents.select("shape", F.inline(_children())).distinct()))
-        parents = levels[-1].where(_json_type().isin("object", "array"))
+    children, is_parent = F.inline(_children()), _json_type().isin("object", "array")
+    levels, found = [], {"deeper": True}
+    while found["deeper"]:
+        nodes = parents.select("shape", children).distinct()
+        nodes, found = measure(nodes, deeper=F.bool_or(is_parent))
+        levels.append(nodes)
+        parents = nodes.where(is_parent)
 
     return (
         union_batches(levels)
@@ -48,8 +51,8 @@ def schema_profile(envelopes: DataFrame) -> DataFrame:
 
 def _shape(json_text: Column) -> Column:
     """Valid JSON with every string value emptied and every number set to 0."""
-    no_text = _replace_tokens(json_text, _STRING, '""', skipping=rf'{_STRING}\s*+:|[^"]')
-    return _replace_tokens(no_text, _NUMBER, "0", skipping=rf'{_STRING}|[^-"\d]')
+    no_text = _replace_tokens(json_text, _STRING, '""', skipping=rf'{_STRING}\s*+:|[^"]++')
+    return _replace_tokens(no_text, _NUMBER, "0", skipping=rf'{_STRING}|[^-"\d]++')
 
 
 def _replace_tokens(text: Column, token: str, replacement: str, skipping: str) -> Column:

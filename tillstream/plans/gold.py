@@ -81,14 +81,6 @@ def backfill_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_inventory(spark, gold)
 
 
-@report
-def gold_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the newest landing batch, and find out which batches gold then still lacks."""
-    landing, gold = table_path(data_dir, "landing_files"), scratch_folder(spark, "gold")
-    transform.transform_latest_batch(spark, landing, gold, archived=True)
-    return transform.check_gold(spark, landing, gold, archived=True)
-
-
 @report
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed envelopes into the eight gold tables, and list what those hold."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators import growth, ledger, sales
+from tillstream.operators import growth, ledger, reconciliation, sales
 from tillstream.operators.ranking import with_position
 from tillstream.operators.sets import union_batches
 from tillstream.plans.catalog import clean_lines, report, transactions
@@ -155,3 +155,15 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten products whose sold units rose most over the week before."""
     return growth.trending_products(transactions(spark, data_dir))
+
+
+@report
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps from the dashboard's total sales down to completed sales in dollars."""
+    return reconciliation.sales_bridge(transactions(spark, data_dir))
+
+
+@report
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each day's net sales changed after the day had ended, through late deliveries."""
+    return reconciliation.sales_restatements(transactions(spark, data_dir))

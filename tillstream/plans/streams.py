@@ -1,19 +1,20 @@
 """Reports that run a streaming job until it has caught up, and return the table that it keeps."""
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.operators import dashboard
-from tillstream.operators.facts import fact_transactions, fact_user_events
 from tillstream.plans.catalog import report
 from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import stream_payloads, stream_table
+from tillstream.sources.tables import stream_table, table_path
+from tillstream.sources.topics import ParquetLog
 from tillstream.streaming.alerts import FailedPaymentAlerts
 from tillstream.streaming.carts import CartContents, CartOutcomes
 from tillstream.streaming.dedup import DistinctUserEvents
+from tillstream.streaming.job import TableJob
 from tillstream.streaming.panels import LivePanels
 from tillstream.streaming.sessions import UserSessions
 from tillstream.streaming.windows import ActiveUsers, SalesWindows
@@ -22,9 +23,8 @@ from tillstream.streaming.windows import ActiveUsers, SalesWindows
 @report
 def live_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four all-time sales tiles, kept current as transactions arrive."""
-    job = LivePanels(spark, scratch_folder(spark, "sales-tiles"), dashboard.SALES_TILES)
-    lines = fact_transactions(stream_table(spark, data_dir, TRANSACTION_TOPIC))
-    return dashboard.as_tiles(job.catch_up(lines))
+    ranked = _caught_up(spark, data_dir, LivePanels, TRANSACTION_TOPIC, dashboard.SALES_TILES)
+    return dashboard.as_tiles(ranked)
 
 
 @report
@@ -32,9 +32,8 @@ def live_activity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top browser, the top user and the event type chart, kept current as events arrive."""
     browser, user, _ = dashboard.ACTIVITY_TILES
     panels = [browser, user, *dashboard.ACTIVITY_CHARTS]
-    job = LivePanels(spark, scratch_folder(spark, "activity-panels"), panels)
-    ranked = job.catch_up(fact_user_events(stream_table(spark, data_dir, USER_TOPIC)))
-    return ranked.select("panel", "position", "label", F.col("value").cast("long").alias("events"))
+    ranked = _caught_up(spark, data_dir, LivePanels, USER_TOPIC, panels)
+    return ranked.selectExpr("panel", "position", "label", "bigint(value) AS events")
 
 
 @report
@@ -42,57 +41,54 @@ def live_product_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst products by all-time revenue, kept current as orders arrive."""
     best, worst = dashboard.SALES_CHARTS
     panels = [replace(best, name="top"), replace(worst, name="bottom")]
-    job = LivePanels(spark, scratch_folder(spark, "product-rankings"), panels)
-    ranked = job.catch_up(fact_transactions(stream_table(spark, data_dir, TRANSACTION_TOPIC)))
+    ranked = _caught_up(spark, data_dir, LivePanels, TRANSACTION_TOPIC, panels)
     return ranked.toDF("ranking", "position", "product_name", "revenue")
 
 
 @report
 def stream_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per currency in three-minute windows of event time, straight from the topic."""
-    job = SalesWindows(spark, scratch_folder(spark, "sales-windows"))
-    return job.catch_up(stream_payloads(spark, data_dir, "topic_messages"))
+    job = SalesWindows(spark, scratch_folder(spark, "stream"))
+    job.follow(ParquetLog(table_path(data_dir, "topic_messages"))).awaitTermination()
+    return job.read()
 
 
 @report
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users per device over the last hour, advancing every quarter of an hour."""
-    job = ActiveUsers(spark, scratch_folder(spark, "active-users"))
-    return job.catch_up(stream_table(spark, data_dir, USER_TOPIC))
+    return _caught_up(spark, data_dir, ActiveUsers)
 
 
 @report
 def stream_dedup_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity event once, however often and however late it was delivered again."""
-    job = DistinctUserEvents(spark, scratch_folder(spark, "distinct-events"))
-    return job.catch_up(stream_table(spark, data_dir, USER_TOPIC))
+    return _caught_up(spark, data_dir, DistinctUserEvents)
 
 
 @report
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity, cut into sessions at pauses of more than 30 minutes."""
-    job = UserSessions(spark, scratch_folder(spark, "sessions"))
-    return job.catch_up(stream_table(spark, data_dir, USER_TOPIC))
+    return _caught_up(spark, data_dir, UserSessions)
 
 
 @report
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition with the purchase that followed within a day, or marked as abandoned."""
-    job = CartOutcomes(spark, scratch_folder(spark, "cart-outcomes"))
-    return job.catch_up(
-        stream_table(spark, data_dir, USER_TOPIC), stream_table(spark, data_dir, TRANSACTION_TOPIC)
-    )
+    return _caught_up(spark, data_dir, CartOutcomes)
 
 
 @report
 def stream_cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lies in each user's cart after all additions and removals."""
-    job = CartContents(spark, scratch_folder(spark, "cart-contents"))
-    return job.catch_up(stream_table(spark, data_dir, USER_TOPIC))
+    return _caught_up(spark, data_dir, CartContents)
 
 
 @report
 def stream_failed_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a user's payments have failed three times within ten minutes."""
-    job = FailedPaymentAlerts(spark, scratch_folder(spark, "payment-alerts"))
-    return job.catch_up(stream_table(spark, data_dir, TRANSACTION_TOPIC))
+    return _caught_up(spark, data_dir, FailedPaymentAlerts)
+
+
+def _caught_up(spark: SparkSession, data_dir: str, kind: type[TableJob], *setup: Any) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), *setup)
+    return job.catch_up(*[stream_table(spark, data_dir, topic) for topic in job.topics])

@@ -1,19 +1,14 @@
 """Read-only questions about paths, put to the file system that Spark uses for them."""
 
 import re
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-
-class Usage(NamedTuple):
-    """The number and the total size of some files."""
-
-    files: int
-    bytes: int
+_DATA_FILE = re.compile(r"[^_.].*\.parquet")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -54,11 +49,22 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def usage(spark: SparkSession, path: str) -> Usage:
-    """What lies at a path and below it."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def row_groups(spark: SparkSession, path: str, enough: int) -> int:
+    """The number of Parquet row groups at a path. Footers are read until there are ``enough``."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    files, found = file_system.listFiles(location, True), 0
+    while found < enough and files.hasNext():
+        file = files.next().getPath()
+        if _DATA_FILE.fullmatch(file.getName()) and "/_temporary/" not in file.toString():
+            found += reader.readFooter(file_system.getConf(), file).getBlocks().size()
+    return found
 
 
 def as_pattern(path: str) -> str:

@@ -17,7 +17,7 @@ from tillstream.operators.sets import union_batches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS
 from tillstream.session import measure, run_together
 from tillstream.sources import folders
-from tillstream.sources.parquet import read_tree, replace_partitions
+from tillstream.sources.parquet import read_tree, replace_partitions, retire, without_retired
 
 _BATCH_ID = StructField("batch_id", StringType())
 
@@ -32,7 +32,8 @@ TABLES = tuple(_SCHEMAS)
 
 def read_gold(spark: SparkSession, gold: str, table: str) -> DataFrame:
     """A gold table with its ``batch_id``. A missing table is empty."""
-    return read_tree(spark, _SCHEMAS[table], f"{gold}/{table}")
+    folder = f"{gold}/{table}"
+    return without_retired(read_tree(spark, _SCHEMAS[table], folder), folder)
 
 
 def read_gold_transactions(spark: SparkSession, gold: str) -> DataFrame:
@@ -87,11 +88,9 @@ def write_gold(
     return batches
 
 
-def stored_batch_folders(
-    spark: SparkSession, gold: str, table: str, batches: Collection[str]
-) -> list[str]:
-    """The folders that a table has for some batches."""
-    return [path for path in _batch_folders(gold, table, batches) if folders.exists(spark, path)]
+def retire_batches(spark: SparkSession, gold: str, table: str, batches: Collection[str]) -> None:
+    """Record that reloaded batches no longer give a table any rows, where they once did."""
+    retire(spark, f"{gold}/{table}", _batch_folders(gold, table, batches))
 
 
 def holds_pieces(spark: SparkSession, gold: str) -> bool:

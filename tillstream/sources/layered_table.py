@@ -131,7 +131,9 @@ class LayeredTable:
 
     def _listed(self) -> list[_Layer]:
         names = map(_LAYER_NAME.fullmatch, folders.child_names(self._spark, self._path))
-        return [_Layer(f"{self._path}/{name[0]}", int(name[1]), int(name[2])) for name in names if name]
+        return [
+            _Layer(f"{self._path}/{name[0]}", int(name[1]), int(name[2])) for name in names if name
+        ]
 
     def _layers(self, before: int | None = None) -> list[_Layer]:
         """The complete folders that together cover every version once, youngest first."""
@@ -151,7 +153,7 @@ class LayeredTable:
         """The youngest layers, up to the oldest that is small or no larger than those above it."""
         count = above = 0
         for depth, layer in enumerate(layers, start=1):
-            size = folders.usage(self._spark, layer.path).bytes
+            size = folders.size_in_bytes(self._spark, layer.path)
             if size <= max(SMALL_BYTES, above):
                 count = depth
             above += size

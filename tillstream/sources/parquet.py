@@ -1,9 +1,11 @@
 """Reads and writes that the stored tables share."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstream.sources import folders
 
@@ -11,8 +13,12 @@ from tillstream.sources import folders
 # it has to do again after a stop.
 MICRO_BATCH_BYTES = 256 << 30
 
-_ROW_GROUP_BYTES = 128 << 20
-_BYTES_WORTH_A_TASK = 512 << 10
+_ENOUGH_ROW_GROUPS = 16
+_BYTES_WORTH_A_TASK = 192 << 10
+
+_RETIRED_FOLDER = "_retired/files"
+_RETIRED = StructType([StructField("file", StringType())])
+_FILE_KEY = "substring_index(_metadata.file_path, '/', -3) AS file"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,14 +43,15 @@ def stream_parquet(spark: SparkSession, schema: StructType, path: str, **options
 def spread(rows: DataFrame, path: str) -> DataFrame:
     """Share the rows of a small table among all cores, ahead of costly work on each row.
 
-    A Parquet row group is read by one task, so a table of a few files that are a row group each
-    would leave most cores idle. Any larger table is returned as it is, without a shuffle.
+    A Parquet row group is read by one task, so a table with only one or two would leave most cores
+    idle. A table with enough of them is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    usage = folders.usage(spark, path)
-    readers = max(usage.files, usage.bytes // _ROW_GROUP_BYTES)
-    tasks = min(cores, usage.bytes // _BYTES_WORTH_A_TASK)
+    readers = folders.row_groups(spark, path, enough=_ENOUGH_ROW_GROUPS)
+    if readers >= _ENOUGH_ROW_GROUPS:
+        return rows
+    tasks = min(cores, folders.size_in_bytes(spark, path) // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > 2 * readers else rows
 
 
@@ -58,6 +65,27 @@ def read_tree(spark: SparkSession, schema: StructType, *roots: str) -> DataFrame
     )
 
 
+def retire(spark: SparkSession, table: str, partitions: Iterable[str]) -> None:
+    """Replace some partition folders of a table by nothing, which a write cannot do.
+
+    Their files are entered in the table's ``_retired`` list. They stay where they are until
+    housekeeping expires them, but :func:`without_retired` no longer shows their rows.
+    """
+    present = [folder for folder in partitions if folders.exists(spark, folder)]
+    if present:
+        files = read_tree(spark, _RETIRED, *present).selectExpr(_FILE_KEY).distinct()
+        files.write.parquet(f"{table}/{_RETIRED_FOLDER}", mode="append")
+
+
+def without_retired(scan: DataFrame, table: str) -> DataFrame:
+    """A scan of a table's files, less those that were retired."""
+    spark, listing = scan.sparkSession, f"{table}/{_RETIRED_FOLDER}"
+    if not folders.exists(spark, listing):
+        return scan
+    retired = read_tree(spark, _RETIRED, listing)
+    return scan.selectExpr("*", _FILE_KEY).join(retired, "file", "left_anti").drop("file")
+
+
 def replace_partitions(rows: DataFrame, table: str, *columns: str, rebalance: bool = True) -> None:
     """Write rows by partition, replacing the partitions that they fall in and no others.
 

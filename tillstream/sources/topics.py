@@ -7,7 +7,8 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import MESSAGE
+from tillstream.operators.envelopes import drop_malformed
+from tillstream.schemas import MESSAGE, PAYLOADS
 from tillstream.sources.parquet import spread, stream_parquet
 
 
@@ -75,3 +76,13 @@ def read_topics(spark: SparkSession, log: MessageLog, topics: str) -> DataFrame:
     if not names:
         raise ValueError("The subscription names no topic")
     return log.subscribe(spark, names)
+
+
+def read_records(spark: SparkSession, log: MessageLog, topic: str) -> DataFrame:
+    """Stream the valid records of the transaction topic or of the user topic."""
+    return drop_malformed(log.subscribe(spark, [topic]).select("value"), PAYLOADS[topic], "value")
+
+
+def send(messages: DataFrame, log: MessageLog) -> None:
+    """Add a table of ``(topic, key, value)`` to a log."""
+    messages.write.save(format=log.sink_format, mode="append", **log.sink_options())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import micros, time_slot
 from tillstream.operators.facts import purchases
 from tillstream.operators.sequences import timed
+from tillstream.schemas import TRANSACTION_TOPIC
 from tillstream.sources.layered_table import LayeredTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
@@ -21,6 +22,8 @@ class FailedPaymentAlerts(TableJob):
     counts at the rim of the recounted stretch.
     """
 
+    topics = (TRANSACTION_TOPIC,)
+
     def __init__(
         self,
         spark: SparkSession,

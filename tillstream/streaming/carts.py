@@ -9,6 +9,7 @@ from tillstream.functions.times import DAY, HOUR, MINUTE, time_slot
 from tillstream.operators.facts import listed_products, purchases
 from tillstream.operators.sequences import asof_join, timed
 from tillstream.operators.skew import find_hot_keys
+from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.sources.layered_table import LayeredTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
@@ -23,6 +24,8 @@ class CartOutcomes(TableJob):
     other in the history, and a stored outcome only ever gives way to an earlier purchase.
     """
 
+    topics = (USER_TOPIC, TRANSACTION_TOPIC)
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = DAY) -> None:
         super().__init__(spark, folder)
         self.patience = patience
@@ -69,6 +72,8 @@ class CartContents(TableJob):
     hour: a late change redoes only its own hour, and the hours are then chained.
     """
 
+    topics = (USER_TOPIC,)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         change = """user_id string, product_id string, time timestamp,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY, parse_timestamp
-from tillstream.schemas import USER_EVENT
+from tillstream.schemas import USER_EVENT, USER_TOPIC
 from tillstream.session import cached
 from tillstream.sources.layered_table import LayeredTable
 from tillstream.streaming.history import History
@@ -19,6 +19,8 @@ class DistinctUserEvents(TableJob):
     holds no state for all of history and collapses a flood of copies before it is shuffled.
     """
 
+    topics = (USER_TOPIC,)
+
     def open_table(self, path: str) -> LayeredTable:
         schema = f"{USER_EVENT.toDDL()}, digest binary, time timestamp"
         self.seen = History(self.spark, path, schema, ["digest"], DAY, reach=0)

@@ -6,12 +6,14 @@ lives in Parquet, where a micro-batch reads only the days and keys that it touch
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.sources.layered_table import LayeredTable
+from tillstream.sources.topics import MessageLog, read_records
 
 
 def start(writer: DataStreamWriter, progress: str, interval: str | None = None) -> StreamingQuery:
@@ -27,6 +29,7 @@ class TableJob(ABC):
     after a stop redoes its own commits instead of adding to them.
     """
 
+    topics: Sequence[str]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,7 +43,7 @@ class TableJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan, from a stream of records for each of ``topics``."""
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         """Bring the table up to date with a micro-batch of prepared rows."""
@@ -55,6 +58,11 @@ class TableJob(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         return start(writer.foreachBatch(self.absorb), f"{self.folder}/progress", interval)
 
+    def follow(self, log: MessageLog, interval: str | None = None) -> StreamingQuery:
+        """Start on the valid records of this job's topics in a message log."""
+        streams = [read_records(self.spark, log, topic) for topic in self.topics]
+        return self.start(*streams, interval=interval)
+
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the result."""
         self.start(*streams).awaitTermination()

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.dashboard import Panel, rank, tally
+from tillstream.operators.facts import fact_transactions, fact_user_events
+from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.sources.layered_table import LayeredTable
 from tillstream.streaming.job import TableJob
 
+_FACT_OF = {TRANSACTION_TOPIC: fact_transactions, USER_TOPIC: fact_user_events}
+
 
 class LivePanels(TableJob):
-    """Keeps ``(panel, position, label, value)`` for some panels of a stream of fact rows.
+    """Keeps ``(panel, position, label, value)`` for some panels of one topic's fact.
 
     The state is one sum per group. All of them are ranked after each micro-batch, since a refund
     can push a leader down and let in a group that has not changed.
@@ -18,16 +22,19 @@ class LivePanels(TableJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str, panels: Sequence[Panel]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, topic: str, panels: Sequence[Panel]
+    ) -> None:
         super().__init__(spark, folder)
+        self.topics = (topic,)
         self.panels = panels
 
     def open_table(self, path: str) -> LayeredTable:
         schema = "panel string, position int, label string, value decimal(38, 2)"
         return LayeredTable(self.spark, path, schema)
 
-    def prepare(self, fact: DataFrame) -> DataFrame:
-        return tally(fact, self.panels)
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return tally(_FACT_OF[self.topics[0]](records), self.panels)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         self.table.replace(rank(batch, self.panels), epoch)

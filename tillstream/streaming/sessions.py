@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import micros, time_slot, utc_date
 from tillstream.operators.sequences import timed
+from tillstream.schemas import USER_TOPIC
 from tillstream.session import cached
 from tillstream.sources.layered_table import LayeredTable
 from tillstream.streaming.job import TableJob
@@ -22,6 +23,8 @@ class UserSessions(TableJob):
     The fragments are then merged with the stored sessions near them; a late one may join two.
     """
 
+    topics = (USER_TOPIC,)
+
     def __init__(
         self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)
     ) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.aggregates import sum_if
 from tillstream.functions.money import REVERSALS
 from tillstream.functions.times import HOUR, slot_start, time_slot
-from tillstream.operators.envelopes import route_transactions
 from tillstream.operators.sequences import timed
+from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import cached
 from tillstream.sources.layered_table import LayeredTable, keep_greatest
 from tillstream.streaming.history import History
@@ -17,11 +17,12 @@ from tillstream.streaming.job import TableJob
 
 
 class SalesWindows(TableJob):
-    """Messages, reversals and net total per currency in tumbling windows, from raw messages.
+    """Messages, reversals and net total per currency in tumbling windows of event time.
 
     Each micro-batch writes only the windows that it changed.
     """
 
+    topics = (TRANSACTION_TOPIC,)
     output_mode = "update"
 
     def __init__(
@@ -36,10 +37,10 @@ class SalesWindows(TableJob):
         newest = keep_greatest(["window_start", "currency"], "messages")
         return LayeredTable(self.spark, path, schema, newest)
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
+    def prepare(self, transactions: DataFrame) -> DataFrame:
         window_start = slot_start(time_slot(F.col("time"), self.width), self.width)
         return (
-            timed(route_transactions(messages, "value"), "currency", "total")
+            timed(transactions, "currency", "total")
             .groupBy(window_start.alias("window_start"), "currency")
             .agg(
                 F.count("*").alias("messages"),
@@ -56,6 +57,8 @@ class ActiveUsers(TableJob):
     user to a window only if the history does not have them there already.
     """
 
+    topics = (USER_TOPIC,)
+
     def __init__(
         self,
         spark: SparkSession,
