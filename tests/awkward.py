@@ -9,13 +9,26 @@ import json
 import random
 from decimal import Decimal
 
-from tests.support import address, at, envelope, event, item, message, order, payload, topic_of, wire
+from tests.support import (
+    address,
+    at,
+    envelope,
+    event,
+    item,
+    message,
+    order,
+    payload,
+    topic_of,
+    wire,
+)
 
 USERS = ["guest"] * 5 + ["", "u1", "U1", "u1 ", "é", "é", "～", "\U0001f9e9", "u2", "u3"]
 PRODUCTS = ["", "p1", "P1", "p2", "p3", "\U0001f9e9"]
 STATUSES = ["completed"] * 5 + ["failed"] * 3 + ["pending", "cancelled", "Completed"]
 KINDS = ["purchase"] * 8 + ["refund", "refund", "chargeback", "Refund"]
-ACTIONS = ["add_to_cart"] * 3 + ["remove_from_cart", "page_view"] * 2 + ["search", "search", "", "click"]
+ACTIONS = ["add_to_cart"] * 3 + ["remove_from_cart", "page_view"] * 2
+ACTIONS += ["search", "search", "", "click"]
+QUERIES = ["", " \t", "Red  Kite", "\tred\r\nkite ", '"É\\', "\x0b"]
 BAD_TIMES = [
     "",
     "2026-02-30T10:00:00Z",
@@ -42,7 +55,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
 class _Shop(random.Random):
     def holed(self, record: dict) -> dict:
-        return {k: None if k != "landed_at" and self.random() < 0.03 else v for k, v in record.items()}
+        return {
+            name: None if name != "landed_at" and self.random() < 0.03 else value
+            for name, value in record.items()
+        }
 
     def repeated(self, rows: list[dict]) -> list[dict]:
         again = self.choices(rows, k=len(rows) // 5)
@@ -63,7 +79,8 @@ class _Shop(random.Random):
 
     def place(self) -> dict:
         street = self.choice(["{} Elm Way", " {} ELM WAY ", "{} Élan Rd", " "])
-        return self.holed(address(street.format(self.randrange(900)), self.choice(["US", "us", ""])))
+        numbered = street.format(self.randrange(900))
+        return self.holed(address(numbered, self.choice(["US", "us", ""])))
 
     def line(self) -> dict | None:
         quantity, price = self.choice([-1, 0, 1, 2]), self.choice(["0.00", "0.10", "10.00"])
@@ -100,7 +117,7 @@ class _Shop(random.Random):
                 page=self.choice(["", "home", "cart", "checkout"]),
                 device=self.choice(["", "mobile", "desktop"]),
                 browser=self.choice(["", "Safari", "safari", "Edge"]),
-                search_query=self.choice(["", " \t", "Red  Kite", "\tred\r\nkite ", '"É\\', "\x0b"]),
+                search_query=self.choice(QUERIES),
                 product_id=self.choice(PRODUCTS),
                 quantity=self.choice(["1", "01", "2", "5", "0", "999999999", "two", "-1", "1\n"]),
                 **self.times(),
@@ -111,13 +128,15 @@ class _Shop(random.Random):
         return [self.choice([self.order, self.event])() for _ in range(count)]
 
     def odd_payloads(self) -> list[tuple[str, str | None]]:
-        texts = [None, "", " ", "null", "42", '"ping"', "[]", "{}", "timed out", "{'user_id': 'u1'}"]
+        texts = [None, "", " ", "null", "42", '"ping"', "[]", "{}"]
+        texts += ["timed out", "{'user_id': 'u1'}"]
         for whole in (payload(order()), payload(event())):
             opening = whole[:-1]
             texts += [opening, whole + " x", whole + whole, whole + "]", f"{whole},{whole}"]
             texts += [f"[{whole}]", json.dumps(whole), json.dumps(json.loads(whole), indent=2)]
             texts += [opening + ', "extra": {"a1": [[1, "2", null], {"b": [true]}], "c": -1.5e3}}']
-        wrong = {"total": "n/a", "tax": {}, "products": [item(quantity="two")], "shipping_address": 1}
+        lines = [item(quantity="two")]
+        wrong = {"total": "n/a", "tax": {}, "products": lines, "shipping_address": 1}
         texts += [payload(order() | {name: value}) for name, value in wrong.items()]
         texts += [payload(event(quantity=3, app_version="4.1"))]
         topics = ["transaction_events", "user_events", "User_Events"]
@@ -141,7 +160,8 @@ class _Shop(random.Random):
 
     def files(self) -> list[dict]:
         def content() -> str:
-            wrapped = [{"Topic": topic_of(r), "Data": json.loads(payload(r))} for r in self.records(9)]
+            records = self.records(9)
+            wrapped = [{"Topic": topic_of(r), "Data": json.loads(payload(r))} for r in records]
             strays = [1, None, [], {}, {"Topic": "user_events", "Data": payload(event())}]
             return json.dumps([*wrapped, *strays, json.dumps(wrapped[0])], indent=2)
 

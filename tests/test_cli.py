@@ -54,9 +54,13 @@ def test_a_bad_message_is_quarantined_and_replayed(tmp_path, run):
     assert run(f"replay {log} --quarantine {tmp_path}/bad") == "Replayed 1 messages\n"
 
 
-def test_a_load_is_merged(spark, tmp_path, run):
+def test_loads_are_merged_and_old_versions_listed(spark, tmp_path, run):
     data = deliver(tmp_path / "data", transaction_events=[order()], user_events=[event()])
-    run(f"merge --data {data} --target {tmp_path}")
+    for _ in range(3):
+        run(f"merge --data {data} --target {tmp_path}")
+    first_versions = sorted(map(str, tmp_path.glob("*/versions-00000000-00000000-*")))
+    assert run(f"obsolete --target {tmp_path}").split() == first_versions
+    assert len(first_versions) == 7
     assert merges.read_dimensions(spark, str(tmp_path)).count() == 6
     assert merges.status_table(spark, f"{tmp_path}/transaction_status").read().count() == 1
 

@@ -58,7 +58,7 @@ def of_events(batch, **counts):
 
 def of_orders(batch, count):
     """The rows that a number of ordinary orders leave in gold."""
-    members = {"products": "Name of p1", "country": "US", "currency": "USD", "payment_method": "paypal"}
+    members = dict(products="Name of p1", country="US", currency="USD", payment_method="paypal")
     dimensions = {(f"dim_{name}", batch, member): 1 for name, member in members.items()}
     return dimensions | {("fact_transactions", batch, "u1"): count}
 
@@ -151,7 +151,8 @@ def stream_in(spark, tmp_path, gold):
 
 def test_a_batch_that_arrives_in_pieces_lists_each_member_once(stream_in, gold, stored):
     stream_in(envelope("b:1", event()), envelope("b2", order()))
-    stream_in(envelope("b:1", event()), envelope("b:1", event(user_id="u2")), envelope("b2", event()))
+    newcomer = event(user_id="u2")
+    stream_in(envelope("b:1", event()), envelope("b:1", newcomer), envelope("b2", event()))
     assert stored() == of_events("b:1", u1=2, u2=1) | of_events("b2", u1=1) | of_orders("b2", 1)
 
     before = files_in(gold)
@@ -202,7 +203,8 @@ def test_compaction_holds_exactly_the_stored_lines(spark, tmp_path, landing, gol
         backfill(spark, str(landing), str(gold))
         compaction.compact_transactions(spark, str(gold), f"{tmp_path}/by_date")
         lines = compaction.read_compacted(spark, f"{tmp_path}/by_date")
-        assert rows(lines.drop("event_date")) == rows(storage.read_gold_transactions(spark, str(gold)))
+        fact = storage.read_gold_transactions(spark, str(gold))
+        assert rows(lines.drop("event_date")) == rows(fact)
         return rows(lines.groupBy("event_date").count())
 
     land(landing, "b1.json", array_file(order(products=[item(), item()]), order(timestamp="soon")))

@@ -67,7 +67,7 @@ def test_page_rank_matches_the_linear_system(spark, data_dir):
     assert_solves_page_rank(spark, data_dir)
 
 
-def test_page_rank_of_large_baskets_and_slow_shapes_without_broadcasts(spark, wholesale, monkeypatch):
+def test_page_rank_of_large_baskets_and_slow_shapes_by_shuffles(spark, wholesale, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert_solves_page_rank(spark, wholesale)
 
@@ -83,7 +83,8 @@ def test_long_chains_and_busy_addresses_form_single_groups(spark):
     shipments = [(user, f"{n} Chain Rd") for n, pair in enumerate(pairwise(chain)) for user in pair]
     shipments += [(user, "Pick-up Point") for user in pick_up] + [(loner, ""), (chain[0], "")]
     placed = [order(user_id=user, shipping_address=address(street)) for user, street in shipments]
-    expected = [(user, min(group), len(group)) for group in (chain, pick_up, [loner]) for user in group]
+    groups = chain, pick_up, [loner]
+    expected = [(user, min(group), len(group)) for group in groups for user in group]
     assert rows(accounts.linked_accounts(orders(spark, *placed))) == sorted(expected)
 
 
@@ -114,6 +115,7 @@ def test_every_bought_product_is_in_one_community_of_the_stated_size(spark, data
 
 def test_communities_of_the_sample_shop_have_high_modularity(spark, samples):
     _, weights = copurchase_weights(samples / "sf0.1")
-    shelf = np.array([row[1] for row in rows(insights.product_communities(spark, samples / "sf0.1"))])
+    placed = rows(insights.product_communities(spark, samples / "sf0.1"))
+    shelf = np.array([row[1] for row in placed])
     by_chance = np.outer(weights.sum(axis=0), weights.sum(axis=0)) / weights.sum()
     assert (weights - by_chance)[shelf[:, None] == shelf].sum() / weights.sum() > 0.35

@@ -34,7 +34,7 @@ def test_many_commits_read_like_a_dictionary_from_few_folders(spark, tmp_path, m
         table.commit(changes(spark, range(first, first + 3), step, units))
         expected |= dict.fromkeys(range(first, first + 3), units)
         assert dict(rows(table.read().drop("step"))) == {k: v for k, v in expected.items() if v}
-        for folder in table.obsolete_folders():
+        for folder in layered_table.obsolete_folders(spark, str(tmp_path)):
             shutil.rmtree(folder)
         assert len(list(tmp_path.iterdir())) <= 7
 
@@ -45,7 +45,8 @@ def test_a_small_change_does_not_rewrite_a_large_table(spark, tmp_path, monkeypa
     table.commit(changes(spark, range(100_000), 0, 1))
     for step in (1, 2, 3):
         table.commit(changes(spark, range(step), step, 0))
-    assert [spark.read.parquet(str(f)).count() for f in sorted(tmp_path.iterdir())] == [100_000, 1, 2, 3]
+    written = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())]
+    assert written == [100_000, 1, 2, 3]
     assert table.read().count() == 100_000 - 3
 
 
@@ -95,4 +96,5 @@ def test_merges_ignore_the_order_of_loads_and_repeated_loads(spark, tmp_path):
     data, sql = deliver(tmp_path / "data", **tables), statements()
     status = merges.status_table(spark, f"{tmp_path}/status").read()
     assert_same(status, run_sql(data, sql["upsert_transaction_status"]))
-    assert_same(merges.read_dimensions(spark, str(tmp_path)), run_sql(data, sql["merge_dimensions"]))
+    members = merges.read_dimensions(spark, str(tmp_path))
+    assert_same(members, run_sql(data, sql["merge_dimensions"]))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import address, event, events, order, orders, rows, run_sql, wire
 from tillstream.functions.times import parse_timestamp
 from tillstream.graphs.communities import product_communities
-from tillstream.models import anomalies, chargebacks, customers, forecast, propensity, recommendations
+from tillstream.models import anomalies, chargebacks, customers, forecast, propensity
 from tillstream.plans import insights
 from tillstream.plans.catalog import transactions, user_events
 from tillstream.plans.insights import BACKTEST_CUTOFF, DISPUTE_CUTOFF
@@ -76,11 +76,14 @@ def test_later_reversals_do_not_change_the_risk(spark, samples):
     known = transactions(spark, samples / "sf0.01")
     is_purchase = F.col("transaction_type") == "purchase"
     blind = known.where(is_purchase).unionByName(before(known.where(~is_purchase), DISPUTE_CUTOFF))
-    assert_same_predictions(*(chargebacks.chargeback_risk(t, DISPUTE_CUTOFF) for t in (known, blind)))
+    assert_same_predictions(
+        *(chargebacks.chargeback_risk(table, DISPUTE_CUTOFF) for table in (known, blind))
+    )
 
 
 def test_without_past_chargebacks_the_risk_is_the_smoothed_base_rate(spark):
-    placed = orders(spark, order("t1"), order("t2"), order("t3", None, None, timestamp=wire(days=60)))
+    recent = order("t3", None, None, timestamp=wire(days=60))
+    placed = orders(spark, order("t1"), order("t2"), recent)
     assert rows(chargebacks.chargeback_risk(placed, DISPUTE_CUTOFF)) == [("t3", False, 0.25)]
 
 
@@ -154,7 +157,8 @@ def daily_totals(data_dir):
 
 
 def test_the_forecast_covers_every_currency_and_day(spark, data_dir):
-    totals, days = daily_totals(data_dir), [BACKTEST_CUTOFF.date() + timedelta(n) for n in range(14)]
+    totals = daily_totals(data_dir)
+    days = [BACKTEST_CUTOFF.date() + timedelta(n) for n in range(14)]
     predicted = rows(insights.daily_revenue_forecast(spark, data_dir))
     grid = [(currency, day) for currency in sorted(forecast.CURRENCIES) for day in days]
     assert [row[:3] for row in predicted] == [(*cell, totals[cell]) for cell in grid]
@@ -173,7 +177,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
 def test_later_orders_do_not_change_the_forecast(spark, samples):
     known = transactions(spark, samples / "sf0.01")
     tables = known, before(known, BACKTEST_CUTOFF)
-    assert_same_predictions(*(forecast.daily_revenue_forecast(t, BACKTEST_CUTOFF.date()) for t in tables))
+    assert_same_predictions(
+        *(forecast.daily_revenue_forecast(table, BACKTEST_CUTOFF.date()) for table in tables)
+    )
 
 
 def test_a_steady_shop_is_forecast_exactly(spark):
@@ -182,6 +188,13 @@ def test_a_steady_shop_is_forecast_exactly(spark):
     assert [row[3] for row in rows(predicted)] == pytest.approx([11.0] * 14)
 
 
+def test_steady_growth_is_carried_forward(spark):
+    rising = [order(f"t{day}", total=100 + day // 7, timestamp=wire(days=day)) for day in range(56)]
+    placed = orders(spark, *rising)
+    predicted = forecast.daily_revenue_forecast(placed, BACKTEST_CUTOFF.date(), currencies=["USD"])
+    assert [row[3] for row in rows(predicted)] == pytest.approx([108] * 7 + [109] * 7)
+
+
 def test_every_buyer_is_in_a_segment(spark, data_dir):
     segmented = rows(insights.customer_segments(spark, data_dir))
     profiles = rows(run_sql(data_dir, statements()["customer_rfm_scores"]))

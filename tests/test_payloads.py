@@ -19,7 +19,9 @@ from tillstream.sources.topics import KafkaLog, ParquetLog
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=4),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3),
+    lambda inner: (
+        st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3)
+    ),
     max_leaves=5,
 )
 SCRAPS = st.sampled_from([*"[]{},:\"' \n", "NaN", "null", "1", '"x":'])
@@ -74,7 +76,8 @@ def test_a_wrong_type_rejects_the_payload_even_if_its_field_is_not_read(spark):
 
 def test_bad_bytes_are_not_replaced(spark):
     values = ['{"city": "Łódź"}'.encode(), b'{"city": "\xc5"}', None]
-    assert evaluate(spark, lambda v: decode_json(v, USER_EVENT)["city"], values) == ["Łódź", None, None]
+    cities = evaluate(spark, lambda value: decode_json(value, USER_EVENT)["city"], values)
+    assert cities == ["Łódź", None, None]
 
 
 def test_a_text_field_takes_the_json_text_of_any_value(spark):
@@ -84,9 +87,8 @@ def test_a_text_field_takes_the_json_text_of_any_value(spark):
 
 
 def test_the_largest_amounts_keep_their_cents(spark):
-    totals = evaluate(
-        spark, lambda text: decode_json(text, TRANSACTION)["total"], ['{"total": 9999999999999999.99}']
-    )
+    texts = ['{"total": 9999999999999999.99}']
+    totals = evaluate(spark, lambda text: decode_json(text, TRANSACTION)["total"], texts)
     assert totals == [Decimal("9999999999999999.99")]
 
 
@@ -113,7 +115,8 @@ def test_a_published_stream_resumes_with_the_new_records(spark, tmp_path):
         data = deliver(tmp_path / "data", user_events=arrived)
         stream = stream_table(spark, data, "user_events")
         publish_events(stream, USER_EVENT, sink, "clicks", f"{tmp_path}/progress")
-    received = sorted((row.topic, json.loads(row.value)["event_id"]) for row in sink.read(spark).collect())
+    stored = sink.read(spark).collect()
+    received = sorted((row.topic, json.loads(row.value)["event_id"]) for row in stored)
     assert received == [("clicks", "e1"), ("clicks", "e2"), ("clicks", "e2")]
 
 

@@ -52,9 +52,11 @@ def test_order_value_quantiles(spark, data_dir):
     ) WHERE COLUMNS(*) IS NOT NULL GROUP BY currency"""
     totals = dict(rows(run_sql(data_dir, statement)))
     found = rows(insights.approx_order_value_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(c, p, len(totals[c])) for c in totals for p in (50, 90, 99)]
+    expected = [(currency, p, len(totals[currency])) for currency in totals for p in (50, 90, 99)]
+    assert [row[:3] for row in found] == expected
     for currency, percentile, count, value in found:
-        first, last = bisect_left(totals[currency], value) + 1, bisect_right(totals[currency], value)
+        first = bisect_left(totals[currency], value) + 1
+        last = bisect_right(totals[currency], value)
         slack = count / 1000 + 1
         assert first <= last
         assert first - slack <= count * percentile / 100 <= last + slack
@@ -62,7 +64,8 @@ def test_order_value_quantiles(spark, data_dir):
 
 def assert_finds_the_frequent(found, counts):
     population = counts.total()
-    assert {item for item in counts if counts[item] >= population / 200} <= {row[0] for row in found}
+    frequent = {item for item in counts if counts[item] >= population / 200}
+    assert frequent <= {row[0] for row in found}
     for item, occurrences, counted in found:
         assert counts[item] >= population / 250
         assert abs(occurrences - counts[item]) <= population / 1000
@@ -70,11 +73,13 @@ def assert_finds_the_frequent(found, counts):
 
 
 @pytest.mark.parametrize(
-    ("kind", "items"), [("product", "product_name FROM fact_lines"), ("user", "user_id FROM fact_events")]
+    ("kind", "items"),
+    [("product", "product_name FROM fact_lines"), ("user", "user_id FROM fact_events")],
 )
 def test_heavy_hitters(spark, data_dir, kind, items):
     listed = run_sql(data_dir, expand(f"WITH $stored_events, $facts SELECT {items}"))
-    found = [row[1:] for row in rows(insights.approx_heavy_hitters(spark, data_dir)) if row[0] == kind]
+    reported = rows(insights.approx_heavy_hitters(spark, data_dir))
+    found = [row[1:] for row in reported if row[0] == kind]
     assert_finds_the_frequent(found, Counter(listed.column(0).to_pylist()))
 
 

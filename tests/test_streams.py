@@ -83,7 +83,7 @@ def test_a_purchase_that_lands_later_redeems_an_abandoned_cart(resume):
 
 def test_a_late_failure_raises_an_alert_for_a_later_time(resume):
     def alerts(*minutes):
-        failed = [order(f"t{minute}", status="failed", timestamp=wire(minute)) for minute in minutes]
+        failed = [order(f"t{when}", status="failed", timestamp=wire(when)) for when in minutes]
         return rows(resume(streams.stream_failed_payment_alerts, transaction_events=failed))
 
     assert alerts(9, 15, 15) == []

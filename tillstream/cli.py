@@ -12,7 +12,9 @@ from tillstream.operators import landing_files
 from tillstream.plans import REPORTS
 from tillstream.schemas import PAYLOADS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import build_session
+from tillstream.sources.folders import child_names
 from tillstream.sources.landing import LAYOUTS, open_landing
+from tillstream.sources.layered_table import obsolete_folders
 from tillstream.sources.parquet import stream_parquet
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import KafkaLog, MessageLog, ParquetLog
@@ -87,6 +89,7 @@ def build_parser() -> ArgumentParser:
     _add_subscription(command("quarantine", _quarantine, "target", "progress"))
     _add_log(command("replay", _replay, "quarantine"))
     command("merge", _merge, "data", "target")
+    command("obsolete", _obsolete, "target")
 
     following = command("follow", _follow, "target")
     _add_log(following)
@@ -229,6 +232,12 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     return JOBS[args.job](spark, args.target).read()
 
 
+def _obsolete(spark: SparkSession, args: Namespace) -> str:
+    """List the table versions in a job's folder that may be expired. Nothing is removed."""
+    tables = [args.target, *(f"{args.target}/{name}" for name in child_names(spark, args.target))]
+    return "\n".join(folder for table in tables for folder in obsolete_folders(spark, table))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> str:
     """Publish stored records as JSON messages keyed by user."""
     schema, topic = PAYLOADS[args.payload], args.topic or args.payload

@@ -1,5 +1,7 @@
 """Shelves that follow demand: communities of products that are bought with each other."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,20 +21,39 @@ from tillstream.session import cached, measure, materialize
 _UNIT = 10_000
 
 
+class _Network(NamedTuple):
+    edges: DataFrame
+    nodes: int
+    weight: int
+
+    def join(self, rows: DataFrame, per_node: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join a table that has at most one row per node."""
+        return lookup_join(rows, per_node, [key], how, lookup_rows=self.nodes)
+
+    def with_volume(self, state: DataFrame) -> DataFrame:
+        """Add to each node the summed degree of its shelf."""
+        return self.join(state, state.groupBy("shelf").agg(F.expr("sum(degree) volume")), "shelf")
+
+
 def product_communities(
     transactions: DataFrame, max_sweeps: int = 20, unsettled: float = 0.02
 ) -> DataFrame:
     """``(product_id, community_id, community_size)`` for every product in a completed purchase.
 
     A community is named after its best seller. Products move to the neighbouring community that
-    raises modularity most (the local moving of Blondel et al., 2008), until no more than the share
-    ``unsettled`` of all weight would still move. Modularity discounts what is popular anyway, so
-    a product that is in every third order does not pull the whole catalogue onto one shelf.
+    raises modularity most, until no more than the share ``unsettled`` of all weight would still
+    move; then whole communities merge where that raises it further (Blondel et al., 2008).
+    Modularity discounts what is popular anyway, so a product that is in every third order does not
+    pull the whole catalogue onto one shelf.
     """
     items = materialize(basket_items(transactions))
     catalogue, _ = numbered_catalogue(items)
     with cached(_edges(lookup_join(items, catalogue, ["product_id"]))) as edges:
-        shelves = _local_moving(edges, max_sweeps, unsettled)
+        alone = edges.where("node = neighbour").selectExpr("node", "degree", "node AS shelf")
+        alone, size = measure(alone, nodes=F.count("*"), weight=sum_or_zero("degree"))
+        network = _Network(edges, size["nodes"], max(size["weight"], 1))
+        settled = _local_moving(network, alone, max_sweeps, unsettled)
+        shelves = materialize(_merge_shelves(network, settled))
 
     placed = shelves.join(catalogue, "node")
     names = placed.groupBy("shelf").agg(
@@ -71,16 +92,15 @@ def _edges(members: DataFrame) -> DataFrame:
     )
 
 
-def _local_moving(edges: DataFrame, max_sweeps: int, unsettled: float) -> DataFrame:
-    state, size = measure(
-        edges.where("node = neighbour").selectExpr("node", "degree", "node AS shelf", "0 AS sweep"),
-        nodes=F.count("*"),
-        weight=sum_or_zero("degree"),
-    )
+def _local_moving(
+    network: _Network, alone: DataFrame, max_sweeps: int, unsettled: float
+) -> DataFrame:
+    # The number of the sweep travels as a column, so that all sweeps run the same generated code.
+    state = alone.withColumn("sweep", F.lit(0))
     restless = sum_if(F.col("restless"), "degree")
     for _ in range(max_sweeps):
         # A quarter of the nodes waits each time; otherwise neighbours swap places for ever.
-        moved = _best_shelves(edges, state, size["nodes"], size["weight"]).selectExpr(
+        moved = _best_shelves(network, state).selectExpr(
             "node",
             "degree",
             "if(xxhash64(node, sweep) < shiftleft(-1L, 62), shelf, best) AS shelf",
@@ -88,28 +108,41 @@ def _local_moving(edges: DataFrame, max_sweeps: int, unsettled: float) -> DataFr
             "best != shelf AS restless",
         )
         state, moving = measure(moved, weight=restless)
-        if moving["weight"] <= unsettled * size["weight"]:
+        if moving["weight"] <= unsettled * network.weight:
             break
-    return state.select("node", "shelf")
-
+    return state
 
-def _best_shelves(edges: DataFrame, state: DataFrame, nodes: int, all_weight: int) -> DataFrame:
-    """Each node's current ``shelf``, found through its loop, and the ``best`` one for it.
 
-    The number of the ``sweep`` travels as a column, so that all sweeps run the same generated code.
-    """
-    volumes = state.groupBy("shelf").agg(F.sum("degree").alias("volume"))
-    around = lookup_join(state, volumes, ["shelf"], lookup_rows=nodes).selectExpr(
+def _best_shelves(network: _Network, state: DataFrame) -> DataFrame:
+    """Each node's current ``shelf``, found through its loop, and the ``best`` one for it."""
+    around = network.with_volume(state).selectExpr(
         "node AS neighbour", "shelf AS option", "volume", "sweep"
     )
-    others = f"(volume - if(stays, degree, 0)) / {max(all_weight, 1)}"
+    gain = f"pull - degree * ((volume - if(stays, degree, 0)) / {network.weight})"
     return (
-        lookup_join(edges, around, ["neighbour"], lookup_rows=nodes)
+        network.join(network.edges, around, "neighbour")
         .groupBy("node", "degree", "sweep", "option", "volume")
         .agg(F.expr("sum(weight) AS pull"), F.expr("bool_or(node = neighbour) AS stays"))
         .groupBy("node", "degree", "sweep")
         .agg(
             F.expr("max(option) FILTER (WHERE stays) AS shelf"),
-            F.expr(f"max_by(option, struct(pull - degree * ({others}), stays, -option)) AS best"),
+            F.expr(f"max_by(option, struct({gain}, stays, -option)) AS best"),
         )
     )
+
+
+def _merge_shelves(network: _Network, state: DataFrame) -> DataFrame:
+    """Let each shelf join a larger one. Rare products that hold each other cannot leave singly."""
+    ends = network.with_volume(state).select("node", "shelf", "volume")
+    other_ends = ends.toDF("neighbour", "option", "option_volume")
+    merges = (
+        network.join(network.join(network.edges, ends, "node"), other_ends, "neighbour")
+        .where("volume < option_volume")
+        .groupBy("shelf", "volume", "option", "option_volume")
+        .agg(F.expr(f"sum(weight) - volume * (option_volume / {network.weight}) AS gain"))
+        .where("gain > 0")
+        .groupBy("shelf")
+        .agg(F.expr("max_by(option, struct(gain, -option)) AS best"))
+    )
+    moved = network.join(state, merges, "shelf", "left")
+    return moved.selectExpr("node", "coalesce(best, shelf) AS shelf")

@@ -40,7 +40,7 @@ def buyer_profiles(transactions: DataFrame) -> DataFrame:
 
 
 def customer_rfm_scores(transactions: DataFrame) -> DataFrame:
-    """Score each buyer from 1 to 5 on each measure, by the share of buyers who are strictly worse."""
+    """Score each buyer from 1 to 5 on each measure, by the share of those strictly worse."""
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),

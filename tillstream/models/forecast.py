@@ -1,8 +1,9 @@
 """Daily revenue per currency for the days ahead."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +18,17 @@ CURRENCIES = ("USD", "EUR", "GBP", "CAD", "AUD")
 # The weight of a week relative to the one after it.
 _WEEKLY_DECAY = 0.75
 
+_FEWEST_WEEKS_FOR_A_TREND = 4
+
 
 def daily_revenue_forecast(
     transactions: DataFrame, start: date, days: int = 14, currencies: Sequence[str] = CURRENCIES
 ) -> DataFrame:
-    """``(currency, sales_date, actual, forecast)`` for completed purchases on each day from ``start``.
+    """``(currency, sales_date, actual, forecast)`` of completed purchases from ``start`` on.
 
-    A forecast is the shop's usual number of orders on that weekday times the currency's usual
-    revenue per order of the shop. Both are smoothed over the weeks before ``start``. Sharing the
-    weekly rhythm keeps one large order in a small currency from being forecast again.
+    A forecast is the currency's usual weekly revenue, smoothed over the weeks before ``start``,
+    times the weekday's share of orders and the growth that the trend promises. Rhythm and trend are
+    those of the whole shop, so one large order in a small currency is not forecast again.
     """
     order = ["transaction_id", "currency", "total"]
     daily = materialize(
@@ -36,35 +39,53 @@ def daily_revenue_forecast(
         .groupBy("currency", "sales_date")
         .agg(F.count("*").alias("orders"), F.sum("total").alias("actual"))
     )
-
-    days_back = F.datediff(F.lit(start), "sales_date") - 1
-    weekday = F.pmod(days_back, F.lit(7)).alias("weekday")
-    weight = F.pow(_WEEKLY_DECAY, F.floor(days_back / 7))
-    weighted_orders = F.sum(weight * F.col("orders"))
-    past = daily.where(days_back >= 0)
-
-    # Days without orders have no row, so the weights of a weekday are summed in closed form.
-    weeks = F.floor((past.agg(F.max(days_back)).scalar() - F.col("weekday")) / 7) + 1
-    all_weights = (1 - F.pow(_WEEKLY_DECAY, weeks)) / (1 - _WEEKLY_DECAY)
-    rhythm = past.groupBy(weekday).agg(weighted_orders.alias("weekday_orders"))
+    past = daily.withColumn("age", F.datediff(F.lit(start), "sales_date") - 1).where("age >= 0")
+    weight = F.pow(_WEEKLY_DECAY, F.floor(F.col("age") / 7))
     takings = past.groupBy("currency").agg(F.sum(weight * F.col("actual")).alias("takings"))
-    forecast = F.try_divide("weekday_orders", all_weights) * F.try_divide(
-        "takings", past.agg(weighted_orders).scalar()
-    )
 
-    dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
+    calendar = F.posexplode(F.lit(_shares_of_takings(past, days))).alias("ahead", "share")
     return (
         transactions.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(currencies))).alias("currency"))
-        .withColumn("sales_date", F.explode(dates))
-        .withColumn("weekday", weekday)
+        .select(calendar)
+        .withColumn("sales_date", F.date_add(F.lit(start), "ahead"))
+        .withColumn("currency", F.explode(F.lit(list(currencies))))
         .join(daily, ["currency", "sales_date"], "left")
-        .join(rhythm, "weekday", "left")
         .join(takings, "currency", "left")
         .select(
             "currency",
             "sales_date",
             F.coalesce("actual", F.lit(0)).alias("actual"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast"),
+            F.greatest(F.col("share") * F.col("takings"), F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def _shares_of_takings(past: DataFrame, days: int) -> list[float]:
+    """For each day ahead, its revenue as a share of the weighted revenue of all past weeks.
+
+    This is fitted to one row per calendar day. Days before the first order are unknown, not empty.
+    """
+    shop = past.groupBy("age").agg(F.sum("orders"), F.sum("actual")).collect()
+    if not shop:
+        return [0.0] * days
+    known_days = max(age for age, _, _ in shop) + 1
+    orders, revenue, known = np.zeros((3, -(-known_days // 7), 7))
+    known.flat[:known_days] = 1
+    for age, count, amount in shop:
+        orders.flat[age], revenue.flat[age] = count, amount
+
+    weights = _WEEKLY_DECAY ** np.arange(len(orders))
+    usual_orders = weights @ orders / np.maximum(weights @ known, 1)
+    ahead = np.arange(days)
+    growth = _growth(revenue[: known_days // 7].sum(axis=1), ahead // 7)
+    return (usual_orders[(-1 - ahead) % 7] / (weights @ orders).sum() * growth).tolist()
+
+
+def _growth(weekly: np.ndarray, weeks_ahead: np.ndarray) -> np.ndarray:
+    """Where a line through whole weeks, the latest first, leads; relative to their usual level."""
+    age = np.arange(len(weekly))
+    weights = _WEEKLY_DECAY**age
+    if len(weekly) < _FEWEST_WEEKS_FOR_A_TREND or weights @ weekly <= 0:
+        return np.ones(len(weeks_ahead))
+    line = np.polyfit(age, weekly, 1, w=np.sqrt(weights))
+    return np.polyval(line, -1 - weeks_ahead) / np.average(weekly, weights=weights)

@@ -117,7 +117,7 @@ def as_tiles(ranked: DataFrame) -> DataFrame:
 
 
 def kpi_summary(lines: DataFrame, events: DataFrame) -> DataFrame:
-    """The seven tiles ready to show: ``metric`` is the title and ``caption`` the formatted value."""
+    """The seven tiles as shown: ``metric`` is the title and ``caption`` the formatted value."""
     tiles = {tile.name: vars(tile) for tile in SALES_TILES + ACTIVITY_TILES}
     tile = look_up(F.col("metric"), tiles, "struct<title string, caption string>")
     return dashboard_tiles(lines, events).withColumns(

@@ -18,7 +18,7 @@ def dimension(fact: DataFrame, column: str) -> DataFrame:
 
 
 def dimension_members(fact: DataFrame, tables: Mapping[str, str], *carry: str) -> DataFrame:
-    """Each fact row's ``(table_name, member)`` in several dimensions, so one pass feeds them all."""
+    """Each fact row's ``(table_name, member)`` in several dimensions, all from one pass."""
     columns = [F.col(column).alias(table) for table, column in tables.items()]
     return fact.unpivot(list(carry), columns, "table_name", "member")
 

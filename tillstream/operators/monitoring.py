@@ -58,7 +58,7 @@ def expected_gold_rows(envelopes: DataFrame) -> DataFrame:
 
 
 def completeness(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Compare ``expected_rows`` with ``stored_rows`` per table and batch, and name the ``state``."""
+    """Compare ``expected_rows`` with ``stored_rows`` per table and batch, as a ``state``."""
     wanted, found = F.col("expected_rows"), F.col("stored_rows")
     state = (
         F.when(found == wanted, "complete")

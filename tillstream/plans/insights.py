@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tillstream.graphs import accounts, baskets, centrality, communities
 from tillstream.jobs.merges import add_user_sketches, user_sketch_table
-from tillstream.models import anomalies, chargebacks, customers, forecast, propensity, recommendations
+from tillstream.models import (
+    anomalies,
+    chargebacks,
+    customers,
+    forecast,
+    propensity,
+    recommendations,
+)
 from tillstream.operators import sketches
 from tillstream.operators.sets import union_batches
 from tillstream.plans.catalog import clean_events, clean_lines, report, transactions, user_events
@@ -49,7 +56,7 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @report
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per day, and estimate distinct users per day, week and in all from it."""
+    """Distinct users per day, per week and in all, estimated from a stored summary of each day."""
     path = scratch_folder(spark, "user-sketches")
     add_user_sketches(user_events(spark, data_dir), path)
     return sketches.distinct_users(user_sketch_table(spark, path).read())

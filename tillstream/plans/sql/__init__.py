@@ -1,7 +1,7 @@
 """What each report must return, stated plainly in DuckDB SQL over the raw tables.
 
 These statements make no attempt to scale. They are the second opinion that the tests compare the
-reports with. ``$name`` in a statement stands for the common table expressions in ``shared/name.sql``.
+reports with. ``$name`` stands for the common table expressions in ``shared/name.sql``.
 """
 
 from pathlib import Path

@@ -1,15 +1,15 @@
 """Read-only questions about paths, put to the file system that Spark uses for them."""
 
 import re
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-_DATA_FILE = re.compile(r"[^_.].*\.parquet")
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     context = spark.sparkContext
@@ -62,8 +62,10 @@ def row_groups(spark: SparkSession, path: str, enough: int) -> int:
     files, found = file_system.listFiles(location, True), 0
     while found < enough and files.hasNext():
         file = files.next().getPath()
-        if _DATA_FILE.fullmatch(file.getName()) and "/_temporary/" not in file.toString():
-            found += reader.readFooter(file_system.getConf(), file).getBlocks().size()
+        if file.getName().endswith(".parquet"):
+            # Whether a torn file is an error is for the job that reads it to say.
+            with suppress(Py4JJavaError):
+                found += reader.readFooter(file_system.getConf(), file).getBlocks().size()
     return found
 
 

@@ -115,39 +115,14 @@ class LayeredTable:
         """Commit rows as the whole content of the table."""
         self._write(rows.to(self._schema), 0, self._checked(version))
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that neither a read nor a replay needs any more, for housekeeping to expire."""
-        version = self.version()
-        needed = {*self._layers(), *self._layers(before=version)}
-        return [
-            layer.path for layer in self._listed() if layer not in needed and layer.last <= version
-        ]
-
     def _checked(self, version: int | None) -> int:
         stored = self.version()
         if version is not None and version < stored:
             raise ValueError(f"{self._path} is at version {stored} and cannot go back to {version}")
         return stored + 1 if version is None else version
 
-    def _listed(self) -> list[_Layer]:
-        names = map(_LAYER_NAME.fullmatch, folders.child_names(self._spark, self._path))
-        return [
-            _Layer(f"{self._path}/{name[0]}", int(name[1]), int(name[2])) for name in names if name
-        ]
-
     def _layers(self, before: int | None = None) -> list[_Layer]:
-        """The complete folders that together cover every version once, youngest first."""
-        chain: list[_Layer] = []
-        for layer in sorted(self._listed(), key=lambda layer: -layer.last):
-            if chain:
-                fits = layer.last == chain[-1].first - 1
-            else:
-                fits = before is None or layer.last < before
-            if fits and folders.exists(self._spark, f"{layer.path}/_SUCCESS"):
-                chain.append(layer)
-        if chain and chain[-1].first > 0:
-            raise FileNotFoundError(f"{self._path} lacks the versions before {chain[-1].first}")
-        return chain
+        return _chain(self._spark, _listed(self._spark, self._path), before)
 
     def _worth_rewriting(self, layers: Sequence[_Layer]) -> list[_Layer]:
         """The youngest layers, up to the oldest that is small or no larger than those above it."""
@@ -172,3 +147,32 @@ class LayeredTable:
             rows = rows.sortWithinPartitions(self._sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._path}/versions-{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that no read or replay needs any more, for housekeeping to expire."""
+    listed = _listed(spark, path)
+    current = _chain(spark, listed)
+    version = current[0].last if current else -1
+    needed = {*current, *_chain(spark, listed, before=version)}
+    return [layer.path for layer in listed if layer not in needed and layer.last <= version]
+
+
+def _listed(spark: SparkSession, path: str) -> list[_Layer]:
+    names = map(_LAYER_NAME.fullmatch, folders.child_names(spark, path))
+    return [_Layer(f"{path}/{name[0]}", int(name[1]), int(name[2])) for name in names if name]
+
+
+def _chain(spark: SparkSession, listed: list[_Layer], before: int | None = None) -> list[_Layer]:
+    """The complete folders that together cover every version once, youngest first."""
+    chain: list[_Layer] = []
+    for layer in sorted(listed, key=lambda layer: -layer.last):
+        if chain:
+            fits = layer.last == chain[-1].first - 1
+        else:
+            fits = before is None or layer.last < before
+        if fits and folders.exists(spark, f"{layer.path}/_SUCCESS"):
+            chain.append(layer)
+    if chain and chain[-1].first > 0:
+        raise FileNotFoundError(f"The versions before {chain[-1].path} are missing")
+    return chain

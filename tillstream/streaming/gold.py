@@ -31,7 +31,8 @@ def incremental_gold(
     spark: SparkSession, landing: str, gold: str, progress: str, layout: str = "lines"
 ) -> None:
     """Load the envelopes that landed since the last run. Without any, nothing changes."""
-    start_incremental_gold(stream_landing(spark, landing, layout), gold, progress).awaitTermination()
+    envelopes = stream_landing(spark, landing, layout)
+    start_incremental_gold(envelopes, gold, progress).awaitTermination()
 
 
 def _load(gold: str, envelopes: DataFrame, epoch: int) -> None:
