@@ -95,6 +95,8 @@ def test_merges_ignore_the_order_of_loads_and_repeated_loads(spark, tmp_path):
 
     data, sql = deliver(tmp_path / "data", **tables), statements()
     status = merges.status_table(spark, f"{tmp_path}/status").read()
-    assert_same(status, run_sql(data, sql["upsert_transaction_status"]))
+    assert ("total", "decimal(18,2)") in status.dtypes
+    reported = status.withColumn("total", F.col("total").cast("double"))
+    assert_same(reported, run_sql(data, sql["upsert_transaction_status"]))
     members = merges.read_dimensions(spark, str(tmp_path))
     assert_same(members, run_sql(data, sql["merge_dimensions"]))

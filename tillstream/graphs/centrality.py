@@ -28,9 +28,13 @@ def product_copurchase_rank(
     """
     if not (0 <= damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-9")
-    size = F.count("*").over(Window.partitionBy("basket"))
+    # A number is quicker to compare than the id of a basket. The checkpoint fixes it for good.
+    basket = Window.partitionBy("basket")
+    numbered = {"basket": F.min("item").over(basket), "size": F.count("*").over(basket)}
+    items = basket_items(transactions).withColumn("item", F.monotonically_increasing_id())
     items, found = measure(
-        basket_items(transactions).withColumn("size", size).where("size > 1"),
+        items.withColumns(numbered).drop("item").where("size > 1"),
+        rows=F.count("*"),
         strength=F.sum(F.col("size") - 1),
     )
     catalogue, products = numbered_catalogue(items)
