@@ -31,9 +31,9 @@ def json_elements(text: Column, element_type: str = "string") -> Column:
     return F.get(F.get(intact, 0), 0)
 
 
-def json_records(value: Column, schema: StructType) -> Column:
+def json_records(text: Column, schema: StructType) -> Column:
     """The records in a JSON array; null unless it is complete and all of them fit the schema."""
-    return F.get(_intact_frames(value, schema, in_array=True), 0)["items"][0]
+    return F.get(_intact_frames(text, schema, in_array=True), 0)["items"][0]
 
 
 def is_json(text: Column) -> Column:
@@ -51,21 +51,22 @@ def is_object(json_text: Column) -> Column:
     return F.startswith(json_text, F.lit("{")) | json_text.rlike(r"\A[ \t\r\n]*\{")
 
 
-def decoded_records(value: Column, schema: StructType) -> Column:
+def decoded_records(text: Column, schema: StructType) -> Column:
     """An array holding the record that a payload encodes, or nothing if it encodes none.
 
-    The payload, bytes or text, must be one UTF-8 JSON object whose fields all have the types of
-    ``schema``. Missing fields are null, unknown ones are ignored and text fields take any value.
-    Exploding the array drops bad payloads with a single parse, where a filter would parse again.
+    The payload must be one JSON object whose fields all have the types of ``schema``. Missing
+    fields are null, unknown ones are ignored and text fields take any value. Exploding the array
+    drops bad payloads with a single parse, where a filter would parse again.
     """
     return F.transform(
-        _intact_frames(value, schema), lambda frame: frame["items"][0].dropFields(_END)
+        _intact_frames(text, schema), lambda frame: frame["items"][0].dropFields(_END)
     )
 
 
 def decode_json(value: Column, schema: StructType) -> Column:
-    """The record that a payload encodes, or null; see :func:`decoded_records` for the rules."""
-    return F.get(decoded_records(value, schema), 0)
+    """The record that UTF-8 bytes encode, or null; see :func:`decoded_records` for the rules."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), F.get(decoded_records(text, schema), 0))
 
 
 def encode_json(record: Column, key: Column, topic: str) -> Column:
@@ -81,22 +82,18 @@ def encode_json(record: Column, key: Column, topic: str) -> Column:
     )
 
 
-def _marker(value: Column) -> Column:
-    return F.xxhash64(value).cast("string")
+def _marker(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _intact_frames(value: Column, schema: StructType, in_array: bool = False) -> Column:
+def _intact_frames(text: Column, schema: StructType, in_array: bool = False) -> Column:
     """An array holding the parsed frame, if the text in it is one record, or one array of them."""
     record = StructType([*schema.fields, StructField(_END, StringType())])
     item, opening, closing = (ArrayType(record), "[{", "}]") if in_array else (record, "{", "}")
     frame = StructType([StructField("items", ArrayType(item)), StructField("error", StringType())])
-    marker = _marker(value)
+    marker = _marker(text)
     framed = F.concat(
-        F.lit('{"items":['),
-        utf8_text(value),
-        F.lit(f',{opening}"{_END}":'),
-        marker,
-        F.lit(closing + "]}"),
+        F.lit('{"items":['), text, F.lit(f',{opening}"{_END}":'), marker, F.lit(closing + "]}")
     )
     parsed = F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 

@@ -25,19 +25,12 @@ def parse_timestamp(text: Column) -> Column:
 
 def iso_timestamp(instant: Column) -> Column:
     """An instant in the wire format: six fraction digits, or none on a whole second."""
-    fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
-    digits = F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
-    return F.concat(
-        F.translate(F.substring(_utc_clock(instant), 1, 19), " ", "T"),
-        F.when(fraction > 0, digits).otherwise(""),
-        F.lit("Z"),
-    )
+    return F.replace(_in_utc(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), F.lit(".000000"))
 
 
 def batch_label(instant: Column) -> Column:
     """The name of the batch of an instant's UTC minute, such as ``2026-01-05_09-33_batch``."""
-    minute = F.substring(_utc_clock(instant), 1, 16)
-    return F.concat(F.translate(minute, " :", "_-"), F.lit("_batch"))
+    return _in_utc(instant, "yyyy-MM-dd_HH-mm'_batch'")
 
 
 def time_slot(instant: Column, width: timedelta) -> Column:
@@ -66,7 +59,7 @@ def weeks_between(first: Column, last: Column) -> Column:
     return (F.datediff(last, first) / 7).cast("int")
 
 
-def _utc_clock(instant: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.f]`` in UTC; ``date_format`` would use the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+def _in_utc(instant: Column, pattern: str) -> Column:
+    """Format an instant. Unlike ``date_format``, the CSV writer can be given a time zone."""
+    text = F.to_csv(F.struct(instant), {"timeZone": "UTC", "timestampFormat": pattern})
+    return F.when(instant.isNotNull(), text)

@@ -27,5 +27,5 @@ def publish_events(
     elif progress is None:
         raise ValueError("Publishing a stream needs a progress folder")
     else:
-        writer = messages.writeStream.format(sink.sink_format).options(**sink.sink_options())
+        writer = messages.writeStream.format(sink.connector).options(**sink.sink_options())
         start(writer, progress, interval).awaitTermination()

@@ -63,7 +63,8 @@ def daily_revenue_forecast(
 def _shares_of_takings(past: DataFrame, days: int) -> list[float]:
     """For each day ahead, its revenue as a share of the weighted revenue of all past weeks.
 
-    This is fitted to one row per calendar day. Days before the first order are unknown, not empty.
+    This is fitted to one row per calendar day. Days before the first order are unknown, not empty,
+    and only weeks with orders on every day shape the trend.
     """
     shop = past.groupBy("age").agg(F.sum("orders"), F.sum("actual")).collect()
     if not shop:
@@ -77,15 +78,13 @@ def _shares_of_takings(past: DataFrame, days: int) -> list[float]:
     weights = _WEEKLY_DECAY ** np.arange(len(orders))
     usual_orders = weights @ orders / np.maximum(weights @ known, 1)
     ahead = np.arange(days)
-    growth = _growth(revenue[: known_days // 7].sum(axis=1), ahead // 7)
+    growth = _growth(revenue.sum(axis=1), weights * orders.all(axis=1), ahead // 7)
     return (usual_orders[(-1 - ahead) % 7] / (weights @ orders).sum() * growth).tolist()
 
 
-def _growth(weekly: np.ndarray, weeks_ahead: np.ndarray) -> np.ndarray:
-    """Where a line through whole weeks, the latest first, leads; relative to their usual level."""
-    age = np.arange(len(weekly))
-    weights = _WEEKLY_DECAY**age
-    if len(weekly) < _FEWEST_WEEKS_FOR_A_TREND or weights @ weekly <= 0:
+def _growth(weekly: np.ndarray, weights: np.ndarray, weeks_ahead: np.ndarray) -> np.ndarray:
+    """Where a line through some weeks, the latest first, leads; relative to their usual level."""
+    if np.count_nonzero(weights) < _FEWEST_WEEKS_FOR_A_TREND or weights @ weekly <= 0:
         return np.ones(len(weeks_ahead))
-    line = np.polyfit(age, weekly, 1, w=np.sqrt(weights))
+    line = np.polyfit(np.arange(len(weekly)), weekly, 1, w=np.sqrt(weights))
     return np.polyval(line, -1 - weeks_ahead) / np.average(weekly, weights=weights)

@@ -37,6 +37,7 @@ class Panel:
         return f"{self.measure}/{self.group or 'all'}"
 
 
+# The dashboard's panels with their titles, in the order in which it shows them.
 SALES_TILES = (
     Panel("total_sales", "Total Sales", "total", None, "sales"),
     Panel("top_spender", "Top Spender", "total", "user_id", "spent"),

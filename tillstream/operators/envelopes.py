@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from tillstream.functions.payloads import decode_json, decoded_records, encode_json, is_json
+from tillstream.functions.payloads import decoded_records, encode_json, is_json
 from tillstream.schemas import PAYLOADS, TRANSACTION, TRANSACTION_TOPIC, USER_EVENT, USER_TOPIC
 
 # The fixed text of a line that the ingest job writes: {"Topic":<name>,"Data":<payload>}
@@ -57,9 +57,11 @@ def from_lines(lines: DataFrame) -> DataFrame:
 
 
 def drop_malformed(rows: DataFrame, schema: StructType, payload: str = "data") -> DataFrame:
-    """Replace the payload column by its fields, and drop each row that does not fit the schema."""
-    others = [name for name in rows.columns if name != payload]
-    return rows.select(*others, F.inline(decoded_records(F.col(payload), schema)))
+    """Replace a payload column, text or bytes, by its fields; drop each row that does not fit."""
+    others, text = [name for name in rows.columns if name != payload], F.col(payload).cast("string")
+    if rows.schema[payload].dataType == BinaryType():
+        rows = rows.where(F.is_valid_utf8(text))
+    return rows.select(*others, F.inline(decoded_records(text, schema)))
 
 
 def route_transactions(rows: DataFrame, payload: str = "data") -> DataFrame:
@@ -72,12 +74,13 @@ def route_user_events(rows: DataFrame, payload: str = "data") -> DataFrame:
     return drop_malformed(rows.where(F.col("topic") == USER_TOPIC), USER_EVENT, payload)
 
 
-def record_of(topic: str, payload: str = "data") -> Column:
-    """A row's typed record if it belongs to a topic and is valid, else null.
+def record_of(topic: str) -> Column:
+    """An envelope's typed record if it belongs to a topic and is valid, else null.
 
     With one such column per topic, a single pass routes both.
     """
-    return F.when(F.col("topic") == topic, decode_json(F.col(payload), PAYLOADS[topic]))
+    records = decoded_records(F.col("data"), PAYLOADS[topic])
+    return F.when(F.col("topic") == topic, F.get(records, 0))
 
 
 def with_text_fields(envelopes: DataFrame, *names: str) -> DataFrame:

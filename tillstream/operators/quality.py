@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_or_zero
 from tillstream.functions.bits import bit_in_word, word_of
-from tillstream.functions.payloads import is_json, is_object, utf8_text
+from tillstream.functions.payloads import decode_json, is_json, is_object, utf8_text
 from tillstream.functions.times import HOUR, batch_label, iso_timestamp, micros, utc_date
 from tillstream.operators import facts, joins
 from tillstream.operators.envelopes import is_known_topic, only_if, record_of
@@ -41,7 +41,9 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         .when(~is_object(text), "not_object")
         .otherwise("wrong_type")
     )
-    is_rejected = F.least(*[record_of(topic, "value").isNull() for topic in PAYLOADS])
+    is_rejected = F.lit(True)
+    for topic, schema in PAYLOADS.items():
+        is_rejected &= F.when(F.col("topic") == topic, decode_json(F.col("value"), schema)).isNull()
     return messages.withColumn("reason", only_if(is_rejected, reason))
 
 

@@ -7,9 +7,13 @@ from tillstream.functions.payloads import is_json, is_object
 from tillstream.operators.sets import union_batches
 from tillstream.session import materialize, measure
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+_NAMES_AND_PUNCTUATION = rf'(?:"{_INSIDE_STRING}"\s*+:|[^-"\d]++)*+'
 _NUMBER = r"[-\d][-+.\deE]*+"
 
+# Each match starts where the last one ended, so none can start inside a field name.
+_NEXT_VALUE = rf'\G({_NAMES_AND_PUNCTUATION})(?:"{_INSIDE_STRING}(")|{_NUMBER})'
+
 
 def schema_profile(envelopes: DataFrame) -> DataFrame:
     """Per topic, field path and JSON type: the envelopes with it, and their first and last batch.
@@ -50,14 +54,8 @@ def schema_profile(envelopes: DataFrame) -> DataFrame:
 
 
 def _shape(json_text: Column) -> Column:
-    """Valid JSON with every string value emptied and every number set to 0."""
-    no_text = _replace_tokens(json_text, _STRING, '""', skipping=rf'{_STRING}\s*+:|[^"]++')
-    return _replace_tokens(no_text, _NUMBER, "0", skipping=rf'{_STRING}|[^-"\d]++')
-
-
-def _replace_tokens(text: Column, token: str, replacement: str, skipping: str) -> Column:
-    """Each match starts where the last one ended, so none can start inside a skipped token."""
-    return F.regexp_replace(text, rf"\G(?<kept>(?:{skipping})*+){token}", "${kept}" + replacement)
+    """Valid JSON with every number set to ``0`` and every string value to ``" 0"``."""
+    return F.regexp_replace(json_text, _NEXT_VALUE, "$1$2 0$2")
 
 
 def _children() -> Column:
@@ -77,11 +75,11 @@ def _children() -> Column:
 
 
 def _json_type() -> Column:
-    """The type of a node of a shape. Parsing has taken the quotes off its empty strings."""
+    """The type of a node of a shape. Parsing has taken the quotes off its strings."""
     node = F.col("node")
     return (
         F.when(node.isNull(), "null")
-        .when(node == "", "string")
+        .when(node == " 0", "string")
         .when(node == "0", "number")
         .when(node.startswith("{"), "object")
         .when(node.startswith("["), "array")

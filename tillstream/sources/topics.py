@@ -15,7 +15,7 @@ from tillstream.sources.parquet import spread, stream_parquet
 class MessageLog(Protocol):
     """A place that messages are read from and published to."""
 
-    sink_format: ClassVar[str]
+    connector: ClassVar[str]
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """A stream of the messages of some topics, with the columns of ``schemas.MESSAGE``."""
@@ -35,10 +35,10 @@ class KafkaLog:
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
-    sink_format: ClassVar[str] = "kafka"
+    connector: ClassVar[str] = "kafka"
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.sink_options())
+        reader = spark.readStream.format(self.connector).options(**self.sink_options())
         records = reader.option("subscribe", ",".join(topics)).load()
         names = {"partition": "partition_id", "offset": "log_offset", "timestamp": "broker_time"}
         return records.withColumnsRenamed(names).to(MESSAGE)
@@ -56,7 +56,7 @@ class ParquetLog:
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
-    sink_format: ClassVar[str] = "parquet"
+    connector: ClassVar[str] = "parquet"
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         messages = stream_parquet(spark, MESSAGE, self.path, **self.options)
@@ -85,4 +85,4 @@ def read_records(spark: SparkSession, log: MessageLog, topic: str) -> DataFrame:
 
 def send(messages: DataFrame, log: MessageLog) -> None:
     """Add a table of ``(topic, key, value)`` to a log."""
-    messages.write.save(format=log.sink_format, mode="append", **log.sink_options())
+    messages.write.save(format=log.connector, mode="append", **log.sink_options())

@@ -53,8 +53,9 @@ class SalesWindows(TableJob):
 class ActiveUsers(TableJob):
     """Events and exact distinct users per device in sliding windows, from user events.
 
-    A micro-batch is first reduced to one row per user, device and step of the window. It adds a
-    user to a window only if the history does not have them there already.
+    A micro-batch is first reduced to one row per user, device and step of the window, which leaves
+    even the busiest account 96 rows a day at the default step. It adds a user to a window only if
+    the history does not have them there already.
     """
 
     topics = (USER_TOPIC,)
@@ -92,6 +93,7 @@ class ActiveUsers(TableJob):
             gains = (
                 new.withColumn("is_new", F.lit(True))
                 .unionByName(known)
+                .repartition("user_id", "device")
                 .withColumn("first_slot", F.explode(F.sequence(slot - self.steps + 1, slot)))
                 .withColumn("window_start", slot_start(F.col("first_slot"), self.step))
                 .groupBy("window_start", "device", "user_id")
