@@ -22,6 +22,7 @@ from tests.support import (
     wire,
 )
 from tillstream.jobs import compaction, drifting_batches
+from tillstream.jobs.adoption import adopt_gold
 from tillstream.jobs.refresh import refresh_dashboard
 from tillstream.jobs.transform import backfill, transform_latest_batch
 from tillstream.operators.facts import fact_transactions, fact_user_events
@@ -211,11 +212,28 @@ def test_compaction_holds_exactly_the_stored_lines(spark, tmp_path, landing, gol
     land(landing, "b2.json", array_file(order(), order(timestamp=wire(days=1))))
     for _ in range(2):
         assert compacted() == [(date(2026, 1, 5), 3), (date(2026, 1, 6), 1), (None, 1)]
-    assert len(files_in(tmp_path / "by_date")) == 3
+    written = files_in(tmp_path / "by_date")
+    assert len(written) == 3
 
     land(landing, "b2.json", array_file(order()))
     assert compacted() == [(date(2026, 1, 5), 3), (None, 1)]
 
+    land(landing, "b3.json", array_file(order(timestamp=wire(days=1)), order(timestamp="")))
+    assert compacted() == [(date(2026, 1, 5), 3), (date(2026, 1, 6), 1), (None, 2)]
+    assert [file.exists() for file in written] == [True, False, False]
+
+
+def test_floating_point_gold_is_adopted_once(spark, tmp_path, gold, stored):
+    lines = fact_transactions(orders(spark, order(total="1234567.89"), order(total="-0.10")))
+    floating = lines.withColumns({n: lines[n].cast("double") for n in ("unit_price", "total")})
+    floating.write.parquet(f"{tmp_path}/old/fact_transactions/b1_transformed")
+    for _ in range(2):
+        assert adopt_gold(spark, f"{tmp_path}/old", str(gold)) == ["b1"]
+    assert stored() == of_orders("b1", 2)
+    assert rows(storage.read_gold_transactions(spark, str(gold))) == rows(lines)
+    with pytest.raises(ValueError, match="into itself"):
+        adopt_gold(spark, f"{tmp_path}/old", f"{tmp_path}/old/")
+
 
 def test_money_is_stored_as_decimals(spark, landing, gold):
     land(landing, "b1.json", array_file(order()).replace("11.0", "1234567890123456.78"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import compaction, merges, publish, quarantine, refresh, transform
+from tillstream.jobs import adoption, compaction, merges, publish, quarantine, refresh, transform
 from tillstream.operators import landing_files
 from tillstream.plans import REPORTS
 from tillstream.schemas import PAYLOADS, TRANSACTION_TOPIC, USER_TOPIC
@@ -32,6 +32,7 @@ _FOLDERS = {
     "root": "the folder that holds landing, gold and progress",
     "target": "the folder that the job keeps",
     "quarantine": "the folder of the quarantine table",
+    "source": "a folder of gold tables with money as floating-point numbers",
     "records": "a Parquet table with the payload's columns",
     "data": "the folder of the raw tables",
 }
@@ -84,6 +85,7 @@ def build_parser() -> ArgumentParser:
         "--layout", choices=LAYOUTS, default="lines", help="how the envelopes are stored"
     )
     command("refresh", _refresh, "gold", table=True)
+    command("adopt", _adopt, "source", "gold")
     command("compact", _compact, "gold", "target")
     _add_archived(command("audit", _audit, "landing", table=True))
     _add_subscription(command("quarantine", _quarantine, "target", "progress"))
@@ -191,6 +193,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return refresh.refresh_dashboard(spark, args.gold)
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> str:
+    """Copy gold tables that hold floating-point money into gold, exact to the cent."""
+    return f"Adopted {len(adoption.adopt_gold(spark, args.source, args.gold))} batches"
+
+
 def _compact(spark: SparkSession, args: Namespace) -> str:
     """Rewrite the transaction fact by event date."""
     compaction.compact_transactions(spark, args.gold, args.target)

@@ -28,15 +28,7 @@ def product_copurchase_rank(
     """
     if not (0 <= damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-9")
-    # A number is quicker to compare than the id of a basket. The checkpoint fixes it for good.
-    basket = Window.partitionBy("basket")
-    numbered = {"basket": F.min("item").over(basket), "size": F.count("*").over(basket)}
-    items = basket_items(transactions).withColumn("item", F.monotonically_increasing_id())
-    items, found = measure(
-        items.withColumns(numbered).drop("item").where("size > 1"),
-        rows=F.count("*"),
-        strength=F.sum(F.col("size") - 1),
-    )
+    items, found = measure(_linking_items(transactions), strength=F.sum(F.col("size") - 1))
     catalogue, products = numbered_catalogue(items)
 
     members = lookup_join(items, catalogue, ["product_id"]).drop("product_id")
@@ -49,6 +41,22 @@ def product_copurchase_rank(
     )
 
 
+def _linking_items(transactions: DataFrame) -> DataFrame:
+    """``(basket, product_id, size)`` of the baskets with several products.
+
+    Baskets get numbers, which compare faster than their ids. They are drawn after the last shuffle,
+    so a task that is run again cannot clash with the others.
+    """
+    basket = Window.partitionBy("basket")
+    return (
+        basket_items(transactions)
+        .withColumn("size", F.count("*").over(basket))
+        .where("size > 1")
+        .withColumn("item", F.monotonically_increasing_id())
+        .select(F.min("item").over(basket).alias("basket"), "product_id", "size")
+    )
+
+
 def _page_rank(
     members: DataFrame, nodes: int, all_strength: int, damping: float, tolerance: float
 ) -> DataFrame:

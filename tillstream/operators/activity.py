@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.aggregates import sum_if
 from tillstream.functions.money import net_revenue
 from tillstream.operators.ranking import top_k
 
@@ -44,31 +45,29 @@ def top_event_type(events: DataFrame) -> DataFrame:
 
 def user_activity_and_spend(events: DataFrame, lines: DataFrame) -> DataFrame:
     """One profile per user of either fact. Each side is reduced to a row per user, then joined."""
-    favourite = F.min(F.struct(-F.col("events"), "browser"))["browser"]
+    browser, count = F.col("browser"), F.col("events")
+    per_browser = browser.isNotNull()
+    favourite = F.min(F.when(per_browser, F.struct(-count, browser)))["browser"]
+    groups = [["user_id", "browser"], ["user_id", "session_id"]]
     browsing = (
-        events.groupBy("user_id", "browser")
+        events.groupingSets(groups, "user_id", "browser", "session_id")
         .agg(
             F.count("*").alias("events"),
             F.count_if(F.col("event_type") == "add_to_cart").alias("cart_adds"),
         )
         .groupBy("user_id")
         .agg(
-            F.sum("events").alias("events"),
-            F.sum("cart_adds").alias("cart_adds"),
+            sum_if(per_browser, "events").alias("events"),
+            sum_if(per_browser, "cart_adds").alias("cart_adds"),
+            F.count("session_id").alias("sessions"),
             favourite.alias("main_browser"),
         )
     )
-    visits = events.groupBy("user_id").agg(F.count_distinct("session_id").alias("sessions"))
     buying = lines.groupBy("user_id").agg(
         F.count_distinct("transaction_id").alias("transactions"),
         F.sum(net_revenue()).alias("revenue"),
     )
-    return (
-        browsing.join(visits, "user_id")
-        .select("user_id", "events", "cart_adds", "sessions", "main_browser")
-        .join(buying, "user_id", "full")
-        .fillna(0)
-    )
+    return browsing.join(buying, "user_id", "full").fillna(0)
 
 
 def _events_by(events: DataFrame, column: str) -> DataFrame:

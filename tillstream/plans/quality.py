@@ -66,7 +66,8 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's time, parsed and in the standard format, and the batch that it landed in."""
-    return quality.normalize_event_times(_events_by_topic(spark, data_dir))
+    events = {topic: read_payloads(spark, data_dir, topic) for topic in PAYLOADS}
+    return quality.normalize_event_times(events)
 
 
 @report

@@ -2,7 +2,7 @@
 
 A batch that is loaded whole lies in ``<gold>/<table>/batch=<id>/``. A batch that is streamed has a
 ``piece=<n>/`` folder in there for each micro-batch that brought a part of it. Readers take every
-Parquet file at any depth, so they also accept folders named ``<id>_transformed``.
+Parquet file at any depth, whatever its folders are called.
 """
 
 from collections.abc import Collection, Mapping
@@ -133,17 +133,17 @@ def _write_dimension(
     members: DataFrame, gold: str, table: str, batches: Collection[str], piece: int | None
 ) -> None:
     """Store one dimension's members. A later piece leaves out those that its batch already has."""
-    schema = _SCHEMAS[table]
+    spark, schema = members.sparkSession, _SCHEMAS[table]
     rows = members.where(F.col("table_name") == table).select("member", "batch_id")
     rows = rows.toDF(*schema.names)
-    if piece:
-        earlier = [
-            f"{folder}/{name}"
-            for folder in _batch_folders(gold, table, batches)
-            for name in folders.child_names(members.sparkSession, folder)
-            if name != f"piece={piece}" and not name.startswith(("_", "."))
-        ]
-        known = read_tree(members.sparkSession, schema, *earlier)
+    earlier = [
+        f"{folder}/{name}"
+        for folder in _batch_folders(gold, table, batches if piece else ())
+        for name in folders.child_names(spark, folder)
+        if name != f"piece={piece}" and not name.startswith(("_", "."))
+    ]
+    if earlier:
+        known = without_retired(read_tree(spark, schema, *earlier), f"{gold}/{table}")
         rows = rows.join(known, schema.names, "left_anti")
     write_gold_table(rows, gold, table, piece)
 

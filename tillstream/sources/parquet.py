@@ -13,9 +13,11 @@ from tillstream.sources import folders
 # it has to do again after a stop.
 MICRO_BATCH_BYTES = 256 << 30
 
+# Where spreading a table over more tasks stops paying for its shuffle.
 _ENOUGH_ROW_GROUPS = 16
 _BYTES_WORTH_A_TASK = 192 << 10
 
+# Retired files are listed by the end of their path, so that a table's parent folder can be moved.
 _RETIRED_FOLDER = "_retired/files"
 _RETIRED = StructType([StructField("file", StringType())])
 _FILE_KEY = "substring_index(_metadata.file_path, '/', -3) AS file"
