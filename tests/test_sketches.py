@@ -83,7 +83,9 @@ def test_heavy_hitters(spark, data_dir, kind, items):
     assert_finds_the_frequent(found, Counter(listed.column(0).to_pylist()))
 
 
-def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("fan_in", [2, 1000])
+def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", fan_in)
     lot = F.pmod("id", F.lit(1000))
     value = F.when(lot < 5, "at the threshold").when(lot < 8, "below").when(lot < 300, "dominant")
     values = spark.range(500_000).select(value.otherwise(F.col("id").cast("string")).alias("value"))

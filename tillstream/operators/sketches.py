@@ -15,6 +15,9 @@ _HLL_LOG_REGISTERS = 15
 # A percentile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 10_000
 
+# Sketches are merged in two levels, so that no task receives those of a million others.
+_SKETCHES_PER_MERGE = 1_000
+
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """Per UTC ``day``, the number of events and a HyperLogLog sketch of their users."""
@@ -76,10 +79,15 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 200) -> DataFrame:
     than a tenth of the threshold, so no value that reaches the threshold is missed and none below
     four fifths of it is reported.
     """
-    frequent = F.call_function("approx_top_k", F.col(column), F.lit(2 * one_in), F.lit(50 * one_in))
+    tracked = 50 * one_in
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(part, {tracked}), {2 * one_in})")
     return (
-        having(rows, column)
-        .agg(frequent.alias("frequent"), F.count("*").alias("population"))
+        having(rows.select(column), column)
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked}) part"), F.expr("count(*) rows"))
+        # Unlike a global aggregate, this has no row when there is no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("population"))
         .select(F.inline("frequent").alias("item", "occurrences"), "population")
         .where(F.col("occurrences") >= 0.9 * F.col("population") / one_in)
     )

@@ -93,6 +93,12 @@ class LandingArchive(Landing):
 
     def envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
         wanted = self.files().where(_among(landing_files.batch_of(F.col("file_path")), batches))
+        if batches is not None:
+            # Parquet statistics cannot find a batch by its name, but they can by its period.
+            times = F.unix_micros("modified_at")
+            period = wanted.agg(F.min(times), F.max(times)).first()
+            first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in period)
+            wanted = wanted.where(F.col("modified_at").between(first, last))
         return landing_files.unpack(spread(wanted, self._path)).drop("file_path")
 
 
