@@ -5,6 +5,7 @@ basket is therefore the basket's sum less its own share, so a step costs one row
 however large a basket is.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -16,7 +17,7 @@ from tillstream.graphs.baskets import BLOCK, basket_items, numbered_catalogue
 from tillstream.operators.joins import lookup_join
 from tillstream.session import cached, measure
 
-_STEPS_PER_CHECKPOINT = 4
+_MOST_STEPS_PER_CHECKPOINT = 5
 
 
 def product_copurchase_rank(
@@ -75,9 +76,9 @@ def _page_rank(
     received = F.sum(sent).over(Window.partitionBy("basket")) - sent
     target = teleport + damping * F.sum("received")
     score, previous = F.max("score"), F.max("previous")
-    weights = _chebyshev_weights(damping)
+    weights, steps = _chebyshev_weights(damping), _MOST_STEPS_PER_CHECKPOINT
     while True:
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
+        for weight in islice(weights, steps):
             state = (
                 lookup_join(members, state, ["node"], lookup_rows=nodes)
                 .withColumn("received", received)
@@ -96,6 +97,8 @@ def _page_rank(
         error = (worst["share"] or 0) * (1 + (worst["leverage"] or 0) * slope / (1 - damping))
         if error <= tolerance:
             return state.select("node", F.col("previous").alias("score"))
+        shrinkage = damping / (1 + math.sqrt(1 - damping**2))
+        steps = min(steps, math.ceil(math.log(tolerance / error, shrinkage)))
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:

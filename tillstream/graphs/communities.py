@@ -15,13 +15,15 @@ from tillstream.graphs.baskets import (
 )
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.sets import union_batches
-from tillstream.session import cached, measure, materialize
+from tillstream.session import cached, materialize, measure
 
 # The weight that a basket gives each of its products. Whole numbers add up alike in any order.
 _UNIT = 10_000
 
 
 class _Network(NamedTuple):
+    """The edges, with the counted number of nodes and the sum of all their degrees."""
+
     edges: DataFrame
     nodes: int
     weight: int

@@ -11,10 +11,13 @@ from pyspark.sql import SparkSession
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -58,7 +61,7 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def row_groups(spark: SparkSession, path: str, enough: int) -> int:
     """The number of Parquet row groups at a path. Footers are read until there are ``enough``."""
     file_system, location = _locate(spark, path)
-    reader = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     files, found = file_system.listFiles(location, True), 0
     while found < enough and files.hasNext():
         file = files.next().getPath()
