@@ -55,6 +55,9 @@ def merge_runs(
         run, successor, place = run_of[row], row + 1, place + 1
         known = np.where(successor < ends[lane, run], shared.take(successor, mode="clip"), _ENDED)
         row, known = trees.replay(lane, run, successor, known)
+
+    seams = places[(places > 0) & (places < len(keys))]
+    merged_shared[seams] = trees.compare(order[seams - 1], order[seams], merged_shared[seams])[1]
     return order, merged_shared
 
 
@@ -105,11 +108,11 @@ class _Trees:
         held_wins, mutual = held_known > known, np.minimum(held_known, known)
         tied = np.flatnonzero((held_known == known) & (known != _ENDED))
         if len(tied):
-            held_wins[tied], mutual[tied] = self._compare(held[tied], row[tied], known[tied])
+            held_wins[tied], mutual[tied] = self.compare(held[tied], row[tied], known[tied])
         self._losers[nodes], self._known[nodes] = np.where(held_wins, row, held), mutual
         return np.where(held_wins, held, row), np.maximum(held_known, known)
 
-    def _compare(
+    def compare(
         self, left: np.ndarray, right: np.ndarray, known: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Whether each left row may come first, and what the rows share, read from ``known`` on."""
