@@ -61,8 +61,10 @@ def compile_merges(
     # The columns of a token and of what is still to grow out of it are columns[token]:ends[token].
     targets = dict.fromkeys(symbols, array("I"))
     for left, right in merges:
-        targets[left + right] = targets[right]
-        targets[left] = _without(targets[left], columns[right], ends[right])
+        has_arcs = left in targets and right in targets
+        if has_arcs and bisect_right(targets[left], columns[right]) % 2 == 0:
+            targets[left + right] = targets[right]
+            targets[left] = _without(targets[left], columns[right], ends[right])
         ends[left] = columns[left + right]
 
     arcs: dict = {}
