@@ -26,6 +26,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], size
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

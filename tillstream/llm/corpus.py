@@ -10,6 +10,8 @@ from tillstream.functions.aggregates import sum_or_zero
 from tillstream.operators.joins import measured_lookup
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def text_bytes(text: Column | str = "text") -> Column:
@@ -22,6 +24,17 @@ def valid_text_bytes(text: Column | str = "text") -> Column:
     return text_bytes(F.make_valid_utf8(text))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that sends them to Python a few megabytes at a time.
+
+    Spark's default batches of long texts take hundreds of megabytes outside the heap for each task.
+    The limit is read when a plan runs, so it stays set. One that the user has set is left alone.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return rows
+
+
 def row_key(id_column: str = "doc_id") -> Column:
     """What tells rows apart even where ids repeat or are null: ``(id, digest of the text)``."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64("text").alias("digest"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import offsets_of, pack, text_blocks, unpack
-from tillstream.llm.corpus import parts_for, short_lived_shuffles, text_bytes
+from tillstream.llm.corpus import in_small_batches, parts_for, short_lived_shuffles, text_bytes
 from tillstream.llm.sharded_tables import (
     PIECES,
     Question,
@@ -91,7 +91,7 @@ def train_katz(
     ``text`` is read. Without any rows, every token is unknown and has the probability one. The last
     two arguments size the work of a task and the one broadcast, and do not change the model.
     """
-    spark, texts = docs.sparkSession, docs.select(text_bytes().alias("text"))
+    spark, texts = docs.sparkSession, in_small_batches(docs).select(text_bytes().alias("text"))
     shards = parts_for(docs, block_bytes)
     with short_lived_shuffles(spark):
         frequent_words(texts, ranked_words).write.parquet(f"{folder}/words")
@@ -150,7 +150,8 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
         return pa.table({"doc_id": doc_ids, "n_tokens": lengths} | sums)
 
     blocks = materialize(
-        docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         .mapInArrow(to_blocks, "doc_ids array<long>, stream binary")
         .withColumn("block", F.monotonically_increasing_id())
     )
