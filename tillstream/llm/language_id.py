@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import group_rows, offsets_of, text_blocks
-from tillstream.llm.corpus import count_to_exceed, valid_text_bytes
+from tillstream.llm.corpus import count_to_exceed, in_small_batches, valid_text_bytes
 from tillstream.session import materialize
 
 ORDER = 4
@@ -70,7 +70,7 @@ def train_language_models(
                     yield pa.record_batch({"lang": names, "gram": grams, "n": counts})
 
     labelled = docs.select(F.col("lang").cast("string"), valid_text_bytes().alias("text")).dropna()
-    longest = labelled.mapInArrow(count, "lang string, gram long, n long")
+    longest = in_small_batches(labelled).mapInArrow(count, "lang string, gram long, n long")
     endings = F.array(*[_ending(F.col("gram"), length) for length in range(1, order + 2)])
     entries = materialize(
         longest.groupBy("lang", "gram")
@@ -125,7 +125,7 @@ def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text_bytes(with_letters).alias("text"))
     schema = "doc_id long, lang_pred string, score double, code_bits double"
-    return texts.mapInArrow(predict, schema)
+    return in_small_batches(texts).mapInArrow(predict, schema)
 
 
 def _ending(grams, length: int):

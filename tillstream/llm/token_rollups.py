@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.llm.corpus import valid_text_bytes
+from tillstream.llm.corpus import in_small_batches, valid_text_bytes
 from tillstream.llm.token_ids import block_encoder
 from tillstream.session import measure
 from tillstream.sources.folders import child_names, exists
@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, version: str | None = Non
 
     labels = [F.col(name).cast("string") for name in ("source", "lang")]
     return (
-        docs.select(F.col("doc_id").cast("long"), *labels, valid_text_bytes().alias("text"))
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("long"), *labels, valid_text_bytes().alias("text"))
         .mapInArrow(count, "doc_id long, source string, lang string, n_tokens long")
         .withColumn("tokenizer", F.lit(version or Path(tokenizer_path).stem))
         .select(_COUNTS)
