@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -98,6 +99,14 @@ DIMENSIONS = {
     FACT_USER_EVENTS: {"dim_users": "user_id", "dim_browser": "browser"},
 }
 
+
+def with_floating_money(schema: StructType) -> StructType:
+    """A flat schema as older loaders stored it, with doubles in place of decimals."""
+    money = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
+    return StructType([StructField(f.name, DoubleType()) if f.name in money else f for f in schema])
+
+
+_BATCH = _text("batch_id")
 _LANDED_AT = _fields(TimestampType(), "landed_at")
 
 RAW_TABLES = {
@@ -106,4 +115,9 @@ RAW_TABLES = {
     "topic_messages": MESSAGE,
     "landing_envelopes": ENVELOPE,
     "landing_files": LANDING_FILE,
+    # An older landing folder, and the gold that an earlier loader made of it.
+    "archive_files": LANDING_FILE,
+    "gold_transactions": StructType(_BATCH + with_floating_money(FACTS[FACT_TRANSACTIONS]).fields),
+    "gold_user_events": StructType(_BATCH + FACTS[FACT_USER_EVENTS].fields),
+    "gold_dimensions": StructType(_BATCH + _text("table_name", "member")),
 }

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
+_UNKNOWN_SIZE = 2**63
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -22,6 +24,16 @@ _SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On up to this many rows, compiling and replanning a step of a loop takes longer than running it.
+FEW_ROWS = 200_000
+_FOR_FEW_ROWS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.shuffle.partitions": "2",
+}
+
 
 def build_session(app_name: str = "tillstream") -> SparkSession:
     """Start a session tuned for these jobs. SQL settings given to ``spark-submit`` win.
@@ -65,8 +77,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, in a way that survives the loss of executors."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < _UNKNOWN_SIZE:
+        return stored
+    # A checkpoint keeps its size estimate, and each join multiplies estimates. In a loop their
+    # digits would grow until planning never ends, so a meaningless one is dropped.
+    rows, schema = execution.toRdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
 
 
 def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,6 +96,27 @@ def measure(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, A
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def iterating_over(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings for a loop over a counted number of rows. They change plans, never a result."""
+    return settings(spark, _FOR_FEW_ROWS if rows <= FEW_ROWS else {})
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that several actions read, and release it afterwards."""

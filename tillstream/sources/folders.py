@@ -1,7 +1,8 @@
-"""Read-only questions about paths, put to the file system that Spark uses for them."""
+"""Questions about paths, and small text files, on the file system that Spark uses for them."""
 
 import re
-from contextlib import suppress
+import uuid
+from contextlib import closing, suppress
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -40,6 +41,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """What Spark's readers skip below a folder for a leading ``_`` or ``.``; True for a folder."""
+    found, level = {}, escape_pattern(folder)
+    while matches_any(spark, f"{level}/*"):
+        file_system, pattern = _locate(spark, f"{level}/[_.]*")
+        for status in file_system.globStatus(pattern):
+            found[status.getPath().toString()] = status.isDirectory()
+        level += "/*"
+    return found
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has published {path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in the absolute form, with scheme, in which Spark reports file names."""
     file_system, location = _locate(spark, path)
@@ -72,6 +101,11 @@ def row_groups(spark: SparkSession, path: str, enough: int) -> int:
     return found
 
 
+def escape_pattern(path: str) -> str:
+    """A path with the characters escaped that have a meaning in a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def as_pattern(path: str) -> str:
     """A glob pattern that matches just this path.
 

@@ -67,6 +67,14 @@ def read_tree(spark: SparkSession, schema: StructType, *roots: str) -> DataFrame
     )
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file of a scan, as ``value``. The list goes to the tasks from the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark)
+
+
 def retire(spark: SparkSession, table: str, partitions: Iterable[str]) -> None:
     """Replace some partition folders of a table by nothing, which a write cannot do.
 
