@@ -3,9 +3,16 @@
 import json
 from datetime import UTC, datetime
 
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
-
-from tests.support import rows
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
+
+from tests.support import event, events, rows
+from tillstream.jobs.publish import publish_events
+from tillstream.schemas import USER_EVENT
 from tillstream.sources.landing import read_landing
 from tillstream.sources.topics import KafkaLog
 from tillstream.streaming.ingest import ingest_batch
@@ -16,7 +23,18 @@ class EchoLog(KafkaLog):
 
 
 def echoing_connector() -> type[DataSource]:
-    """A source with the connector's columns, whose one message holds the options that it got."""
+    """A source whose one message holds its options, and a sink that notes what it is sent."""
+
+    class Writer(DataSourceWriter):
+        def __init__(self, options):
+            self.options = options
+
+        def write(self, messages):
+            for sent in messages:
+                note = [self.options["kafka.bootstrap.servers"], sent.topic, sent.key.decode()]
+                with open(self.options["notes"], "a") as notes:
+                    print(json.dumps([*note, json.loads(sent.value)["event_id"]]), file=notes)
+            return WriterCommitMessage()
 
     class Reader(SimpleDataSourceStreamReader):
         def __init__(self, options):
@@ -44,6 +62,9 @@ def echoing_connector() -> type[DataSource]:
         def simpleStreamReader(self, schema):
             return Reader(dict(self.options))
 
+        def writer(self, schema, overwrite):
+            return Writer(dict(self.options))
+
     return Connector
 
 
@@ -59,3 +80,10 @@ def test_ingest_subscribes_with_the_given_options_and_lands_the_values(spark, tm
         "startingoffsets": "earliest",
         "subscribe": "transaction_events,user_events",
     }
+
+
+def test_publishing_sends_keyed_messages_to_the_named_brokers(spark, tmp_path):
+    spark.dataSource.register(echoing_connector())
+    log = EchoLog("broker:9092", {"notes": f"{tmp_path}/notes"})
+    publish_events(events(spark, event("e7", "u7")), USER_EVENT, log, "clicks")
+    assert json.loads((tmp_path / "notes").read_text()) == ["broker:9092", "clicks", "u7", "e7"]

@@ -18,13 +18,13 @@ from tillstream.sources.tables import stream_table
 from tillstream.sources.topics import KafkaLog, ParquetLog
 
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.text(max_size=4),
+    st.none() | st.booleans() | st.integers() | st.floats(-9, 9) | st.text(max_size=4),
     lambda inner: (
         st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3)
     ),
     max_leaves=5,
 )
-SCRAPS = st.sampled_from([*"[]{},:\"' \n", "NaN", "null", "1", '"x":'])
+SCRAPS = st.sampled_from([*"[]{},:\"' \n", "NaN", "null", "1", ".5", "-", "e3", "0", '"x":'])
 NEARLY_JSON = st.lists(JSON_VALUES.map(json.dumps) | SCRAPS, max_size=4).map("".join)
 
 
@@ -62,6 +62,10 @@ def test_a_wrong_type_rejects_the_payload_even_if_its_field_is_not_read(spark):
     fields = [
         '"total": "n/a"',
         '"total": 1e30',
+        '"total": "12,50"',
+        '"total": " 12"',
+        '"total": true',
+        '"products": [{"unit_price": "1,2,3"}]',
         '"tax": {"rate": "low"}',
         '"products": "none"',
         '"products": [1]',
@@ -71,7 +75,18 @@ def test_a_wrong_type_rejects_the_payload_even_if_its_field_is_not_read(spark):
     ]
     texts = [f'{{"user_id": "u1", {field}}}' for field in fields]
     users = evaluate(spark, lambda text: decode_json(text, TRANSACTION)["user_id"], texts)
-    assert users == [None] * 7 + ["u1"]
+    assert users == [None] * 11 + ["u1"]
+
+
+def test_numbers_keep_their_own_text_and_amounts_their_value(spark):
+    values = ["12345678.9", "0.1234567890123456789", "1e400", "-0", "3", '{"a":[1.50," {"]}']
+    texts = [f'{{"quantity": {value}}}' for value in values]
+    assert evaluate(spark, lambda text: decode_json(text, USER_EVENT)["quantity"], texts) == values
+
+    amounts = {"9999999999999999.99": "9999999999999999.99", '"12.5"': "12.50", "1005e-3": "1.01"}
+    texts = [f'{{"total": {amount}}}' for amount in amounts]
+    totals = evaluate(spark, lambda text: decode_json(text, TRANSACTION)["total"], texts)
+    assert totals == list(map(Decimal, amounts.values()))
 
 
 def test_bad_bytes_are_not_replaced(spark):

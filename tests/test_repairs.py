@@ -10,11 +10,17 @@ from tillstream.sources.topics import ParquetLog
 
 MENDABLE = [
     message(1, '{"user_id": "u1"}', " User_Events"),
-    message(2, b'{"city": "K\xf6ln"}', "user_events"),
-    message(3, '{"user_id": "u3", "tax": 1.25, "total": "n/a", "products": "none"}'),
-    message(4, '{"products": [{"product_id": "p1", "quantity": "two"}]}'),
+    message(2, '\ufeff{"city": "Köln"}', "user_events"),
+    message(3, '{"tax": 1.25, "products": [{"quantity": 2.0}]}'),
+    message(4, '{"products": [{"product_id": "p1", "quantity": "3"}]}'),
 ]
 HOPELESS = [
+    message(10, b'{"user_id": "K\xf6"}', "user_events"),
+    message(11, '{"user_id": "u3", "total": "n/a"}'),
+    message(12, '{"total": true}'),
+    message(13, '{"total": "12,50"}'),
+    message(14, '{"products": [{"quantity": 2.5}]}'),
+    message(15, '{"products": [{"quantity": "two"}]}'),
     message(5, "{}", "stock_levels"),
     message(6, '{"user_id": "u'),
     message(7, "[]"),
@@ -34,9 +40,9 @@ def test_what_can_be_mended_is_sent_once(spark, tmp_path):
     assert replay(*MENDABLE) == 1
     sent = rows(log.read(spark).select("topic", "value"))
     assert [(topic, json.loads(value)) for topic, value in sent] == [
-        ("transaction_events", {"products": [{"product_id": "p1"}]}),
-        ("transaction_events", {"user_id": "u3", "tax": 1.25}),
-        ("user_events", {"city": "K\ufffdln"}),
+        ("transaction_events", {"products": [{"product_id": "p1", "quantity": 3}]}),
+        ("transaction_events", {"tax": 1.25, "products": [{"quantity": 2}]}),
+        ("user_events", {"city": "Köln"}),
         ("user_events", {"user_id": "u1"}),
     ]
 
@@ -48,5 +54,4 @@ def test_every_replayed_message_was_rejected_and_now_decodes(spark, data_dir):
     ).isEmpty()
 
     rejected = {row[:4] for row in rows(quarantine_bad_messages(spark, data_dir))}
-    mistyped = {row for row in rejected if row[3] == "wrong_type"}
-    assert mistyped <= {row[:4] for row in rows(replayed)} <= rejected
+    assert {row[:4] for row in rows(replayed)} <= rejected

@@ -1,18 +1,40 @@
-"""Strict JSON decoding, and the encoding of records as messages.
+"""Strict and exact JSON decoding, and the encoding of records as messages.
 
-Spark's JSON parsers stop after the first value, so they accept two payloads glued together or one
-followed by rubbish. The functions here parse the text inside a frame that ends in a marker: the
-marker arrives in its place only if the text was exactly one value. That costs no second parse. The
-marker is a hash of the text, so a payload cannot close the frame with a marker of its own.
+Spark's JSON parsers have three habits that the functions here make up for, without a second parse.
+
+* They stop after the first value, and so accept one that is followed by rubbish. The text is parsed
+  inside a frame that ends in a mark, which arrives in its place only if the text was one value.
+* Where they copy a value as text, they pass fractions through doubles and unquote strings.
+  :func:`protect` marks the values that this would change, and :func:`restore` unmarks them.
+* They drop the commas of a quoted amount. Amounts are read as text and then cast strictly.
+
+The mark is drawn at random in each process, so no payload can hold it.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructField, StructType
+
+INSIDE_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END = "_frame_end"
+_MARK = f"~{secrets.token_hex(10)}"
+
+# How a string starts if, without its quotes, it could be taken for an object or an array.
+_MISLEADING = r"[ {\[]|\\[ntr]|\\u00(?i:0[9ad]|20|[57]b)"
+_SAFE_STRING = rf'"(?!{_MISLEADING}){INSIDE_STRING}"|"{INSIDE_STRING}"(?=\s*+:)'
+_SAFE_TEXT = rf'(?:[^-"\d]++|{_SAFE_STRING}|(?!-0)-?\d++(?![.eE]))*+'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+
+# Each match starts where the last one ended, so none can start inside a string.
+_NEXT_FRAGILE = rf'\G({_SAFE_TEXT})(?:({_JSON_NUMBER})(?=\s*+[,\]}}])|"({INSIDE_STRING})")'
+_MARKED = rf'"{_MARK}([-0-9][^"]*)"|{_MARK}'
+
+_AMOUNT = r"\A[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,4})?\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -20,20 +42,25 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def json_elements(text: Column, element_type: str = "string") -> Column:
-    """The elements of a JSON array, as ``string`` or ``variant``; null unless it is complete."""
-    marker = _marker(text)
-    framed = F.concat(F.lit("["), text, F.lit(",["), marker, F.lit("]]"))
-    parsed = F.from_json(framed, f"array<array<{element_type}>>", _STRICT)
-    intact = F.filter(
-        F.array(parsed), lambda parts: F.get(F.get(parts, 1), 0).cast("string") == marker
-    )
-    return F.get(F.get(intact, 0), 0)
+def protect(json_text: Column) -> Column:
+    """JSON that is valid if and only if this is, and whose parts Spark copies unchanged."""
+    return F.regexp_replace(json_text, _NEXT_FRAGILE, f'$1"{_MARK}$2$3"')
 
 
-def json_records(text: Column, schema: StructType) -> Column:
-    """The records in a JSON array; null unless it is complete and all of them fit the schema."""
-    return F.get(_intact_frames(text, schema, in_array=True), 0)["items"][0]
+def restore(part: Column) -> Column:
+    """A part that was copied out of protected JSON. A string that looks like more keeps quotes."""
+    text = F.regexp_replace(part, _MARKED, "$1")
+    quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    is_string = part.startswith(_MARK) & ~part.rlike(f"{_MARK}[-0-9]")
+    return F.when(is_string, quoted).when(part.contains(_MARK), text).otherwise(part)
+
+
+def json_elements(text: Column) -> Column:
+    """The elements of a JSON array, as text; null unless it is complete."""
+    framed = F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
+    parsed = F.from_json(framed, "array<array<string>>", _STRICT)
+    intact = F.filter(F.array(parsed), lambda parts: F.get(F.get(parts, 1), 0) == _MARK)
+    return F.get(F.get(intact, 0), 0)
 
 
 def is_json(text: Column) -> Column:
@@ -55,12 +82,14 @@ def decoded_records(text: Column, schema: StructType) -> Column:
     """An array holding the record that a payload encodes, or nothing if it encodes none.
 
     The payload must be one JSON object whose fields all have the types of ``schema``. Missing
-    fields are null, unknown ones are ignored and text fields take any value. Exploding the array
-    drops bad payloads with a single parse, where a filter would parse again.
+    fields are null and unknown ones are ignored. An amount may be quoted if it is a plain number.
+    Text fields take any value, with numbers as they were written. Exploding the array drops bad
+    payloads with a single parse, where a filter would parse again.
     """
-    return F.transform(
-        _intact_frames(text, schema), lambda frame: frame["items"][0].dropFields(_END)
-    )
+    frames = _intact_frames(protect(text), _with_amounts_as_text(schema))
+    record = "frame.items[0]"
+    valid = F.call_function("filter", frames, F.expr(f"frame -> {_amounts_fit(record, schema)}"))
+    return F.call_function("transform", valid, F.expr(f"frame -> {_typed(record, schema)}"))
 
 
 def decode_json(value: Column, schema: StructType) -> Column:
@@ -82,27 +111,48 @@ def encode_json(record: Column, key: Column, topic: str) -> Column:
     )
 
 
-def _marker(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
-
-
-def _intact_frames(text: Column, schema: StructType, in_array: bool = False) -> Column:
-    """An array holding the parsed frame, if the text in it is one record, or one array of them."""
-    record = StructType([*schema.fields, StructField(_END, StringType())])
-    item, opening, closing = (ArrayType(record), "[{", "}]") if in_array else (record, "{", "}")
-    frame = StructType([StructField("items", ArrayType(item)), StructField("error", StringType())])
-    marker = _marker(text)
-    framed = F.concat(
-        F.lit('{"items":['), text, F.lit(f',{opening}"{_END}":'), marker, F.lit(closing + "]}")
-    )
+def _intact_frames(text: Column, schema: StructType) -> Column:
+    """An array holding the parsed frame, if the text in it is one record."""
+    items = ArrayType(StructType([*schema.fields, StructField(_END, StringType())]))
+    frame = StructType([StructField("items", items), StructField("error", StringType())])
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":"{_MARK}"}}]}}'))
     parsed = F.from_json(framed, frame, {**_STRICT, "columnNameOfCorruptRecord": "error"})
-
-    def is_intact(result: Column) -> Column:
-        items = result["items"]
-        return (
-            result["error"].isNull()
-            & F.get(items, 0).isNotNull()
-            & (F.get(items, 1)[_END] == (F.array(marker) if in_array else marker))
-        )
-
-    return F.filter(F.array(parsed), is_intact)
+    is_intact = f"""frame -> frame.error IS NULL
+        AND get(frame.items, 0) IS NOT NULL AND get(frame.items, 1).{_END} = '{_MARK}'"""
+    return F.call_function("filter", F.array(parsed), F.expr(is_intact))
+
+
+def _with_amounts_as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_amounts_as_text(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_amounts_as_text(kind.elementType))
+    return StringType() if isinstance(kind, DecimalType) else kind
+
+
+def _typed(value: str, kind: DataType) -> str:
+    """SQL that turns a value parsed from protected JSON into its declared type."""
+    if isinstance(kind, StructType):
+        fields = [f"{_typed(f'{value}.`{f.name}`', f.dataType)} AS `{f.name}`" for f in kind]
+        return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, item -> {_typed('item', kind.elementType)})"
+    if isinstance(kind, DecimalType):
+        return f"try_cast(replace({value}, '{_MARK}') AS {kind.simpleString()})"
+    if isinstance(kind, StringType):
+        restored = f"regexp_replace({value}, r'{_MARKED}', '$1')"
+        return f"if(contains({value}, '{_MARK}'), {restored}, {value})"
+    return value
+
+
+def _amounts_fit(value: str, kind: DataType) -> str:
+    """SQL for whether every amount in such a value is null or a plain number within its type."""
+    if isinstance(kind, StructType):
+        checks = [_amounts_fit(f"{value}.`{f.name}`", f.dataType) for f in kind]
+        return " AND ".join(check for check in checks if check != "true") or "true"
+    if isinstance(kind, ArrayType):
+        return f"(forall({value}, item -> {_amounts_fit('item', kind.elementType)}) IS NOT FALSE)"
+    if isinstance(kind, DecimalType):
+        is_plain = f"replace({value}, '{_MARK}') RLIKE r'{_AMOUNT}'"
+        return f"({value} IS NULL OR {is_plain} AND {_typed(value, kind)} IS NOT NULL)"
+    return "true"

@@ -1,30 +1,35 @@
-"""Mend rejected messages, as far as that takes no guessing."""
+"""Mend rejected messages, where that loses nothing and takes no guessing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.payloads import decode_json, is_json, is_object
-from tillstream.operators.envelopes import is_known_topic, only_if
-from tillstream.schemas import TRANSACTION, TRANSACTION_TOPIC
+from tillstream.functions.payloads import decode_json, utf8_text
+from tillstream.operators.envelopes import only_if
+from tillstream.schemas import PAYLOADS, TRANSACTION_TOPIC
+
+_BYTE_ORDER_MARK = r"\A\uFEFF"
+
+# A whole quantity in quotes or with a fraction of zeros, such as "3" or 2.0.
+_WHOLE_QUANTITY = r'([{,]\s*"quantity"\s*:\s*)("?)(-?\d+)(?:\.0+)?\2(?=\s*[,}])'
 
 
 def repaired_messages(rejected: DataFrame) -> DataFrame:
     """The rejected messages that can be made decodable, with ``new_topic`` and ``new_value``.
 
-    A topic that is off only by letter case or outer spaces is corrected, bytes that are not UTF-8
-    become U+FFFD, and a transaction loses the fields that have the wrong type. A payload that is
-    empty, cut off or no object is beyond repair and gives no row.
+    A topic that is off only by letter case or outer spaces is corrected, a byte order mark is
+    dropped, and an order's whole quantities are written as integers. Nothing else is changed. So a
+    message with bad bytes, or with an amount or a quantity that cannot be read, gives no row.
     """
-    topic, text = F.col("new_topic"), F.col("_text")
-    readable = F.make_valid_utf8(F.col("value").cast("string"))
-    is_mendable = is_known_topic(topic) & is_object(readable) & is_json(readable)
+    topic = F.lower(F.trim("topic"))
+    text = F.regexp_replace(utf8_text(F.col("value")), _BYTE_ORDER_MARK, "")
+    order = F.regexp_replace(text, _WHOLE_QUANTITY, "$1$3")
+    mended = F.when(topic == TRANSACTION_TOPIC, order).otherwise(text).cast("binary")
 
-    has_wrong_types = (topic == TRANSACTION_TOPIC) & decode_json(text, TRANSACTION).isNull()
-    salvaged = F.to_json(F.try_parse_json(text).try_cast(TRANSACTION), {"ignoreNullFields": "true"})
-    mended = F.when(has_wrong_types, salvaged).otherwise(text).cast("binary")
+    decodes = F.lit(False)
+    for name, schema in PAYLOADS.items():
+        decodes |= (F.col("new_topic") == name) & decode_json(F.col("_mended"), schema).isNotNull()
     return (
-        rejected.withColumn("new_topic", F.lower(F.trim("topic")))
-        .withColumn("_text", only_if(is_mendable, readable))
-        .withColumn("new_value", F.explode(F.array_compact(F.array(mended))))
-        .drop("_text")
+        rejected.withColumns({"new_topic": topic, "_mended": mended})
+        .withColumn("new_value", only_if(decodes, F.col("_mended")))
+        .drop("_mended")
     )

@@ -1,87 +1,194 @@
-"""Discover the fields and JSON types that payloads really have, at any depth."""
+"""Discover the fields and types that payloads really have, at any depth.
 
-from pyspark.sql import Column, DataFrame
+Payloads are first reduced to their shapes, which repeat endlessly. Only the distinct shapes are
+taken apart, in one pass however deep they are.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from tillstream.functions.payloads import is_json, is_object
-from tillstream.operators.sets import union_batches
-from tillstream.session import materialize, measure
+from tillstream.functions.aggregates import sum_if
+from tillstream.functions.lookups import look_up
+from tillstream.functions.payloads import INSIDE_STRING, is_json, is_object
+from tillstream.session import materialize
 
-_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
-_NAMES_AND_PUNCTUATION = rf'(?:"{_INSIDE_STRING}"\s*+:|[^-"\d]++)*+'
+_NAME = rf'"{INSIDE_STRING}"\s*+:'
 _NUMBER = r"[-\d][-+.\deE]*+"
 
-# Each match starts where the last one ended, so none can start inside a field name.
-_NEXT_VALUE = rf'\G({_NAMES_AND_PUNCTUATION})(?:"{_INSIDE_STRING}(")|{_NUMBER})'
+# Each match starts where the last one ended, so none can start inside a string.
+_NEXT_VALUE = rf'\G((?:{_NAME}|[^-"\d]++)*+)(?:"{INSIDE_STRING}(")|{_NUMBER})'
+_NEXT_NUMBER = rf'\G(?:"{INSIDE_STRING}"|[^-"\d]++)*+({_NUMBER})'
+
+# In a shape: a value or an opening bracket, behind its name if it has one; or a closing bracket.
+_TOKEN = rf'(?:{_NAME}\s*+)?(?:[\[{{0]|" 0"|true|false|null)|[\]}}]'
+
+# What the last character of such a token says about its value.
+_JSON_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "0": "number",
+    "e": "boolean",
+    "l": "null",
+}
+
+_FIELD_PATH = "substr(array_join(steps, ''), 2)"
+_WIDEST_INTEGER = 38
 
 
 def schema_profile(envelopes: DataFrame) -> DataFrame:
     """Per topic, field path and JSON type: the envelopes with it, and their first and last batch.
 
-    Paths read like ``products[].quantity``. Payloads are first reduced to their shapes, which
-    repeat endlessly, and only the distinct shapes are taken apart, one level at a time.
+    Paths read like ``products[].quantity``.
     """
     data = F.col("data")
-    spread = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
     shapes = materialize(
         envelopes.where(is_object(data) & is_json(data))
-        .groupBy("topic", _shape(data).alias("node"))
+        .groupBy("topic", _shape(data).alias("text"))
         .agg(
             F.count("*").alias("envelopes"),
             F.min("batch_id").alias("first_batch"),
             F.max("batch_id").alias("last_batch"),
         )
-        .withColumn("shape", F.monotonically_increasing_id())
+        .withColumn("shape", F.md5("text"))
     )
-
-    parents = shapes.select("shape", F.lit(None).cast("string").alias("field_path"), "node")
-    children, is_parent = F.inline(_children()), _json_type().isin("object", "array")
-    levels, found = [], {"deeper": True}
-    while found["deeper"]:
-        nodes = parents.select("shape", children).distinct()
-        nodes, found = measure(nodes, deeper=F.bool_or(is_parent))
-        levels.append(nodes)
-        parents = nodes.where(is_parent)
-
     return (
-        union_batches(levels)
-        .select("shape", "field_path", _json_type().alias("json_type"))
+        _values(shapes)
+        .selectExpr("shape", f"{_FIELD_PATH} AS field_path", "json_type")
         .distinct()
         .join(shapes, "shape")
         .groupBy("topic", "field_path", "json_type")
-        .agg(F.sum("envelopes").alias("envelopes"), *spread)
+        .agg(
+            F.sum("envelopes").alias("envelopes"),
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
+        )
     )
 
 
-def _shape(json_text: Column) -> Column:
-    """Valid JSON with every number set to ``0`` and every string value to ``" 0"``."""
-    return F.regexp_replace(json_text, _NEXT_VALUE, "$1$2 0$2")
+def inferred_columns(envelopes: DataFrame) -> DataFrame:
+    """Per batch and field path: the ``data_type`` that fits all its values, and what they hold.
 
+    The records of a batch are its payloads that are objects. Text, mixed kinds and nothing but
+    nulls give ``string``, below which there are no columns. ``filled`` counts the values that are
+    not null, and ``smallest`` and ``greatest`` are the extremes of a column of numbers.
+    """
+    return _columns(envelopes).drop("steps")
 
-def _children() -> Column:
-    node, path = F.col("node"), F.col("field_path")
 
-    def child(child_path: Column, value: Column) -> Column:
-        return F.struct(child_path.alias("field_path"), value.alias("node"))
+def inferred_records(envelopes: DataFrame) -> DataFrame:
+    """``topic`` and the typed struct ``record`` of each payload that is an object.
 
-    members = F.transform(
-        F.map_entries(F.from_json(node, "map<string, string>")),
-        lambda member: child(F.concat_ws(".", path, member["key"]), member["value"]),
+    All envelopes are taken as one batch, whose types are those of :func:`inferred_columns`.
+    Integers too long for any decimal stay text.
+    """
+    is_too_long = F.greatest(-F.col("smallest"), "greatest") >= 10.0**_WIDEST_INTEGER
+    integer = F.when(is_too_long, "string").otherwise(f"decimal({_WIDEST_INTEGER})")
+    data_type = F.when(F.col("data_type") == "decimal", integer).otherwise(F.col("data_type"))
+    columns = _columns(envelopes.withColumn("batch_id", F.lit(""))).select("steps", data_type)
+    schema = _spark_type({(): "struct"} | {tuple(steps): kind for steps, kind in columns.collect()})
+    record = F.from_json("data", schema).alias("record")
+    return envelopes.where(is_object(F.col("data"))).select("topic", record)
+
+
+def _spark_type(kinds: Mapping[tuple[str, ...], str]) -> DataType:
+    """The type of a value, given the kind at each path of steps from it."""
+    below: dict[str, dict] = {}
+    for steps, kind in sorted(kinds.items()):
+        if steps:
+            below.setdefault(steps[0], {})[steps[1:]] = kind
+    if kinds.get(()) == "struct":
+        return StructType([StructField(step[1:], _spark_type(below[step])) for step in below])
+    if kinds.get(()) == "array":
+        return ArrayType(_spark_type(below.get("[]", {})))
+    return DataType.fromDDL(kinds.get((), "string"))
+
+
+def _columns(envelopes: DataFrame) -> DataFrame:
+    data, number, json_type = F.col("data"), F.col("number"), F.col("json_type")
+    numbers = F.regexp_extract_all(data, F.lit(_NEXT_NUMBER), 1)
+    is_first = F.coalesce("numbers_before", F.lit(0)) == 0
+    # A row for each number of each shape, or one if it has none. Only the first carries the shape.
+    places = materialize(
+        envelopes.where(is_object(data))
+        .select("batch_id", data, _shape(data).alias("text"))
+        .withColumn("shape", F.md5("text"))
+        .select("*", F.posexplode_outer(numbers).alias("numbers_before", "number"))
+        .withColumn("text", F.when(is_first, F.col("text")))
+        .groupBy("batch_id", "shape", "numbers_before", "text")
+        .agg(
+            F.count("*").alias("payloads"),
+            F.min(number.cast("double")).alias("smallest"),
+            F.max(number.cast("double")).alias("greatest"),
+            F.bool_or(number.rlike("[.eE]")).alias("has_fraction"),
+            F.bool_or(number.try_cast("bigint").isNull()).alias("is_wide"),
+        )
     )
-    elements = F.transform(
-        F.from_json(node, "array<string>"), lambda value: child(F.concat(path, F.lit("[]")), value)
+    shapes = places.where(is_first).select("batch_id", "shape", "text", "payloads")
+
+    kind = F.nullif(json_type, F.lit("null"))
+    only_kind = F.when(F.min(kind) == F.max(kind), F.min(kind)).otherwise("string")
+    number_type = F.when(F.bool_or("has_fraction"), "double").when(F.bool_or("is_wide"), "decimal")
+    data_type = F.when(only_kind == "number", number_type.otherwise("bigint"))
+    columns = materialize(
+        _values(shapes)
+        .join(shapes, "shape")
+        .join(places.drop("text", "payloads"), ["batch_id", "shape", "numbers_before"], "left")
+        .groupBy("batch_id", F.expr(_FIELD_PATH).alias("field_path"))
+        .agg(
+            data_type.when(only_kind == "object", "struct").otherwise(only_kind).alias("data_type"),
+            sum_if(kind.isNotNull(), "payloads").alias("filled"),
+            F.when(only_kind == "number", F.min("smallest")).alias("smallest"),
+            F.when(only_kind == "number", F.max("greatest")).alias("greatest"),
+            F.min("steps").alias("steps"),
+        )
+    )
+    below_text = (
+        columns.selectExpr("batch_id", "field_path", "steps", "posexplode(steps) AS (depth, step)")
+        .selectExpr("batch_id", "field_path", "slice(steps, 1, depth) AS steps")
+        .join(columns.where("data_type = 'string'"), ["batch_id", "steps"], "left_semi")
     )
-    return F.when(node.startswith("{"), members).otherwise(elements)
+    return columns.join(below_text, ["batch_id", "field_path"], "left_anti")
+
+
+def _shape(json_text: Column) -> Column:
+    """Valid JSON with every number set to ``0`` and every string value to ``" 0"``."""
+    return F.regexp_replace(json_text, _NEXT_VALUE, "$1$2 0$2")
 
 
-def _json_type() -> Column:
-    """The type of a node of a shape. Parsing has taken the quotes off its strings."""
-    node = F.col("node")
+def _values(shapes: DataFrame) -> DataFrame:
+    """Each value of each ``shape`` with its ``json_type`` and the ``steps`` that lead to it.
+
+    A step is ``.name`` or ``[]``. A number also has the count of ``numbers_before`` it. Counting
+    brackets gives a value's depth, and its step at any level is that of the last value there.
+    """
+    token, json_type = F.col("token"), F.col("json_type")
+    in_order = Window.partitionBy("shape").orderBy("place")
+    change = F.when(json_type.isin("object", "array"), 1).when(json_type.isNull(), -1).otherwise(0)
+    is_number = json_type == "number"
+    quoted_name = F.regexp_extract(token, rf'\A("{INSIDE_STRING}")\s*:', 1)
+    name = F.get(F.from_json(F.format_string("[%s]", quoted_name), "array<string>"), 0)
+    own_step = F.when(F.col("level") == F.col("depth"), F.col("step"))
+    step = F.last(own_step, True).over(Window.partitionBy("shape", "level").orderBy("place"))
+    tokens = F.posexplode(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("place", "token")
     return (
-        F.when(node.isNull(), "null")
-        .when(node == " 0", "string")
-        .when(node == "0", "number")
-        .when(node.startswith("{"), "object")
-        .when(node.startswith("["), "array")
-        .otherwise("boolean")
+        shapes.repartition("shape")
+        .dropDuplicates(["shape"])
+        .select("shape", tokens)
+        .withColumn("json_type", look_up(F.right(token, F.lit(1)), _JSON_TYPES, "string"))
+        .withColumns(
+            {
+                "depth": F.sum(change).over(in_order) - change,
+                "numbers_before": F.when(is_number, F.count_if(is_number).over(in_order) - 1),
+                "step": F.coalesce(F.concat(F.lit("."), name), F.lit("[]")),
+            }
+        )
+        .where(json_type.isNotNull() & (F.col("depth") > 0))
+        .withColumn("level", F.explode(F.sequence(F.lit(1), "depth")))
+        .withColumn("step", step)
+        .groupBy("shape", "place", "json_type", "numbers_before")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "step")))["step"].alias("steps"))
     )

@@ -22,15 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.operators import envelopes, landing_files
+from tillstream.operators.schema_profile import inferred_records
 from tillstream.schemas import ENVELOPE, LANDING_FILE
 from tillstream.sources import folders
-from tillstream.sources.parquet import empty_frame, file_stream, spread, stream_parquet
+from tillstream.sources.parquet import (
+    empty_frame,
+    file_stream,
+    listed_files,
+    spread,
+    stream_parquet,
+)
 
 LAYOUTS = ("lines", "arrays", "parquet")
 
 _LINES = "value string, batch_id string"
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
+# The folders in which Spark keeps its own records and unfinished output.
+_SPARK_FOLDERS = {"_spark_metadata", "_temporary"}
+
 
 def write_landing(wrapped: DataFrame, landing: str, batch_id: Column) -> DataStreamWriter:
     """A writer that appends a stream of ``(topic, data)`` to landing exactly once, as lines."""
@@ -51,6 +61,8 @@ def stream_landing(spark: SparkSession, landing: str, layout: str = "lines") ->
     if layout == "lines":
         return envelopes.from_lines(file_stream(spark, _LINES).text(landing))
     if layout == "arrays":
+        if hidden := _hidden_folders(spark, landing):
+            raise ValueError(f"A stream would skip {hidden[0]} for its name; rename or backfill it")
         reader = file_stream(spark, _WHOLE_FILES).format("binaryFile")
         scan = reader.load(folders.as_pattern(landing), recursiveFileLookup=True)
         return landing_files.unpack(_as_files(scan, landing)).drop("file_path")
@@ -124,6 +136,7 @@ class LandingFolder(Landing):
     @cached_property
     def _scan(self) -> DataFrame:
         roots = [folders.as_pattern(self._path)] if folders.exists(self._spark, self._path) else []
+        roots += map(folders.escape_pattern, _hidden_folders(self._spark, self._path))
         return self._spark.read.format("binaryFile").load(roots, recursiveFileLookup=True)
 
     def _array_envelopes(self, batches: Sequence[str] | None) -> DataFrame:
@@ -134,10 +147,9 @@ class LandingFolder(Landing):
         return landing_files.unpack(files).drop("file_path")
 
     def _blank_files(self) -> DataFrame:
-        """Files without bytes, which Spark lists but gives no row."""
-        uris = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
-        listed = self._spark.createDataFrame(uris).select(
-            F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("uri")
+        """Files without bytes, which Spark lists but gives no row. Only these reach Python."""
+        listed = listed_files(self._scan).select(
+            F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("uri")
         )
         scanned = self._scan.select(F.col("_metadata.file_path").alias("uri"))
         paths = [unquote(row.uri) for row in listed.join(scanned, "uri", "left_anti").collect()]
@@ -158,6 +170,25 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return LandingFolder(spark, landing).envelopes()
 
 
+def read_batch_inferred(spark: SparkSession, landing: str, batch_id: str) -> DataFrame:
+    """The ``topic`` and ``record`` of one batch's payloads, with types inferred from them all."""
+    return inferred_records(LandingFolder(spark, landing).envelopes([batch_id]))
+
+
+def _hidden_folders(spark: SparkSession, landing: str) -> list[str]:
+    """The folders that Spark reads only if told of them. It cannot read a file of such a name."""
+    depth = folders.qualified(spark, landing).count("/") + 1
+    hidden = {
+        path: is_folder
+        for path, is_folder in folders.hidden_paths(spark, landing).items()
+        if _SPARK_FOLDERS.isdisjoint(path.split("/")[depth:])
+    }
+    for path, is_folder in hidden.items():
+        if path.endswith(".json") and not is_folder:
+            raise ValueError(f"Spark cannot read {path}; its name must not start with _ or a dot")
+    return [path for path, is_folder in hidden.items() if is_folder]
+
+
 def _as_files(scan: DataFrame, landing: str) -> DataFrame:
     root = folders.qualified(scan.sparkSession, landing)
     return scan.select(
