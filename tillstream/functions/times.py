@@ -33,6 +33,12 @@ def batch_label(instant: Column) -> Column:
     return _in_utc(instant, "yyyy-MM-dd_HH-mm'_batch'")
 
 
+def batch_time(label: Column) -> Column:
+    """The minute that a :func:`batch_label` names; null for any other text."""
+    minute = F.regexp_extract(label, r"\A(\d{4}-\d\d-\d\d_\d\d-\d\d)_batch\z", 1)
+    return parse_timestamp(F.regexp_replace(minute, r"_(\d\d)-(\d\d)", "T$1:$2:00Z"))
+
+
 def time_slot(instant: Column, width: timedelta) -> Column:
     """The number of the slot that holds an instant, when time is cut up from the Unix epoch."""
     elapsed, step = F.unix_micros(instant), F.lit(micros(width)).cast("long")

@@ -2,16 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_if
-from tillstream.functions.times import HOUR, time_slot
+from tillstream.functions.times import HOUR, MINUTE, time_slot
 from tillstream.models.orders import placed_orders
 from tillstream.operators.conversion import busy_users
 from tillstream.operators.facts import having
-from tillstream.operators.joins import lookup_join
-from tillstream.operators.sequences import asof_join, timed
+from tillstream.operators.sequences import asof_join, timed, total, with_preceding
 from tillstream.session import measure
 
 _HABITS = (
@@ -24,6 +23,7 @@ _HABITS = (
     "visit_country",
 )
 _TRAITS = ("amount", *_HABITS)
+_IN_ORDER = ["time", "transaction_id"]
 
 # A buyer's usual amount starts out as that of the whole shop, with the weight of this many orders.
 _PRIOR_ORDERS = 5
@@ -37,7 +37,8 @@ def unusual_orders(transactions: DataFrame, events: DataFrame, threshold: float
 
     ``score`` adds up how surprising, in nats, the order's amount and each of its habits are for
     that buyer: payment method, currency, destination, time of day, and the device, browser and
-    country of the visit before it. ``reasons`` names the parts that stand out.
+    country of the visit before it. ``reasons`` names the parts that stand out. What is normal for a
+    buyer is learned from that buyer's earlier orders alone, so odd ones cannot hide the first.
     """
     visits = timed(events, "user_id").select(
         "user_id",
@@ -46,10 +47,11 @@ def unusual_orders(transactions: DataFrame, events: DataFrame, threshold: float
         "browser",
         F.col("country").alias("visit_country"),
     )
+    users = busy_users(events, transactions)
     orders = asof_join(
         having(placed_orders(transactions), "user_id"),
         visits,
-        busy_users(events, transactions),
+        users,
         probe_time="time",
         candidate_time="visited_at",
         tolerance=timedelta(hours=1),
@@ -62,10 +64,11 @@ def unusual_orders(transactions: DataFrame, events: DataFrame, threshold: float
         square=F.avg(amount**2),
     )
 
+    minute = users.cut(time_slot(F.col("time"), MINUTE))
     per_habit = [sum_if(F.col("trait") == habit, "surprise").alias(habit) for habit in _HABITS]
-    habits = _habit_surprise(orders).groupBy("transaction_id").agg(*per_habit)
+    habits = _habit_surprise(orders, minute).groupBy("transaction_id").agg(*per_habit)
     surprises = (
-        _with_amount_surprise(orders.select(*shown, amount), shop["mean"], shop["square"])
+        _with_amount_surprise(orders.select(*shown, amount), minute, shop["mean"], shop["square"])
         .join(habits, "transaction_id", "left")
         .fillna(0.0, _TRAITS)
     )
@@ -80,34 +83,33 @@ def unusual_orders(transactions: DataFrame, events: DataFrame, threshold: float
 
 
 def _with_amount_surprise(
-    orders: DataFrame, shop_mean: float | None, shop_square: float | None
+    orders: DataFrame, chunk: Column | None, shop_mean: float | None, shop_square: float | None
 ) -> DataFrame:
-    """Half the squared z-score of a high amount among the buyer's other orders, on a log scale."""
+    """Half the squared z-score of a high amount among the buyer's earlier ones, on a log scale."""
     amount = F.col("log_total")
-    buyers = orders.groupBy("user_id").agg(
-        F.count(amount).alias("orders"),
-        F.sum(amount).alias("sum"),
-        F.sum(amount**2).alias("squares"),
-    )
-    others = F.col("orders") - 1 + _PRIOR_ORDERS
-    mean = (F.col("sum") - amount + _PRIOR_ORDERS * F.lit(shop_mean)) / others
-    square = (F.col("squares") - amount**2 + _PRIOR_ORDERS * F.lit(shop_square)) / others
+    sums = {"orders": amount.isNotNull().cast("int"), "sum": amount, "squares": amount**2}
+    folds = {name: total(value) for name, value in sums.items()}
+    weight = F.col("orders") + _PRIOR_ORDERS
+    mean = (F.col("sum") + _PRIOR_ORDERS * F.lit(shop_mean)) / weight
+    square = (F.col("squares") + _PRIOR_ORDERS * F.lit(shop_square)) / weight
     variance = F.greatest(square - mean**2, F.lit(0.01))
     surprise = F.greatest(amount - mean, F.lit(0.0)) ** 2 / (2 * variance)
-    return lookup_join(orders, buyers, ["user_id"]).withColumn("amount", surprise)
+    earlier = with_preceding(orders, ["user_id"], chunk, _IN_ORDER, **folds)
+    return earlier.withColumn("amount", surprise)
 
 
-def _habit_surprise(orders: DataFrame) -> DataFrame:
-    """How much rarer, in logs, a value is for a buyer than the values of that buyer's orders are.
+def _habit_surprise(orders: DataFrame, chunk: Column | None) -> DataFrame:
+    """How much rarer, in logs, a value is for a buyer than those of the buyer's orders so far.
 
     A first order surprises nobody, and neither does a shared account on which all values differ.
     """
-    habit, choice = ["user_id", "trait"], ["user_id", "trait", "value"]
-    traits = orders.unpivot(["transaction_id", "user_id"], _HABITS, "trait", "value")
-    counts = having(traits, "value").groupBy(*choice).count()
-    typical = counts.groupBy(*habit).agg(
-        (F.sum(F.col("count") * F.log("count")) / F.sum("count")).alias("typical")
-    )
-    surprise = F.greatest(F.col("typical") - F.log("count"), F.lit(0.0)).alias("surprise")
-    rated = lookup_join(counts, typical, habit).select(*choice, surprise).where("surprise > 0")
-    return lookup_join(traits, rated, choice).select("transaction_id", "trait", "surprise")
+    habit, one = ["user_id", "trait"], total(F.lit(1))
+    traits = having(orders.unpivot([*_IN_ORDER, "user_id"], _HABITS, "trait", "value"), "value")
+    traits = with_preceding(traits, [*habit, "value"], chunk, _IN_ORDER, same=one)
+    # What this order adds to the sum of the log counts of all orders' values.
+    before, count = F.col("same"), F.col("same") + 1
+    added = count * F.log(count) - before * F.log(F.greatest(before, F.lit(1)))
+    traits = with_preceding(traits, habit, chunk, _IN_ORDER, orders=one, logs=total(added))
+    typical = (F.col("logs") + added) / (F.col("orders") + 1)
+    surprise = F.greatest(typical - F.log(count), F.lit(0.0)).alias("surprise")
+    return traits.select("transaction_id", "trait", surprise)

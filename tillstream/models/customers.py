@@ -16,6 +16,8 @@ _MEASURES = ("recency_days", "frequency", "monetary")
 # Distinct values are ranked in bands of this width: at most 100,000 amounts to a task.
 _BAND = 1_000
 
+_MOST_PASSES = 1_000
+
 
 def buyer_profiles(transactions: DataFrame) -> DataFrame:
     """Per buyer, the number and sum of completed purchases, and the days since the latest.
@@ -76,7 +78,9 @@ def customer_segments(transactions: DataFrame, segments: int = 5, seed: int = 1)
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=_MOST_PASSES, tol=0.005).fit(points)
+    if model.summary.numIter >= _MOST_PASSES:
+        raise ArithmeticError(f"The segments have not converged in {_MOST_PASSES} passes")
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

@@ -7,6 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_PASSES = 100
+
 
 def with_probability(
     rows: DataFrame, name: str, examples: DataFrame, features: Sequence[str], label: str
@@ -21,7 +23,13 @@ def with_probability(
         return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     learner = GeneralizedLinearRegression(
-        family="binomial", regParam=0.1 / count**0.5, tol=1e-3, predictionCol=name
+        family="binomial",
+        regParam=0.1 / count**0.5,
+        tol=1e-3,
+        maxIter=_MOST_PASSES,
+        predictionCol=name,
     )
     model = learner.fit(assembler.transform(examples).withColumn("label", F.col(label).cast("int")))
+    if model.summary.numIterations >= _MOST_PASSES:
+        raise ArithmeticError(f"The model of {label} has not converged in {_MOST_PASSES} passes")
     return model.transform(assembler.transform(rows)).drop("features")

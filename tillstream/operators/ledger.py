@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import money
 from tillstream.functions.aggregates import any_row, sum_if
-from tillstream.functions.times import HOUR, micros, utc_date
+from tillstream.functions.times import HOUR, MINUTE, micros, utc_date
 from tillstream.operators.facts import having, purchases, settled
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.ranking import top_k_per_group
-from tillstream.operators.sequences import timed, with_time
+from tillstream.operators.sequences import least, timed, with_preceding, with_time
+from tillstream.operators.skew import find_hot_keys
 from tillstream.session import materialize
 
 # The lowest and the highest tax rate that the shop charges.
@@ -204,44 +205,54 @@ def reversal_delays(transactions: DataFrame) -> DataFrame:
 
 
 def stuck_pending_orders(transactions: DataFrame, patience_hours: int = 24) -> DataFrame:
-    """The transactions that have been pending too long, as of the last delivery of any."""
-    now = transactions.agg(F.max("landed_at")).scalar()
+    """The transactions that have been pending too long, as of the last delivery of any.
+
+    The wait starts when the pending state first landed, however often it was delivered since.
+    """
+    now, is_pending = transactions.agg(F.max("landed_at")).scalar(), F.col("status") == "pending"
     waited = F.call_function(
-        "div", F.unix_micros(now) - F.unix_micros("landed_at"), F.lit(micros(HOUR))
+        "div", F.unix_micros(now) - F.unix_micros("pending_since"), F.lit(micros(HOUR))
     )
+    pending = transactions.where(is_pending).groupBy("transaction_id")
     return (
         current_versions(transaction_versions(transactions))
-        .where(F.col("status") == "pending")
-        .select("transaction_id", "user_id", "total", "landed_at", waited.alias("hours_pending"))
+        .where(is_pending)
+        .join(pending.agg(F.min("landed_at").alias("pending_since")), "transaction_id")
+        .select("transaction_id", "user_id", "total", "pending_since")
+        .withColumn("hours_pending", waited)
         .where(F.col("hours_pending") >= patience_hours)
     )
 
 
 def product_discounts(transactions: DataFrame) -> DataFrame:
-    """Per product, the units sold below its list price and the ``discount`` given on them.
+    """Per product and currency, the units sold below list price and the ``discount`` on them.
 
-    The list price is the one on most lines of completed purchases, the higher one in a tie. Lines
-    without a positive quantity and price are errors and not sales.
+    The list price at an instant is the highest price reached both up to then and from then on. So
+    a dip is a discount, and a lasting rise or cut is not. ``list_price`` is the latest one. Sales
+    are the lines of timed, completed purchases with a positive quantity and price.
     """
-    price, list_price = F.col("unit_price"), F.col("list_price")
-    by_price = materialize(
-        having(purchases(transactions, "completed"), "transaction_id")
-        .select("transaction_id", "products")
-        .distinct()
-        .select(F.inline("products"))
+    price, list_price, keys = F.col("unit_price"), F.col("in_force"), ["product_id", "currency"]
+    sales = materialize(
+        timed(purchases(transactions, "completed"), "transaction_id", "currency")
+        .groupBy("transaction_id", "currency", "products")
+        .agg(F.unix_micros(F.min("time")).alias("at"))
+        .select("currency", "at", F.inline("products"))
         .where(F.col("product_id").isNotNull() & (F.col("quantity") > 0) & (price > 0))
-        .groupBy("product_id", price)
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-    )
-    listed = by_price.groupBy("product_id").agg(
-        F.max_by(price, F.struct("lines", price)).alias("list_price")
+        .groupBy(*keys, "at", price)
+        .agg(F.sum("quantity").alias("units"))
     )
+    products = find_hot_keys(sales, *keys)
+    for name, at in {"earlier": F.col("at"), "later": -F.col("at")}.items():
+        minute = products.cut(F.floor(at / micros(MINUTE)))
+        sales = with_preceding(sales, keys, minute, [at, -price], **{name: least(-price)})
+    reached = [F.greatest(price, -F.col(name)) for name in ("earlier", "later")]
     return (
-        lookup_join(by_price, listed, ["product_id"])
-        .groupBy("product_id", list_price)
+        sales.withColumn("in_force", F.least(*reached))
+        .groupBy(keys)
         .agg(
+            F.max_by(list_price, "at").alias("list_price"),
             F.sum("units").alias("units"),
             sum_if(price < list_price, "units").alias("discounted_units"),
-            F.sum(F.col("units") * F.greatest(list_price - price, F.lit(0))).alias("discount"),
+            F.sum(F.col("units") * (list_price - price)).alias("discount"),
         )
     )

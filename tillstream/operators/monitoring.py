@@ -1,9 +1,12 @@
 """Checks on the flow itself: topics that fall silent, and batches that gold lacks."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_or_zero
+from tillstream.functions.times import batch_label, batch_time, micros
 from tillstream.operators.dimensions import dimension_members
 from tillstream.operators.envelopes import message_count, route_transactions, route_user_events
 from tillstream.operators.facts import fact_transactions, fact_user_events
@@ -17,25 +20,44 @@ from tillstream.schemas import (
 )
 
 
-def topic_volume_drops(envelopes: DataFrame, lookback: int = 5, low: float = 0.5) -> DataFrame:
+def topic_volume_drops(
+    envelopes: DataFrame,
+    lookback: int = 5,
+    low: float = 0.5,
+    cadence: timedelta = timedelta(minutes=3),
+    until: datetime | None = None,
+) -> DataFrame:
     """Each batch's messages per topic beside their ``usual`` number, the mean of earlier batches.
 
     A topic is ``silent`` without messages and ``low`` below the share ``low`` of the usual number,
-    as when a producer is down. The window runs over one row per batch, in the order of their names.
+    as when a producer is down. A batch is due every ``cadence``. One that is over half of that late
+    when the next lands, or at ``until``, is listed as ``missing`` and does not lower what is usual.
+    The windows run over one row per batch, in the order of their names.
     """
     topics = [
         F.col("transaction_messages").alias(TRANSACTION_TOPIC),
         F.col("user_messages").alias(USER_TOPIC),
     ]
-    earlier = Window.partitionBy("topic").orderBy("batch_id").rowsBetween(-lookback, -1)
-    messages = F.col("messages")
+    in_order, messages = Window.partitionBy("topic").orderBy("batch_id"), F.col("messages")
     state = F.when(messages == 0, "silent").when(messages < low * F.col("usual"), "low")
-    return (
+    landed = (
         message_count(envelopes)
         .unpivot("batch_id", topics, "topic", "messages")
-        .withColumn("usual", F.avg(messages).over(earlier))
+        .withColumn("usual", F.avg(messages).over(in_order.rowsBetween(-lookback, -1)))
         .withColumn("state", state.otherwise("ok"))
     )
+    at, step = F.unix_micros(batch_time(F.col("batch_id"))), F.lit(micros(cadence)).cast("long")
+    next_at = F.coalesce(F.lead(at).over(in_order), F.unix_micros(F.lit(until).cast("timestamp")))
+    missing = (
+        landed.withColumn("usual", F.avg(messages).over(in_order.rowsBetween(1 - lookback, 0)))
+        .where(at.isNotNull())
+        .withColumn("last_due", next_at - micros(cadence / 2))
+        .where(F.col("last_due") >= at + step)
+        .withColumn("due", F.explode(F.sequence(at + step, "last_due", step)))
+        .withColumn("batch_id", batch_label(F.timestamp_micros("due")))
+        .selectExpr("batch_id", "topic", "0 AS messages", "usual", "'missing' AS state")
+    )
+    return landed.unionByName(missing)
 
 
 def expected_gold_rows(envelopes: DataFrame) -> DataFrame:
@@ -57,6 +79,11 @@ def expected_gold_rows(envelopes: DataFrame) -> DataFrame:
     return members.groupBy("table_name", "batch_id").agg(count.alias("expected_rows"))
 
 
+def count_stored(rows: DataFrame) -> DataFrame:
+    """``(table_name, batch_id, stored_rows)`` from the table and the batch of each stored row."""
+    return rows.groupBy("table_name", "batch_id").agg(F.count("*").alias("stored_rows"))
+
+
 def completeness(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare ``expected_rows`` with ``stored_rows`` per table and batch, as a ``state``."""
     wanted, found = F.col("expected_rows"), F.col("stored_rows")

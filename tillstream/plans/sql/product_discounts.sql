@@ -1,16 +1,17 @@
-WITH orders AS (
-    SELECT DISTINCT transaction_id, products FROM transaction_events
-    WHERE transaction_type = 'purchase' AND status = 'completed' AND transaction_id IS NOT NULL
+WITH $stored_events, $timed_events,
+orders AS (
+    SELECT currency, products, min(t) AS t FROM timed_tx
+    WHERE transaction_type = 'purchase' AND status = 'completed'
+      AND transaction_id IS NOT NULL AND currency IS NOT NULL AND t IS NOT NULL
+    GROUP BY transaction_id, currency, products
 ),
 sold AS (
-    SELECT * FROM (SELECT unnest(products, recursive := true) FROM orders)
+    SELECT *, least(max(unit_price) OVER (PARTITION BY product_id, currency ORDER BY t),
+                    max(unit_price) OVER (PARTITION BY product_id, currency ORDER BY t DESC)) AS in_force
+    FROM (SELECT currency, t, unnest(products, recursive := true) FROM orders)
     WHERE product_id IS NOT NULL AND quantity > 0 AND unit_price > 0
-),
-list_prices AS (
-    SELECT product_id, unit_price AS list_price FROM sold GROUP BY product_id, unit_price
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY count(*) DESC, unit_price DESC) = 1
 )
-SELECT product_id, any_value(l.list_price)::DOUBLE AS list_price, sum(quantity)::BIGINT AS units,
-       coalesce(sum(quantity) FILTER (unit_price < l.list_price), 0)::BIGINT AS discounted_units,
-       sum(quantity * greatest(l.list_price - unit_price, 0))::DOUBLE AS discount
-FROM sold JOIN list_prices l USING (product_id) GROUP BY product_id
+SELECT product_id, currency, arg_max(in_force, t)::DOUBLE AS list_price, sum(quantity)::BIGINT AS units,
+       coalesce(sum(quantity) FILTER (unit_price < in_force), 0)::BIGINT AS discounted_units,
+       sum(quantity * (in_force - unit_price))::DOUBLE AS discount
+FROM sold GROUP BY product_id, currency
