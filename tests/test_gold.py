@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     array_file,
@@ -24,7 +25,7 @@ from tests.support import (
 from tillstream.jobs import compaction, drifting_batches
 from tillstream.jobs.adoption import adopt_gold
 from tillstream.jobs.refresh import refresh_dashboard
-from tillstream.jobs.transform import backfill, transform_latest_batch
+from tillstream.jobs.transform import backfill, check_gold, transform_latest_batch
 from tillstream.operators.facts import fact_transactions, fact_user_events
 from tillstream.operators.landing_files import audit
 from tillstream.sources import gold as storage
@@ -257,3 +258,74 @@ def test_drifting_batches_are_stored_with_only_their_own_columns(spark, tmp_path
         ("plain", None, None),
         ("versioned", None, "4.0"),
     ]
+
+
+def test_folders_with_hidden_names_are_read_and_such_files_are_an_error(
+    spark, tmp_path, landing, gold, stored
+):
+    for folder in ("c0", "_c1", "deep/.c2/_c3"):
+        land(landing, f"{folder}/b1.json", array_file(event()))
+    backfill(spark, str(landing), str(gold))
+    assert stored() == of_events("b1", u1=3)
+    with pytest.raises(ValueError, match="would skip"):
+        incremental_gold(spark, str(landing), str(gold), f"{tmp_path}/progress", "arrays")
+    land(landing, "c0/_b2.json", "[]")
+    with pytest.raises(ValueError, match="cannot read"):
+        backfill(spark, str(landing), str(gold))
+
+
+def test_the_files_of_the_ingest_job_are_audited_too(spark, tmp_path, landing):
+    data = deliver(tmp_path / "data", topic_messages=[message(1, order()), message(2, event())])
+    log = ParquetLog(f"{data}/topic_messages.parquet")
+    ingest_batch(spark, log, str(landing), f"{tmp_path}/progress", duration=None)
+    found = audit(LandingFolder(spark, str(landing)).files(), with_lines=True)
+    assert [row[2:] for row in rows(found)] == [("ok", 2, True)]
+
+
+def test_a_backfill_and_a_stream_never_double_each_other(spark, tmp_path, landing, gold, stored):
+    def stream():
+        incremental_gold(spark, str(landing), str(gold), f"{tmp_path}/progress", "arrays")
+
+    land(landing, "c1/b1.json", array_file(order()))
+    backfill(spark, str(landing), str(gold))
+    land(landing, "c1/b2.json", array_file(event()))
+    stream()
+    assert stored() == of_orders("b1", 1) | of_events("b2", u1=1)
+
+    land(landing, "c2/b2.json", array_file(event()))
+    backfill(spark, str(landing), str(gold), ["b2"])
+    land(landing, "c3/b2.json", array_file(event()))
+    stream()
+    assert stored() == of_orders("b1", 1) | of_events("b2", u1=3)
+
+
+def test_the_check_tells_missing_short_and_surplus_batches_apart(spark, landing, gold):
+    for batch in ("complete", "short", "surplus"):
+        land(landing, f"{batch}.json", array_file(event(), event()))
+    backfill(spark, str(landing), str(gold))
+    for batch, size in {"missing": 1, "short": 3, "surplus": 1}.items():
+        land(landing, f"{batch}.json", array_file(*[event()] * size))
+    found = check_gold(spark, str(landing), str(gold)).where("table_name = 'fact_user_events'")
+    assert [row[1:] for row in rows(found)] == [
+        ("complete", 2, 2, "complete"),
+        ("missing", 1, 0, "missing"),
+        ("short", 3, 2, "short"),
+        ("surplus", 1, 2, "surplus"),
+    ]
+
+
+def test_the_dashboard_reads_floating_point_batches_in_place(spark, landing, gold):
+    def total_sales():
+        return refresh_dashboard(spark, str(gold)).where("panel = 'total_sales'").first().value
+
+    totals = F.explode(F.lit([1.005, 19.99, float("nan"), float("inf"), 1e17]))
+    line = fact_transactions(orders(spark, order())).withColumn("unit_price", F.lit(0.1))
+    line.withColumn("total", totals).write.parquet(f"{gold}/fact_transactions/a/b0_transformed")
+    assert total_sales() == Decimal("21.00")
+
+    land(landing, "b1.json", array_file(order()))
+    backfill(spark, str(landing), str(gold))
+    before = files_in(gold)
+    assert total_sales() == Decimal("32.00")
+    assert storage.read_gold_transactions(spark, str(gold)).count() == 6
+    assert files_in(gold) == before

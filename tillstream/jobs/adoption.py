@@ -1,13 +1,10 @@
 """Take over gold tables that were written with money as floating-point numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
+from pyspark.sql import SparkSession
 
 from tillstream.schemas import FACTS
 from tillstream.sources import folders
-from tillstream.sources.gold import write_gold
-from tillstream.sources.parquet import read_tree
+from tillstream.sources.gold import read_gold, write_gold
 
 
 def adopt_gold(spark: SparkSession, source: str, gold: str) -> list[str]:
@@ -16,24 +13,10 @@ def adopt_gold(spark: SparkSession, source: str, gold: str) -> list[str]:
     Money is rounded to cents and the dimensions are built anew. The source is only read, and
     adopting a batch again replaces it.
     """
-    tables = {fact: f"{source}/{fact}" for fact in FACTS}
-    facts = {
-        fact: _read_floating(spark, folder, FACTS[fact])
-        for fact, folder in tables.items()
-        if folders.exists(spark, folder)
-    }
+    present = [fact for fact in FACTS if folders.exists(spark, f"{source}/{fact}")]
+    facts = {fact: read_gold(spark, source, fact) for fact in present}
     if not facts:
         raise FileNotFoundError(f"{source} holds no fact table")
     if folders.qualified(spark, source) == folders.qualified(spark, gold):
         raise ValueError("Adopting a folder into itself would double its rows")
     return sorted(set().union(*write_gold(facts, gold).values()))
-
-
-def _read_floating(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    stored = [
-        StructField(field.name, DoubleType()) if isinstance(field.dataType, DecimalType) else field
-        for field in schema
-    ]
-    batch_id = F.regexp_extract("_metadata.file_path", r"([^/]+?)(?:_transformed)?/[^/]+$", 1)
-    exact = [F.col(field.name).cast(field.dataType) for field in schema]
-    return read_tree(spark, StructType(stored), folder).select(*exact, batch_id.alias("batch_id"))

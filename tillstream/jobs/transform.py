@@ -1,6 +1,6 @@
 """From the landing zone to gold, a whole batch at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,9 @@ from tillstream.sources.landing import Landing, open_landing
 # A backfill loads this many batches in one pass: a day's worth at one batch every three minutes.
 BATCHES_PER_PASS = 480
 
+# Gives all landed envelopes of the batches named.
+BatchReader = Callable[[Sequence[str]], DataFrame]
+
 
 def load_envelopes(
     envelopes: DataFrame, gold: str, piece: int | None = None
@@ -41,6 +44,14 @@ def load_envelopes(
         return write_gold(rows, gold, piece)
 
 
+def reload_batches(read: BatchReader, gold: str, batches: Sequence[str]) -> None:
+    """Replace all that gold holds of some batches by what their envelopes give now."""
+    envelopes = read(batches)
+    written = load_envelopes(envelopes, gold)
+    for table in TABLES:
+        retire_batches(envelopes.sparkSession, gold, table, set(batches) - written[table])
+
+
 def transform_latest_batch(
     spark: SparkSession, landing: str, gold: str, archived: bool = False
 ) -> str | None:
@@ -52,7 +63,7 @@ def transform_latest_batch(
     newest = newest_file(source.batches()).first()
     if newest is None:
         return None
-    _reload(spark, source, gold, [newest.batch_id])
+    reload_batches(source.envelopes, gold, [newest.batch_id])
     return newest.batch_id
 
 
@@ -74,7 +85,7 @@ def backfill(
     if unknown := [batch for batch in wanted if batch not in landed]:
         raise ValueError(f"{landing} holds no batch named {', '.join(unknown)}")
     for first in range(0, len(wanted), BATCHES_PER_PASS):
-        _reload(spark, source, gold, wanted[first : first + BATCHES_PER_PASS])
+        reload_batches(source.envelopes, gold, wanted[first : first + BATCHES_PER_PASS])
     return wanted
 
 
@@ -90,9 +101,3 @@ def check_gold(spark: SparkSession, landing: str, gold: str, archived: bool = Fa
 def _trimmed(record: str, fields: Sequence[str]) -> str:
     kept = ", ".join(f"{record}.{name}" for name in fields)
     return f"struct({kept}) AS {record}"
-
-
-def _reload(spark: SparkSession, source: Landing, gold: str, batches: Sequence[str]) -> None:
-    written = load_envelopes(source.envelopes(batches), gold)
-    for table in TABLES:
-        retire_batches(spark, gold, table, set(batches) - written[table])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import envelopes, landing_files, monitoring, quality
-from tillstream.operators.schema_profile import schema_profile
+from tillstream.operators.schema_profile import inferred_columns, schema_profile
+from tillstream.operators.sets import union_batches
 from tillstream.plans.catalog import report, transactions, user_events
-from tillstream.schemas import PAYLOADS
+from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, PAYLOADS
 from tillstream.sources.tables import read_payloads, read_table
 
 
@@ -27,6 +28,29 @@ def landing_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_profile(read_payloads(spark, data_dir, "landing_envelopes"))
 
 
+@report
+def read_landing_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and content of every column of each landing batch, read without a schema."""
+    return inferred_columns(landing_files.unpack(read_payloads(spark, data_dir, "landing_files")))
+
+
+@report
+def gold_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batches of the archive an earlier loader missed, cut short or doubled in gold."""
+    landed = landing_files.unpack(read_payloads(spark, data_dir, "archive_files"))
+    names = {
+        "gold_transactions": f"'{FACT_TRANSACTIONS}'",
+        "gold_user_events": f"'{FACT_USER_EVENTS}'",
+        "gold_dimensions": "table_name",
+    }
+    stored = union_batches(
+        read_table(spark, data_dir, table).selectExpr(f"{name} AS table_name", "batch_id")
+        for table, name in names.items()
+    )
+    expected = monitoring.expected_gold_rows(landed)
+    return monitoring.completeness(expected, monitoring.count_stored(stored))
+
+
 @report
 def message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that each batch landed, in all and per topic."""

@@ -2,7 +2,7 @@
 
 A batch that is loaded whole lies in ``<gold>/<table>/batch=<id>/``. A batch that is streamed has a
 ``piece=<n>/`` folder in there for each micro-batch that brought a part of it. Readers take every
-Parquet file at any depth, whatever its folders are called.
+Parquet file at any depth, whatever its folders are called and however it holds its money.
 """
 
 from collections.abc import Collection, Mapping
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstream.operators.dimensions import dimension_members
+from tillstream.operators.monitoring import count_stored
 from tillstream.operators.sets import union_batches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS
 from tillstream.session import measure, run_together
 from tillstream.sources import folders
+from tillstream.sources.floating_money import read_with_exact_money
 from tillstream.sources.parquet import read_tree, replace_partitions, retire, without_retired
 
 _BATCH_ID = StructField("batch_id", StringType())
@@ -30,10 +32,17 @@ _SCHEMAS = {fact: StructType([*schema, _BATCH_ID]) for fact, schema in FACTS.ite
 TABLES = tuple(_SCHEMAS)
 
 
+class LoadedWhole(ValueError):
+    """A stream has met ``batches`` that were loaded whole, and may already hold its rows."""
+
+    def __init__(self, batches: list[str]) -> None:
+        super().__init__(f"A piece could double rows of batches loaded whole: {', '.join(batches)}")
+        self.batches = batches
+
+
 def read_gold(spark: SparkSession, gold: str, table: str) -> DataFrame:
     """A gold table with its ``batch_id``. A missing table is empty."""
-    folder = f"{gold}/{table}"
-    return without_retired(read_tree(spark, _SCHEMAS[table], folder), folder)
+    return read_with_exact_money(spark, _SCHEMAS[table], f"{gold}/{table}")
 
 
 def read_gold_transactions(spark: SparkSession, gold: str) -> DataFrame:
@@ -62,6 +71,7 @@ def write_gold(
 
     The facts are read twice, so their input should be cached. A fact without rows writes nothing.
     Writing the same rows again gives the same tables, so a replay repairs an interrupted write.
+    A piece of a batch that was loaded whole raises :class:`LoadedWhole` before anything is written.
     """
     members = union_batches(
         dimension_members(rows, DIMENSIONS[fact], "batch_id") for fact, rows in facts.items()
@@ -73,6 +83,8 @@ def write_gold(
     batches: dict[str, set[str]] = {table: set() for table in TABLES}
     for table, batch in found["folders"]:
         batches[table].add(batch)
+    if piece is not None:
+        _refuse_whole_batches(members.sparkSession, gold, set().union(*batches.values()))
 
     writes = []
     for fact, rows in facts.items():
@@ -104,7 +116,7 @@ def stored_rows(spark: SparkSession, gold: str) -> DataFrame:
         read_gold(spark, gold, table).selectExpr(f"'{table}' AS table_name", "batch_id")
         for table in TABLES
     )
-    return rows.groupBy("table_name", "batch_id").agg(F.count("*").alias("stored_rows"))
+    return count_stored(rows)
 
 
 def gold_inventory(spark: SparkSession, gold: str) -> DataFrame:
@@ -129,6 +141,15 @@ def gold_inventory(spark: SparkSession, gold: str) -> DataFrame:
     )
 
 
+def _refuse_whole_batches(spark: SparkSession, gold: str, batches: Collection[str]) -> None:
+    def is_whole(batch: str) -> bool:
+        name = folders.escape_pattern(folders.partition_folder("", "batch", batch))
+        return folders.matches_any(spark, f"{gold}/*{name}/*.parquet")
+
+    if whole := sorted(filter(is_whole, batches)):
+        raise LoadedWhole(whole)
+
+
 def _write_dimension(
     members: DataFrame, gold: str, table: str, batches: Collection[str], piece: int | None
 ) -> None:

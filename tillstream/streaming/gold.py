@@ -1,39 +1,63 @@
 """From the landing zone to gold, as envelopes land."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.jobs.transform import load_envelopes
+from tillstream.jobs.transform import BatchReader, load_envelopes, reload_batches
+from tillstream.schemas import ENVELOPE
 from tillstream.sources import folders
-from tillstream.sources.gold import holds_pieces
-from tillstream.sources.landing import stream_landing
+from tillstream.sources.gold import LoadedWhole, holds_pieces
+from tillstream.sources.landing import LandingFolder, stream_landing
 from tillstream.streaming.job import start
 
 
 def start_incremental_gold(
-    envelopes: DataFrame, gold: str, progress: str, interval: str | None = None
+    envelopes: DataFrame,
+    gold: str,
+    progress: str,
+    interval: str | None = None,
+    read_batches: BatchReader | None = None,
 ) -> StreamingQuery:
     """Keep the eight gold tables current with a stream of ``(batch_id, topic, data)``.
 
     Each micro-batch writes its own piece of the batches that it touches, and adds to a dimension
     only the values that earlier pieces of the batch lack. A replay writes the same piece again,
     which completes a batch that stopped between two tables.
+
+    A batch that a backfill has loaded may hold a micro-batch's rows already. It is loaded whole
+    again with ``read_batches``; without that, the stream fails before it writes.
     """
     spark = envelopes.sparkSession
     if not folders.exists(spark, f"{progress}/offsets") and holds_pieces(spark, gold):
         raise ValueError(f"{gold} was filled from another progress folder; rows would be doubled")
-    return start(envelopes.writeStream.foreachBatch(partial(_load, gold)), progress, interval)
+    writer = envelopes.writeStream.foreachBatch(partial(_load, gold, read_batches))
+    return start(writer, progress, interval)
 
 
 def incremental_gold(
     spark: SparkSession, landing: str, gold: str, progress: str, layout: str = "lines"
 ) -> None:
     """Load the envelopes that landed since the last run. Without any, nothing changes."""
+
+    def read_batches(batches: Sequence[str]) -> DataFrame:
+        if layout == "parquet":
+            table = spark.read.schema(ENVELOPE).parquet(landing)
+            return table.where(F.col("batch_id").isin(batches))
+        return LandingFolder(spark, landing).envelopes(batches)
+
     envelopes = stream_landing(spark, landing, layout)
-    start_incremental_gold(envelopes, gold, progress).awaitTermination()
+    start_incremental_gold(envelopes, gold, progress, None, read_batches).awaitTermination()
 
 
-def _load(gold: str, envelopes: DataFrame, epoch: int) -> None:
-    load_envelopes(envelopes, gold, piece=epoch)
+def _load(gold: str, read_batches: BatchReader | None, envelopes: DataFrame, epoch: int) -> None:
+    try:
+        load_envelopes(envelopes, gold, piece=epoch)
+    except LoadedWhole as whole:
+        if read_batches is None:
+            raise
+        reload_batches(read_batches, gold, whole.batches)
+        load_envelopes(envelopes.where(~F.col("batch_id").isin(whole.batches)), gold, piece=epoch)
