@@ -2,23 +2,30 @@
 
 import random
 import shutil
+from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_same, deliver, events, orders, rows, run_sql
 from tillstream.jobs import merges
 from tillstream.plans.sql import statements
-from tillstream.sources import layered_table
-from tillstream.sources.layered_table import LayeredTable, keep_greatest
+from tillstream.session import settings
+from tillstream.sources.bucketed_table import (
+    BUCKETS_SETTING,
+    BucketedTable,
+    keep_greatest,
+    obsolete_paths,
+)
 
 
 def stock(spark, path):
     newest = keep_greatest(["key"], "step")
     schema = "key bigint, step int, units int"
-    return LayeredTable(spark, str(path), schema, newest, live=F.col("units") > 0)
+    live = F.col("units") > 0
+    return BucketedTable(spark, str(path), schema, newest, bucket_by=["key"], live=live)
 
 
 def changes(spark, keys: range, step: int, units: int):
@@ -26,35 +33,35 @@ def changes(spark, keys: range, step: int, units: int):
     return ids.withColumns({"step": F.lit(step), "units": F.lit(units)})
 
 
-def test_many_commits_read_like_a_dictionary_from_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layered_table, "SMALL_BYTES", 0)
+def test_many_commits_read_like_a_dictionary_while_old_ones_expire(spark, tmp_path):
     table, expected, choices = stock(spark, tmp_path), {}, random.Random(1)
     for step in range(20):
         first, units = choices.randrange(8), choices.randrange(3)
         table.commit(changes(spark, range(first, first + 3), step, units))
         expected |= dict.fromkeys(range(first, first + 3), units)
         assert dict(rows(table.read().drop("step"))) == {k: v for k, v in expected.items() if v}
-        for folder in layered_table.obsolete_folders(spark, str(tmp_path)):
-            shutil.rmtree(folder)
-        assert len(list(tmp_path.iterdir())) <= 7
+        for path in map(Path, obsolete_paths(spark, str(tmp_path))):
+            shutil.rmtree(path) if path.is_dir() else path.unlink()
+        assert len(list(tmp_path.glob("manifest-*"))) <= 2
 
 
-def test_a_small_change_does_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layered_table, "SMALL_BYTES", 10_000)
-    table = stock(spark, tmp_path)
-    table.commit(changes(spark, range(100_000), 0, 1))
-    for step in (1, 2, 3):
-        table.commit(changes(spark, range(step), step, 0))
-    written = [spark.read.parquet(str(folder)).count() for folder in sorted(tmp_path.iterdir())]
-    assert written == [100_000, 1, 2, 3]
-    assert table.read().count() == 100_000 - 3
-
-
-def test_a_small_table_is_one_plain_folder_without_removed_keys(spark, tmp_path):
-    table = stock(spark, tmp_path)
-    table.commit(changes(spark, range(3), 0, 5))
-    table.commit(changes(spark, range(2), 1, 0))
-    assert rows(spark.read.parquet(str(max(tmp_path.iterdir())))) == [(2, 0, 5)]
+def test_a_large_table_stores_one_row_per_key_and_rewrites_only_touched_buckets(spark, tmp_path):
+    newest = keep_greatest(["key"], "step")
+    schema = "key bigint, step int, units int, padding string"
+    live = F.col("units") > 0
+    table = BucketedTable(spark, str(tmp_path), schema, newest, bucket_by=["key"], live=live)
+    with settings(spark, {BUCKETS_SETTING: "16"}):
+        padding = F.sha2(F.col("key").cast("string"), 512)
+        table.commit(changes(spark, range(200_000), 0, 1).withColumn("padding", padding))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) > 16 << 20
+
+    before = set(table.current_folders())
+    table.commit(changes(spark, range(1), 1, 0).union(changes(spark, range(1, 2), 1, 7)))
+    assert len(before) == 16
+    assert len(before - set(table.current_folders())) <= 2
+    stored = spark.read.parquet(*table.current_folders())
+    assert stored.count() == 200_000 - 1
+    assert rows(stored.where("key < 3").drop("padding")) == [(1, 1, 7), (2, 0, 1)]
 
 
 def test_a_failed_commit_leaves_the_previous_version(spark, tmp_path):
@@ -68,7 +75,7 @@ def test_a_failed_commit_leaves_the_previous_version(spark, tmp_path):
 
 
 def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
-    log = LayeredTable(spark, str(tmp_path), "id bigint")
+    log = BucketedTable(spark, str(tmp_path), "id bigint")
     for version in (0, 1, 1):
         log.commit(spark.range(1), version)
     assert rows(log.read()) == [(0,), (0,)]
@@ -76,13 +83,11 @@ def test_a_replayed_version_is_not_added_twice(spark, tmp_path):
         log.commit(spark.range(1), 0)
 
 
-def test_a_missing_layer_is_an_error_and_not_a_smaller_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layered_table, "SMALL_BYTES", 0)
+def test_a_missing_part_is_an_error_and_not_a_smaller_table(spark, tmp_path):
     table = stock(spark, tmp_path)
-    for step in range(2):
-        table.commit(changes(spark, range(step, step + 1), step, 1))
-    shutil.rmtree(min(tmp_path.iterdir()))
-    with pytest.raises(FileNotFoundError):
+    table.commit(changes(spark, range(20), 0, 1))
+    shutil.rmtree(table.current_folders()[0])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         table.read()
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import deliver, event, message, order, rows
+from tests.support import deliver, event, item, message, order, rows
 from tillstream.cli import build_parser, main
 from tillstream.jobs import merges
 from tillstream.streaming.catalog import JOBS
@@ -47,8 +47,8 @@ def test_every_streaming_job_can_follow_the_log(spark, tmp_path, run, job):
 
 
 def test_a_bad_message_is_quarantined_and_replayed(tmp_path, run):
-    # The unreadable total is made up for this test.
-    data = deliver(tmp_path, topic_messages=[message(1, order() | {"total": "n/a"})])
+    # The quoted quantity is made up for this test.
+    data = deliver(tmp_path, topic_messages=[message(1, order(products=[item(quantity="2")]))])
     log = f"--log {data}/topic_messages.parquet"
     run(f"quarantine {log} --target {tmp_path}/bad --progress {tmp_path}/progress")
     assert run(f"replay {log} --quarantine {tmp_path}/bad") == "Replayed 1 messages\n"
@@ -58,9 +58,9 @@ def test_loads_are_merged_and_old_versions_listed(spark, tmp_path, run):
     data = deliver(tmp_path / "data", transaction_events=[order()], user_events=[event()])
     for _ in range(3):
         run(f"merge --data {data} --target {tmp_path}")
-    first_versions = sorted(map(str, tmp_path.glob("*/versions-00000000-00000000-*")))
+    first_versions = sorted(map(str, tmp_path.glob("*/[dm]*-0000000000-*")))
     assert run(f"obsolete --target {tmp_path}").split() == first_versions
-    assert len(first_versions) == 7
+    assert len(first_versions) == 2 * 7
     assert merges.read_dimensions(spark, str(tmp_path)).count() == 6
     assert merges.status_table(spark, f"{tmp_path}/transaction_status").read().count() == 1
 

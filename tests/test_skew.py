@@ -17,6 +17,7 @@ EXACT = (
     "duplicate_deliveries",
     "events_by_type",
     "page_transitions",
+    "product_discounts",
     "product_name_history",
     "products_bought_together",
     "purchase_attribution",
@@ -24,6 +25,7 @@ EXACT = (
     "session_summary",
     "stream_cart_contents",
     "stream_cart_to_purchase",
+    "stream_failed_payment_alerts",
 )
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer however rows are ordered, cut up and replayed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import (
@@ -15,19 +16,24 @@ from tests.support import (
     run_sql,
     wire,
 )
+from tillstream.operators.dashboard import SALES_PANELS, rank, tally
 from tillstream.plans import REPORTS, streams
+from tillstream.plans.catalog import clean_lines
 from tillstream.plans.sql import statements
-from tillstream.sources import layered_table
+from tillstream.session import settings
+from tillstream.sources.bucketed_table import BUCKETS_SETTING, BucketedTable
+from tillstream.sources.tables import stream_table
+from tillstream.streaming.alerts import FailedPaymentAlerts
+from tillstream.streaming.panels import LivePanels
 
 STREAMED = [name for name, report in REPORTS.items() if report.__module__ == streams.__name__]
+WITH_HISTORY = [name for name in STREAMED if name.startswith("stream_") and "sales" not in name]
 
 
 @pytest.fixture
 def resume(spark, tmp_path, monkeypatch):
     """Delivers more rows and runs a report's job again, in the folder of its earlier runs."""
     monkeypatch.setattr(streams, "scratch_folder", lambda *_: f"{tmp_path}/job")
-    # Makes these small tables keep several layers, as large ones do.
-    monkeypatch.setattr(layered_table, "SMALL_BYTES", 0)
     return lambda report, **tables: report(spark, deliver(tmp_path / "data", **tables))
 
 
@@ -98,3 +104,64 @@ def test_a_refund_lets_an_unchanged_product_back_into_the_top_ten(resume):
 
     assert "Name of p1" not in best(order(products=[item(f"p{n}", n) for n in range(1, 12)]))
     assert "Name of p1" in best(order(transaction_type="refund", products=[item("p11", 11)]))
+
+
+def test_panels_emit_only_changed_sums_and_refill_a_shortlist_that_runs_out(spark, tmp_path):
+    job = LivePanels(spark, f"{tmp_path}/job", "transaction_events", SALES_PANELS, reserve=1)
+
+    def emitted(kind, products):
+        lines = [item(f"p{n}", n) for n in products]
+        data = deliver(tmp_path, transaction_events=[order(transaction_type=kind, products=lines)])
+        query = job.start(stream_table(spark, data, "transaction_events"))
+        query.awaitTermination()
+        expected = rank(tally(clean_lines(spark, data), SALES_PANELS), SALES_PANELS)
+        assert rows(job.read()) == rows(expected)
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert emitted("purchase", range(1, 41)) == 3 + 2 * 40
+    assert emitted("refund", [40]) == 3 + 2
+    assert emitted("refund", range(33, 39)) == 3 + 2 * 6
+
+
+@pytest.mark.parametrize("name", WITH_HISTORY)
+def test_a_micro_batch_opens_no_more_files_after_ten_times_the_history(
+    spark, tmp_path, monkeypatch, name
+):
+    def arrivals(days, users):
+        stamps = [(f"{user}-{day}", user, wire(days=day)) for day in days for user in users]
+        added = {"event_type": "add_to_cart", "product_id": "p1", "quantity": "1"}
+        return {
+            "user_events": [event(key, user, timestamp=at, **added) for key, user, at in stamps],
+            "transaction_events": [
+                order(f"{key}-{attempt}", user, timestamp=at, status="failed")
+                for key, user, at in stamps
+                for attempt in range(3)
+            ],
+        }
+
+    def files_opened(days):
+        folder, opened, scan = tmp_path / str(days), set(), BucketedTable._scan
+
+        def recording_scan(table, paths):
+            if spark.streams.active:
+                opened.update(scan(table, paths).inputFiles())
+            return scan(table, paths)
+
+        with monkeypatch.context() as patch, settings(spark, {BUCKETS_SETTING: "2"}):
+            patch.setattr(streams, "scratch_folder", lambda *_: f"{folder}/job")
+            REPORTS[name](spark, deliver(folder, **arrivals(range(-days, 0), ["u1", "u2", "u3"])))
+            patch.setattr(BucketedTable, "_scan", recording_scan)
+            REPORTS[name](spark, deliver(folder, **arrivals([0, -1.999], ["u1"])))
+        return len(opened)
+
+    assert 0 < files_opened(20) <= files_opened(2)
+
+
+def test_a_burst_of_failures_is_counted_in_one_pass_with_both_ends_included(spark, tmp_path):
+    job = FailedPaymentAlerts(spark, str(tmp_path))
+    burst = spark.range(200_002).selectExpr(
+        "'u1' AS user_id", "string(id) AS transaction_id", "timestamp_millis(3 * id) AS time"
+    )
+    job.absorb(burst, 0)
+    in_ten_minutes = F.least(F.unix_millis("failed_at") / 3, F.lit(200_000)) + 1
+    assert job.read().where(F.col("failures") == in_ten_minutes).count() == 200_000

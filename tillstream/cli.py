@@ -14,7 +14,7 @@ from tillstream.schemas import PAYLOADS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import build_session
 from tillstream.sources.folders import child_names
 from tillstream.sources.landing import LAYOUTS, open_landing
-from tillstream.sources.layered_table import obsolete_folders
+from tillstream.sources.bucketed_table import obsolete_paths
 from tillstream.sources.parquet import stream_parquet
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import KafkaLog, MessageLog, ParquetLog
@@ -205,8 +205,9 @@ def _compact(spark: SparkSession, args: Namespace) -> str:
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the array files of a landing folder with their health."""
-    return landing_files.audit(open_landing(spark, args.landing, args.archived).files())
+    """List the files of a landing folder with their health."""
+    files = open_landing(spark, args.landing, args.archived).files()
+    return landing_files.audit(files, with_lines=not args.archived)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> str:
@@ -242,7 +243,7 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 def _obsolete(spark: SparkSession, args: Namespace) -> str:
     """List the table versions in a job's folder that may be expired. Nothing is removed."""
     tables = [args.target, *(f"{args.target}/{name}" for name in child_names(spark, args.target))]
-    return "\n".join(folder for table in tables for folder in obsolete_folders(spark, table))
+    return "\n".join(path for table in tables for path in obsolete_paths(spark, table))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> str:

@@ -16,14 +16,14 @@ from tillstream.operators.sets import union_batches
 from tillstream.operators.sketches import daily_user_sketches, merge_user_sketches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS
 from tillstream.session import materialize, run_together
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.sources.bucketed_table import BucketedTable
 
 
-def dimension_tables(spark: SparkSession, folder: str) -> dict[str, LayeredTable]:
+def dimension_tables(spark: SparkSession, folder: str) -> dict[str, BucketedTable]:
     """The six all-history dimensions, which hold each member once with its life span."""
     schema = "member string, first_landed_at timestamp, last_landed_at timestamp"
     return {
-        name: LayeredTable(spark, f"{folder}/{name}", schema, widest_spans)
+        name: BucketedTable(spark, f"{folder}/{name}", schema, widest_spans, bucket_by=["member"])
         for tables in DIMENSIONS.values()
         for name in tables
     }
@@ -52,11 +52,11 @@ def read_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def status_table(spark: SparkSession, path: str) -> LayeredTable:
+def status_table(spark: SparkSession, path: str) -> BucketedTable:
     """The current version of each transaction."""
     schema = """transaction_id string, status string, user_id string, total decimal(18, 2),
         event_time timestamp, landed_at timestamp"""
-    return LayeredTable(spark, path, schema, current_versions)
+    return BucketedTable(spark, path, schema, current_versions, bucket_by=["transaction_id"])
 
 
 def upsert_transaction_status(transactions: DataFrame, path: str) -> None:
@@ -65,9 +65,10 @@ def upsert_transaction_status(transactions: DataFrame, path: str) -> None:
     status_table(transactions.sparkSession, path).commit(winners)
 
 
-def user_sketch_table(spark: SparkSession, path: str) -> LayeredTable:
+def user_sketch_table(spark: SparkSession, path: str) -> BucketedTable:
     """One summary of bounded size per day: its number of events and a sketch of its users."""
-    return LayeredTable(spark, path, "day date, events bigint, sketch binary", merge_user_sketches)
+    schema = "day date, events bigint, sketch binary"
+    return BucketedTable(spark, path, schema, merge_user_sketches)
 
 
 def add_user_sketches(events: DataFrame, path: str, load: int | None = None) -> None:

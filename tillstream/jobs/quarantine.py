@@ -7,23 +7,23 @@ from tillstream.operators.quality import rejected_messages
 from tillstream.operators.repairs import repaired_messages
 from tillstream.schemas import MESSAGE
 from tillstream.session import measure
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.sources.bucketed_table import BucketedTable
 from tillstream.sources.topics import MessageLog, read_topics, send
 from tillstream.streaming.job import start
 
 _POSITION = ["topic", "partition_id", "log_offset"]
 
 
-def quarantine_table(spark: SparkSession, path: str) -> LayeredTable:
+def quarantine_table(spark: SparkSession, path: str) -> BucketedTable:
     """The rejected messages with their original bytes and the ``reason``."""
-    return LayeredTable(spark, path, f"{MESSAGE.toDDL()}, reason string")
+    return BucketedTable(spark, path, f"{MESSAGE.toDDL()}, reason string")
 
 
-def replay_table(spark: SparkSession, path: str) -> LayeredTable:
+def replay_table(spark: SparkSession, path: str) -> BucketedTable:
     """The messages of a quarantine that were sent again, with the topic and value they got."""
     schema = """topic string, partition_id bigint, log_offset bigint, reason string,
         new_topic string, new_value binary"""
-    return LayeredTable(spark, f"{path}/replayed", schema)
+    return BucketedTable(spark, f"{path}/replayed", schema)
 
 
 def quarantine_messages(messages: DataFrame, path: str) -> None:

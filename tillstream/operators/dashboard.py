@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.captions import format_kpi
@@ -84,22 +84,26 @@ def tally(fact: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     )
 
 
-def rank(tallies: DataFrame, panels: Sequence[Panel]) -> DataFrame:
-    """``(panel, position, label, value)`` from tallies. Ties go to the smaller label."""
+def panel_entries(tallies: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """``(panel, size, ascending, label, value)``: each sum, once for every panel that ranks it."""
     readers = defaultdict(list)
     for panel in panels:
         readers[panel.tally].append(vars(panel))
     layout = "array<struct<name string, size int, ascending boolean>>"
-    return (
-        top_k_per_group(
-            tallies.select("*", F.inline(look_up(F.col("tally"), readers, layout))),
-            ["name"],
-            [F.expr("if(ascending, value, -value)"), F.col("label")],
-            max(panel.size for panel in panels),
-        )
-        .where("position <= size")
-        .selectExpr("name AS panel", "position", "label", "value")
-    )
+    entries = tallies.select(F.inline(look_up(F.col("tally"), readers, layout)), "label", "value")
+    return entries.withColumnRenamed("name", "panel")
+
+
+def panel_order() -> list[Column]:
+    """The order of a panel's entries. Ties go to the smaller label."""
+    return [F.expr("if(ascending, value, -value)"), F.col("label")]
+
+
+def rank(tallies: DataFrame, panels: Sequence[Panel]) -> DataFrame:
+    """``(panel, position, label, value)`` from tallies."""
+    most = max(panel.size for panel in panels)
+    leaders = top_k_per_group(panel_entries(tallies, panels), ["panel"], panel_order(), most)
+    return leaders.where("position <= size").select("panel", "position", "label", "value")
 
 
 def dashboard_panels(lines: DataFrame, events: DataFrame) -> DataFrame:

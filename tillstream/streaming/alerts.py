@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import micros, time_slot
+from tillstream.functions.times import DAY, micros, time_slot
 from tillstream.operators.facts import purchases
-from tillstream.operators.sequences import timed
+from tillstream.operators.sequences import timed, total, with_preceding
+from tillstream.operators.skew import find_hot_keys
 from tillstream.schemas import TRANSACTION_TOPIC
-from tillstream.sources.layered_table import LayeredTable, keep_greatest
+from tillstream.sources.bucketed_table import BucketedTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
 
@@ -37,10 +38,11 @@ class FailedPaymentAlerts(TableJob):
         schema = "user_id string, transaction_id string, time timestamp"
         self.failures = History(spark, f"{folder}/failures", schema, ["user_id"], span, reach=1)
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = "user_id string, failed_at timestamp, failures bigint"
         highest = keep_greatest(["user_id", "failed_at"], "failures")
-        return LayeredTable(self.spark, path, schema, highest)
+        day = time_slot(F.col("failed_at"), DAY)
+        return BucketedTable(self.spark, path, schema, highest, bucket_by=["user_id"], period=day)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         failed = timed(purchases(transactions, "failed"), "user_id", "transaction_id")
@@ -51,17 +53,23 @@ class FailedPaymentAlerts(TableJob):
             self.table.commit(self._alerts(failures), epoch)
 
     def _alerts(self, failures: DataFrame) -> DataFrame:
-        """Each instant is copied into the next slot, so that slots can be counted independently."""
-        home = time_slot(F.col("failed_at"), self.span)
-        trailing = (
-            Window.partitionBy("user_id", "slot")
-            .orderBy(F.unix_micros("failed_at"))
-            .rangeBetween(-micros(self.span), 0)
+        """A failure adds one to a running sum, and takes it off just after ``span`` has passed.
+
+        So a burst costs no more than its rows, and that of a hot user is cut into seconds.
+        """
+        at, step = F.unix_micros("time"), F.col("step")
+        marks = F.stack(F.lit(2), at, F.lit(1), at + micros(self.span) + 1, F.lit(-1))
+        users = find_hot_keys(failures, "user_id")
+        instants = (
+            users.gather(failures)
+            .select("user_id", marks.alias("at", "step"))
+            .groupBy("user_id", "at")
+            .agg(F.sum(step).alias("change"), F.bool_or(step > 0).alias("has_failure"))
         )
+        second = users.cut(F.floor(F.col("at") / micros(timedelta(seconds=1))))
         return (
-            failures.groupBy("user_id", F.col("time").alias("failed_at"))
-            .count()
-            .withColumn("slot", F.explode(F.array(home, home + 1)))
-            .withColumn("failures", F.sum("count").over(trailing))
-            .where((F.col("slot") == home) & (F.col("failures") >= self.threshold))
+            with_preceding(instants, ["user_id"], second, ["at"], before=total(F.col("change")))
+            .withColumn("failures", F.col("before") + F.col("change"))
+            .where(F.col("has_failure") & (F.col("failures") >= self.threshold))
+            .withColumn("failed_at", F.timestamp_micros("at"))
         )

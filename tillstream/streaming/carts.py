@@ -10,7 +10,7 @@ from tillstream.operators.facts import listed_products, purchases
 from tillstream.operators.sequences import asof_join, timed
 from tillstream.operators.skew import find_hot_keys
 from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
-from tillstream.sources.layered_table import LayeredTable, keep_greatest
+from tillstream.sources.bucketed_table import BucketedTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
 
@@ -32,10 +32,13 @@ class CartOutcomes(TableJob):
         schema = "user_id string, product_id string, time timestamp, transaction_id string"
         self.signals = History(spark, f"{folder}/signals", schema, _ENTRY, patience, reach=1)
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = """user_id string, product_id string, added_at timestamp,
             transaction_id string, purchased_at timestamp"""
-        return LayeredTable(self.spark, path, schema, _earliest_purchase)
+        day = time_slot(F.col("added_at"), DAY)
+        return BucketedTable(
+            self.spark, path, schema, _earliest_purchase, bucket_by=_ENTRY, period=day
+        )
 
     def prepare(self, events: DataFrame, transactions: DataFrame) -> DataFrame:
         """Both streams as one, in which the rows without a transaction are the additions."""
@@ -81,15 +84,15 @@ class CartContents(TableJob):
         summary = """user_id string, product_id string, hour bigint,
             net bigint, lowest bigint, changed_at timestamp, changes bigint"""
         self.changes = History(spark, f"{folder}/changes", change, _ENTRY, HOUR, reach=0)
-        self.hours = LayeredTable(
-            spark, f"{folder}/hours", summary, keep_greatest([*_ENTRY, "hour"], "changes")
-        )
+        newest = keep_greatest([*_ENTRY, "hour"], "changes")
+        self.hours = BucketedTable(spark, f"{folder}/hours", summary, newest, bucket_by=_ENTRY)
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = """user_id string, product_id string,
             units bigint, changed_at timestamp, changes bigint"""
         newest = keep_greatest(_ENTRY, "changes")
-        return LayeredTable(self.spark, path, schema, newest, live=F.col("units") > 0)
+        live = F.col("units") > 0
+        return BucketedTable(self.spark, path, schema, newest, bucket_by=_ENTRY, live=live)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         is_change = F.col("event_type").isin("add_to_cart", "remove_from_cart")
@@ -100,7 +103,7 @@ class CartContents(TableJob):
         with self.changes.extended(batch, epoch) as changes:
             self.hours.commit(_hourly_runs(changes), epoch)
             touched = changes.select(_ENTRY).distinct()
-            carts = _chain(self.hours.lookup(touched) if epoch else self.hours.read(), _ENTRY)
+            carts = _chain(self.hours.read_parts(touched).join(touched, _ENTRY, "semi"), _ENTRY)
             units = F.col("net") - F.least("lowest", F.lit(0))
             self.table.commit(carts.withColumn("units", units), epoch)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY, parse_timestamp
+from tillstream.functions.times import MINUTE, parse_timestamp
 from tillstream.schemas import USER_EVENT, USER_TOPIC
 from tillstream.session import cached
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.sources.bucketed_table import BucketedTable
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
 
@@ -15,15 +15,15 @@ class DistinctUserEvents(TableJob):
     """Appends each event whose payload has not been seen before.
 
     The output is its own memory. A repeat carries the timestamp of the original, so it is looked
-    for only among the SHA-256 digests of that day. Unlike a streaming ``dropDuplicates``, this
+    for only among the SHA-256 digests of that minute. Unlike a streaming ``dropDuplicates``, this
     holds no state for all of history and collapses a flood of copies before it is shuffled.
     """
 
     topics = (USER_TOPIC,)
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = f"{USER_EVENT.toDDL()}, digest binary, time timestamp"
-        self.seen = History(self.spark, path, schema, ["digest"], DAY, reach=0)
+        self.seen = History(self.spark, path, schema, ["digest"], MINUTE, reach=0)
         return self.seen.table
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -7,17 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import slot_start, time_slot, utc_date
+from tillstream.functions.times import DAY, slot_start, time_slot
 from tillstream.operators.joins import lookup_join
-from tillstream.session import cached
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.session import cached, materialize
+from tillstream.sources.bucketed_table import BucketedTable
 
-# A micro-batch that touches more days than this reads the history without a filter on the day.
-_MOST_LISTED_DAYS = 1_000
+# A micro-batch that touches more slots than this reads its files without a filter on the slot.
+_MOST_LISTED_SLOTS = 1_000
 
 
 class History:
-    """Rows with some key columns and a ``time``, none of them null, ordered by day in their files.
+    """Rows with some key columns and a ``time``, none null, in folders by day and key bucket.
 
     Time is cut into slots of ``width``. The context of a row is the earlier rows of its key in its
     own slot and in ``reach`` slots to either side, so even a hot key brings back only a sliver.
@@ -32,10 +32,13 @@ class History:
         width: timedelta,
         reach: int,
     ) -> None:
-        self.table = LayeredTable(spark, path, f"{schema}, day date", sort_by="day")
         self._keys = keys
         self._width = width
         self._reach = reach
+        day = time_slot(slot_start(F.col("slot"), width), DAY)
+        self.table = BucketedTable(
+            spark, path, f"{schema}, slot bigint", bucket_by=keys, period=day, sort_by=["slot"]
+        )
 
     @contextmanager
     def extended(self, batch: DataFrame, epoch: int) -> Iterator[DataFrame]:
@@ -44,8 +47,9 @@ class History:
         Yields the rows of the batch and of its context, each once; ``is_new`` marks those stored.
         """
         if epoch == 0:
-            self.remember(batch.distinct(), epoch)
-            yield self.table.read().drop("day").withColumn("is_new", F.lit(True))
+            rows = materialize(batch.distinct())
+            self.remember(rows, epoch)
+            yield rows.withColumn("is_new", F.lit(True))
             return
         with cached(batch.distinct().withColumn("is_new", F.lit(True))) as arrived:
             known = self.context(arrived, epoch).withColumn("is_new", F.lit(False))
@@ -56,26 +60,21 @@ class History:
 
     def remember(self, rows: DataFrame, epoch: int) -> None:
         """Store the rows of a micro-batch."""
-        self.table.commit(rows.withColumn("day", self._day_of(self._slot())), epoch)
+        self.table.commit(rows.withColumn("slot", self._slot()), epoch)
 
     def context(self, rows: DataFrame, epoch: int) -> DataFrame:
         """The rows of earlier micro-batches that lie near these, which should be cached."""
         if epoch == 0:
-            return self.table.read(before=epoch).drop("day")
+            return self.table.read(before=epoch).drop("slot")
         slot = self._slot()
         near = F.explode(F.sequence(slot - self._reach, slot + self._reach)).alias("slot")
         wanted = rows.select(*self._keys, near)
 
-        days = wanted.select(self._day_of(F.col("slot"))).distinct()
-        listed = [day for (day,) in days.take(_MOST_LISTED_DAYS + 1)]
-        on_those_days = F.col("day").isin(listed) if len(listed) <= _MOST_LISTED_DAYS else None
-
-        stored = self.table.read(on_those_days, before=epoch).withColumn("slot", slot)
-        nearby = lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi")
-        return nearby.drop("slot", "day")
+        listed = [one for (one,) in wanted.select("slot").distinct().take(_MOST_LISTED_SLOTS + 1)]
+        stored = self.table.read_parts(wanted, before=epoch)
+        if len(listed) <= _MOST_LISTED_SLOTS:
+            stored = stored.where(F.col("slot").isin(listed))
+        return lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi").drop("slot")
 
     def _slot(self) -> Column:
         return time_slot(F.col("time"), self._width)
-
-    def _day_of(self, slot: Column) -> Column:
-        return utc_date(slot_start(slot, self._width))

@@ -2,7 +2,7 @@
 
 None of them uses a watermark, because events land up to days late and must still count. State that
 is one small row per key lives in Spark's state store. State that would be the event history itself
-lives in Parquet, where a micro-batch reads only the days and keys that it touches.
+lives in Parquet, where a micro-batch opens only the days and key buckets that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.sources.bucketed_table import BucketedTable
 from tillstream.sources.topics import MessageLog, read_records
 
 
@@ -35,10 +35,11 @@ class TableJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.progress = f"{folder}/progress"
         self.table = self.open_table(f"{folder}/table")
 
     @abstractmethod
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         """The table that holds the result."""
 
     @abstractmethod
@@ -56,7 +57,7 @@ class TableJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the streams at an interval, such as ``"1 minute"``, or until caught up."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return start(writer.foreachBatch(self.absorb), f"{self.folder}/progress", interval)
+        return start(writer.foreachBatch(self.absorb), self.progress, interval)
 
     def follow(self, log: MessageLog, interval: str | None = None) -> StreamingQuery:
         """Start on the valid records of this job's topics in a message log."""

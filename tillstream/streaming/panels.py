@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstream.operators.dashboard import Panel, rank, tally
+from tillstream.operators.dashboard import Panel, panel_entries, panel_order, tally
 from tillstream.operators.facts import fact_transactions, fact_user_events
+from tillstream.operators.ranking import top_k_per_group
 from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.session import materialize, measure
+from tillstream.sources.bucketed_table import BucketedTable
 from tillstream.streaming.job import TableJob
 
 _FACT_OF = {TRANSACTION_TOPIC: fact_transactions, USER_TOPIC: fact_user_events}
@@ -16,25 +19,73 @@ _FACT_OF = {TRANSACTION_TOPIC: fact_transactions, USER_TOPIC: fact_user_events}
 class LivePanels(TableJob):
     """Keeps ``(panel, position, label, value)`` for some panels of one topic's fact.
 
-    The state is one sum per group. All of them are ranked after each micro-batch, since a refund
-    can push a leader down and let in a group that has not changed.
+    Spark's state holds one sum per group, and a micro-batch emits only the sums that it changed.
+    These are ranked with a stored shortlist: each panel's leaders and ``reserve`` runners-up. The
+    list ends in a *rim*, a row that no unlisted group ranks ahead of. All sums are read again only
+    when so many listed groups have fallen behind the rim that a panel would run short.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, topic: str, panels: Sequence[Panel]
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: str,
+        panels: Sequence[Panel],
+        reserve: int = 1000,
     ) -> None:
         super().__init__(spark, folder)
         self.topics = (topic,)
         self.panels = panels
+        self.reserve = reserve
 
-    def open_table(self, path: str) -> LayeredTable:
-        schema = "panel string, position int, label string, value decimal(38, 2)"
-        return LayeredTable(self.spark, path, schema)
+    def open_table(self, path: str) -> BucketedTable:
+        schema = """panel string, position int, label string, value decimal(38, 2),
+            size int, ascending boolean, is_rim boolean"""
+        return BucketedTable(self.spark, path, schema)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return tally(_FACT_OF[self.topics[0]](records), self.panels)
 
     def absorb(self, batch: DataFrame, epoch: int) -> None:
-        self.table.replace(rank(batch, self.panels), epoch)
+        if epoch == 0:
+            self.table.replace(self._shortlist(self._entries(batch)), epoch)
+            return
+        changed = materialize(batch)
+        entries, stored = self._entries(changed), self.table.read(before=epoch).drop("position")
+        is_renewed = F.expr("old.panel = new.panel AND old.label <=> new.label AND NOT old.is_rim")
+        unchanged = stored.alias("old").join(entries.alias("new"), is_renewed, "left_anti")
+        shortlist, found = measure(
+            self._shortlist(entries.unionByName(unchanged)),
+            short=F.bool_or(F.expr("is_rim AND position <= size")),
+        )
+        if found["short"]:
+            shortlist = self._shortlist(self._entries(self._all_sums(changed, epoch)))
+        self.table.replace(shortlist, epoch)
+
+    def read(self) -> DataFrame:
+        leaders = self.table.read().where("position <= size")
+        return leaders.select("panel", "position", "label", "value")
+
+    def _entries(self, sums: DataFrame) -> DataFrame:
+        return panel_entries(sums, self.panels).withColumn("is_rim", F.lit(False))
+
+    def _shortlist(self, entries: DataFrame) -> DataFrame:
+        length = max(panel.size for panel in self.panels) + self.reserve + 1
+        position = F.col("position")
+        is_end = F.col("is_rim") | (position == length)
+        end = F.min(F.when(is_end, position).otherwise(length)).over(Window.partitionBy("panel"))
+        return (
+            top_k_per_group(entries, ["panel"], [*panel_order(), F.col("is_rim")], length)
+            .withColumn("end", end)
+            .where(position <= F.col("end"))
+            .withColumn("is_rim", position == F.col("end"))
+        )
+
+    def _all_sums(self, changed: DataFrame, epoch: int) -> DataFrame:
+        """The sums as the state held them before this micro-batch, with its changes applied."""
+        state = self.spark.read.format("statestore").load(self.progress, batchId=epoch - 1)
+        before = state.selectExpr("key.tally", "key.label", "value.sum AS value", "0 AS age")
+        versions = before.unionByName(changed.withColumn("age", F.lit(-1)))
+        return versions.groupBy("tally", "label").agg(F.min_by("value", "age").alias("value"))

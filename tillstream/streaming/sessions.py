@@ -5,15 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import micros, time_slot, utc_date
+from tillstream.functions.times import DAY, HOUR, micros, time_slot
 from tillstream.operators.sequences import timed
 from tillstream.schemas import USER_TOPIC
-from tillstream.session import cached
-from tillstream.sources.layered_table import LayeredTable
+from tillstream.session import cached, materialize
+from tillstream.sources.bucketed_table import BucketedTable
 from tillstream.streaming.job import TableJob
 
 _SESSION = ["user_id", "started_at", "ended_at", "events", "cart_adds"]
 
+# A session is stored under the day it started, unless it is longer than this. The few that are,
+# such as that of a shared account, have a period of their own, so no search goes far back.
+_LONG = 6 * HOUR
+_LONG_PERIOD = -(2**31)
+
 
 class UserSessions(TableJob):
     """One row per run of a user's events without a pause longer than ``gap``, open ones included.
@@ -31,11 +36,14 @@ class UserSessions(TableJob):
         super().__init__(spark, folder)
         self.gap = gap
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = """user_id string, started_at timestamp, ended_at timestamp,
-            events bigint, cart_adds bigint, last_day date, absorbed boolean"""
-        return LayeredTable(
-            self.spark, path, schema, _grown_most, live=~F.col("absorbed"), sort_by="last_day"
+            events bigint, cart_adds bigint, absorbed boolean"""
+        is_long = F.unix_micros("ended_at") - F.unix_micros("started_at") > micros(_LONG)
+        period = F.when(is_long, _LONG_PERIOD).otherwise(time_slot(F.col("started_at"), DAY))
+        live = ~F.col("absorbed")
+        return BucketedTable(
+            self.spark, path, schema, _grown_most, bucket_by=["user_id"], period=period, live=live
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -49,33 +57,28 @@ class UserSessions(TableJob):
             F.count_if(F.col("event_type") == "add_to_cart").alias("cart_adds"),
         )
         if epoch == 0:
-            self._commit(self._join_up(fragments), epoch)
+            self.table.commit(self._join_up(fragments), epoch)
             return
         with cached(fragments.select(_SESSION)) as new:
-            stored = self._stored_near(new, epoch)
+            stored = materialize(self._stored_near(new, epoch))
             sessions = self._join_up(new.unionByName(stored))
-            absorbed = stored.join(sessions, ["user_id", "started_at"], "left_anti")
-            self._commit(sessions.unionByName(absorbed.withColumn("absorbed", F.lit(True))), epoch)
+            continued = sessions.select("user_id", "started_at", "absorbed")
+            earlier = stored.join(continued, ["user_id", "started_at"], "left").fillna(True)
+            self.table.commit(sessions.unionByName(earlier), epoch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(_SESSION)
 
-    def _commit(self, changes: DataFrame, epoch: int) -> None:
-        self.table.commit(changes.withColumn("last_day", utc_date(F.col("ended_at"))), epoch)
-
     def _stored_near(self, fragments: DataFrame, epoch: int) -> DataFrame:
+        """The sessions of the same users in the periods where one could reach a fragment."""
         gap = micros(self.gap)
-        since = F.timestamp_micros(F.unix_micros(F.min("started_at")) - gap)
-        until = F.timestamp_micros(F.unix_micros(F.max("ended_at")) + gap)
-        first_day = fragments.agg(F.unix_date(utc_date(since))).first()[0]
-        recent = F.col("last_day") >= F.date_from_unix_date(F.lit(first_day))
-        spans = fragments.groupBy("user_id").agg(since.alias("since"), until.alias("until"))
-        return (
-            self.table.read(recent, before=epoch)
-            .join(spans, "user_id")
-            .where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until")))
-            .select(_SESSION)
-        )
+        since = F.timestamp_micros(F.unix_micros("started_at") - gap - micros(_LONG))
+        until = F.timestamp_micros(F.unix_micros("ended_at") + gap)
+        days = F.sequence(time_slot(since, DAY), time_slot(until, DAY))
+        periods = F.explode(F.array_append(days, _LONG_PERIOD)).alias("period")
+        wanted = fragments.select("user_id", periods).distinct()
+        stored = self.table.read_parts(wanted, F.col("period"), before=epoch)
+        return stored.join(wanted, "user_id", "left_semi").select(_SESSION)
 
     def _join_up(self, fragments: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("user_id").orderBy("started_at")

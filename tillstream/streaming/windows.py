@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_if
 from tillstream.functions.money import REVERSALS
-from tillstream.functions.times import HOUR, slot_start, time_slot
+from tillstream.functions.times import DAY, HOUR, slot_start, time_slot
 from tillstream.operators.sequences import timed
 from tillstream.schemas import TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import cached
-from tillstream.sources.layered_table import LayeredTable, keep_greatest
+from tillstream.sources.bucketed_table import BucketedTable, keep_greatest
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
 
@@ -31,11 +31,11 @@ class SalesWindows(TableJob):
         super().__init__(spark, folder)
         self.width = width
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = """window_start timestamp, currency string,
             messages bigint, reversals bigint, net_total decimal(38, 2)"""
         newest = keep_greatest(["window_start", "currency"], "messages")
-        return LayeredTable(self.spark, path, schema, newest)
+        return BucketedTable(self.spark, path, schema, newest, period=_day())
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         window_start = slot_start(time_slot(F.col("time"), self.width), self.width)
@@ -77,9 +77,9 @@ class ActiveUsers(TableJob):
             spark, f"{folder}/presence", schema, ["user_id", "device"], step, reach=self.steps - 1
         )
 
-    def open_table(self, path: str) -> LayeredTable:
+    def open_table(self, path: str) -> BucketedTable:
         schema = "window_start timestamp, device string, events bigint, users bigint"
-        return LayeredTable(self.spark, path, schema, _add_up)
+        return BucketedTable(self.spark, path, schema, _add_up, period=_day())
 
     def prepare(self, events: DataFrame) -> DataFrame:
         step_start = slot_start(time_slot(F.col("time"), self.step), self.step).alias("time")
@@ -106,6 +106,10 @@ class ActiveUsers(TableJob):
             self.table.commit(_add_up(gains), epoch)
 
 
+def _day() -> Column:
+    return time_slot(F.col("window_start"), DAY)
+
+
 def _add_up(gains: DataFrame) -> DataFrame:
     return gains.groupBy("window_start", "device").agg(
         F.sum("events").alias("events"), F.sum("users").alias("users")
