@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import offsets_of, text_blocks
 from tillstream.llm.bpe_automaton import Automaton, compile_merges
-from tillstream.llm.corpus import valid_text_bytes
+from tillstream.llm.corpus import in_small_batches, valid_text_bytes
 from tillstream.llm.token_ids import load_tokenizer
 
 _BLOCK_BYTES = 2 << 20
@@ -44,7 +44,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     decoding = _decoding(encoded.sparkSession, tokenizer_path)
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(decoding, "doc_id long, ids array<int>, decoded string").drop("ids")
+    schema = "doc_id long, ids array<int>, decoded string"
+    return in_small_batches(rows).mapInArrow(decoding, schema).drop("ids")
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -56,7 +57,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), valid_text_bytes().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), valid_text_bytes().alias("text"))
+    return in_small_batches(rows)
 
 
 class _ChunkIds(dict):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import text_bytes
+from tillstream.llm.corpus import in_small_batches, text_bytes
 from tillstream.llm.decision_list import Rule, first_match, learn_rules
 from tillstream.operators.joins import measured_lookup
 
@@ -69,7 +69,8 @@ def learn_quality_rules(
         .select("doc_id", "is_bad", F.xxhash64("doc_id").alias("draw"))
     )
     chosen, _ = measured_lookup(verdicts.orderBy("draw").limit(max_examples))
-    measured = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("of", _statistics())
+    labelled = in_small_batches(docs).select("doc_id", "text").join(chosen, "doc_id")
+    measured = labelled.withColumn("of", _statistics())
     features = _features(F.col("of"))
     examples = (
         measured.where(~_fails_floor(F.col("of")))
@@ -94,7 +95,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     statistics = F.col("statistics")
     base_failed, rule = _fails_floor(statistics), first_match(rules, _features(statistics))
-    return docs.select("doc_id", _statistics().alias("statistics")).select(
+    return in_small_batches(docs).select("doc_id", _statistics().alias("statistics")).select(
         "doc_id",
         "statistics.*",
         base_failed.alias("base_failed"),
@@ -108,7 +109,7 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     statistics = F.col("statistics")
     is_kept = ~_fails_floor(statistics) & first_match(rules, _features(statistics)).isNull()
     rows = docs.select(F.struct("*").alias("row"), _statistics().alias("statistics"))
-    return rows.where(is_kept).select("row.*")
+    return in_small_batches(rows).where(is_kept).select("row.*")
 
 
 def _fails_floor(statistics: Column) -> Column:

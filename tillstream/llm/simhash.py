@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.graphs.accounts import connected_components
-from tillstream.llm.corpus import row_key, rows_with_keys, text_bytes
+from tillstream.llm.corpus import in_small_batches, row_key, rows_with_keys, text_bytes
 from tillstream.llm.vantage_trees import SHARD_ROWS, spanning_pairs
 from tillstream.operators.joins import lookup_join
 from tillstream.session import materialize, measure
@@ -79,7 +79,7 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_rows: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, and the key of the ``keeper`` of its group."""
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = materialize(docs.select(row_key().alias("key"), hashed))
+    rows = materialize(in_small_batches(docs).select(row_key().alias("key"), hashed))
     parents = connected_components(spanning_pairs(rows, max_distance, shard_rows))
     linked = lookup_join(rows, parents.toDF("fingerprint", "parent"), ["fingerprint"], "left")
     rooted = linked.withColumn("root", F.coalesce("parent", "fingerprint"))

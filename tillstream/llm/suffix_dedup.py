@@ -30,7 +30,7 @@ from tillstream.llm.arrays import (
     text_blocks,
     unpack,
 )
-from tillstream.llm.corpus import parts_for, short_lived_shuffles, text_bytes
+from tillstream.llm.corpus import in_small_batches, parts_for, short_lived_shuffles, text_bytes
 from tillstream.llm.loser_tree import as_strings, merge_runs, shared_prefixes
 from tillstream.llm.suffix_runs import (
     ANCHOR_BYTES,
@@ -103,7 +103,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, sizes: SortSizes) -> DataFrame:
     """Each document as a struct ``row``, with the arrays ``start`` and ``stop`` of its spans."""
     if not ANCHOR_BYTES <= min_bytes <= 255:
         raise ValueError(f"min_bytes must be between {ANCHOR_BYTES} and 255")
-    spark, rows = docs.sparkSession, _identified(docs)
+    spark, rows = docs.sparkSession, _identified(in_small_batches(docs))
     texts = rows.select("doc_id", "variant", text_bytes("row.text").alias("text"))
     sort = _MergeSort.sized(KeyLayout(min_bytes), parts_for(docs, sizes.shard_text_bytes), sizes)
     hot_routes = spark.sparkContext.broadcast(_hot_routes(texts, sort))
@@ -209,8 +209,8 @@ class _MergeSort:
                 held.append(suffixes)
                 room -= len(suffixes.keys)
                 if room <= 0:
-                    run, held, room = _sorted(held), [], self.run_rows
-                    yield run
+                    yield _sorted(held)
+                    room = self.run_rows
         if room < self.run_rows:
             yield _sorted(held)
 
@@ -236,7 +236,9 @@ class _MergeSort:
 
 
 def _sorted(parts: list[Suffixes]) -> Suffixes:
+    """One sorted run of some parts, whose list is emptied to make room for it."""
     run = Suffixes(*map(np.concatenate, zip(*parts)))
+    parts.clear()
     return run.take(np.argsort(as_strings(run.keys)))
 
 

@@ -75,7 +75,7 @@ class KeyLayout:
         below = np.tri(self.width + 1, self.width, -1, bool)
         mask = below.take(lengths[:, 1] + np.int64(self.window), axis=0)
         mask[:, : self.window] = below[:, : self.window].take(lengths[:, 0], axis=0)
-        return mask if skipped is None else mask > below.take(skipped, axis=0)
+        return mask if skipped is None else np.greater(mask, below.take(skipped, axis=0), out=mask)
 
     def window_counts(self, keys: np.ndarray) -> np.ndarray:
         return keys[:, -3].astype(np.int64) + keys[:, -2] - self.window + 1
@@ -170,18 +170,23 @@ def front_code(run: Suffixes, shared: np.ndarray, layout: KeyLayout) -> bytes:
 
 def read_runs(coded: Sequence[bytes], layout: KeyLayout) -> tuple[Suffixes, np.ndarray, np.ndarray]:
     """Front-coded runs end to end, the shared prefixes that they state, and their offsets."""
-    runs = [unpack(run) for run in coded]
-    tails, shared, *columns = map(np.concatenate, zip(*runs))
-    keys = np.zeros((len(shared), layout.width), np.uint8)
-    keys[:, -3:] = np.column_stack(columns[:3])
-    keys[layout.is_text(keys[:, -3:], shared)] = tails
+    runs = [_without_prefixes(run, layout) for run in coded]
+    keys, origins, shared = map(np.concatenate, zip(*runs))
     rows = np.arange(len(keys))
     for place in range(layout.span):
         rows = rows[shared[rows] > place]
         givers = np.maximum.accumulate(np.where(shared[rows - 1] <= place, rows - 1, 0))
         keys[rows, place] = keys[givers, place]
-    offsets = offsets_of([len(run[1]) for run in runs])
-    return Suffixes(keys, np.column_stack(columns[3:])), shared, offsets
+    return Suffixes(keys, origins), shared, offsets_of([len(run[0]) for run in runs])
+
+
+def _without_prefixes(coded: bytes, layout: KeyLayout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A run's keys with zeros for their shared prefixes, its origins, and those prefixes' lengths."""
+    tails, shared, *columns = unpack(coded)
+    keys = np.zeros((len(shared), layout.width), np.uint8)
+    keys[:, -3:] = np.column_stack(columns[:3])
+    keys[layout.is_text(keys[:, -3:], shared)] = tails
+    return keys, np.column_stack(columns[3:]), shared
 
 
 def repeated_windows(run: Suffixes, shared: np.ndarray, layout: KeyLayout) -> np.ndarray:
