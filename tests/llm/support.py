@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 Rows = list[tuple[int | None, str | None]]
 
 # Names that the operators use for columns of their own.
-CLASHING = ["row", "key", "words", "hash", "count", "start", "variant", "statistics", "shard", "a.b"]
+CLASHING = "row key words hash count start variant statistics shard a.b".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi né ru sa tö vi the and") -> str:

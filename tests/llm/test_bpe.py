@@ -73,7 +73,8 @@ def test_byte_level_ids_decode_to_the_very_text(spark):
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
-    rows = frame(spark, [(1, None), (2, [0, None, 10**6, -1, 1]), (3, [2])], "doc_id long, ids array<int>")
+    lists = [(1, None), (2, [0, None, 10**6, -1, 1]), (3, [2])]
+    rows = frame(spark, lists, "doc_id long, ids array<int>")
     assert ordered(decode(rows, tokenizer_file(WORD_TOKENIZER))) == [(1, ""), (2, '! "'), (3, "#")]
 
 

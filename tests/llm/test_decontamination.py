@@ -31,8 +31,9 @@ def brute_force(docs, items, threshold="0.8"):
 @pytest.mark.parametrize("threshold", ["0.8", "0.3", "1"])
 def test_items_of_all_sizes_that_are_quoted_in_part(spark, threshold):
     draw = random.Random(3)
+    openings = ["", "which of the following is true "]
     items = [
-        (key, "which of the following is true " * (key % 2) + prose(100 + key, draw.randint(5, 150)))
+        (key, openings[key % 2] + prose(100 + key, draw.randint(5, 150)))
         for key in range(40)
     ]
     docs = []
@@ -40,7 +41,7 @@ def test_items_of_all_sizes_that_are_quoted_in_part(spark, threshold):
         words = draw.choice(items)[1].split()
         quoted = " ".join(words[: round(len(words) * draw.uniform(0.3, 1.3))])
         docs.append((key, f"{prose(key + 500, draw.choice([0, 30, 900]))}. {quoted.upper()}!"))
-    found = contained_items(frame(spark, docs), frame(spark, items, ITEMS), threshold=float(threshold))
+    found = contained_items(frame(spark, docs), frame(spark, items, ITEMS), 5, float(threshold))
     assert ordered(found) == ordered(brute_force(docs, items, threshold)) != []
 
 
@@ -51,7 +52,8 @@ def test_odd_rows_on_both_sides(spark):
     report = contamination_report(docs, items).collect()
     assert len(report) == len(odd_rows())
     assert ordered(row for row in report if row.contaminated) == ordered(
-        [(key, True, 2, 0, 1.0) for key in (5, 5, 6)] + [(key, True, 1, None, 0.8) for key in (6, None)]
+        [(key, True, 2, 0, 1.0) for key in (5, 5, 6)]
+        + [(key, True, 1, None, 0.8) for key in (6, None)]
     )
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
@@ -69,4 +71,5 @@ def test_the_query_flags_the_contaminated_sample_documents(spark, samples):
     docs = ordered(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     items = ordered(spark.read.parquet(f"{folder}/benchmark.parquet"))
     flagged = benchmark_contamination(spark, str(folder)).where("contaminated").collect()
-    assert {row.doc_id for row in flagged} == {pair[0] for pair in brute_force(docs, items)} != set()
+    expected = {pair[0] for pair in brute_force(docs, items)}
+    assert {row.doc_id for row in flagged} == expected != set()

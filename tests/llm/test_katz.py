@@ -100,7 +100,8 @@ def test_empty_tables(spark, tmp_path):
 
 
 def test_the_query_learns_from_six_sevenths_of_the_sample(spark, samples):
-    rows = spark.read.parquet(f"{samples}/sf0.001/documents.parquet").select("doc_id", "text").collect()
+    docs = spark.read.parquet(f"{samples}/sf0.001/documents.parquet")
+    rows = docs.select("doc_id", "text").collect()
     held_out = {key for key, _ in rows if zlib.crc32(str(key).encode()) % 7 == 2}
     model = PlainKatz([text for key, text in rows if key not in held_out], order=2)
     expected = [

@@ -49,7 +49,8 @@ def test_code_lengths_of_odd_rows(spark, order):
     unusable = [(1, None, "one"), (2, "", "three"), (None, "zzz", None)]
     models = train_language_models(frame(spark, TRAINING + unusable, LABELLED), order)
     rows = [*odd_rows(), (9, "12 + 3"), (10, "ka"), (11, prose(77, 9, SYLLABLES["two"]))]
-    coders = {lang: plain_coder([r[1] for r in TRAINING if r[2] == lang], order) for lang in SYLLABLES}
+    texts = {lang: [text for _, text, label in TRAINING if label == lang] for lang in SYLLABLES}
+    coders = {lang: plain_coder(own, order) for lang, own in texts.items()}
 
     for (key, text), found in zip(rows, predict_languages(frame(spark, rows), models).collect()):
         if not any(map(str.isalpha, text or "")):
@@ -75,7 +76,8 @@ def test_trees_cut_to_their_bound_still_give_distributions(spark):
 def test_a_text_longer_than_a_slice_is_coded_whole(spark):
     models = train_language_models(frame(spark, TRAINING, LABELLED))
     rows = [(repeats, "kalo " * repeats) for repeats in (2, 1_000_002, 3)]
-    two, many, three = (row.code_bits for row in predict_languages(frame(spark, rows), models).collect())
+    predictions = predict_languages(frame(spark, rows), models).collect()
+    two, many, three = (row.code_bits for row in predictions)
     assert many == pytest.approx(two + 1_000_000 * (three - two))
 
 

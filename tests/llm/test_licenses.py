@@ -22,7 +22,8 @@ def brute_force(rows, threshold):
     templates = [(name, bigrams(text)) for name, text in standard_templates()]
     best = {}
     for key, text in rows:
-        cuts = re.split(r"\n[ \t\r#*/;-]*\n", text) + text.split("\n") + re.split(r"\n|[.!?]\s", text)
+        cuts = re.split(r"\n[ \t\r#*/;-]*\n", text)
+        cuts += text.split("\n") + re.split(r"\n|[.!?]\s", text)
         for own in map(bigrams, {text, *cuts}):
             negated, name = min((-2 * len(own & t) / (len(own) + len(t)), n) for n, t in templates)
             if -negated >= threshold:
@@ -48,9 +49,10 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
 
 
 def test_odd_rows_and_a_wrapped_header(spark):
-    header = "# THIS is free and unencumbered\n# software released into the public domain.\n#\nx = 1"
+    header = "# THIS is free and unencumbered\n# software released into the public domain.\n#\nx"
     two = "(c) 2020 Nobody. All rights reserved. Released under the MIT licence"
-    report = license_report(frame(spark, [*odd_rows(), (None, header), (5, two), (5, two)])).collect()
+    docs = frame(spark, [*odd_rows(), (None, header), (5, two), (5, two)])
+    report = license_report(docs).collect()
     assert len(report) == len(odd_rows()) + 3
     assert ordered(row for row in report if row.n_licenses) == ordered(
         [(None, 1, "Unlicense", 1.0), *[(5, 2, "LicenseRef-All-Rights-Reserved", 1.0)] * 2]
@@ -59,7 +61,8 @@ def test_odd_rows_and_a_wrapped_header(spark):
 
 def test_own_templates_with_ties_and_nulls_and_empty_tables(spark):
     docs = frame(spark, [(1, "use it well")])
-    own = [("B", "Use it well"), ("A", "use it, well"), (None, "use it well"), ("C", None), ("D", "")]
+    own = [("B", "Use it well"), ("A", "use it, well")]
+    own += [(None, "use it well"), ("C", None), ("D", "")]
     assert ordered(license_matches(docs, frame(spark, own, TEMPLATES))) == [(1, "A", 1.0)]
     assert ordered(license_report(docs, frame(spark, [], TEMPLATES))) == [(1, 0, None, None)]
     assert license_report(frame(spark, [])).collect() == []

@@ -16,7 +16,8 @@ def test_the_sample_documents(spark, samples):
     kept = docs.join(quality_verdicts(spark, folder).where("kept"), "doc_id")
     good = ordered(kept.select("doc_id", "text"))
     unique = [row for row, found in zip(good, test_simhash.brute_force(good)) if row[0] == found[2]]
-    cut = [(row[0], row[3].decode(errors="ignore")) for row in test_suffix_dedup.brute_force(unique)]
+    repeats = test_suffix_dedup.brute_force(unique)
+    cut = [(key, kept.decode(errors="ignore")) for key, _, _, kept in repeats]
     items = ordered(spark.read.parquet(f"{folder}/benchmark.parquet"))
     leaked = {pair[0] for pair in test_decontamination.brute_force(cut, items)}
     assert docs.count() > len(good) > len(unique) and cut != unique and leaked

@@ -12,7 +12,7 @@ from tillstream.llm.decision_list import Condition, Rule, first_match, learn_rul
 from tillstream.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 from tillstream.llm.queries import quality_verdicts
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 LABELS = "doc_id long, quality int"
 
 
@@ -79,7 +79,8 @@ def test_empty_tables(spark):
 
 
 def test_held_out_accuracy_on_sample_documents(spark, samples):
-    docs, labels = (spark.read.parquet(f"{samples}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    docs = spark.read.parquet(f"{samples}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{samples}/sf0.1/labels.parquet")
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"), max_examples=1500)
     unseen = labels.where("doc_id % 2 = 1")
     verdicts = judge_quality(docs.join(unseen, "doc_id"), rules).join(unseen, "doc_id").toPandas()

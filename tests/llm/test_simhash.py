@@ -63,7 +63,8 @@ def test_close_pairs_are_exact(spark, values, distance, shard_rows):
 
 
 def test_spanning_pairs_connect_the_same_with_far_fewer_pairs(spark, values):
-    spanning, every = ordered(spanning_pairs(table(spark, values), 4, 900)), all_close_pairs(values, 4)
+    spanning = ordered(spanning_pairs(table(spark, values), 4, 900))
+    every = all_close_pairs(values, 4)
     assert components(values.tolist(), spanning) == components(values.tolist(), every)
     assert len(spanning) < len(every) / 5
 

@@ -58,8 +58,8 @@ def test_loser_trees_merge_and_report_shared_prefixes(seed, sizes):
     draw = np.random.default_rng(seed)
     runs = [(draw.random((size, 24)) < 0.07).astype(np.uint8) * 200 for size in sizes]
     runs = [run[np.lexsort(run.T[::-1])] for run in runs]
-    keys = np.concatenate(runs)
-    order, shared = merge_runs(keys, np.concatenate([*map(shared_prefixes, runs)]), offsets_of(sizes))
+    keys, within_runs = np.concatenate(runs), np.concatenate([*map(shared_prefixes, runs)])
+    order, shared = merge_runs(keys, within_runs, offsets_of(sizes))
     assert sorted(order) == list(range(len(keys)))
     assert keys[order].tolist() == sorted(keys.tolist())
     assert shared.tolist() == shared_prefixes(keys[order]).tolist()
@@ -83,7 +83,12 @@ def test_the_windows_around_a_hot_phrase_are_spread_and_still_matched(spark, mon
     phrase = "a phrase of forty bytes, said everywhere"
     rows = [(key, f"{prose(key, 4)}{phrase}{prose(key % 1500, 4)}") for key in range(2000)]
     seen, estimate = [], suffix_dedup._hot_routes
-    monkeypatch.setattr(suffix_dedup, "_hot_routes", lambda *a: seen.append(estimate(*a)) or seen[0])
+
+    def recorded(*arguments):
+        seen.append(estimate(*arguments))
+        return seen[0]
+
+    monkeypatch.setattr(suffix_dedup, "_hot_routes", recorded)
     assert found(spark, rows, 50, SortSizes(shard_text_bytes=20_000)) == ordered(brute_force(rows))
 
     def largest_route(hot_routes):

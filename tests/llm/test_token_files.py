@@ -31,7 +31,8 @@ def test_the_query_gives_starts_and_checksums(spark, samples):
     expected, start = [], 0
     for row in spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect():
         ids = [*tokenizer.encode(row.text).ids, 0]
-        expected.append((row.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((row.doc_id, start, len(ids), checksum))
         start += len(ids)
     assert ordered(token_files(spark, str(folder))) == ordered(expected)
 
@@ -51,7 +52,8 @@ def striped(spark, tmp_path_factory):
     docs = spark.range(0, 160_000, 2).select(
         F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 5)), F.xxhash64("id")).alias("text")
     )
-    write_token_files(docs, tokenizer_file(BYTE_TOKENIZER), str(folder), 0, Layout(stripe_rows=2000))
+    layout = Layout(stripe_rows=2000)
+    write_token_files(docs, tokenizer_file(BYTE_TOKENIZER), str(folder), 0, layout)
     return folder / "shards"
 
 

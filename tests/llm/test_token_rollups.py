@@ -10,7 +10,8 @@ from tillstream.llm.token_rollups import TokenRollup, count_tokens, deletes, ins
 
 
 def counts(spark, *rows):
-    return frame(spark, rows, "doc_id long, source string, lang string, tokenizer string, n_tokens long")
+    schema = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
+    return frame(spark, rows, schema)
 
 
 def test_every_odd_row_is_counted_as_the_tokenizer_does(spark):

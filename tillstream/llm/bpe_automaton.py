@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 
 class Automaton(NamedTuple):
-    """The transition table. A state is the sorted edges of the column ranges that it has no arc for.
+    """The transition table. A state is the sorted edges of the column ranges it has no arc for.
 
     ``arcs`` is a tree of the labels' characters. Where a label ends, the key ``""`` holds the arc:
     its token id, its column and the state that it leads to.

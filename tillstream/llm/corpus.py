@@ -1,13 +1,13 @@
 """Expressions and filters on document tables that several operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.aggregates import sum_or_zero
 from tillstream.operators.joins import measured_lookup
+from tillstream.session import settings
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -78,12 +78,6 @@ def count_to_exceed(entries: DataFrame, budget: int) -> int:
     return spent.where(F.col("spent") > budget).select(F.max("count")).first()[0] or 0
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files at its end, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For plans built meanwhile, Spark frees shuffle files when their action ends and not later."""
+    return settings(spark, {_SHUFFLE_CLEANUP: "true"})

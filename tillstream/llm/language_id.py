@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import group_rows, offsets_of, text_blocks
@@ -128,8 +128,8 @@ def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return in_small_batches(texts).mapInArrow(predict, schema)
 
 
-def _ending(grams, length: int):
-    """The last ``length`` bytes of strings, in a Column or in an array."""
+def _ending(grams: Column | np.ndarray, length: int | np.ndarray) -> Column | np.ndarray:
+    """The last ``length`` bytes of some strings."""
     return grams % 256**length + 256**length
 
 
@@ -170,7 +170,8 @@ def _code_lengths(grams: np.ndarray, followers: _Table, contexts: _Table, order:
     excluded_kinds = excluded_total = np.zeros(len(grams), np.int64)
     for length in range(order + 1, 0, -1):
         endings = _ending(grams[uncoded], length)
-        (count,), (total, kinds, in_parent) = _find(followers, endings), _find(contexts, endings >> 8)
+        (count,) = _find(followers, endings)
+        total, kinds, in_parent = _find(contexts, endings >> 8)
         escapes = kinds - excluded_kinds
         # A context that offers no new byte is left for free.
         choices = np.maximum(total - excluded_total + escapes, 1)

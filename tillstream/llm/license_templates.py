@@ -111,8 +111,9 @@ _TEXTS = (
 
 def standard_templates() -> list[tuple[str, str]]:
     """``(license, text)`` for each wording: notices, SPDX tags, file headers and short texts."""
+    commons = "a Creative Commons {} 4.0 International License"
     names = _NAMES | {
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"]
+        f"CC-{short}-4.0": [f"CC {short} 4.0", commons.format(full)]
         for short, full in _COMMONS.items()
     }
     return [

@@ -67,7 +67,7 @@ def _words(text: Column | str) -> Column:
 
 
 def _bigram_sets(texts: DataFrame) -> DataFrame:
-    """In place of ``text``, a row for each of its distinct bigrams, with their number as ``size``."""
+    """In place of ``text``, a row for each distinct bigram, with their number as ``size``."""
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), _bigram)
     bigrams = F.array_distinct(F.array_compact(pairs))
     # Exploding a one-element array keeps Catalyst from repeating the work in inferred filters.

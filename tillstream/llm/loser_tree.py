@@ -85,7 +85,7 @@ class _Trees:
 
         rows, known, level = rows.ravel(), known.ravel(), self._leaves
         while level := level // 2:
-            nodes = np.add.outer(np.arange(lanes) * self._leaves, np.arange(level, 2 * level)).ravel()
+            nodes = (np.arange(lanes)[:, None] * self._leaves + np.arange(level, 2 * level)).ravel()
             self._losers[nodes], self._known[nodes] = rows[::2], known[::2]
             rows, known = self._play(nodes, rows[1::2], known[1::2])
         self.first_winners = rows, known

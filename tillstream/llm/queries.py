@@ -56,7 +56,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
     return find_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
@@ -82,7 +82,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_digests(encoded: DataFrame, *more: str) -> DataFrame:
-    """A BPE round trip as ``doc_id``, ``n_tokens``, two SHA-256 digests and any ``more`` columns."""
+    """A BPE round trip as ``doc_id``, ``n_tokens``, two SHA-256 digests and ``more`` columns."""
     return encoded.select(
         "doc_id",
         "n_tokens",

@@ -96,10 +96,10 @@ class TokenRollup:
         tokens = sign * F.coalesce("n_tokens", F.lit(0))
         deltas = changes.select(*GROUP, sign.alias("n_documents"), tokens.alias("n_tokens"))
         sums = [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
-        is_impossible = F.expr("n_documents < 0 OR n_tokens < 0 OR n_documents = 0 AND n_tokens > 0")
+        is_impossible = "n_documents < 0 OR n_tokens < 0 OR (n_documents = 0 AND n_tokens > 0)"
         totals, found = measure(
             self.totals().unionByName(deltas).groupBy(GROUP).agg(*sums),
-            impossible=F.count_if(is_impossible),
+            impossible=F.count_if(F.expr(is_impossible)),
         )
         if found["impossible"]:
             raise ValueError(f"Batch {batch_id!r} deletes counts that were never added")
@@ -110,5 +110,5 @@ class TokenRollup:
 
     def _commits(self, batch: str = "") -> Iterator[str]:
         """The names of the complete commits, of one batch or of all, newest first."""
-        names = reversed(child_names(self.spark, self.folder))
-        return (n for n in names if batch in n and exists(self.spark, f"{self.folder}/{n}/_SUCCESS"))
+        names = [name for name in reversed(child_names(self.spark, self.folder)) if batch in name]
+        return (name for name in names if exists(self.spark, f"{self.folder}/{name}/_SUCCESS"))

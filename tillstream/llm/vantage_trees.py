@@ -7,8 +7,8 @@ so that every close pair lies whole in some shard. A task builds the lower level
 and queries them with each fingerprint, skipping the branches that the bound rules out.
 
 Distances over all 64 bits crowd around 32, where a radius of 4 would overlap nearly everything.
-So there is a forest, whose trees measure disjoint parts of the bits with a radius of 1 or 0. A close
-pair cannot exceed the radius in all parts at once.
+So there is a forest, whose trees measure disjoint parts of the bits with a radius of 1 or 0. A
+close pair cannot exceed the radius in all parts at once.
 """
 
 import random
@@ -54,7 +54,7 @@ _ALL_BITS = -1
 
 
 def close_pairs(points: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Each pair ``left < right`` of values of ``fingerprint`` within ``max_distance`` bits, once."""
+    """Each pair ``left < right`` of ``fingerprint`` values within ``max_distance`` bits, once."""
 
     def every_link(_: int, links: _Links) -> _Links:
         return links
@@ -63,7 +63,7 @@ def close_pairs(points: DataFrame, max_distance: int, shard_rows: int = SHARD_RO
 
 
 def spanning_pairs(points: DataFrame, max_distance: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Pairs that connect exactly what :func:`close_pairs` connect: at most one per row of a shard."""
+    """Pairs that connect just what :func:`close_pairs` do: at most one per row of a shard."""
     return _search(points, max_distance, shard_rows, _spanning_forest)
 
 
