@@ -106,6 +106,25 @@ def test_planted_communities_are_found_despite_a_product_in_every_third_order(sp
     assert sorted(sorted(members - {"pstaple"}) for members in found.values()) == sorted(planted)
 
 
+def test_no_single_move_or_merge_raises_the_modularity_of_the_shelves(spark):
+    choices = random.Random(2)
+    sizes = [50, *[2] * 40, *[4] * 15]
+    links = [(p, 80 + b) for b, size in enumerate(sizes) for p in choices.sample(range(80), size)]
+    links += pairwise(range(200, 230))
+    placed = rows(communities.find_shelves(spark.createDataFrame(links, "a long, b long")))
+    nodes, _, shelf = map(np.array, zip(*placed, strict=True))
+
+    adjacent = np.zeros((len(nodes), len(nodes)), int)
+    adjacent[*np.searchsorted(nodes, links).T] = 1
+    adjacent += adjacent.T
+    surplus = adjacent * adjacent.sum() - np.outer(adjacent.sum(axis=0), adjacent.sum(axis=0))
+    np.fill_diagonal(surplus, 0)
+    member = shelf[:, None] == np.unique(shelf)
+    node_gains, merge_gains = surplus @ member, member.T @ surplus @ member
+    assert (node_gains <= node_gains[member][:, None]).all()
+    assert (np.triu(merge_gains, 1) <= 0).all()
+
+
 def test_every_bought_product_is_in_one_community_of_the_stated_size(spark, data_dir):
     placed = rows(insights.product_communities(spark, data_dir))
     assert [product for product, _, _ in placed] == list(copurchase_weights(data_dir)[0])

@@ -236,6 +236,18 @@ def test_an_account_takeover_is_flagged_but_habits_and_newcomers_are_not(spark):
     ]
 
 
+def test_a_run_of_takeover_orders_does_not_hide_its_first(spark):
+    def scores(count):
+        habitual = [order(f"usual{day}", timestamp=wire(days=day)) for day in range(12)]
+        odd = {"currency": "AUD", "payment_method": "card", "shipping_address": address("9 Drop")}
+        run = [order(f"odd{n}", timestamp=wire(n, days=20), **odd) for n in range(count)]
+        scored = anomalies.unusual_orders(orders(spark, *habitual, *run), events(spark))
+        return scored.where("transaction_id = 'odd0'").first()
+
+    assert scores(4) == (alone := scores(1))
+    assert alone.flagged
+
+
 def test_every_order_of_a_known_buyer_is_scored_once_and_few_are_flagged(spark, data_dir):
     scored = insights.unusual_orders(spark, data_dir).collect()
     known = select(

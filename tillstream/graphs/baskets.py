@@ -1,79 +1,58 @@
 """Baskets, the sets of products bought in one order, and the pairs that recur in them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.facts import having, listed_products, purchases
 from tillstream.operators.joins import lookup_join, measured_lookup
 from tillstream.operators.ranking import with_position
-from tillstream.operators.skew import find_hot_keys
-from tillstream.session import measure
+from tillstream.session import materialize, measure
 
-# The most products that a row holds. Larger baskets are cut into several blocks.
+# A basket is cut by hash into blocks of about this many products, or fewer.
 BLOCK = 32
 
 
 def basket_items(transactions: DataFrame) -> DataFrame:
     """Distinct ``(basket, product_id)`` over all deliveries of each completed purchase."""
     completed = having(purchases(transactions, "completed"), "transaction_id")
-    orders = completed.withColumnRenamed("transaction_id", "basket")
-    return find_hot_keys(orders, "basket").gather(listed_products(orders, "basket")).distinct()
+    return listed_products(completed, F.col("transaction_id").alias("basket")).distinct()
+
+
+def basket_sizes(items: DataFrame) -> DataFrame:
+    """``(basket, size)``. Tasks count before the shuffle, so no basket meets in one of them."""
+    return items.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def block_of(product: str, size: str) -> Column:
+    """The block that a product falls in, in a basket of some size."""
+    return F.pmod(F.xxhash64(product), F.greatest(F.ceil(F.col(size) / BLOCK), F.lit(1)))
 
 
 def numbered_catalogue(items: DataFrame) -> tuple[DataFrame, int]:
-    """``(product_id, node)``, with products numbered from 1, best seller first; and how many."""
+    """``(product_id, baskets, node)``, with products numbered best seller first; and how many."""
     sold = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
     numbered = with_position(sold, "baskets", "product_id")
-    return measured_lookup(numbered.selectExpr("product_id", "bigint(position) AS node"))
-
-
-def in_blocks(items: DataFrame, column: str) -> DataFrame:
-    """``(basket, size, block, members)``: each basket's sorted items, :data:`BLOCK` to a row."""
-    basket = Window.partitionBy("basket").orderBy(column)
-    whole = basket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = items.withColumns(
-        {
-            "size": F.count("*").over(whole),
-            "block": F.floor((F.row_number().over(basket) - 1) / BLOCK),
-        }
-    )
-    members = F.sort_array(F.collect_list(column)).alias("members")
-    return placed.groupBy("basket", "size", "block").agg(members)
-
-
-def pairs_within_blocks(blocks: DataFrame) -> DataFrame:
-    """``(size, a, b)`` with ``a < b``: fewer than :data:`BLOCK` rows for each item."""
-    first = blocks.select("size", "members", F.posexplode("members").alias("index", "a"))
-    later = F.slice("members", F.col("index") + 2, BLOCK)
-    return first.select("size", "a", F.explode(later).alias("b"))
+    return measured_lookup(numbered.selectExpr("product_id", "baskets", "bigint(position) AS node"))
 
 
 def products_bought_together(transactions: DataFrame) -> DataFrame:
     """The pairs of products that share at least two baskets, with confidence and lift.
 
-    Counts are exact for baskets of any size. The largest basket is never expanded into pairs: a
-    pair that qualifies also occurs in another one, and gains 1 if the largest holds both products.
-    Other large baskets are expanded tile by tile, on many tasks.
+    Counts are exact for baskets of any size, though three kinds of work are saved. A product that
+    only one basket holds is in no such pair. Equal blocks are expanded once, with their number. And
+    the largest basket is never expanded: a pair that qualifies also occurs in another one, and
+    gains 1 if the largest holds both products. Other large baskets go tile by tile to many tasks.
     """
-    blocks, found = measure(
-        in_blocks(basket_items(transactions), "product_id"),
-        baskets=F.count_if(F.col("block") == 0),
-        largest=F.max_by("basket", "size"),
-    )
-    is_largest = F.col("basket") == F.lit(found["largest"])
-
-    others = blocks.where(~is_largest)
-    pairs = (
-        pairs_within_blocks(others)
-        .unionByName(_pairs_across_blocks(others))
-        .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
-        .count()
-    )
+    items = materialize(basket_items(transactions))
+    count, largest = basket_sizes(items).agg(F.count("*"), F.max_by("basket", "size")).first()
+    is_largest = F.col("basket") == F.lit(largest)
     support, _ = measured_lookup(
-        blocks.select("basket", F.explode("members").alias("product"))
-        .groupBy("product")
+        items.groupBy(F.col("product_id").alias("product"))
         .agg(F.count("*").alias("holding"), F.bool_or(is_largest).alias("in_largest"))
+        .where("holding > 1")
     )
+    others = items.where(~is_largest).withColumnRenamed("product_id", "product")
+    pairs = _pair_counts(lookup_join(others, support, ["product"], "left_semi"))
     for side in "ab":
         renamed = support.toDF(*[f"{name}_{side}" for name in support.columns])
         pairs = lookup_join(pairs, renamed, [f"product_{side}"])
@@ -86,17 +65,31 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
         baskets.alias("baskets"),
         (baskets / F.col("holding_a")).alias("confidence_a"),
         (baskets / F.col("holding_b")).alias("confidence_b"),
-        (baskets * float(found["baskets"]) / by_chance).alias("lift"),
+        (baskets * float(count) / by_chance).alias("lift"),
     )
 
 
-def _pairs_across_blocks(blocks: DataFrame) -> DataFrame:
-    earlier = F.explode(F.sequence(F.lit(0).cast("long"), F.col("block") - 1)).alias("block")
-    tiles = (
-        blocks.where(F.col("block") > 0)
-        .select("basket", earlier, F.col("members").alias("later"))
-        .join(blocks.where(F.col("size") > BLOCK), ["basket", "block"])
-        .hint("rebalance")
+def _pair_counts(items: DataFrame) -> DataFrame:
+    """``(product_a, product_b, count)``: how many baskets hold each pair of a ``product``."""
+    blocks, found = measure(
+        lookup_join(items, basket_sizes(items), ["basket"])
+        .groupBy("basket", block_of("product", "size").alias("block"))
+        .agg(F.sort_array(F.collect_list("product")).alias("members")),
+        several=F.bool_or(F.col("block") > 0),
+    )
+    # A tile without others pairs its members with each other.
+    tiles = blocks.select("members", F.lit(None).cast("array<string>").alias("others"))
+    if found["several"]:
+        earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
+        others = F.col("members").alias("others")
+        later = blocks.where("block > 0").select("basket", earlier, others)
+        tiles = tiles.union(later.join(blocks, ["basket", "block"]).select(tiles.columns))
+    partners = F.coalesce("others", F.slice("members", F.col("index") + 2, F.size("members")))
+    return (
+        tiles.groupBy("members", "others")
+        .count()
+        .select("*", F.posexplode("members").alias("index", "a"))
+        .select("count", "a", F.explode(partners).alias("b"))
+        .groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+        .agg(F.sum("count").alias("count"))
     )
-    first = tiles.select("size", "later", F.explode("members").alias("a"))
-    return first.select("size", "a", F.explode("later").alias("b"))

@@ -5,19 +5,21 @@ basket is therefore the basket's sum less its own share, so a step costs one row
 however large a basket is.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.bits import bit_in_word, word_of
-from tillstream.graphs.baskets import BLOCK, basket_items, numbered_catalogue
-from tillstream.operators.joins import lookup_join
-from tillstream.session import cached, measure
-
-_MOST_STEPS_PER_CHECKPOINT = 5
+from tillstream.graphs.baskets import (
+    BLOCK,
+    basket_items,
+    basket_sizes,
+    block_of,
+    numbered_catalogue,
+)
+from tillstream.operators.joins import lookup_join, measured_lookup
+from tillstream.session import iterating_over, materialize, measure
 
 
 def product_copurchase_rank(
@@ -29,37 +31,36 @@ def product_copurchase_rank(
     """
     if not (0 <= damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-9")
-    items, found = measure(_linking_items(transactions), strength=F.sum(F.col("size") - 1))
+    items = materialize(basket_items(transactions))
+    # Baskets get numbers, which are narrower than their ids and compare faster.
+    linking = materialize(basket_sizes(items).where("size > 1"))
+    numbered = linking.withColumn("number", F.monotonically_increasing_id())
+    numbers, baskets = measured_lookup(numbered)
+    items = lookup_join(items, numbers, ["basket"])
     catalogue, products = numbered_catalogue(items)
-
-    members = lookup_join(items, catalogue, ["product_id"]).drop("product_id")
-    with cached(members.repartition("basket").sortWithinPartitions("basket")) as by_basket:
-        scores = _page_rank(by_basket, products or 1, found["strength"] or 1, damping, tolerance)
+    members, found = measure(
+        lookup_join(items, catalogue, ["product_id"]).selectExpr(
+            "number AS basket", "size", "node", "baskets > 1 AS recurs"
+        ),
+        rows=F.count("*"),
+        strength=F.coalesce(F.sum(F.col("size") - 1), F.lit(1)),
+    )
+    with iterating_over(members.sparkSession, found["rows"]):
+        scores = _page_rank(members, products or 1, baskets, found["strength"], damping, tolerance)
     return (
-        catalogue.join(_neighbour_counts(members), "node")
+        catalogue.join(_neighbour_counts(members, baskets), "node")
         .join(scores, "node")
         .select("product_id", "neighbours", "score")
     )
 
 
-def _linking_items(transactions: DataFrame) -> DataFrame:
-    """``(basket, product_id, size)`` of the baskets with several products.
-
-    Baskets get numbers, which compare faster than their ids. They are drawn after the last shuffle,
-    so a task that is run again cannot clash with the others.
-    """
-    basket = Window.partitionBy("basket")
-    return (
-        basket_items(transactions)
-        .withColumn("size", F.count("*").over(basket))
-        .where("size > 1")
-        .withColumn("item", F.monotonically_increasing_id())
-        .select(F.min("item").over(basket).alias("basket"), "product_id", "size")
-    )
-
-
 def _page_rank(
-    members: DataFrame, nodes: int, all_strength: int, damping: float, tolerance: float
+    members: DataFrame,
+    nodes: int,
+    baskets: int,
+    all_strength: int,
+    damping: float,
+    tolerance: float,
 ) -> DataFrame:
     """Iterate until the residuals prove the ``previous`` scores to be close enough.
 
@@ -70,35 +71,28 @@ def _page_rank(
     teleport, slope = (1 - damping) / nodes, damping / all_strength
     strengths = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("strength"))
     guess = teleport + slope * F.col("strength")
-    state = strengths.withColumns({"score": guess, "previous": F.lit(0.0)})
+    state = materialize(strengths.withColumns({"score": guess, "previous": F.lit(0.0)}))
 
-    sent = F.col("score") / F.col("strength")
-    received = F.sum(sent).over(Window.partitionBy("basket")) - sent
-    target = teleport + damping * F.sum("received")
-    score, previous = F.max("score"), F.max("previous")
-    weights, steps = _chebyshev_weights(damping), _MOST_STEPS_PER_CHECKPOINT
+    sent, score, previous = F.col("score") / F.col("strength"), F.max("score"), F.max("previous")
+    target = teleport + damping * F.sum(F.col("in_basket") - sent)
+    weights = _chebyshev_weights(damping)
     while True:
-        for weight in islice(weights, steps):
-            state = (
-                lookup_join(members, state, ["node"], lookup_rows=nodes)
-                .withColumn("received", received)
-                .groupBy("node", "strength")
-                .agg(
-                    (previous + weight * (target - previous)).alias("score"),
-                    score.alias("previous"),
-                    F.abs(target - score).alias("residual"),
-                )
-            )
+        scored = lookup_join(members, state, ["node"], lookup_rows=nodes)
+        sums = scored.groupBy("basket").agg(F.sum(sent).alias("in_basket"))
         state, worst = measure(
-            state,
+            lookup_join(scored, sums, ["basket"], lookup_rows=baskets)
+            .groupBy("node", "strength")
+            .agg(
+                (previous + next(weights) * (target - previous)).alias("score"),
+                score.alias("previous"),
+                F.abs(target - score).alias("residual"),
+            ),
             share=F.max(F.col("residual") / guess),
             leverage=F.max(F.try_divide("strength", F.abs("previous"))),
         )
         error = (worst["share"] or 0) * (1 + (worst["leverage"] or 0) * slope / (1 - damping))
         if error <= tolerance:
             return state.select("node", F.col("previous").alias("score"))
-        shrinkage = damping / (1 + math.sqrt(1 - damping**2))
-        steps = min(steps, math.ceil(math.log(tolerance / error, shrinkage)))
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
@@ -110,22 +104,30 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """The size of the union of each product's baskets, taken as bit masks of 64 products.
+def _neighbour_counts(members: DataFrame, baskets: int) -> DataFrame:
+    """The size of the union of each product's baskets, less the product itself.
 
-    A large basket's masks are copied to several tiles, which share its products between them.
+    What only one basket holds is simply counted. The products that recur are united as bit masks of
+    64, which a large basket copies to its blocks: a 64th of the square of their number in rows.
     """
-    tiles = F.ceil(F.col("size") / BLOCK)
+    recurs = F.col("recurs")
+    counts = members.groupBy("basket").agg(F.count_if(recurs).alias("recurring"))
+    members = lookup_join(members, counts, ["basket"], lookup_rows=baskets)
+    counted = members.selectExpr("node", "if(recurs, size - recurring, size) AS seen")
+
+    blocks = F.explode(F.sequence(F.lit(0), F.ceil(F.col("recurring") / BLOCK) - 1))
     masks = (
-        members.groupBy("basket", "size", word_of(F.col("node")).alias("word"))
+        members.where(recurs)
+        .groupBy("basket", "recurring", word_of(F.col("node")).alias("word"))
         .agg(F.bit_or(bit_in_word(F.col("node"))).alias("mask"))
-        .select("basket", "word", "mask", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+        .select("basket", "word", "mask", blocks.alias("block"))
     )
-    return (
-        members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .join(masks, ["basket", "tile"])
+    united = (
+        members.where(recurs)
+        .withColumn("block", block_of("node", "recurring"))
+        .join(masks, ["basket", "block"])
         .groupBy("node", "word")
         .agg(F.bit_count(F.bit_or("mask")).alias("seen"))
-        .groupBy("node")
-        .agg((F.sum("seen") - 1).alias("neighbours"))
     )
+    seen = counted.unionByName(united.drop("word"))
+    return seen.groupBy("node").agg((F.sum("seen") - 1).alias("neighbours"))

@@ -1,28 +1,27 @@
-"""Shelves that follow demand: communities of products that are bought with each other."""
+"""Shelves that follow demand: communities of products that are bought with each other.
+
+The network has a node for each product and for each basket of several, and an edge for each item
+of a basket. So it grows only with the items, and is the same for baskets of any size.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.aggregates import sum_if, sum_or_zero
-from tillstream.graphs.baskets import (
-    BLOCK,
-    basket_items,
-    in_blocks,
-    numbered_catalogue,
-    pairs_within_blocks,
-)
+from tillstream.graphs.baskets import basket_items, basket_sizes, numbered_catalogue
+from tillstream.operators import ranking
 from tillstream.operators.joins import lookup_join
-from tillstream.operators.sets import union_batches
-from tillstream.session import cached, materialize, measure
+from tillstream.operators.sequences import total, with_preceding
+from tillstream.session import iterating_over, materialize, measure
 
-# The weight that a basket gives each of its products. Whole numbers add up alike in any order.
-_UNIT = 10_000
+# A turn is a class of gain above a hash of this many bits, whose top ones cut a class into chunks.
+_HASH_BITS = 48
+_CHUNK_BITS = 12
 
 
 class _Network(NamedTuple):
-    """The edges, with the counted number of nodes and the sum of all their degrees."""
+    """The edges in both directions, with their number and the counted number of nodes."""
 
     edges: DataFrame
     nodes: int
@@ -32,32 +31,27 @@ class _Network(NamedTuple):
         """Join a table that has at most one row per node."""
         return lookup_join(rows, per_node, [key], how, lookup_rows=self.nodes)
 
-    def with_volume(self, state: DataFrame) -> DataFrame:
-        """Add to each node the summed degree of its shelf."""
-        return self.join(state, state.groupBy("shelf").agg(F.expr("sum(degree) volume")), "shelf")
+    def between(self, per_node: DataFrame) -> DataFrame:
+        """The edges among some nodes, with the rows of their ends as ``own`` and ``other``."""
+        ends = per_node.selectExpr("node", "struct(*) AS own")
+        near = self.join(self.edges, ends, "node")
+        return self.join(near, ends.toDF("neighbour", "other"), "neighbour")
 
 
-def product_communities(
-    transactions: DataFrame, max_sweeps: int = 20, unsettled: float = 0.02
-) -> DataFrame:
+def product_communities(transactions: DataFrame) -> DataFrame:
     """``(product_id, community_id, community_size)`` for every product in a completed purchase.
 
-    A community is named after its best seller. Products move to the neighbouring community that
-    raises modularity most, until no more than the share ``unsettled`` of all weight would still
-    move; then whole communities merge where that raises it further (Blondel et al., 2008).
-    Modularity discounts what is popular anyway, so a product that is in every third order does not
-    pull the whole catalogue onto one shelf.
+    A community is named after its best seller. Modularity discounts what is popular anyway, so a
+    product that is in every third order does not pull the whole catalogue onto one shelf.
     """
     items = materialize(basket_items(transactions))
     catalogue, _ = numbered_catalogue(items)
-    with cached(_edges(lookup_join(items, catalogue, ["product_id"]))) as edges:
-        alone = edges.where("node = neighbour").selectExpr("node", "degree", "node AS shelf")
-        alone, size = measure(alone, nodes=F.count("*"), weight=sum_or_zero("degree"))
-        network = _Network(edges, size["nodes"], max(size["weight"], 1))
-        settled = _local_moving(network, alone, max_sweeps, unsettled)
-        shelves = materialize(_merge_shelves(network, settled))
-
-    placed = shelves.join(catalogue, "node")
+    linking = lookup_join(items, basket_sizes(items).where("size > 1"), ["basket"], "left_semi")
+    basket_node = -1 - F.shiftrightunsigned(F.xxhash64("basket"), 1)
+    links = lookup_join(linking, catalogue, ["product_id"]).select("node", basket_node)
+
+    placed = catalogue.join(find_shelves(links), "node", "left")
+    placed = placed.withColumn("shelf", F.coalesce("shelf", "node"))
     names = placed.groupBy("shelf").agg(
         F.min_by("product_id", "node").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -66,85 +60,91 @@ def product_communities(
     )
 
 
-def _edges(members: DataFrame) -> DataFrame:
-    """``(node, neighbour, weight, degree)`` both ways, and a weightless loop on each node.
+def find_shelves(links: DataFrame) -> DataFrame:
+    """``(node, degree, shelf)`` for a network given as distinct pairs of integers.
 
-    A small basket links its products directly. A large one becomes a node of its own that they all
-    link to, so it adds as many edges as it has products. The edges are summed per pair and then
-    partitioned by node, which spares every sweep a shuffle.
+    Nodes move to better shelves, and whole shelves move as contracted nodes (Blondel et al., 2008).
+    Every sweep raises modularity, so the search ends. It ends only when neither moving any one node
+    to a neighbour's shelf nor merging any two shelves would raise it further.
     """
-    blocks = materialize(in_blocks(members, "node"))
-    is_small = F.col("size") <= BLOCK
-    direct = pairs_within_blocks(blocks.where(is_small)).select(
-        "a", "b", F.floor(_UNIT / (F.col("size") - 1)).alias("weight")
-    )
-    basket_node = -1 - F.shiftrightunsigned(F.xxhash64("basket"), 1)
-    spokes = blocks.where(~is_small).select(
-        basket_node.alias("a"), F.explode("members").alias("b"), F.lit(_UNIT).alias("weight")
+    spark, both_ways = links.sparkSession, "stack(2, a, b, b, a) AS (node, neighbour)"
+    spread = links.toDF("a", "b").repartition(spark.sparkContext.defaultParallelism, "a", "b")
+    edges, size = measure(spread.selectExpr(both_ways), weight=F.count("*"))
+    alone = edges.groupBy("node").count().selectExpr("node", "count AS degree", "node AS shelf")
+    state, found = measure(alone, nodes=F.count("*"))
+    network = _Network(edges, found["nodes"], size["weight"])
+    with iterating_over(spark, network.weight):
+        while True:
+            before = state
+            state = _sweep(network, state, "node")
+            if state is not before:
+                # Lets baskets follow the products that have just moved, before shelves merge.
+                state = _sweep(network, state, "node")
+            state = _sweep(network, state, "shelf")
+            if state is before:
+                return state
+
+
+def _sweep(network: _Network, state: DataFrame, unit: str) -> DataFrame:
+    """Move many nodes or shelves at once. The same state comes back if none can gain.
+
+    Movers take turns, the highest gain for their size first. One waits for a later sweep unless it
+    would still gain after all the harm that those before it could do: by leaving its target or
+    entering its shelf as its neighbours, and by crowding into its target or out of its shelf.
+    """
+    wishes, found = measure(_wishes(network, state, unit), units=F.count("*"))
+    if not found["units"]:
+        return state
+    members = state.withColumn("unit", F.col(unit))
+    crossed = "int(own.target = other.shelf) + int(other.target = own.shelf)"
+    harm = (
+        network.between(network.join(members, wishes.select("unit", "target", "turn"), "unit"))
+        .where("(other.turn, other.unit) < (own.turn, own.unit)")
+        .groupBy("own.unit")
+        .agg(F.expr(f"sum({crossed}) * {network.weight}BD AS harm"))
     )
-    loners = blocks.where("size = 1").selectExpr("members[0] a", "members[0] b", "0 AS weight")
-    a, b, weight, none = F.col("a"), F.col("b"), F.col("weight"), F.lit(0).cast("long")
-    directed = F.stack(F.lit(4), *(a, b, weight), *(b, a, weight), *(a, a, none), *(b, b, none))
-    return (
-        union_batches([direct, spokes, loners])
-        .select(directed.alias("node", "neighbour", "weight"))
-        .groupBy("node", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node")))
+    movers = (
+        network.join(wishes, harm, "unit", "left")
+        .withColumn("gain", F.expr("gain - coalesce(harm, 0)"))
+        .where("gain > 0")
     )
+    are_many = found["units"] > ranking.ROWS_FOR_ONE_TASK
+    chunk = F.shiftright("turn", _HASH_BITS - _CHUNK_BITS) if are_many else None
+    for side in ("target", "shelf"):
+        ahead = {f"ahead_at_{side}": total(F.col("size"))}
+        movers = with_preceding(movers, [side], chunk, ["turn", "unit"], **ahead)
+    moves = movers.where("gain > size * 1BD * (ahead_at_target + ahead_at_shelf)")
+    moved = network.join(members, moves.select("unit", "target"), "unit", "left")
+    return materialize(moved.selectExpr("node", "degree", "coalesce(target, shelf) AS shelf"))
 
 
-def _local_moving(
-    network: _Network, alone: DataFrame, max_sweeps: int, unsettled: float
-) -> DataFrame:
-    # The number of the sweep travels as a column, so that all sweeps run the same generated code.
-    state = alone.withColumn("sweep", F.lit(0))
-    restless = sum_if(F.col("restless"), "degree")
-    for _ in range(max_sweeps):
-        # A quarter of the nodes waits each time; otherwise neighbours swap places for ever.
-        moved = _best_shelves(network, state).selectExpr(
-            "node",
-            "degree",
-            "if(xxhash64(node, sweep) < shiftleft(-1L, 62), shelf, best) AS shelf",
-            "sweep + 1 AS sweep",
-            "best != shelf AS restless",
-        )
-        state, moving = measure(moved, weight=restless)
-        if moving["weight"] <= unsettled * network.weight:
-            break
-    return state
-
+def _wishes(network: _Network, state: DataFrame, unit: str) -> DataFrame:
+    """Each unit that would gain by moving alone, with its best ``target`` and its ``turn``.
 
-def _best_shelves(network: _Network, state: DataFrame) -> DataFrame:
-    """Each node's current ``shelf``, found through its loop, and the ``best`` one for it."""
-    around = network.with_volume(state).selectExpr(
-        "node AS neighbour", "shelf AS option", "volume", "sweep"
+    A gain is the rise in modularity times half the squared weight, which is a whole number.
+    """
+    volumes = state.groupBy("shelf").agg(F.sum("degree").alias("volume"))
+    size = "degree" if unit == "node" else "volume"
+    ends = network.join(state, volumes, "shelf").selectExpr(
+        "node", f"{unit} AS unit", f"{size} AS size", "shelf", "volume"
     )
-    gain = f"pull - degree * ((volume - if(stays, degree, 0)) / {network.weight})"
+    crowd = "option_volume - if(option = shelf, size, 0)"
+    worth = f"count * {network.weight}BD - size * 1BD * ({crowd})"
+    at_home = f"coalesce(max({worth}) FILTER (WHERE option = shelf), size * 1BD * (size - volume))"
+    draw = f"shiftrightunsigned(xxhash64(unit), {64 - _HASH_BITS})"
+    turn = f"shiftleft(-floor(16 * log2(double(gain) / size)), {_HASH_BITS}) + {draw}"
     return (
-        network.join(network.edges, around, "neighbour")
-        .groupBy("node", "degree", "sweep", "option", "volume")
-        .agg(F.expr("sum(weight) AS pull"), F.expr("bool_or(node = neighbour) AS stays"))
-        .groupBy("node", "degree", "sweep")
+        network.between(ends)
+        .where("own.unit != other.unit")
+        .selectExpr("own.*", "other.shelf AS option", "other.volume AS option_volume")
+        .groupBy("unit", "size", "shelf", "volume", "option", "option_volume")
+        .count()
+        .groupBy("unit", "size", "shelf", "volume")
         .agg(
-            F.expr("max(option) FILTER (WHERE stays) AS shelf"),
-            F.expr(f"max_by(option, struct({gain}, stays, -option)) AS best"),
+            F.expr(f"max(struct({worth} AS worth, option)) FILTER (WHERE option != shelf) AS best"),
+            F.expr(f"{at_home} AS at_home"),
         )
-    )
-
-
-def _merge_shelves(network: _Network, state: DataFrame) -> DataFrame:
-    """Let each shelf join a larger one. Rare products that hold each other cannot leave singly."""
-    ends = network.with_volume(state).select("node", "shelf", "volume")
-    other_ends = ends.toDF("neighbour", "option", "option_volume")
-    merges = (
-        network.join(network.join(network.edges, ends, "node"), other_ends, "neighbour")
-        .where("volume < option_volume")
-        .groupBy("shelf", "volume", "option", "option_volume")
-        .agg(F.expr(f"sum(weight) - volume * (option_volume / {network.weight}) AS gain"))
+        .withColumn("gain", F.expr("best.worth - at_home"))
         .where("gain > 0")
-        .groupBy("shelf")
-        .agg(F.expr("max_by(option, struct(gain, -option)) AS best"))
+        .selectExpr("unit", "size", "shelf", "best.option AS target", "gain", f"{turn} AS turn")
     )
-    moved = network.join(state, merges, "shelf", "left")
-    return moved.selectExpr("node", "coalesce(best, shelf) AS shelf")
