@@ -35,7 +35,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has, recount ``n_chars``, and drop rows left without text."""
+    """Cut out what an earlier document has, recount ``n_chars``, and drop rows without text."""
     shortened = remove_repeats(docs).where(F.col("text") != "")
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
