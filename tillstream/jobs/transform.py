@@ -11,7 +11,7 @@ from tillstream.operators.monitoring import completeness, expected_gold_rows
 from tillstream.schemas import FACT_TRANSACTIONS, FACT_USER_EVENTS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import cached
 from tillstream.sources.gold import TABLES, retire_batches, stored_rows, write_gold
-from tillstream.sources.landing import Landing, open_landing
+from tillstream.sources.landing import open_landing
 
 # A backfill loads this many batches in one pass: a day's worth at one batch every three minutes.
 BATCHES_PER_PASS = 480
