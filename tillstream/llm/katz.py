@@ -99,10 +99,7 @@ def train_katz(
 
         def count(batches: _Batches) -> _Batches:
             for block in text_blocks(batches, block_bytes):
-                grams = ngrams(*token_stream(block["text"], ranked.value), order)
-                ones = np.ones((1, grams.shape[1]))
-                for n in range(1, order + 1):
-                    yield partial_sums(f"counts-{n}", grams[-n:], ones, shards)
+                yield from _count(ngrams(*token_stream(block["text"], ranked.value), order), shards)
 
         _store(add_up(texts.mapInArrow(count, PIECES)), folder)
         model = _summarise(spark, folder, shards, order)
@@ -175,6 +172,12 @@ def good_turing_discounts(frequencies: Mapping[int, int]) -> list[float]:
     return discounts
 
 
+def _count(grams: np.ndarray, shards: int) -> _Batches:
+    ones = np.broadcast_to(1.0, (1, grams.shape[1]))
+    for n in range(1, len(grams) + 1):
+        yield partial_sums(f"counts-{n}", grams[-n:], ones, shards)
+
+
 def _store(tables: DataFrame, folder: str) -> None:
     tables.write.partitionBy("name").parquet(f"{folder}/tables", "append", compression="none")
 

@@ -33,13 +33,21 @@ class Question(NamedTuple):
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place among them of each given key."""
-    places, seen = pd.factorize(keys[0], sort=True)
+    places = _ranks(keys[0])
     for part in keys[1:]:
-        ranks, values = pd.factorize(part, sort=True)
-        seen, places = np.unique(places * len(values) + ranks, return_inverse=True)
-    examples = np.empty(len(seen), np.int64)
-    examples[places] = np.arange(len(places))
-    return keys.take(examples, axis=1), places
+        places *= len(part)
+        places += _ranks(part)
+        order = places.argsort()
+        places[order] = np.cumsum(np.diff(places[order], prepend=-1) > 0, dtype=np.int32) - 1
+    found = np.empty((len(keys), places.max(initial=-1) + 1), keys.dtype)
+    for own, part in zip(found, keys):
+        own[places] = part
+    return found, places
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Dense ranks, by a hash table that grows with the distinct values and not with all of them."""
+    return pd.factorize(values, sort=True, size_hint=1)[0]
 
 
 def pack_keys(keys: np.ndarray) -> bytes:

@@ -7,7 +7,6 @@ their rank instead, which packs into far fewer bytes. No word is left out or mer
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -39,17 +38,22 @@ def frequent_words(texts: DataFrame, most: int = RANKED_WORDS) -> DataFrame:
     return totals.where(F.col("count") > count_to_exceed(totals.withColumn("size", F.lit(1)), most))
 
 
-def ranking(words: DataFrame) -> pd.Index:
-    """The hashes of the :func:`frequent_words`, most frequent first."""
+def ranking(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the :func:`frequent_words` and their ids, ended by a hash of none."""
     table = words.toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
-    return pd.Index(table["hash"].to_numpy())
+    hashes = np.r_[table["hash"].to_numpy(), 0]
+    ranks = hashes.argsort()
+    return hashes[ranks], ranks.astype(np.int32) + END + 1
 
 
-def token_stream(texts: pa.Array, ranked: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+def token_stream(
+    texts: pa.Array, ranked: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the words of some texts, each text followed by ``END``, and the texts' lengths."""
-    hashes, places, offsets = _words(texts)
-    ranks = ranked.get_indexer(hashes)
-    ids = np.where(ranks >= 0, ranks + END + 1, hashes)[places]
+    (hashes, places, offsets), (ranked_hashes, ranked_ids) = _words(texts), ranked
+    nearest = np.searchsorted(ranked_hashes, hashes)
+    ids = np.where(ranked_hashes[nearest] == hashes, ranked_ids[nearest], hashes)[places]
+    pa.default_memory_pool().release_unused()
     return np.insert(ids, offsets[1:], END), np.diff(offsets) + 1
 
 
