@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstream.llm.arrays import group_rows, hash_columns, pack, unpack
+from tillstream.llm.corpus import short_lived_shuffles
+from tillstream.session import materialize
 
 PIECES = "name string, shard long, keys binary, values binary"
 _PIECES = pa.schema(
@@ -135,7 +137,9 @@ def look_up(
         return finish(block, answers)
 
     asked = blocks.mapInArrow(requests, _REQUESTS).groupBy("name", "shard")
-    replies = asked.cogroup(tables.groupBy("name", "shard")).applyInArrow(reply, _REPLIES)
+    by_shard = asked.cogroup(tables.groupBy("name", "shard"))
+    with short_lived_shuffles(blocks.sparkSession):
+        replies = materialize(by_shard.applyInArrow(reply, _REPLIES))
     return blocks.groupBy("block").cogroup(replies.groupBy("asker")).applyInArrow(collect, schema)
 
 
