@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import group_rows, hash_columns, pack, unpack
 from tillstream.llm.corpus import short_lived_shuffles
@@ -98,6 +99,7 @@ def look_up(
     ``ask`` names the keys that a block needs of each table. ``finish`` gets the block with their
     values, zero where a key is absent, and returns rows of ``schema``. Replies carry no keys but
     follow the order of the request. So ``blocks`` must be stored, and have a unique ``block``.
+    Where there are far more blocks than shards, copies of each shard share its requests.
     """
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +114,7 @@ def look_up(
                 )
 
     def reply(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        asked = asked.drop_columns("copy")
         if not len(asked) or not len(stored):
             return asked.slice(0, 0).rename_columns({"keys": "values"})
         keys = [unpack_keys(packed.as_py()) for packed in [*stored["keys"], *asked["keys"]]]
@@ -136,8 +139,11 @@ def look_up(
             answers[name] = values.take(places, axis=1)
         return finish(block, answers)
 
-    asked = blocks.mapInArrow(requests, _REQUESTS).groupBy("name", "shard")
-    by_shard = asked.cogroup(tables.groupBy("name", "shard"))
+    copies, group = max(1, blocks.count() // shards), ["name", "shard", "copy"]
+    asked = blocks.mapInArrow(requests, _REQUESTS)
+    asked = asked.withColumn("copy", F.pmod(F.hash("asker"), F.lit(copies)))
+    stored = tables.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    by_shard = asked.groupBy(group).cogroup(stored.groupBy(group))
     with short_lived_shuffles(blocks.sparkSession):
         replies = materialize(by_shard.applyInArrow(reply, _REPLIES))
     return blocks.groupBy("block").cogroup(replies.groupBy("asker")).applyInArrow(collect, schema)
