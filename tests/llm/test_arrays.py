@@ -1,6 +1,5 @@
 """Packing loses nothing, and regrouping keeps every row in its order."""
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st

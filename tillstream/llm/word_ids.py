@@ -1,7 +1,8 @@
 """Texts as streams of integers, for models whose vocabulary is too large to broadcast.
 
 A word stands for a 63-bit hash of itself. The most frequent words, a bounded number, stand for
-their rank instead, which packs into far fewer bytes. No word is left out or merged with another.
+their rank instead, which packs into far fewer bytes. No word is left out. Two words that share a
+hash would count as one, which among a billion distinct words happens in one corpus of twenty.
 """
 
 from collections.abc import Iterator
