@@ -24,7 +24,7 @@ def basket_sizes(items: DataFrame) -> DataFrame:
 
 
 def block_of(product: str, size: str) -> Column:
-    """The block that a product falls in, in a basket of some size."""
+    """The block that a product falls in, in a basket of some size; null stands for a small one."""
     return F.pmod(F.xxhash64(product), F.greatest(F.ceil(F.col(size) / BLOCK), F.lit(1)))
 
 
@@ -44,15 +44,17 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
     gains 1 if the largest holds both products. Other large baskets go tile by tile to many tasks.
     """
     items = materialize(basket_items(transactions))
-    count, largest = basket_sizes(items).agg(F.count("*"), F.max_by("basket", "size")).first()
-    is_largest = F.col("basket") == F.lit(largest)
+    sizes, found = measure(
+        basket_sizes(items), baskets=F.count("*"), largest=F.max_by("basket", "size")
+    )
+    is_largest = F.col("basket") == F.lit(found["largest"])
     support, _ = measured_lookup(
         items.groupBy(F.col("product_id").alias("product"))
         .agg(F.count("*").alias("holding"), F.bool_or(is_largest).alias("in_largest"))
         .where("holding > 1")
     )
     others = items.where(~is_largest).withColumnRenamed("product_id", "product")
-    pairs = _pair_counts(lookup_join(others, support, ["product"], "left_semi"))
+    pairs = _pair_counts(lookup_join(others, support, ["product"], "left_semi"), sizes)
     for side in "ab":
         renamed = support.toDF(*[f"{name}_{side}" for name in support.columns])
         pairs = lookup_join(pairs, renamed, [f"product_{side}"])
@@ -65,14 +67,15 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
         baskets.alias("baskets"),
         (baskets / F.col("holding_a")).alias("confidence_a"),
         (baskets / F.col("holding_b")).alias("confidence_b"),
-        (baskets * float(count) / by_chance).alias("lift"),
+        (baskets * float(found["baskets"]) / by_chance).alias("lift"),
     )
 
 
-def _pair_counts(items: DataFrame) -> DataFrame:
+def _pair_counts(items: DataFrame, sizes: DataFrame) -> DataFrame:
     """``(product_a, product_b, count)``: how many baskets hold each pair of a ``product``."""
+    large, _ = measured_lookup(sizes.where(F.col("size") > BLOCK))
     blocks, found = measure(
-        lookup_join(items, basket_sizes(items), ["basket"])
+        lookup_join(items, large, ["basket"], "left")
         .groupBy("basket", block_of("product", "size").alias("block"))
         .agg(F.sort_array(F.collect_list("product")).alias("members")),
         several=F.bool_or(F.col("block") > 0),

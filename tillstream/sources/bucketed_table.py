@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.session import measure
+from tillstream.session import measure, settings
 from tillstream.sources import folders
 from tillstream.sources.parquet import empty_frame
 
@@ -26,6 +26,12 @@ Merge = Callable[[DataFrame], DataFrame]
 # core, or in each period one for every eight cores.
 BUCKETS_SETTING = "spark.tillstream.buckets"
 
+# A table with periods has many small parts, which all cores should write and no job need list.
+_FOR_MANY_PARTS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
 _MANIFEST_NAME = re.compile(r"manifest-(\d+)-version-(\d+)\.json")
 _DATA_NAME = re.compile(r"data-(\d+)-\w+")
 
@@ -77,6 +83,7 @@ class BucketedTable:
         self._schema = StructType.fromDDL(schema)
         self._merge = merge
         self._bucket_by = bucket_by
+        self._settings = {} if period is None else _FOR_MANY_PARTS
         self._cores_per_bucket = 1 if period is None else 8
         self._period = F.lit(0) if period is None else F.coalesce(period, F.lit(0))
         self._live = F.lit(True) if live is None else live
@@ -159,22 +166,23 @@ class BucketedTable:
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        with settings(self._spark, self._settings):
+            return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, kept: _Manifest, version: int) -> None:
         earlier = _manifests(self._spark, self._path)
         number = f"{int(earlier[-1][1]) + 1 if earlier else 0:010d}"
         folder, written = f"data-{number}-{uuid.uuid4().hex[:8]}", Observation()
-        (
+        placed = (
             rows.to(self._schema)
             .where(self._live)
             .select("*", *self._place(kept))
             .hint("rebalance", "period", "bucket")
             .observe(written, F.collect_set(F.struct("period", "bucket")).alias("parts"))
             .sortWithinPartitions("period", "bucket", *self._sort_by)
-            .write.partitionBy("period", "bucket")
-            .parquet(f"{self._path}/{folder}")
         )
+        with settings(rows.sparkSession, self._settings):
+            placed.write.partitionBy("period", "bucket").parquet(f"{self._path}/{folder}")
         current = {
             name: {period: mask for period, mask in parts.items() if mask}
             for name, parts in (kept.folders | {folder: _as_masks(written.get["parts"])}).items()
