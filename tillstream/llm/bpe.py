@@ -6,7 +6,9 @@ compiled once and broadcast; its size depends on the vocabulary alone. Nothing i
 
 import json
 import re
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,9 @@ from tillstream.llm.bpe_automaton import Automaton, compile_merges
 from tillstream.llm.corpus import in_small_batches, valid_text_bytes
 from tillstream.llm.token_ids import load_tokenizer
 
-_BLOCK_BYTES = 2 << 20
-_REMEMBERED_CHUNKS = 500_000
-_LONGEST_REMEMBERED = 48
+_BLOCK_BYTES = 1 << 19
+_MEMO_BYTES = 48 << 20
+_MEMO_ENTRY_BYTES = 150
 
 _ENCODED = "doc_id long, n_tokens long, ids array<int>, id_bytes binary"
 _Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -61,25 +63,22 @@ def _texts(docs: DataFrame) -> DataFrame:
     return in_small_batches(rows)
 
 
-class _ChunkIds(dict):
-    """Maps a chunk of text to its packed ids, and remembers a bounded number of short chunks."""
-
-    def __init__(self, automaton: Automaton, words_of: Callable, special_ids: dict[str, int]):
-        self._encode, self._words_of, self._special_ids = automaton.encode, words_of, special_ids
-        longest_first = sorted(special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = []
-        for place, part in enumerate(self._special.split(chunk.decode())):
-            if place % 2:
-                ids.append(self._special_ids[part])
-            elif part:
-                for word, _ in self._words_of(part):
-                    ids += self._encode(word)
-        packed = np.array(ids, "<u4").tobytes()
-        if len(chunk) <= _LONGEST_REMEMBERED and len(self) < _REMEMBERED_CHUNKS:
-            self[chunk] = packed
+class _Memo:
+    """The packed ids of strings, computed many at a time and remembered up to a bounded size."""
+
+    def __init__(self, compute: Callable[[list], Iterable[bytes]]):
+        self._compute, self._known, self._room = compute, {}, _MEMO_BYTES
+
+    def joined(self, groups: list[list]) -> list[bytes]:
+        """For each group of strings, their ids end to end."""
+        new = list(set(chain.from_iterable(groups)).difference(self._known))
+        ids = list(self._compute(new))
+        self._known.update(zip(new, ids))
+        packed = [b"".join(map(self._known.__getitem__, group)) for group in groups]
+        self._room -= sum(map(len, new + ids)) + len(new) * _MEMO_ENTRY_BYTES
+        if self._room < 0:
+            for string in new:
+                del self._known[string]
         return packed
 
 
@@ -90,19 +89,31 @@ def _encoding(spark: SparkSession, tokenizer_path: str) -> _Step:
     model, normalizer, splitter = settings["model"], tokenizer.normalizer, tokenizer.pre_tokenizer
     automaton = compile_merges(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
     tables = spark.sparkContext.broadcast(tuple(automaton))
-    special_ids = {added["content"]: added["id"] for added in settings["added_tokens"]}
-
-    def words_of(text: str) -> list[tuple[str, tuple]]:
-        return splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+    special_ids = {one["content"]: _packed([one["id"]]) for one in settings["added_tokens"]}
+    longest_first = map(re.escape, sorted(special_ids, key=len, reverse=True))
+    special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def words_of(text: str) -> list[str | bytes]:
+        """The normalised words of a text, and between them the packed ids of its special tokens."""
+        words = []
+        for part in filter(None, special.split(text)):
+            if part in special_ids:
+                words.append(special_ids[part])
+            else:
+                plain = normalizer.normalize_str(part) if normalizer is not None else part
+                words += [word for word, _ in splitter.pre_tokenize_str(plain)]
+        return words
 
     # Where white space only separates words, the chunks between it recur and are worth remembering.
-    drops_spaces = [word for word, _ in words_of("a b\t\n\v\f\r c ")] == ["a", "b", "c"]
+    drops_spaces = words_of("a b\t\n\v\f\r c ") == ["a", "b", "c"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _ChunkIds(Automaton(*tables.value), words_of, special_ids).__getitem__
+        run = Automaton(*tables.value).encode
+        words = _Memo(lambda new: (_packed(run(w)) if isinstance(w, str) else w for w in new))
+        chunks = _Memo(lambda new: words.joined([words_of(chunk.decode()) for chunk in new]))
         for block in text_blocks(batches, _BLOCK_BYTES):
-            chunked = (text.split() if drops_spaces else [text] for text in block["text"].tolist())
-            packed = [b"".join(map(ids_of, chunks)) for chunks in chunked]
+            texts = block["text"].tolist()
+            packed = chunks.joined([text.split() if drops_spaces else [text] for text in texts])
             offsets = offsets_of([len(ids) // 4 for ids in packed])
             values = np.frombuffer(b"".join(packed), "<i4")
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -112,6 +123,10 @@ def _encoding(spark: SparkSession, tokenizer_path: str) -> _Step:
     return step
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _decoding(spark: SparkSession, tokenizer_path: str) -> _Step:
     tokenizer = load_tokenizer(tokenizer_path)
     size, decoder = max(tokenizer.get_vocab().values()) + 1, tokenizer.decoder
@@ -140,7 +155,7 @@ def _require_plain_bpe(settings: dict) -> None:
     of_model = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
     of_added = ("single_word", "lstrip", "rstrip", "normalized")
     options = {option for option in of_model if model.get(option)}
-    options |= {option for added in settings["added_tokens"] for option in of_added if added[option]}
+    options |= {option for one in settings["added_tokens"] for option in of_added if one[option]}
     if model["type"] != "BPE" or settings["pre_tokenizer"] is None:
         raise ValueError("The tokenizer must be a BPE model with a pre-tokenizer")
     if options:
