@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from tillstream.llm.suffix_runs import (
     ANCHOR_BYTES,
     EARLIER,
     MARK_COLUMNS,
+    SLICE_BYTES,
     KeyLayout,
     Suffixes,
     drop_copies,
@@ -43,6 +45,7 @@ from tillstream.llm.suffix_runs import (
     read_runs,
     repeated_windows,
     sample_suffixes,
+    with_common_anchor,
 )
 from tillstream.operators.joins import lookup_join, measured_lookup
 from tillstream.session import materialize
@@ -179,72 +182,79 @@ class _MergeSort:
 
     def route_sizes(self, texts: _Batches) -> _Batches:
         """How many distinct keys each run has on each route, where that is more than one."""
-        for run in self._sorted_runs(texts, np.empty(0, np.int64)):
-            distinct = run.keys[shared_prefixes(run.keys) < self.layout.width]
-            routes, counts = np.unique(self.layout.routes(distinct), return_counts=True)
-            yield pa.record_batch({"route": routes[counts > 1], "n": counts[counts > 1]})
+        return map(self._route_sizes, self._runs(texts, np.empty(0, np.int64)))
 
     def first_runs(self, hot_routes: Broadcast, texts: _Batches) -> _Batches:
         own_shard = TaskContext.get().partitionId() * self.fan_out % self.shards
-        for run in self._sorted_runs(texts, hot_routes.value):
-            yield _piece_batch(list(self._pieces(run, own_shard, level=0)))
+
+        def sort_and_cut(run: Suffixes) -> _Batches:
+            return self._pieces(run, np.argsort(as_strings(run.keys)), own_shard, level=0)
+
+        return chain.from_iterable(map(sort_and_cut, self._runs(texts, hot_routes.value)))
 
     def merged_runs(self, level: int, pieces: _Batches) -> _Batches:
         own_shard = TaskContext.get().partitionId()
-        for run, shared, marks in self._merged(pieces):
-            empty_run = front_code(run.take(np.arange(0)), shared[:0], self.layout)
-            passed_on = (own_shard, empty_run, pack(marks.T))
-            yield _piece_batch([passed_on, *self._pieces(run, own_shard, level)])
+        run, order, _, marks = self._merge(pieces)
+        yield _piece(own_shard, self._empty_run(), marks)
+        yield from self._pieces(run, order, own_shard, level)
 
     def final_marks(self, pieces: _Batches) -> _Batches:
-        for run, shared, received in self._merged(pieces):
-            run, shared, copies = drop_copies(run, shared, self.layout)
-            for marks in (received, copies, repeated_windows(run, shared, self.layout)):
-                yield pa.record_batch(list(marks.T), names=MARK_COLUMNS)
-
-    def _sorted_runs(self, texts: _Batches, hot_routes: np.ndarray) -> Iterator[Suffixes]:
-        held, room = [], self.run_rows
+        run, order, shared, received = self._merge(pieces)
+        rivals = with_common_anchor(shared)
+        run = run.take(order[rivals])
+        run, shared, copies = drop_copies(run, shared[rivals], self.layout)
+        for marks in (received, copies, repeated_windows(run, shared, self.layout)):
+            yield pa.record_batch(list(marks.T), names=MARK_COLUMNS)
+
+    def _runs(self, texts: _Batches, hot_routes: np.ndarray) -> Iterator[Suffixes]:
+        """The suffixes of some texts in unsorted runs, each of which overwrites the one before."""
+        run, filled = self._blank(self.run_rows + SLICE_BYTES), 0
         for block in text_blocks(texts, _BLOCK_BYTES):
-            for suffixes in sample_suffixes(block, self.layout, hot_routes):
-                held.append(suffixes)
-                room -= len(suffixes.keys)
-                if room <= 0:
-                    yield _sorted(held)
-                    room = self.run_rows
-        if room < self.run_rows:
-            yield _sorted(held)
-
-    def _pieces(self, run: Suffixes, own_shard: int, level: int) -> Iterator[tuple]:
-        """A run, cut by one digit of its keys' shard numbers."""
+            for keys, origins in sample_suffixes(block, self.layout, hot_routes):
+                rows = slice(filled, filled + len(keys))
+                run.keys[rows], run.origins[rows], filled = keys, origins, rows.stop
+                if filled >= self.run_rows:
+                    yield Suffixes(run.keys[:filled], run.origins[:filled])
+                    filled = 0
+        if filled:
+            yield Suffixes(run.keys[:filled], run.origins[:filled])
+
+    def _route_sizes(self, run: Suffixes) -> pa.RecordBatch:
+        _, distinct = np.unique(hash_columns(run.keys.view("<u8").T), return_index=True)
+        routes, counts = np.unique(self.layout.routes(run.keys)[distinct], return_counts=True)
+        return pa.record_batch({"route": routes[counts > 1], "n": counts[counts > 1]})
+
+    def _pieces(self, run: Suffixes, order: np.ndarray, own_shard: int, level: int) -> _Batches:
+        """A run in its sorted order, cut by one digit of its keys' shard numbers."""
         unit = self.fan_out**level
-        shards = hash_columns([self.layout.routes(run.keys)]) % np.uint64(self.shards)
+        shards = hash_columns([self.layout.routes(run.keys)[order]]) % np.uint64(self.shards)
         for digit, rows in group_rows(shards.astype(np.int64) // unit % self.fan_out).items():
-            part = run.take(rows)
+            part = run.take(order[rows])
             part, shared, marks = drop_copies(part, shared_prefixes(part.keys), self.layout)
             target = own_shard + (digit - own_shard // unit % self.fan_out) * unit
-            yield target, front_code(part, shared, self.layout), pack(marks.T)
+            yield _piece(target, front_code(part, shared, self.layout), marks)
 
-    def _merged(self, pieces: _Batches) -> Iterator[tuple[Suffixes, np.ndarray, np.ndarray]]:
-        """A shard's merged run, its shared prefixes and its marks, unless it received nothing."""
-        received = [piece for batch in pieces for piece in batch.to_pylist()]
-        if received:
-            marks = np.concatenate([np.column_stack(unpack(piece["marks"])) for piece in received])
-            run, shared, offsets = read_runs([piece["run"] for piece in received], self.layout)
-            order, shared = merge_runs(run.keys, shared, offsets)
-            run = run.take(order)
-            yield run, shared, marks
+    def _merge(self, pieces: _Batches) -> tuple[Suffixes, np.ndarray, np.ndarray, np.ndarray]:
+        """A shard's suffixes, their merged order and its shared prefixes, and the shard's marks."""
+        coded, marks = [self._empty_run()], [np.empty((0, len(MARK_COLUMNS)), np.int64)]
+        for batch in pieces:
+            coded += batch["run"].tolist()
+            marks += [np.column_stack(unpack(packed)) for packed in batch["marks"].tolist()]
+        run, shared, offsets = read_runs(coded, self.layout)
+        coded.clear()
+        return run, *merge_runs(run.keys, shared, offsets), np.concatenate(marks)
 
+    def _blank(self, rows: int) -> Suffixes:
+        keys = np.empty((rows, self.layout.width), np.uint8)
+        return Suffixes(keys, np.empty((rows, 3), np.int64))
 
-def _sorted(parts: list[Suffixes]) -> Suffixes:
-    """One sorted run of some parts, whose list is emptied to make room for it."""
-    run = Suffixes(*map(np.concatenate, zip(*parts)))
-    parts.clear()
-    return run.take(np.argsort(as_strings(run.keys)))
+    def _empty_run(self) -> bytes:
+        return front_code(self._blank(0), np.empty(0, np.int16), self.layout)
 
 
-def _piece_batch(pieces: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-    shards, runs, marks = zip(*pieces)
-    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "run": runs, "marks": marks})
+def _piece(shard: int, run: bytes, marks: np.ndarray) -> pa.RecordBatch:
+    shards = pa.array([shard], pa.int32())
+    return pa.record_batch({"shard": shards, "run": [run], "marks": [pack(marks.T)]})
 
 
 def _spans(lists: pa.Array, window: int) -> pa.Array:
@@ -266,7 +276,7 @@ def _spans(lists: pa.Array, window: int) -> pa.Array:
         is_gap[1:-1] = np.diff(repeated) > window
         starts.append(repeated[is_gap[:-1]])
         stops.append(repeated[is_gap[1:]] + window)
-    ends = [pa.array(end, pa.list_(pa.int64())).cast(pa.list_(pa.int32())) for end in (starts, stops)]
+    ends = [pa.array(end).cast(pa.list_(pa.int32())) for end in (starts, stops)]
     return pa.StructArray.from_arrays(ends, ["start", "stop"])
 
 

@@ -33,7 +33,7 @@ ANCHOR_BYTES = 16
 MARK_COLUMNS = ["doc_id", "variant", "start", "count", "source"]
 EARLIER = -1
 
-_SLICE_BYTES = 1 << 17
+SLICE_BYTES = 1 << 17
 _PLACE_BITS = np.uint64(20)
 
 
@@ -97,8 +97,8 @@ def sample_suffixes(
     padded = np.pad(data, (layout.reach, layout.window))
     around = sliding_window_view(padded, layout.span)
     ids, variants = block["doc_id"].to_numpy(), block["variant"].to_numpy()
-    for low in range(0, len(data) - layout.window + 1, _SLICE_BYTES):
-        minima = _window_minima(data[low : low + _SLICE_BYTES + layout.window - 1], layout)
+    for low in range(0, len(data) - layout.window + 1, SLICE_BYTES):
+        minima = _window_minima(data[low : low + SLICE_BYTES + layout.window - 1], layout)
         is_first = np.r_[True, minima[1:] != minima[:-1]]
         is_first[offsets[slice(*np.searchsorted(offsets, [low, low + len(minima)]))] - low] = True
         start = np.flatnonzero(is_first) + low
@@ -109,7 +109,7 @@ def sample_suffixes(
         count, is_hot = np.maximum(stop - start, 0), _is_among(route.astype(np.int64), hot_routes)
         copies = np.where(is_hot, count, count > 0)
         start = expand(start, copies)
-        row, count, anchor, is_hot = (np.repeat(one, copies) for one in (row, count, anchor, is_hot))
+        row, count, anchor, is_hot = (one.repeat(copies) for one in (row, count, anchor, is_hot))
         anchor = np.where(is_hot, start, anchor.astype(np.int64) + low)
         end = start + layout.window + np.where(is_hot, 0, count - 1)
 
@@ -127,7 +127,7 @@ def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 
 def _window_minima(data: np.ndarray, layout: KeyLayout) -> np.ndarray:
-    """For each window, its anchor's hash in the high bits and the anchor's place in the low ones."""
+    """For each window, its anchor's hash in the high bits and its place in the low ones."""
     words = words_at_every_byte(data).copy()
     minima = hash_columns([words[:-8], words[8:]]) >> _PLACE_BITS << _PLACE_BITS
     minima |= np.arange(len(minima), dtype=np.uint64)
@@ -181,7 +181,7 @@ def read_runs(coded: Sequence[bytes], layout: KeyLayout) -> tuple[Suffixes, np.n
 
 
 def _without_prefixes(coded: bytes, layout: KeyLayout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A run's keys with zeros for their shared prefixes, its origins, and those prefixes' lengths."""
+    """A run's keys with zeros for their shared prefixes, its origins, and the prefixes' lengths."""
     tails, shared, *columns = unpack(coded)
     keys = np.zeros((len(shared), layout.width), np.uint8)
     keys[:, -3:] = np.column_stack(columns[:3])
@@ -189,15 +189,19 @@ def _without_prefixes(coded: bytes, layout: KeyLayout) -> tuple[np.ndarray, np.n
     return keys, np.column_stack(columns[3:]), shared
 
 
+def with_common_anchor(shared: np.ndarray) -> np.ndarray:
+    """The places in a sorted run whose anchor a neighbour has too. No other can match anything."""
+    follows_its_like = shared >= ANCHOR_BYTES
+    return np.flatnonzero(follows_its_like | np.r_[follows_its_like[1:], False])
+
+
 def repeated_windows(run: Suffixes, shared: np.ndarray, layout: KeyLayout) -> np.ndarray:
     """Marks for the windows of a merged run that an earlier document has too.
 
     Two windows that begin ``lead`` bytes before their anchors are equal if their suffixes lie in
     one interval of the run with a long enough common prefix, and those leading bytes agree.
     """
-    firsts = np.flatnonzero(shared < ANCHOR_BYTES)
-    sizes = np.diff(firsts, append=len(shared))
-    rows = expand(firsts[sizes > 1], sizes[sizes > 1])
+    rows = with_common_anchor(shared)
     (keys, origins), shared = run.take(rows), shared[rows]
     ids, after, before = origins[:, 0].copy(), keys[:, -3].copy(), keys[:, -2].copy()
     backwards = keys[:, layout.window :].copy()
