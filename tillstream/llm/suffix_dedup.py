@@ -111,7 +111,9 @@ def _with_spans(docs: DataFrame, min_bytes: int, sizes: SortSizes) -> DataFrame:
     sort = _MergeSort.sized(KeyLayout(min_bytes), parts_for(docs, sizes.shard_text_bytes), sizes)
     hot_routes = spark.sparkContext.broadcast(_hot_routes(texts, sort))
 
-    pieces = texts.mapInArrow(partial(sort.first_runs, hot_routes), _PIECES)
+    # In a fixed order, a task that is run again forms the same runs and drops the same copies.
+    in_order = texts.sortWithinPartitions("doc_id", "variant")
+    pieces = in_order.mapInArrow(partial(sort.first_runs, hot_routes), _PIECES)
     for level in range(1, sort.levels):
         gathered = pieces.repartitionById(sort.shards, "shard")
         pieces = gathered.mapInArrow(partial(sort.merged_runs, level), _PIECES)
@@ -160,9 +162,8 @@ _Batches = Iterator[pa.RecordBatch]
 class _MergeSort:
     """What the tasks of each level do.
 
-    Where a window goes depends only on its content and on the task that sends it, and the mark of
-    a dropped copy goes where the copy would have gone. So every shard is told about all of its
-    windows, even if a task is run again and forms other runs than the first time.
+    A piece holds a part of a run, or the marks of the copies that were dropped from a run. Marks
+    need no merging, so they pass through any shard and never through that of their hot passage.
     """
 
     layout: KeyLayout
@@ -194,21 +195,29 @@ class _MergeSort:
 
     def merged_runs(self, level: int, pieces: _Batches) -> _Batches:
         own_shard = TaskContext.get().partitionId()
-        run, order, _, marks = self._merge(pieces)
-        yield _piece(own_shard, self._empty_run(), marks)
-        yield from self._pieces(run, order, own_shard, level)
+        coded = []
+        for marks in _receive(pieces, coded):
+            yield _piece(own_shard, marks=marks)
+        if coded:
+            run, order, _ = self._merge(coded)
+            yield from self._pieces(run, order, own_shard, level)
 
     def final_marks(self, pieces: _Batches) -> _Batches:
-        run, order, shared, received = self._merge(pieces)
-        rivals = with_common_anchor(shared)
-        run = run.take(order[rivals])
-        run, shared, copies = drop_copies(run, shared[rivals], self.layout)
-        for marks in (received, copies, repeated_windows(run, shared, self.layout)):
-            yield pa.record_batch(list(marks.T), names=MARK_COLUMNS)
+        coded = []
+        for marks in _receive(pieces, coded):
+            yield pa.record_batch(unpack(marks), names=MARK_COLUMNS)
+        if coded:
+            run, order, shared = self._merge(coded)
+            rivals = with_common_anchor(shared)
+            run = run.take(order[rivals])
+            run, shared, copies = drop_copies(run, shared[rivals], self.layout)
+            for marks in (copies, repeated_windows(run, shared, self.layout)):
+                yield pa.record_batch(list(marks.T), names=MARK_COLUMNS)
 
     def _runs(self, texts: _Batches, hot_routes: np.ndarray) -> Iterator[Suffixes]:
         """The suffixes of some texts in unsorted runs, each of which overwrites the one before."""
-        run, filled = self._blank(self.run_rows + SLICE_BYTES), 0
+        room, filled = self.run_rows + SLICE_BYTES, 0
+        run = Suffixes(np.empty((room, self.layout.width), np.uint8), np.empty((room, 3), np.int64))
         for block in text_blocks(texts, _BLOCK_BYTES):
             for keys, origins in sample_suffixes(block, self.layout, hot_routes):
                 rows = slice(filled, filled + len(keys))
@@ -226,35 +235,36 @@ class _MergeSort:
 
     def _pieces(self, run: Suffixes, order: np.ndarray, own_shard: int, level: int) -> _Batches:
         """A run in its sorted order, cut by one digit of its keys' shard numbers."""
-        unit = self.fan_out**level
+        unit, dropped = self.fan_out**level, []
         shards = hash_columns([self.layout.routes(run.keys)[order]]) % np.uint64(self.shards)
         for digit, rows in group_rows(shards.astype(np.int64) // unit % self.fan_out).items():
             part = run.take(order[rows])
             part, shared, marks = drop_copies(part, shared_prefixes(part.keys), self.layout)
             target = own_shard + (digit - own_shard // unit % self.fan_out) * unit
-            yield _piece(target, front_code(part, shared, self.layout), marks)
-
-    def _merge(self, pieces: _Batches) -> tuple[Suffixes, np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's suffixes, their merged order and its shared prefixes, and the shard's marks."""
-        coded, marks = [self._empty_run()], [np.empty((0, len(MARK_COLUMNS)), np.int64)]
-        for batch in pieces:
-            coded += batch["run"].tolist()
-            marks += [np.column_stack(unpack(packed)) for packed in batch["marks"].tolist()]
+            yield _piece(target, run=front_code(part, shared, self.layout))
+            dropped.append(marks)
+        marks = np.concatenate(dropped).T
+        if marks.size:
+            anywhere = int(hash_columns(marks).sum()) + TaskContext.get().partitionId()
+            yield _piece(anywhere % self.shards, marks=pack(marks[:, np.lexsort(marks[2::-1])]))
+
+    def _merge(self, coded: list[bytes]) -> tuple[Suffixes, np.ndarray, np.ndarray]:
+        """The suffixes of some front-coded runs, their merged order and its shared prefixes."""
         run, shared, offsets = read_runs(coded, self.layout)
         coded.clear()
-        return run, *merge_runs(run.keys, shared, offsets), np.concatenate(marks)
+        return run, *merge_runs(run.keys, shared, offsets)
 
-    def _blank(self, rows: int) -> Suffixes:
-        keys = np.empty((rows, self.layout.width), np.uint8)
-        return Suffixes(keys, np.empty((rows, 3), np.int64))
 
-    def _empty_run(self) -> bytes:
-        return front_code(self._blank(0), np.empty(0, np.int16), self.layout)
+def _piece(shard: int, run: bytes | None = None, marks: bytes | None = None) -> pa.RecordBatch:
+    columns = pa.schema({"shard": pa.int32(), "run": pa.binary(), "marks": pa.binary()})
+    return pa.record_batch([[shard], [run], [marks]], columns)
 
 
-def _piece(shard: int, run: bytes, marks: np.ndarray) -> pa.RecordBatch:
-    shards = pa.array([shard], pa.int32())
-    return pa.record_batch({"shard": shards, "run": [run], "marks": [pack(marks.T)]})
+def _receive(pieces: _Batches, coded: list[bytes]) -> Iterator[bytes]:
+    """The packed marks among some pieces, as they arrive. Their runs are added to ``coded``."""
+    for batch in pieces:
+        coded += batch["run"].drop_null().tolist()
+        yield from batch["marks"].drop_null().tolist()
 
 
 def _spans(lists: pa.Array, window: int) -> pa.Array:
