@@ -38,7 +38,7 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some texts end to end, and the offsets of the texts in them."""
-    values = texts.to_pylist()
+    values = texts.to_numpy(zero_copy_only=False)
     return np.frombuffer(b"".join(values), np.uint8), offsets_of([len(text) for text in values])
 
 

@@ -3,17 +3,20 @@
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillstream.llm.arrays import binary_array, flat_bytes, text_blocks
+from tillstream.llm.arrays import binary_array, flat_bytes, offsets_of, text_blocks
 
-_BLOCK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 24 << 20
-_PIECES_PER_CALL = 256
+_BLOCK_BYTES = 6 << 20
+_REMEMBERED_BYTES = 12 << 20
+_WORDS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.int32())
 
 EncodedBlocks = Iterator[tuple[pa.RecordBatch, pa.ListArray]]
 
@@ -34,65 +37,85 @@ def block_encoder(
     It yields blocks of the other columns in their order, each with the ids of its whole texts. No
     special tokens are added.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    by_word = _never_merges_into_a_space(tokenizer)
-    shared = spark.sparkContext.broadcast(tokenizer)
+    loaded = load_tokenizer(tokenizer_path)
+    shared = spark.sparkContext.broadcast((loaded, _token_widths(loaded)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> EncodedBlocks:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(shared.value, by_word)
+        tokenizer, widths = shared.value
+        ids_of = partial(_encode, tokenizer) if widths is None else _WordEncoder(tokenizer, widths)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield block.drop_columns(["text"]), encoder.encode(block["text"])
+            yield block.drop_columns(["text"]), ids_of(block["text"])
 
     return encode
 
 
-def _never_merges_into_a_space(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text between a visible character and a space leaves its ids as they are."""
-    settings = json.loads(tokenizer.to_str())
-    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    return (
-        settings["normalizer"] is None
-        and byte_level.items() <= (settings["pre_tokenizer"] or {}).items()
-        and not settings["model"].get("dropout")
-        and not any(one["rstrip"] or " " in one["content"] for one in settings["added_tokens"])
-    )
-
-
-class _Encoder:
-    """Encodes texts piece by piece, and remembers the ids of a bounded amount of pieces."""
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = [np.array(encode([text.decode()])[0].ids, np.int32) for text in texts.tolist()]
+    return pa.array(ids, _ID_LISTS)
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
-        self._tokenizer, self._by_word = tokenizer, by_word
-        self._forget()
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes that each id stands for, if this is plain byte-level BPE; None otherwise.
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    Such a tokenizer loses no byte, and never merges a visible character with a space after it.
+    """
+    settings = json.loads(tokenizer.to_str())
+    model, added = settings["model"], settings["added_tokens"]
+    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    if (
+        settings["normalizer"]
+        or not byte_level.items() <= (settings["pre_tokenizer"] or {}).items()
+        or model["type"] != "BPE"
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+        or any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        or any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in added)
+    ):
+        return None
+    widths = {number: len(token) for token, number in model["vocab"].items()}
+    widths |= {one["id"]: len(one["content"].encode()) for one in added}
+    return np.array([widths.get(number, 0) for number in range(max(widths) + 1)], np.int32)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset into some bytes, whether a visible character and a space meet there."""
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = is_visible[:-1] & (data[1:] == ord(" "))
+    return is_start
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ids of a bounded amount of words."""
+
+    def __init__(self, tokenizer: Tokenizer, widths: np.ndarray):
+        self._tokenizer, self._widths = tokenizer, widths
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_visible = (data > ord(" ")) & (data <= ord("~"))
-            is_cut[1:-1] = is_visible[:-1] & (data[1:] == ord(" "))
+        is_cut = _word_starts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._ids_of(binary_array(data, cuts))
         id_offsets = ids.offsets.take(np.searchsorted(cuts, text_offsets))
         return pa.ListArray.from_arrays(id_offsets, ids.values)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        if self._pieces.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids = [self._ids]
-        for start in range(known, len(coded.dictionary), _PIECES_PER_CALL):
-            new = coded.dictionary.slice(start, _PIECES_PER_CALL).cast(pa.string())
-            encoded = self._tokenizer.encode_batch_fast(
-                new.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False
-            )
-            ids.append(pa.array([encoding.ids for encoding in encoded], self._ids.type))
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays(ids)
-        return self._ids.take(coded.indices[known:])
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[known:])])
+        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = coded.dictionary, ids
+        return ids.take(coded.indices[known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Words go to the library in strings of many, whose ids are then cut by their widths."""
+        data, offsets = flat_bytes(words)
+        is_cut = ~_word_starts(data)[offsets]
+        is_cut[::_WORDS_PER_CALL] = True
+        ids = _encode(self._tokenizer, binary_array(data, offsets[is_cut])).values
+        id_offsets = np.searchsorted(offsets_of(self._widths[ids.to_numpy()]), offsets)
+        return pa.ListArray.from_arrays(pa.array(id_offsets, pa.int32()), ids)
