@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import little_endian
-from tillstream.llm.corpus import parts_for, valid_text_bytes
+from tillstream.llm.corpus import in_small_batches, parts_for, valid_text_bytes
 from tillstream.llm.token_ids import block_encoder
 from tillstream.operators.joins import measured_lookup
 
@@ -77,7 +77,8 @@ def write_token_files(
     # The last key lets even a mass of identical rows be cut into several shards.
     order = ["doc_id", F.xxhash64("text"), "origin"]
     (
-        docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
         .repartitionByRange(parts_for(docs, layout.shard_text_bytes), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", F.spark_partition_id().alias("shard"), valid_text_bytes().alias("text"))
@@ -114,4 +115,4 @@ def ids_crc32(ids: Column | str) -> Column:
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_SHARD_SCHEMA).orc(f"{folder}/shards")
+    return in_small_batches(spark.read.schema(_SHARD_SCHEMA).orc(f"{folder}/shards"))
