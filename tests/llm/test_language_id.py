@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import frame, odd_rows, ordered, prose
 from tillstream.llm import language_id
-from tillstream.llm.language_id import predict_languages, train_language_models
+from tillstream.llm.language_id import MAX_ENTRIES, predict_languages, train_language_models
 from tillstream.llm.queries import language_predictions
 
 LABELLED = "doc_id long, text string, lang string"
@@ -44,23 +44,45 @@ def plain_coder(texts, order):
     return probability
 
 
-@pytest.mark.parametrize("order", [0, 4])
-def test_code_lengths_of_odd_rows(spark, order):
+@pytest.mark.parametrize(
+    "order, broadcast", [(0, MAX_ENTRIES), (4, MAX_ENTRIES), (4, 400), (6, 50)]
+)
+def test_code_lengths_of_odd_rows(spark, order, broadcast):
     unusable = [(1, None, "one"), (2, "", "three"), (None, "zzz", None)]
-    models = train_language_models(frame(spark, TRAINING + unusable, LABELLED), order)
+    models = train_language_models(frame(spark, TRAINING + unusable, LABELLED), order, broadcast)
+    assert (models.branches is None) == (broadcast == MAX_ENTRIES)
     rows = [*odd_rows(), (9, "12 + 3"), (10, "ka"), (11, prose(77, 9, SYLLABLES["two"]))]
     texts = {lang: [text for _, text, label in TRAINING if label == lang] for lang in SYLLABLES}
     coders = {lang: plain_coder(own, order) for lang, own in texts.items()}
 
-    for (key, text), found in zip(rows, predict_languages(frame(spark, rows), models).collect()):
+    def predict(key, text):
         if not any(map(str.isalpha, text or "")):
-            assert tuple(found) == (key, "und", 0, None)
-            continue
+            return key, "und", 0, None
         (best, lang), (other, _) = sorted(
             (-sum(math.log2(coder(*position)) for position in positions(text, order)), lang)
             for lang, coder in coders.items()
         )
-        assert tuple(found) == pytest.approx((key, lang, 1 / (1 + 2 ** (best - other)), best))
+        return key, lang, 1 / (1 + 2 ** (best - other)), best
+
+    def in_order(results):
+        return sorted(map(tuple, results), key=lambda row: (str(row[0]), row[3] or 0))
+
+    found = in_order(predict_languages(frame(spark, rows), models).collect())
+    assert found == [pytest.approx(row) for row in in_order(predict(*row) for row in rows)]
+
+
+def test_sharded_branches_change_no_code_length(spark, samples, monkeypatch):
+    monkeypatch.setattr(language_id, "_SHARD_CELLS", 50_000)
+    docs = spark.read.parquet(f"{samples}/sf0.001/documents.parquet")
+    whole, split = train_language_models(docs), train_language_models(docs, max_entries=5000)
+    assert whole.shards == 0 and split.shards > 1
+
+    def bits(models):
+        return dict(predict_languages(docs, models).select("doc_id", "code_bits").collect())
+
+    assert bits(split) == pytest.approx(bits(whole), rel=1e-12)
+    assert predict_languages(frame(spark, []), split).collect() == []
+    assert ordered(predict_languages(frame(spark, [(1, None)]), split)) == [(1, "und", 0, None)]
 
 
 def test_trees_cut_to_their_bound_still_give_distributions(spark):

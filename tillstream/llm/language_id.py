@@ -5,21 +5,35 @@ coded in its longest known context. If it never followed that one, an escape is
 shorter context is tried, without the bytes already ruled out. Escapes follow method C (Moffat
 1990). Counts are frozen after training, and a text gets the language that codes it in fewest bits.
 
+The trunks of the trees, a bounded number of frequent contexts, are broadcast and code nearly every
+byte on the spot. The rare branches lie in sharded tables, and only the bytes that may need them are
+shuffled. No context is left out, so code lengths are exact for a corpus of any size.
+
 A string of bytes is held as an integer: a leading 1, followed by the bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import group_rows, offsets_of, text_blocks
-from tillstream.llm.corpus import count_to_exceed, in_small_batches, valid_text_bytes
-from tillstream.session import materialize
+from tillstream.llm.arrays import group_rows, offsets_of, pack, text_blocks, unpack
+from tillstream.llm.corpus import (
+    count_to_exceed,
+    in_small_batches,
+    short_lived_shuffles,
+    valid_text_bytes,
+)
+from tillstream.llm.sharded_tables import PIECES, Question, add_up, look_up, partial_sums
+from tillstream.session import materialize, measure
 
 ORDER = 4
 MAX_ENTRIES = 2_000_000
@@ -30,10 +44,19 @@ _BEFORE_TEXT = b"\xff"
 _BLOCK_BYTES = 16 << 20
 _SLICE_BYTES = 4 << 20
 
+# Strings times languages: how many make a shard of the branches, and how many are coded together.
+_SHARD_CELLS = 1 << 20
+_PART_CELLS = 1 << 18
+_BATCHES_TOGETHER = 32
+
+_PARTS = "origin long, doc_ids array<long>, packed binary"
+_PREDICTIONS = "doc_id long, lang_pred string, score double, code_bits double"
+
 _Batches = Iterator[pa.RecordBatch]
 
 # Ascending keys, and a matrix with a column for each key and a last one of zeros for all others.
 _Table = tuple[np.ndarray, np.ndarray]
+_Tree = tuple[_Table, _Table]
 
 
 @dataclass(frozen=True)
@@ -42,10 +65,14 @@ class LanguageModels:
 
     The first holds the count of each context followed by a byte. The second holds, for each
     context, its total, its number of distinct followers, and their total in the parent context.
+    ``trees`` has the frequent contexts. ``branches`` has all others, if there are any, as the same
+    two tables in ``shards`` shards, with the values of all languages side by side.
     """
 
     order: int
-    trees: dict[str, tuple[_Table, _Table]]
+    trees: dict[str, _Tree]
+    branches: DataFrame | None = None
+    shards: int = 0
 
 
 def train_language_models(
@@ -53,9 +80,8 @@ def train_language_models(
 ) -> LanguageModels:
     """Count the contexts of up to ``order`` bytes in all whole texts that have a ``lang``.
 
-    The trees are broadcast, so together they hold at most ``max_entries`` counts: beyond that the
-    rarest contexts are cut off, and shorter ones take their place. Null and empty texts teach
-    nothing, repeated rows count each time, and only ``text`` and ``lang`` are read.
+    ``max_entries`` bounds the counts that are broadcast, and changes no prediction. Null and empty
+    texts teach nothing, repeated rows count each time, and only ``text`` and ``lang`` are read.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6 bytes")
@@ -72,7 +98,7 @@ def train_language_models(
     labelled = docs.select(F.col("lang").cast("string"), valid_text_bytes().alias("text")).dropna()
     longest = in_small_batches(labelled).mapInArrow(count, "lang string, gram long, n long")
     endings = F.array(*[_ending(F.col("gram"), length) for length in range(1, order + 2)])
-    entries = materialize(
+    counts = (
         longest.groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .select("lang", F.explode(endings).alias("gram"), "n")
@@ -80,16 +106,17 @@ def train_language_models(
         .agg(F.sum("n").alias("n"))
         .withColumn("context", F.shiftright("gram", 8))
     )
-    # A root is never cut off, and any other context is at most as frequent as its parent.
-    worth = F.when(F.col("context") == 1, 2**63 - 1).otherwise(F.sum("n")).alias("count")
-    contexts = entries.groupBy("lang", "context").agg(worth, F.count("*").alias("size"))
-    threshold = count_to_exceed(contexts, max_entries)
-    if threshold == 2**63 - 1:
-        raise ValueError(f"There are too many languages for {max_entries} entries")
-    kept = entries.join(contexts.where(F.col("count") > threshold), ["lang", "context"], "semi")
-    table = kept.select("lang", "gram", "n").toArrow().to_pandas().sort_values("gram")
-    trees = {lang: _freeze(own.gram.values, own.n.values) for lang, own in table.groupby("lang")}
-    return LanguageModels(order, trees)
+    with short_lived_shuffles(docs.sparkSession):
+        entries, found = measure(counts, rows=F.count("*"))
+        frequent = _frequent_contexts(entries, max_entries)
+        trunk = entries.join(frequent, "context", "left_semi").select("lang", "gram", "n").toArrow()
+        by_lang = trunk.to_pandas().sort_values("gram").groupby("lang")
+        trees = {lang: _freeze(own.gram.values, own.n.values) for lang, own in by_lang}
+        shards = -(-(found["rows"] - len(trunk)) * len(trees) // _SHARD_CELLS)
+        if not shards:
+            return LanguageModels(order, trees)
+        rare = entries.join(frequent, "context", "left_anti")
+        return LanguageModels(order, trees, _branches(rare, entries, sorted(trees), shards), shards)
 
 
 def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -99,33 +126,151 @@ def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     the smaller name. If a text is null or has no letter, or no language was learned, the result is
     ``und`` with the score 0 and null bits. A prediction depends on nothing but the row's text.
     """
-    order, shared = models.order, docs.sparkSession.sparkContext.broadcast(models.trees)
-    names = np.array(sorted(models.trees) or [UNDETERMINED], object)
+    with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    texts = in_small_batches(docs).select(
+        F.col("doc_id").cast("long"), valid_text_bytes(with_letters).alias("text")
+    )
+    names = sorted(models.trees)
+    trees = [models.trees[name] for name in names]
+    frequent = np.unique(np.hstack([keys for _, (keys, _) in trees])) if models.shards else None
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (models.order, np.array(names or [UNDETERMINED], object), trees, frequent)
+    )
+
+    def coder() -> _Coder:
+        return _Coder(*shared.value)
+
+    if not models.shards:
+        return texts.mapInArrow(lambda batches: coder().predict(batches), _PREDICTIONS)
+    parts = texts.mapInArrow(lambda batches: coder().begin(batches), _PARTS)
+    finished = look_up(
+        materialize(parts.withColumn("block", F.monotonically_increasing_id())),
+        models.branches,
+        models.shards,
+        lambda part: coder().ask(part),
+        lambda part, answers: coder().finish(part, answers),
+        _PARTS,
+    )
+    return finished.groupBy("origin").applyInArrow(lambda own: coder().combine(own), _PREDICTIONS)
+
+
+def _frequent_contexts(entries: DataFrame, max_entries: int) -> DataFrame:
+    """The contexts seen most often in all languages together, with up to ``max_entries`` counts."""
+    # The root always belongs to them, and any other context is at most as frequent as its parent.
+    worth = F.when(F.col("context") == 1, 2**63 - 1).otherwise(F.sum("n")).alias("count")
+    contexts = materialize(entries.groupBy("context").agg(worth, F.count("*").alias("size")))
+    threshold = count_to_exceed(contexts, max_entries)
+    if threshold == 2**63 - 1:
+        raise ValueError(f"There are too many languages for {max_entries} entries")
+    return contexts.where(F.col("count") > threshold).select("context")
 
-    def predict(batches: _Batches) -> _Batches:
-        trees = [tree for _, tree in sorted(shared.value.items())]
+
+def _branches(rare: DataFrame, entries: DataFrame, langs: list[str], shards: int) -> DataFrame:
+    """The rare entries as the stored, sharded tables ``followers`` and ``contexts``."""
+
+    def cut(batches: _Batches) -> _Batches:
+        while held := list(islice(batches, _BATCHES_TOGETHER)):
+            for rows in pa.table(pa.concat_batches(held)).to_batches(_strings(_SHARD_CELLS, langs)):
+                lang = pc.index_in(rows["lang"], pa.array(langs)).to_numpy()
+                is_own = lang == np.arange(len(langs))[:, None]
+                grams, n, in_parent = (rows[name].to_numpy() for name in ("gram", "n", "in_parent"))
+                sums = np.vstack([is_own * n, is_own, is_own * in_parent])
+                yield partial_sums("followers", grams[None], sums[: len(langs)], shards)
+                yield partial_sums("contexts", grams[None] >> 8, sums, shards)
+
+    # A string is the parent of at most 256 others, so this join has no hot key.
+    marker = F.expr("shiftleft(1L, length(bin(context)) - 1)")
+    parents = entries.select("lang", F.col("gram").alias("parent"), F.col("n").alias("in_parent"))
+    children = rare.select("lang", "gram", "n", (F.col("gram") % marker + marker).alias("parent"))
+    return materialize(add_up(children.join(parents, ["lang", "parent"]).mapInArrow(cut, PIECES)))
+
+
+class _Coder(NamedTuple):
+    """What tasks do with the broadcast trunks. ``frequent`` is None if those are the whole trees.
+
+    A part holds bits spent on each text of one block, its ``origin``, and a bounded number of that
+    block's bytes which wait for the branches.
+    """
+
+    order: int
+    names: np.ndarray
+    trees: list[_Tree]
+    frequent: np.ndarray | None
+
+    def predict(self, batches: _Batches) -> _Batches:
+        for doc_ids, bits, _ in self._coded(batches):
+            yield self._verdicts(doc_ids, bits)
+
+    def begin(self, batches: _Batches) -> _Batches:
+        step = _strings(_PART_CELLS, self.trees)
+        first_origin = TaskContext.get().partitionId() << 32
+        for origin, (doc_ids, bits, waiting) in enumerate(self._coded(batches), first_origin):
+            for first in range(0, waiting.shape[1] or 1, step):
+                spent = bits.ravel() * (first == 0)
+                yield _part(origin, doc_ids, spent, *waiting[:, first : first + step])
+
+    def ask(self, part: dict) -> dict[str, Question]:
+        *_, grams = unpack(part["packed"])
+        # No string is held as 0, which only keeps a question from being empty.
+        endings = np.unique(np.hstack([0, *(_ending(grams, n + 1) for n in range(self.order + 1))]))
+        endings = endings[~self._is_frequent(endings >> 8)]
+        return {
+            "followers": Question(endings[None], len(self.trees)),
+            "contexts": Question(np.unique(endings >> 8)[None], 3 * len(self.trees)),
+        }
+
+    def finish(self, part: dict, answers: Mapping[str, np.ndarray]) -> pa.Table:
+        (spent, rows, grams), asked, langs = unpack(part["packed"]), self.ask(part), len(self.trees)
+        distinct, places = np.unique(grams, return_inverse=True)
+        for lang, (own, tree) in enumerate(zip(spent.reshape(langs, -1), self.trees)):
+            branch = (_table(asked[name].keys[0], answers[name][lang::langs]) for name in asked)
+            by_byte = _code_lengths(distinct, *tree, self.order, tuple(branch))[places]
+            own += np.bincount(rows, by_byte, len(own))
+        return pa.table(_part(part["origin"], pa.array(part["doc_ids"], pa.int64()), spent))
+
+    def combine(self, parts: pa.Table) -> pa.Table:
+        bits = sum(unpack(one.as_py())[0] for one in parts["packed"]).reshape(len(self.trees), -1)
+        return pa.table(self._verdicts(parts["doc_ids"][0].values, bits))
+
+    def _coded(self, batches: _Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Each block's ids, the bits that the trunks settle, and the other bytes by row."""
         for block in text_blocks(batches, _SLICE_BYTES * 7 // 8):
-            bits = np.zeros((len(names), len(block)))
-            for grams, offsets in _grams(block["text"], order):
+            bits, waiting = np.zeros((len(self.names), len(block))), [np.empty((2, 0), np.int64)]
+            for grams, offsets in _grams(block["text"], self.order):
                 places, distinct = pd.factorize(grams, sort=True)
+                is_settled, lengths = self._is_frequent(distinct >> 8), np.zeros(len(distinct))
                 rows = np.flatnonzero(np.diff(offsets))
-                for own, tree in zip(bits, trees):
-                    by_byte = _code_lengths(distinct, *tree, order).take(places)
-                    own[rows] += np.add.reduceat(by_byte, offsets[rows])
-            fewest = bits.min(axis=0)
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"],
-                    "lang_pred": np.where(fewest > 0, names[bits.argmin(axis=0)], UNDETERMINED),
-                    "score": (fewest > 0) / np.exp2(fewest - bits).sum(axis=0),
-                    "code_bits": pa.array(fewest, mask=fewest == 0),
-                }
-            )
+                for own, tree in zip(bits, self.trees):
+                    lengths[is_settled] = _code_lengths(distinct[is_settled], *tree, self.order)
+                    own[rows] += np.add.reduceat(lengths.take(places), offsets[rows])
+                left = np.flatnonzero(~is_settled[places])
+                waiting.append([np.searchsorted(offsets, left, "right") - 1, grams[left]])
+            yield block["doc_id"], bits, np.hstack(waiting)
 
-    with_letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text_bytes(with_letters).alias("text"))
-    schema = "doc_id long, lang_pred string, score double, code_bits double"
-    return in_small_batches(texts).mapInArrow(predict, schema)
+    def _is_frequent(self, contexts: np.ndarray) -> np.ndarray:
+        if self.frequent is None:
+            return np.ones(len(contexts), bool)
+        return self.frequent.take(np.searchsorted(self.frequent, contexts), mode="clip") == contexts
+
+    def _verdicts(self, doc_ids: pa.Array, bits: np.ndarray) -> pa.RecordBatch:
+        fewest = bits.min(axis=0)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "lang_pred": np.where(fewest > 0, self.names[bits.argmin(axis=0)], UNDETERMINED),
+                "score": (fewest > 0) / np.exp2(fewest - bits).sum(axis=0),
+                "code_bits": pa.array(fewest, mask=fewest == 0),
+            }
+        )
+
+
+def _strings(cells: int, langs: list) -> int:
+    return max(1, cells // len(langs))
+
+
+def _part(origin: int, doc_ids: pa.Array, *columns: np.ndarray) -> pa.RecordBatch:
+    listed = pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids)
+    return pa.record_batch({"origin": [origin], "doc_ids": listed, "packed": [pack(columns)]})
 
 
 def _ending(grams: Column | np.ndarray, length: int | np.ndarray) -> Column | np.ndarray:
@@ -149,29 +294,36 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
         offsets = offsets - len(grams)
 
 
+def _table(keys: np.ndarray, values: np.ndarray) -> _Table:
+    return keys, np.pad(values, [(0, 0), (0, 1)])
+
+
 def _find(table: _Table, wanted: np.ndarray) -> np.ndarray:
     keys, values = table
     places = np.searchsorted(keys, wanted)
     return values[:, np.where(keys.take(places, mode="clip") == wanted, places, -1)]
 
 
-def _freeze(grams: np.ndarray, counts: np.ndarray) -> tuple[_Table, _Table]:
-    followers = (grams, np.r_[counts, 0][None, :])
+def _freeze(grams: np.ndarray, counts: np.ndarray) -> _Tree:
+    followers = _table(grams, counts[None])
     context_bytes = np.searchsorted(256 ** np.arange(2, 8), grams, "right")
     (in_parent,) = _find(followers, _ending(grams, context_bytes))
     contexts, firsts = np.unique(grams >> 8, return_index=True)
     sums = np.add.reduceat([counts, np.ones_like(counts), in_parent], firsts, axis=1)
-    return followers, (contexts, np.pad(sums, [(0, 0), (0, 1)]))
+    return followers, _table(contexts, sums)
 
 
-def _code_lengths(grams: np.ndarray, followers: _Table, contexts: _Table, order: int) -> np.ndarray:
+def _code_lengths(
+    grams: np.ndarray, followers: _Table, contexts: _Table, order: int, *branches: _Tree
+) -> np.ndarray:
     """The bits that it takes to code the last byte of each string after the bytes before it."""
+    parts = [(followers, contexts), *branches]
     bits, uncoded = np.zeros(len(grams)), np.arange(len(grams))
     excluded_kinds = excluded_total = np.zeros(len(grams), np.int64)
     for length in range(order + 1, 0, -1):
         endings = _ending(grams[uncoded], length)
-        (count,) = _find(followers, endings)
-        total, kinds, in_parent = _find(contexts, endings >> 8)
+        (count,) = sum(_find(table, endings) for table, _ in parts)
+        total, kinds, in_parent = sum(_find(table, endings >> 8) for _, table in parts)
         escapes = kinds - excluded_kinds
         # A context that offers no new byte is left for free.
         choices = np.maximum(total - excluded_total + escapes, 1)
