@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import frame, odd_rows, ordered
 from tillstream.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from tillstream.llm.token_rollups import TokenRollup, count_tokens, deletes, inserts, revisions
+from tillstream.session import settings
 
 
 def counts(spark, *rows):
@@ -47,6 +48,14 @@ def test_a_commit_that_broke_off_counts_only_once_it_is_repeated(spark, tmp_path
     assert ordered(rollup.totals()) == [("a", "b", "c", 1, 3)]
 
 
+def test_commits_count_where_the_session_turns_success_marks_off(spark, tmp_path):
+    rollup, batch = TokenRollup(spark, str(tmp_path)), inserts(counts(spark, (1, "a", "b", "c", 3)))
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        assert rollup.commit(batch, "x")
+        assert not rollup.commit(batch, "x")
+    assert ordered(rollup.totals()) == [("a", "b", "c", 1, 3)]
+
+
 def test_deleting_what_was_never_added_is_refused(spark, tmp_path):
     rollup, row = TokenRollup(spark, str(tmp_path)), counts(spark, (1, "a", "b", "c", 3))
     with pytest.raises(ValueError, match="never added"):

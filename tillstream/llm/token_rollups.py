@@ -26,6 +26,9 @@ GROUP = ["source", "lang", "tokenizer"]
 _COUNTS = ["doc_id", *GROUP, "n_tokens"]
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 
+# Some clusters turn these marks off, but a commit exists only through its mark.
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, version: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row.
@@ -105,7 +108,7 @@ class TokenRollup:
             raise ValueError(f"Batch {batch_id!r} deletes counts that were never added")
         sequence = int(next(self._commits(), "0").partition("-")[0]) + 1
         target = f"{self.folder}/{sequence:012d}-{batch}-{uuid.uuid4().hex}"
-        totals.where("n_documents > 0").write.parquet(target)
+        totals.where("n_documents > 0").write.options(**_MARK_COMPLETE).parquet(target)
         return True
 
     def _commits(self, batch: str = "") -> Iterator[str]:
