@@ -4,17 +4,19 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import adoption, compaction, merges, publish, quarantine, refresh, transform
+from tillstream.jobs.erasure import erase_inactive_users
 from tillstream.operators import landing_files
 from tillstream.plans import REPORTS
 from tillstream.schemas import PAYLOADS, TRANSACTION_TOPIC, USER_TOPIC
 from tillstream.session import build_session
+from tillstream.sources.bucketed_table import obsolete_paths
 from tillstream.sources.folders import child_names
 from tillstream.sources.landing import LAYOUTS, open_landing
-from tillstream.sources.bucketed_table import obsolete_paths
 from tillstream.sources.parquet import stream_parquet
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import KafkaLog, MessageLog, ParquetLog
@@ -92,6 +94,9 @@ def build_parser() -> ArgumentParser:
     _add_log(command("replay", _replay, "quarantine"))
     command("merge", _merge, "data", "target")
     command("obsolete", _obsolete, "target")
+    _add_archived(command("erase", _erase, "landing", "gold", "data", "target")).add_argument(
+        "--cutoff", type=datetime.fromisoformat, required=True, help="keep who was seen since then"
+    )
 
     following = command("follow", _follow, "target")
     _add_log(following)
@@ -229,6 +234,15 @@ def _merge(spark: SparkSession, args: Namespace) -> str:
     return f"Updated {args.target}"
 
 
+def _erase(spark: SparkSession, args: Namespace) -> str:
+    """Copy landing and gold without the inactive users. The originals are yours to expire."""
+    events = [read_table(spark, args.data, topic) for topic in PAYLOADS]
+    copy = erase_inactive_users(
+        spark, args.landing, args.gold, args.cutoff, events, args.target, args.archived
+    )
+    return f"Wrote {copy}; {args.landing} and {args.gold} still hold every user"
+
+
 def _follow(spark: SparkSession, args: Namespace) -> str:
     """Run a streaming job on the message log, until it has caught up or at an interval."""
     JOBS[args.job](spark, args.target).follow(_log(args), args.interval).awaitTermination()

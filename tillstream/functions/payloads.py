@@ -50,9 +50,8 @@ def protect(json_text: Column) -> Column:
 def restore(part: Column) -> Column:
     """A part that was copied out of protected JSON. A string that looks like more keeps quotes."""
     text = F.regexp_replace(part, _MARKED, "$1")
-    quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
     is_string = part.startswith(_MARK) & ~part.rlike(f"{_MARK}[-0-9]")
-    return F.when(is_string, quoted).when(part.contains(_MARK), text).otherwise(part)
+    return F.when(is_string, _quoted(text)).when(part.contains(_MARK), text).otherwise(part)
 
 
 def json_elements(text: Column) -> Column:
@@ -63,6 +62,17 @@ def json_elements(text: Column) -> Column:
     return F.get(F.get(intact, 0), 0)
 
 
+def exact_elements(text: Column) -> Column:
+    """:func:`json_elements`, each as JSON of the same value, be it a string, a null or a number."""
+
+    def as_json(part: Column, blanked: Column) -> Column:
+        is_plain_string = (blanked == "") & ~part.startswith(_MARK)
+        return F.coalesce(F.when(is_plain_string, _quoted(part)), restore(part), F.lit("null"))
+
+    with_blank_strings = F.regexp_replace(text, f'"{INSIDE_STRING}"', '""')
+    return F.zip_with(json_elements(protect(text)), json_elements(with_blank_strings), as_json)
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one complete JSON value of any kind. Never null.
 
@@ -111,6 +121,10 @@ def encode_json(record: Column, key: Column, topic: str) -> Column:
     )
 
 
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def _intact_frames(text: Column, schema: StructType) -> Column:
     """An array holding the parsed frame, if the text in it is one record."""
     items = ArrayType(StructType([*schema.fields, StructField(_END, StringType())]))

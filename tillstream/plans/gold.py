@@ -1,8 +1,10 @@
 """Reports that build the gold layer and the tables maintained beside it."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.jobs import compaction, drifting_batches, merges, transform
+from tillstream.jobs import compaction, drifting_batches, erasure, merges, transform
 from tillstream.operators import dimensions, facts
 from tillstream.operators.arrivals import arrival_loads, with_arrival_batch
 from tillstream.plans.catalog import clean_events, clean_lines, report, transactions, user_events
@@ -10,12 +12,15 @@ from tillstream.schemas import FACT_TRANSACTIONS
 from tillstream.session import scratch_folder
 from tillstream.sources.gold import gold_inventory, write_gold_table
 from tillstream.sources.parquet import read_tree
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import read_payloads, read_table, table_path
 from tillstream.streaming import gold as streamed
 
 # The number of loads in which the merge reports take in the history.
 _LOADS = 3
 
+# A user who has sent nothing since then counts as inactive.
+_ACTIVE_SINCE = datetime(2026, 2, 16, tzinfo=UTC)
+
 
 @report
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +139,20 @@ def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.product_name_history(transactions(spark, data_dir))
 
 
+@report
+def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the archive and its gold without the inactive users, and count what went and stayed."""
+    events = [transactions(spark, data_dir), user_events(spark, data_dir)]
+    tables = ("gold_transactions", "gold_user_events", "gold_dimensions")
+    copy = erasure.write_erased_copy(
+        read_payloads(spark, data_dir, "archive_files"),
+        {table: [read_table(spark, data_dir, table)] for table in tables},
+        erasure.active_users(events, _ACTIVE_SINCE),
+        scratch_folder(spark, "erasure"),
+    )
+    return erasure.read_account(spark, copy).replace("landing", "archive_files", "source")
+
+
 def _stored(fact: DataFrame) -> DataFrame:
     folder = scratch_folder(fact.sparkSession, "fact")
     fact.write.parquet(folder)

@@ -21,17 +21,26 @@ def read_with_exact_money(spark: SparkSession, schema: StructType, folder: str)
     not a number or too large is null. Such files take their ``batch_id`` from their folder, which
     is named ``<batch>_transformed`` or ``<batch>``.
     """
-    scan = read_tree(spark, schema, folder)
-    money = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
+    rows, *others = read_as_stored(spark, schema, folder)
+    exact = {name: F.col(name).try_cast(schema[name].dataType) for name in _money(schema)}
+    return rows.unionByName(others[0].withColumns(exact)) if others else rows
+
+
+def read_as_stored(spark: SparkSession, schema: StructType, folder: str) -> list[DataFrame]:
+    """The rows of the exact files below a folder, and then those with doubles, if there are any."""
+    scan, money = read_tree(spark, schema, folder), _money(schema)
     is_floating = _floating_files(scan, folder, money) if money else None
     if is_floating is None:
-        return without_retired(scan, folder)
+        return [without_retired(scan, folder)]
 
     in_folder = F.regexp_extract("_metadata.file_path", _BATCH_FOLDER, 1)
-    exact = {name: F.col(name).try_cast(schema[name].dataType) for name in money}
     floating = read_tree(spark, with_floating_money(schema), folder).where(is_floating)
-    converted = floating.withColumns(exact | {"batch_id": F.coalesce("batch_id", in_folder)})
-    return without_retired(scan.where(~is_floating), folder).unionByName(converted)
+    named = floating.withColumn("batch_id", F.coalesce("batch_id", in_folder))
+    return [without_retired(scan.where(~is_floating), folder), named]
+
+
+def _money(schema: StructType) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, DecimalType)]
 
 
 def _floating_files(scan: DataFrame, folder: str, money: list[str]) -> Column | None:

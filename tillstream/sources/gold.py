@@ -18,7 +18,7 @@ from tillstream.operators.sets import union_batches
 from tillstream.schemas import DIMENSIONS, FACT_TRANSACTIONS, FACT_USER_EVENTS, FACTS
 from tillstream.session import measure, run_together
 from tillstream.sources import folders
-from tillstream.sources.floating_money import read_with_exact_money
+from tillstream.sources.floating_money import read_as_stored, read_with_exact_money
 from tillstream.sources.parquet import read_tree, replace_partitions, retire, without_retired
 
 _BATCH_ID = StructField("batch_id", StringType())
@@ -45,6 +45,11 @@ def read_gold(spark: SparkSession, gold: str, table: str) -> DataFrame:
     return read_with_exact_money(spark, _SCHEMAS[table], f"{gold}/{table}")
 
 
+def read_gold_as_stored(spark: SparkSession, gold: str, table: str) -> list[DataFrame]:
+    """A gold table with its values unconverted: a frame for each way in which it holds money."""
+    return read_as_stored(spark, _SCHEMAS[table], f"{gold}/{table}")
+
+
 def read_gold_transactions(spark: SparkSession, gold: str) -> DataFrame:
     """All stored product lines."""
     return read_gold(spark, gold, FACT_TRANSACTIONS).drop("batch_id")

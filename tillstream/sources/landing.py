@@ -37,6 +37,7 @@ LAYOUTS = ("lines", "arrays", "parquet")
 
 _LINES = "value string, batch_id string"
 _WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+_PACKED_BYTES = 1 << 20
 
 # The folders in which Spark keeps its own records and unfinished output.
 _SPARK_FOLDERS = {"_spark_metadata", "_temporary"}
@@ -86,6 +87,10 @@ class Landing(ABC):
     def envelopes(self, batches: Sequence[str] | None = None) -> DataFrame:
         """``(batch_id, topic, data)`` of every batch, or of those named."""
 
+    def packed(self) -> DataFrame:
+        """Everything that has landed, as the rows of an archive."""
+        return self.files()
+
     def batches(self) -> DataFrame:
         """One ``(batch_id, file_path, modified_at)`` per file that belongs to a batch."""
         batch_id = self._batch_of(F.col("file_path")).alias("batch_id")
@@ -129,6 +134,19 @@ class LandingFolder(Landing):
         wanted = lines.where(_among(F.col("batch_id"), batches))
         return found.unionByName(envelopes.from_lines(wanted))
 
+    def packed(self) -> DataFrame:
+        """The rows of an archive. A committed file of lines becomes arrays of about a megabyte."""
+        if not folders.matches_any(self._spark, f"{self._path}/batch_id=*"):
+            return self.files()
+        piece = F.pmod(F.xxhash64("value"), F.ceil(F.col("_metadata.file_size") / _PACKED_BYTES))
+        path = F.format_string("%s-%d/%s.json", "_metadata.file_name", piece, "batch_id")
+        lines = self._spark.read.schema(_LINES).text(self._path)
+        arrays = lines.groupBy(path, "_metadata.file_modification_time").agg(
+            F.format_string("[%s]", F.array_join(F.collect_list("value"), ",\n"))
+        )
+        holds_lines = F.col("file_path").rlike(r"\Abatch_id=[^/]+/part-")
+        return self.files().where(~holds_lines).union(arrays)
+
     def _batch_of(self, path: Column) -> Column:
         in_folder = F.nullif(F.regexp_extract(path, "^batch_id=([^/]+)/", 1), F.lit(""))
         return F.coalesce(super()._batch_of(path), in_folder)
