@@ -79,3 +79,10 @@ def test_the_stripes_of_one_file_are_read_by_several_tasks(spark, striped):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 8192)
     assert session.read.orc(str(file)).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_corpus_whose_manifest_broke_off_is_refused_and_not_read_as_empty(spark, tmp_path):
+    for unfinished in ("shards", "manifest/_temporary"):
+        (tmp_path / unfinished).mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="written to its end"):
+        read_token_files(spark, str(tmp_path))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillstream.functions.aggregates import sum_or_zero
 from tillstream.operators.joins import measured_lookup
 from tillstream.session import settings
+from tillstream.sources.folders import exists
+
+# The write options that :func:`is_complete` relies on, since some clusters turn the mark off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -78,6 +82,11 @@ def count_to_exceed(entries: DataFrame, budget: int) -> int:
     return spent.where(F.col("spent") > budget).select(F.max("count")).first()[0] or 0
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write with :data:`MARK_COMPLETE` has put all of its files into a folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """For plans built meanwhile, Spark frees shuffle files when their action ends and not later."""
     return settings(spark, {_SHUFFLE_CLEANUP: "true"})

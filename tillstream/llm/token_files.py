@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import little_endian
-from tillstream.llm.corpus import in_small_batches, parts_for, valid_text_bytes
+from tillstream.llm.corpus import (
+    MARK_COMPLETE,
+    in_small_batches,
+    is_complete,
+    parts_for,
+    valid_text_bytes,
+)
 from tillstream.llm.token_ids import block_encoder
 from tillstream.operators.joins import measured_lookup
 
@@ -90,7 +96,8 @@ def write_token_files(
         F.sum("n_tokens").alias("shard_tokens"), F.count("*").alias("shard_documents")
     )
     end = F.sum("shard_tokens").over(Window.orderBy("shard"))
-    sizes.withColumn("shard_start", end - F.col("shard_tokens")).write.orc(f"{folder}/manifest")
+    manifest = sizes.withColumn("shard_start", end - F.col("shard_tokens"))
+    manifest.write.options(**MARK_COMPLETE).orc(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +106,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     A filter on ``doc_id`` reaches the ORC reader, which then skips files, stripes and row groups
     by their statistics and Bloom filters. The ids are not decoded unless they are selected.
     """
+    if not is_complete(spark, f"{folder}/manifest"):
+        raise FileNotFoundError(f"{folder} holds no corpus that was written to its end")
     manifest, _ = measured_lookup(spark.read.schema(_MANIFEST_SCHEMA).orc(f"{folder}/manifest"))
     start = (F.col("shard_start") + F.col("offset")).alias("start")
     return _shards(spark, folder).join(manifest, "shard").select("doc_id", start, "n_tokens", "ids")

@@ -16,19 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.llm.corpus import in_small_batches, valid_text_bytes
+from tillstream.llm.corpus import MARK_COMPLETE, in_small_batches, is_complete, valid_text_bytes
 from tillstream.llm.token_ids import block_encoder
 from tillstream.session import measure
-from tillstream.sources.folders import child_names, exists
+from tillstream.sources.folders import child_names
 from tillstream.sources.parquet import empty_frame
 
 GROUP = ["source", "lang", "tokenizer"]
 _COUNTS = ["doc_id", *GROUP, "n_tokens"]
 _TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 
-# Some clusters turn these marks off, but a commit exists only through its mark.
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, version: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row.
@@ -108,10 +105,10 @@ class TokenRollup:
             raise ValueError(f"Batch {batch_id!r} deletes counts that were never added")
         sequence = int(next(self._commits(), "0").partition("-")[0]) + 1
         target = f"{self.folder}/{sequence:012d}-{batch}-{uuid.uuid4().hex}"
-        totals.where("n_documents > 0").write.options(**_MARK_COMPLETE).parquet(target)
+        totals.where("n_documents > 0").write.options(**MARK_COMPLETE).parquet(target)
         return True
 
     def _commits(self, batch: str = "") -> Iterator[str]:
         """The names of the complete commits, of one batch or of all, newest first."""
         names = [name for name in reversed(child_names(self.spark, self.folder)) if batch in name]
-        return (name for name in names if exists(self.spark, f"{self.folder}/{name}/_SUCCESS"))
+        return (name for name in names if is_complete(self.spark, f"{self.folder}/{name}"))
