@@ -72,7 +72,8 @@ def unusual_orders(transactions: DataFrame, events: DataFrame, threshold: float
         .join(habits, "transaction_id", "left")
         .fillna(0.0, _TRAITS)
     )
-    score = F.round(sum(map(F.col, _TRAITS)), 4)
+    # Chance moves each habit both ways. Clipping them one by one would add up only its rises.
+    score = F.round(F.col("amount") + F.greatest(sum(map(F.col, _HABITS)), F.lit(0.0)), 4)
     notable = [F.when(F.col(trait) >= _NOTABLE, trait) for trait in _TRAITS]
     return surprises.select(
         *shown,
@@ -102,6 +103,7 @@ def _habit_surprise(orders: DataFrame, chunk: Column | None) -> DataFrame:
     """How much rarer, in logs, a value is for a buyer than those of the buyer's orders so far.
 
     A first order surprises nobody, and neither does a shared account on which all values differ.
+    A value that is more usual than the buyer's typical one has a negative surprise.
     """
     habit, one = ["user_id", "trait"], total(F.lit(1))
     traits = having(orders.unpivot([*_IN_ORDER, "user_id"], _HABITS, "trait", "value"), "value")
@@ -111,5 +113,5 @@ def _habit_surprise(orders: DataFrame, chunk: Column | None) -> DataFrame:
     added = count * F.log(count) - before * F.log(F.greatest(before, F.lit(1)))
     traits = with_preceding(traits, habit, chunk, _IN_ORDER, orders=one, logs=total(added))
     typical = (F.col("logs") + added) / (F.col("orders") + 1)
-    surprise = F.greatest(typical - F.log(count), F.lit(0.0)).alias("surprise")
+    surprise = (typical - F.log(count)).alias("surprise")
     return traits.select("transaction_id", "trait", surprise)
