@@ -2,6 +2,8 @@
 
 import random
 import re
+import textwrap
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -12,23 +14,82 @@ from tillstream.llm.queries import license_scan
 
 TEMPLATES = "license string, text string"
 
+# The licence wording is verbatim; the copyright holder is made up for the test.
+BSD_2 = """Copyright (c) 2020, Nobody
 
-def bigrams(text):
-    words = re.findall(r"[0-9]+\.[0-9]+|[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+BSD_3 = BSD_2.replace(
+    "THIS SOFTWARE IS",
+    """3. Neither the name of Nobody nor the names of its contributors may be used to
+   endorse or promote products derived from this software without specific
+   prior written permission.
+
+THIS SOFTWARE IS""",
+)
+
+
+def words(text):
+    return re.findall(r"[0-9]+\.[0-9]+|[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
+def bigrams(run):
+    return set(zip(run, run[1:]))
+
+
+def passages(text, largest, threshold):
+    pieces = [own for own in map(words, re.split(r"\n|[.!?]\s", text)) if own]
+    for start in range(len(pieces)):
+        run = []
+        for end in range(start, len(pieces)):
+            run += pieces[end]
+            own = bigrams(run)
+            if 2 * largest / (len(own) + largest) < threshold:
+                break
+            yield range(start, end + 1), own
 
 
 def brute_force(rows, threshold):
-    templates = [(name, bigrams(text)) for name, text in standard_templates()]
-    best = {}
+    templates = [(name, bigrams(words(text))) for name, text in standard_templates()]
+    largest = max(len(template) for _, template in templates)
+    holders, found = defaultdict(list), []
+    for number, (name, template) in enumerate(templates):
+        for bigram in template:
+            holders[bigram].append((number, name, len(template)))
     for key, text in rows:
-        cuts = re.split(r"\n[ \t\r#*/;-]*\n", text)
-        cuts += text.split("\n") + re.split(r"\n|[.!?]\s", text)
-        for own in map(bigrams, {text, *cuts}):
-            negated, name = min((-2 * len(own & t) / (len(own) + len(t)), n) for n, t in templates)
+        matches, best, taken, stated = [], {}, set(), set()
+        for span, own in passages(text, largest, threshold):
+            shared = Counter(t for bigram in holders.keys() & own for t in holders[bigram])
+            scores = [(-2 * n / (len(own) + t), name, n) for (_, name, t), n in shared.items()]
+            negated, name, n = min(scores, default=(0, None, 0))
             if -negated >= threshold:
-                best[key, name] = max(best.get((key, name), 0), -negated)
-    return [(*pair, dice) for pair, dice in best.items()]
+                best[name] = max(best.get(name, 0), -negated)
+                matches.append((len(own) - 2 * n, negated, len(span), list(span), name))
+        for *_, span, name in sorted(matches):
+            if taken.isdisjoint(span):
+                taken.update(span)
+                stated.add(name)
+        found += [(key, name, best[name]) for name in stated]
+    return found
 
 
 @pytest.mark.parametrize("threshold", [DICE, 0.5])
@@ -42,6 +103,50 @@ def test_edited_templates_inside_other_text(spark, threshold):
     assert ordered(found) == ordered(brute_force(rows, threshold)) != []
 
 
+@pytest.mark.parametrize("threshold", [DICE, 0.5])
+def test_edited_templates_wrapped_repeated_and_side_by_side(spark, threshold):
+    draw, rows = random.Random(5), []
+    texts = [text for _, text in standard_templates()]
+    for key in range(20):
+        parts = draw.choices(texts, map(len, texts), k=3) + [prose(key, 300), "Ka lo. " * 10]
+        joined = " ".join(draw.choices(parts, k=5))
+        edited = " ".join(word for word in joined.split() if draw.random() > 0.03)
+        rows.append((key, textwrap.fill(edited, draw.choice([30, 70, 5000]))))
+    found = license_matches(frame(spark, rows), threshold=threshold)
+    assert ordered(found) == ordered(brute_force(rows, threshold)) != []
+
+
+def test_bsd_files_alone_and_inside_a_long_document(spark):
+    other = "\n\n".join(textwrap.fill(prose(seed, 60)) for seed in range(40))
+    files = [(BSD_2, [2]), (BSD_3, [3]), (BSD_2 + BSD_3, [2, 3]), (BSD_3 + BSD_2, [2, 3])]
+    files += [(f"{other}\n{text}{other}", kinds) for text, kinds in files]
+    files += [(textwrap.indent(text, " * ", bool), kinds) for text, kinds in files]
+    found = license_matches(frame(spark, enumerate(text for text, _ in files))).collect()
+    assert ordered(row[:2] for row in found) == ordered(
+        (key, f"BSD-{kind}-Clause") for key, (_, kinds) in enumerate(files) for kind in kinds
+    )
+    assert min(row.dice for row in found) > 0.95
+
+
+def test_a_verbatim_bsd_file_is_reported_ahead_of_its_reserved_rights(spark):
+    docs = frame(spark, [(1, BSD_2.replace("Nobody", "Nobody\nAll rights reserved."))])
+    assert ordered(license_report(docs)) == [(1, 2, "BSD-2-Clause", 1.0)]
+
+
+def test_every_template_wrapped_in_the_middle_of_a_paragraph(spark):
+    names, texts = zip(*standard_templates())
+    wrap = textwrap.TextWrapper(24, subsequent_indent="# ", break_long_words=False).fill
+    docs = frame(spark, enumerate(wrap(f"{prose(1, 20)}. {t}. {prose(2, 20)}") for t in texts))
+    report = license_report(docs)
+    assert ordered(report) == ordered((key, 1, name, 1.0) for key, name in enumerate(names))
+
+
+def test_a_passage_is_bounded_by_its_distinct_bigrams_and_not_by_its_lines(spark):
+    docs = frame(spark, [(1, "ka lo mi\nuse it\n" + "very\n" * 5000 + "well\nru sa vi")])
+    own = frame(spark, [("A", "Use it very, very well")], TEMPLATES)
+    assert ordered(license_matches(docs, own, threshold=1)) == [(1, "A", 1.0)]
+
+
 def test_every_template_is_recognised_as_its_own_licence(spark):
     names, texts = zip(*standard_templates())
     report = license_report(frame(spark, enumerate(text.replace(". ", ", ") for text in texts)))

@@ -75,11 +75,23 @@ _BSD_CLAUSES = (
     " conditions and the following disclaimer in the documentation and/or other materials provided"
     " with the distribution."
 )
+_BSD_NUMBERED = _BSD_CLAUSES.replace("Redistributions", "{}. Redistributions").format(1, 2)
 _BSD_THIRD_CLAUSE = (
     " Neither the name of the copyright holder nor the names of its contributors may be used to"
     " endorse or promote products derived from this software without specific prior written"
     " permission."
 )
+_BSD_DISCLAIMER = (
+    ' THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS'
+    " OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF"
+    " MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
+    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,"
+    " EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE"
+    " GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED"
+    " AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING"
+    " NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED"
+    " OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 
 # Licence texts, or the paragraphs that set them apart.
 _TEXTS = (
@@ -90,7 +102,11 @@ _TEXTS = (
         " except in compliance with the License. You may obtain a copy of the License at",
     ),
     ("BSD-2-Clause", _BSD_CLAUSES),
+    ("BSD-2-Clause", _BSD_CLAUSES + _BSD_DISCLAIMER),
+    ("BSD-2-Clause", _BSD_NUMBERED + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CLAUSES + _BSD_THIRD_CLAUSE),
+    ("BSD-3-Clause", _BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_NUMBERED + " 3." + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_THIRD_CLAUSE),
     (
         "ISC",

@@ -1,9 +1,10 @@
 """Find licence statements by the Dice coefficient of word bigrams, with DataFrame operations alone.
 
 Dice(A, B) = 2 |A and B| / (|A| + |B|) can reach t only if the smaller set has at least t / (2 - t)
-times the size of the larger. That bound prunes twice, and loses no match. A passage is compared
-only with templates of a size within it. And as a match must share that fraction of a template, a
-document that has none of slightly more than the remainder is never cut into passages at all.
+times the size of the larger. That bound prunes, and loses no match. A passage is compared only with
+templates of a size within it, and only if that fraction of its bigrams occurs in templates. And as
+a match must share that fraction of a template, a document that has none of slightly more than the
+remainder is never cut into passages at all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,8 @@ from tillstream.operators.joins import lookup_join, measured_lookup
 
 DICE = 0.85
 
-# What ends a paragraph, a line and a sentence. A line of comment marks alone counts as blank.
-_PASSAGE_ENDS = (r"\n[ \t\r#*/;-]*\n", r"\n", r"\n|[.!?]\s")
+# A text is cut into pieces wherever a line or a sentence ends.
+_PIECE_END = r"\n|[.!?]\s"
 
 # Keeps a bound that is met exactly from failing through binary rounding.
 _SLACK = 1e-9
@@ -27,11 +28,16 @@ def license_matches(
 ) -> DataFrame:
     """``doc_id``, ``license`` and the highest ``dice`` of each licence that a document states.
 
-    The passages of a document are its whole text, its paragraphs, its lines and their sentences.
-    Each is given the licence of its most similar template, if that reaches the threshold; ties go
-    to the smaller name. Case, punctuation, spacing and the spelling "licence" make no difference.
+    A passage runs from the start of any line or sentence to the end of that or any later one, so
+    it may span wrapped lines, several paragraphs or the whole text. Each is given the licence of
+    its most similar template, if that reaches the threshold; ties go to the smaller name. Case,
+    punctuation, spacing and the spelling "licence" make no difference.
     ``templates`` has ``license`` and ``text``, and defaults to :func:`standard_templates`.
 
+    Of matching passages that overlap, the one with most bigrams in its template, less those not in
+    it, says which licence is stated there; ties go to the higher Dice, then fewer pieces, then the
+    earlier. So the first two clauses of BSD-3-Clause do not count as BSD-2-Clause.
+
     A null text, or one with fewer than two words, matches nothing. Repeated rows count once, and
     rows with a null or shared id are judged each by its own text. Other columns are ignored.
     """
@@ -56,8 +62,8 @@ def license_report(
     )
 
 
-def _best_match() -> Column:
-    return F.min(F.struct(-F.col("dice"), "license", "dice")).alias("best")
+def _best_match(*carried: str) -> Column:
+    return F.min(F.struct(-F.col("dice"), "license", "dice", *carried)).alias("best")
 
 
 def _words(text: Column | str) -> Column:
@@ -68,8 +74,7 @@ def _words(text: Column | str) -> Column:
 
 def _bigram_sets(texts: DataFrame) -> DataFrame:
     """In place of ``text``, a row for each distinct bigram, with their number as ``size``."""
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), _bigram)
-    bigrams = F.array_distinct(F.array_compact(pairs))
+    bigrams = _bigrams(F.col("words"))
     # Exploding a one-element array keeps Catalyst from repeating the work in inferred filters.
     return (
         texts.withColumn("words", F.explode(F.array(_words("text"))))
@@ -79,6 +84,11 @@ def _bigram_sets(texts: DataFrame) -> DataFrame:
     )
 
 
+def _bigrams(words: Column) -> Column:
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), _bigram)
+    return F.array_distinct(F.array_compact(pairs))
+
+
 def _bigram(first: Column, second: Column) -> Column:
     return F.concat(first, F.lit(" "), second)
 
@@ -99,23 +109,125 @@ def _matches(docs: DataFrame, templates: DataFrame | None, threshold: float) ->
         )
     )
 
-    cuts = [F.split("text", end) for end in _PASSAGE_ENDS]
-    passages = rows_with_keys(docs, _suspects(docs, index, ratio)).select(
-        row_key().alias("key"),
-        F.posexplode(F.array_distinct(F.concat(F.array("text"), *cuts))).alias("passage", "text"),
-    )
+    suspects = rows_with_keys(docs, _suspects(docs, index, ratio))
+    texts = suspects.select(row_key().alias("key"), "text")
+    # Texts make many times their size in passages, so their partitions are not to be coalesced.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = F.col("size"), F.col("template_size")
-    return (
-        _bigram_sets(passages)
+    return _stated(
+        _passages(texts.repartition(parts, "key").distinct(), index, ratio)
         .join(index, "bigram")
         .where(F.least(*sizes) >= ratio * F.greatest(*sizes))
-        .groupBy("key", "passage", "license", "template", *sizes)
-        .agg((2 * F.count_distinct("bigram") / sum(sizes)).alias("dice"))
+        .groupBy("key", "start", "end", "license", "template", *sizes)
+        .agg(F.count("*").alias("shared"))
+        .withColumn("dice", 2 * F.col("shared") / sum(sizes))
         .where(F.col("dice") >= threshold - _SLACK)
-        .groupBy("key", "passage")
-        .agg(_best_match())
-        .groupBy("key", "best.license")
-        .agg(F.max("best.dice").alias("dice"))
+        .withColumn("evidence", 2 * F.col("shared") - F.col("size"))
+        .groupBy("key", "start", "end")
+        .agg(_best_match("evidence"))
+        .select("key", "start", "end", "best.license", "best.dice", "best.evidence")
+    )
+
+
+def _passages(texts: DataFrame, index: DataFrame, ratio: float) -> DataFrame:
+    """The runs of pieces that may match: ``key``, ``start``, ``end``, ``size`` and ``bigram``.
+
+    There is a row for each distinct bigram that a template has too; ``size`` counts all of them.
+    A run whose last piece adds no bigram is left out for the shorter one with the same set, so
+    repetitive text does not make a quadratic number of runs.
+    """
+    largest = index.select(F.max("template_size")).first()[0] or 0
+    vocabulary, _ = measured_lookup(index.select("bigram", F.lit(True).alias("known")).distinct())
+    news = _new_bigrams(texts, largest, ratio).join(vocabulary, "bigram", "left")
+    start = F.explode(F.sequence("first_start", "last_start"))
+    so_far = Window.partitionBy("key", "start").orderBy("piece")
+    runs = (
+        news.groupBy("key", "piece", "first_start", "last_start")
+        .agg(F.count("*").alias("size"), F.count("known").alias("known"))
+        .withColumn("start", start)
+        .groupBy("key", "start", "piece")
+        .agg(F.sum("size").alias("size"), F.sum("known").alias("known"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("size", "known")})
+        .where(F.least("known", F.lit(largest)) >= ratio * F.col("size"))
+        .select("key", "start", F.col("piece").alias("end"), "size")
+    )
+    known = news.where("known").select("key", "piece", "bigram", start.alias("start"))
+    return runs.join(known, ["key", "start"]).where(F.col("piece") <= F.col("end")).drop("piece")
+
+
+def _new_bigrams(texts: DataFrame, largest: int, ratio: float) -> DataFrame:
+    """``key``, each ``bigram`` and the ``piece`` in which it ends, counting pieces with words.
+
+    The bigram is new there to the runs that start in a piece from ``first_start`` to
+    ``last_start``. Runs that start earlier have it already, or are too large for any template.
+    """
+
+    def ending_in(words: Column, piece: Column) -> Column:
+        """The bigram that leads into a piece, which is null for the first, and then its own."""
+        before = F.try_element_at(F.get("words", piece - 1), F.lit(-1))
+        return F.concat(F.array(_bigram(before, words[0])), _bigrams(words))
+
+    words = F.filter(F.transform(F.split("text", _PIECE_END), _words), lambda own: F.size(own) > 0)
+    earliest = _earliest_starts(F.col("bigrams"), largest, ratio).alias("earliest")
+    repeats = Window.partitionBy("key", "bigram").orderBy("piece", "place")
+    return (
+        texts.select("key", F.explode(F.array(words)).alias("words"))
+        .select("key", F.explode(F.array(F.transform("words", ending_in))).alias("bigrams"))
+        .select("key", F.posexplode(F.arrays_zip("bigrams", earliest)).alias("piece", "own"))
+        .select("key", "piece", "own.*")
+        .select("key", "piece", "earliest", F.posexplode("bigrams").alias("place", "bigram"))
+        .where(F.col("bigram").isNotNull())
+        .withColumn("last_start", F.col("piece") - (F.col("place") == 0).cast("int"))
+        .withColumn("first_start", F.greatest("earliest", F.lag("last_start").over(repeats) + 1))
+        .where(F.col("first_start") <= F.col("last_start"))
+        .drop("earliest", "place")
+    )
+
+
+def _earliest_starts(bigrams: Column, largest: int, ratio: float) -> Column:
+    """For each piece, given the bigrams of each, one before which no match through it can start.
+
+    Pieces are gathered into blocks, each closed once it is too large for the ``largest`` template.
+    No match reaches back beyond the start of the block before its last.
+    """
+
+    def state(seen: Column, count: Column, cuts: Column) -> Column:
+        return F.struct(seen.alias("seen"), count.alias("count"), cuts.alias("cuts"))
+
+    def add(blocks: Column, own: Column) -> Column:
+        seen = F.array_union(blocks.seen, F.transform(own, lambda bigram: F.xxhash64(bigram)))
+        count = blocks["count"] + 1
+        closed = state(nothing, count, F.concat(blocks.cuts, F.array(count)))
+        is_full = ratio * F.size(seen) > largest
+        return F.when(is_full, closed).otherwise(state(seen, count, blocks.cuts))
+
+    def spread(blocks: Column) -> Column:
+        def for_block(cut: Column, block: Column) -> Column:
+            length = F.coalesce(F.get(blocks.cuts, block + 1), blocks["count"]) - cut
+            return F.array_repeat(blocks.cuts[F.greatest(block - 1, F.lit(0))], length)
+
+        return F.flatten(F.transform(blocks.cuts, for_block))
+
+    nothing = F.array().cast("array<long>")
+    return F.aggregate(bigrams, state(nothing, F.lit(0), F.array(F.lit(0))), add, spread)
+
+
+def _stated(matches: DataFrame) -> DataFrame:
+    """``key``, ``license`` and highest ``dice`` of the licences left once overlaps are settled."""
+
+    def keep_if_free(kept: Column, match: Column) -> Column:
+        taken = F.exists(kept, lambda own: (own.start <= match.end) & (match.start <= own.end))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(match)))
+
+    order = -F.col("evidence"), -F.col("dice"), F.col("end") - F.col("start"), "start"
+    ranked = F.sort_array(F.collect_list(F.struct(*order, "end", "license", "dice")))
+    kept = F.aggregate("ranked", F.slice("ranked", 1, 1), keep_if_free)
+    own = F.filter("ranked", lambda match: match.license == F.col("license"))
+    return (
+        matches.groupBy("key")
+        .agg(ranked.alias("ranked"))
+        .withColumn("license", F.explode(F.array_distinct(kept.license)))
+        .select("key", "license", F.array_max(own.dice).alias("dice"))
     )
 
 
