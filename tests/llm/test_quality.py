@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, odd_rows, ordered, prose
+from tillstream.llm import quality
 from tillstream.llm.decision_list import Condition, Rule, first_match, learn_rules
 from tillstream.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 from tillstream.llm.queries import quality_verdicts
@@ -72,6 +73,14 @@ def test_odd_labels_and_the_filter(spark):
     assert ordered(kept.select("doc_id", "text")) == ordered([*good, good[0], (None, prose(1, 40))])
 
 
+def test_learning_measures_each_labelled_text_once(spark, monkeypatch):
+    calls, count = spark.sparkContext.accumulator(0), quality._count
+    monkeypatch.setattr(quality, "_count", lambda text: calls.add(1) or count(text))
+    docs = frame(spark, [(key, prose(key, 40)) for key in range(30)])
+    learn_quality_rules(docs, frame(spark, [(key, key % 2) for key in range(30)], LABELS))
+    assert calls.value == 30
+
+
 def test_empty_tables(spark):
     assert learn_quality_rules(frame(spark, odd_rows()), frame(spark, [], LABELS)) == []
     assert learn_quality_rules(frame(spark, []), frame(spark, [(1, 0)], LABELS)) == []

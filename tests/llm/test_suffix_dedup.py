@@ -110,6 +110,14 @@ def test_rewritten_texts_keep_their_columns_and_whole_characters(spark):
     assert ordered(result.select("doc_id", "text")) == expected
 
 
+def test_a_filter_on_rewritten_texts_needs_no_second_python_worker(spark, capsys):
+    docs = frame(spark, [(1, prose(1, 30)), (2, prose(1, 30))])
+    remaining = remove_repeats(docs).where("text != ''").select("doc_id", "text")
+    remaining.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert ordered(remaining) == [(1, prose(1, 30))]
+
+
 def test_an_empty_table(spark):
     assert found(spark, []) == []
 

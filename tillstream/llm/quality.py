@@ -70,7 +70,8 @@ def learn_quality_rules(
     )
     chosen, _ = measured_lookup(verdicts.orderBy("draw").limit(max_examples))
     labelled = in_small_batches(docs).select("doc_id", "text").join(chosen, "doc_id")
-    measured = labelled.withColumn("of", _statistics())
+    # Pushed past this generator, the filter would measure each text again in a second worker.
+    measured = labelled.withColumn("of", F.explode(F.array(_statistics())))
     features = _features(F.col("of"))
     examples = (
         measured.where(~_fails_floor(F.col("of")))

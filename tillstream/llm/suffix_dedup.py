@@ -99,7 +99,8 @@ def remove_repeats(
     """
     text = F.when(F.size("start") > 0, _kept(whole_characters=True).cast("string"))
     row = F.col("row").withField("text", text.otherwise(F.col("row.text")))
-    return _with_spans(docs, min_bytes, sizes).select(row.alias("row")).select("row.*")
+    # Pushed past this generator, a filter on the text would cut it again in a second worker.
+    return _with_spans(docs, min_bytes, sizes).select(F.inline(F.array(row)))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, sizes: SortSizes) -> DataFrame:
