@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from itertools import pairwise
+from uuid import uuid4
 
 import numpy as np
 import pytest
 
 from tests.support import address, assert_same, deliver, item, order, orders, rows, run_sql
 from tillstream.graphs import accounts, communities
-from tillstream.operators import joins
+from tillstream.operators import joins, ranking
 from tillstream.plans import insights
 from tillstream.plans.sql import statements
 
@@ -125,6 +127,50 @@ def test_no_single_move_or_merge_raises_the_modularity_of_the_shelves(spark):
     assert (np.triu(merge_gains, 1) <= 0).all()
 
 
+def shop_links(spark, baskets):
+    """Baskets with two of the five products of one of three shelves, some with a staple too."""
+    choices, links = random.Random(3), []
+    for basket in range(baskets):
+        products = [1 + basket % 3 * 5 + n for n in choices.sample(range(5), 2)]
+        links += [(product, -1 - basket) for product in products + [0] * (basket % 10 == 0)]
+    return spark.createDataFrame(links, "a long, b long")
+
+
+@contextmanager
+def traffic(spark):
+    """The rows that some jobs shuffle, and the most bytes besides metrics that a stage returns."""
+    context, group, found = spark.sparkContext, uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(store.lastStageAttempt, known))
+    found["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    found["collected"] = max(one.resultSize() - 10_000 * one.numTasks() for one in stages)
+
+
+def test_the_search_does_not_shuffle_the_edges_in_every_sweep(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    links = shop_links(spark, 3_000)
+    with traffic(spark) as found:
+        communities.find_shelves(links)
+    assert 0 < found["shuffled"] < 25 * links.count()
+
+
+def test_shelves_are_the_same_with_hubs_in_blocks_and_nothing_broadcast(spark, monkeypatch):
+    links = shop_links(spark, 90)
+    expected = rows(communities.find_shelves(links))
+    monkeypatch.setattr(communities, "BLOCK_EDGES", 2)
+    monkeypatch.setattr(communities, "BROADCAST_SHELVES", 0)
+    monkeypatch.setattr(ranking, "ROWS_FOR_ONE_TASK", 0)
+    assert rows(communities.find_shelves(links)) == expected
+
+
 def test_every_bought_product_is_in_one_community_of_the_stated_size(spark, data_dir):
     placed = rows(insights.product_communities(spark, data_dir))
     assert [product for product, _, _ in placed] == list(copurchase_weights(data_dir)[0])

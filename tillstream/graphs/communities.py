@@ -2,40 +2,85 @@
 
 The network has a node for each product and for each basket of several, and an edge for each item
 of a basket. So it grows only with the items, and is the same for baskets of any size.
+
+The search takes dozens of sweeps, so what grows with the baskets is partitioned once and then stays
+where it is. A sweep sends messages only along the edges of the nodes that want to move.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.aggregates import sum_or_zero
 from tillstream.graphs.baskets import basket_items, basket_sizes, numbered_catalogue
 from tillstream.operators import ranking
-from tillstream.operators.joins import lookup_join
+from tillstream.operators.joins import lookup_join, measured_lookup
 from tillstream.operators.sequences import total, with_preceding
-from tillstream.session import iterating_over, materialize, measure
+from tillstream.session import (
+    cached,
+    iterating_over,
+    joining_in_place,
+    materialize,
+    materialize_in_place,
+    measure,
+)
 
 # A turn is a class of gain above a hash of this many bits, whose top ones cut a class into chunks.
 _HASH_BITS = 48
 _CHUNK_BITS = 12
 
+# A node is cut by hash into blocks of about this many edges, so that no task takes a whole hub.
+BLOCK_EDGES = 10_000
+_BLOCK = ["node", "block"]
+
+# What a node that wants to move tells its neighbours.
+_END = "struct(node, shelf, target, turn)"
+
+# The most shelves for which a table of them is broadcast, since that recurs in every sweep.
+BROADCAST_SHELVES = 200_000
+
 
 class _Network(NamedTuple):
-    """The edges in both directions, with their number and the counted number of nodes."""
+    """The edges in both directions, partitioned by block, and the sum of all degrees.
+
+    An edge is ``(node, block, neighbour, neighbour_degree)``. The degree is null but for hubs.
+    """
 
     edges: DataFrame
-    nodes: int
     weight: int
 
-    def join(self, rows: DataFrame, per_node: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join a table that has at most one row per node."""
-        return lookup_join(rows, per_node, [key], how, lookup_rows=self.nodes)
+    def leaving(self, per_block: DataFrame) -> DataFrame:
+        """The edges of some nodes, with the columns of their rows. No edge is shuffled for it."""
+        return _beside(self.edges, per_block)
+
+
+class _Shelves(NamedTuple):
+    """``(shelf, volume)``, the sum of the degrees on each shelf, and the number of shelves."""
+
+    volumes: DataFrame
+    number: int
+
+    def join(self, rows: DataFrame, per_shelf: DataFrame, key: str) -> DataFrame:
+        """Join a table that has at most one row per shelf."""
+        few = self.number if self.number <= BROADCAST_SHELVES else None
+        return lookup_join(rows, per_shelf, [key], lookup_rows=few)
+
+
+class _State(NamedTuple):
+    """Where the search stands. ``nodes`` and ``ties`` are stored, partitioned like the edges.
+
+    Attributes:
+        nodes: ``(node, block, degree, shelf)``, once for each block of a node.
+        ties: ``(node, block, option, count)``, the edges from a node to the shelf ``option``.
+        options: The ties, and an empty one to each node's own shelf, with the node's ``degree``
+            and ``shelf`` and the option's ``volume``.
+    """
 
-    def between(self, per_node: DataFrame) -> DataFrame:
-        """The edges among some nodes, with the rows of their ends as ``own`` and ``other``."""
-        ends = per_node.selectExpr("node", "struct(*) AS own")
-        near = self.join(self.edges, ends, "node")
-        return self.join(near, ends.toDF("neighbour", "other"), "neighbour")
+    nodes: DataFrame
+    ties: DataFrame
+    options: DataFrame
+    shelves: _Shelves
 
 
 def product_communities(transactions: DataFrame) -> DataFrame:
@@ -68,83 +113,170 @@ def find_shelves(links: DataFrame) -> DataFrame:
     to a neighbour's shelf nor merging any two shelves would raise it further.
     """
     spark, both_ways = links.sparkSession, "stack(2, a, b, b, a) AS (node, neighbour)"
-    spread = links.toDF("a", "b").repartition(spark.sparkContext.defaultParallelism, "a", "b")
-    edges, size = measure(spread.selectExpr(both_ways), weight=F.count("*"))
-    alone = edges.groupBy("node").count().selectExpr("node", "count AS degree", "node AS shelf")
-    state, found = measure(alone, nodes=F.count("*"))
-    network = _Network(edges, found["nodes"], size["weight"])
-    with iterating_over(spark, network.weight):
+    edges = materialize(links.toDF("a", "b")).selectExpr(both_ways)
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    degrees, size = measure(degrees, weight=sum_or_zero(F.col("degree")))
+    hubs, _ = measured_lookup(degrees.where(F.col("degree") > BLOCK_EDGES))
+    for end in ("node", "neighbour"):
+        edges = lookup_join(edges, hubs.toDF(end, f"{end}_degree"), [end], "left")
+    edges = edges.where("node != neighbour").select(
+        "node", _block_of("neighbour", "node_degree"), "neighbour", "neighbour_degree"
+    )
+    with (
+        joining_in_place(spark, size["weight"]),
+        iterating_over(spark, size["weight"]),
+        cached(materialize_in_place(edges.repartition(*_BLOCK))) as edges,
+    ):
+        network = _Network(edges, size["weight"])
+        state = _each_alone(network, degrees)
         while True:
             before = state
-            state = _sweep(network, state, "node")
+            state = _move_nodes(network, state)
             if state is not before:
                 # Lets baskets follow the products that have just moved, before shelves merge.
-                state = _sweep(network, state, "node")
-            state = _sweep(network, state, "shelf")
+                state = _move_nodes(network, state)
+            state = _merge_shelves(network, state)
             if state is before:
-                return state
+                return state.nodes.where("block = 0").select("node", "degree", "shelf")
+
+
+def _block_of(other_end: str, degree: str) -> Column:
+    """The block of a node that holds its edge or tie to something. A null degree is a small one."""
+    blocks = F.greatest(F.ceil(F.col(degree) / BLOCK_EDGES), F.lit(1))
+    return F.pmod(F.xxhash64(other_end), blocks).alias("block")
+
+
+def _by_block(per_node: DataFrame) -> DataFrame:
+    """Rows with a ``node`` and its ``degree``, sent to each of the node's blocks."""
+    blocks = F.sequence(F.lit(0), F.ceil(F.col("degree") / BLOCK_EDGES) - 1)
+    rows = per_node.select("node", F.explode(blocks).alias("block"), *per_node.drop("node").columns)
+    return rows.repartition(*_BLOCK)
+
+
+def _beside(rows: DataFrame, per_block: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table that has at most one row per block, without sorting either side."""
+    return rows.join(per_block.hint("shuffle_hash"), _BLOCK, how)
 
 
-def _sweep(network: _Network, state: DataFrame, unit: str) -> DataFrame:
-    """Move many nodes or shelves at once. The same state comes back if none can gain.
+def _to_neighbours(edges: DataFrame, about: str, *columns: str) -> DataFrame:
+    """Some columns of edges, sent to the block in which each neighbour keeps a node or shelf."""
+    address = F.col("neighbour").alias("node"), _block_of(about, "neighbour_degree")
+    return edges.select(*address, *columns).repartition(*_BLOCK)
+
+
+def _stored(nodes: DataFrame, ties: DataFrame) -> _State:
+    """The state of some nodes, given the parts that their ties add up from."""
+    ties = ties.groupBy(*_BLOCK, "option").agg(F.sum("count").alias("count")).where("count > 0")
+    nodes, ties = materialize_in_place(nodes), materialize_in_place(ties)
+    volumes = nodes.where("block = 0").groupBy("shelf").agg(F.sum("degree").alias("volume"))
+    volumes, found = measure(volumes, shelves=F.count("*"))
+    shelves = _Shelves(volumes, found["shelves"])
+    options = _beside(ties.union(nodes.selectExpr(*_BLOCK, "shelf", "0L")), nodes)
+    options = shelves.join(options, volumes.toDF("option", "volume"), "option")
+    return _State(nodes, ties, options, shelves)
+
+
+def _each_alone(network: _Network, degrees: DataFrame) -> _State:
+    """The state in which every node is a shelf. Volumes are degrees, which go along the edges."""
+    nodes = _by_block(degrees.withColumn("shelf", F.col("node")))
+    state = _stored(nodes, network.edges.selectExpr(*_BLOCK, "neighbour AS option", "1L AS count"))
+    offers = state.nodes.selectExpr(*_BLOCK, "shelf AS option", "degree AS volume")
+    received = _to_neighbours(network.leaving(offers), "option", "option", "volume")
+    options = received.selectExpr("*", "1L AS count").union(offers.selectExpr("*", "0L"))
+    return state._replace(options=_beside(options, state.nodes))
+
+
+def _move_nodes(network: _Network, state: _State) -> _State:
+    """Move many nodes at once. The same state comes back if none can gain."""
+    wishes, count = _wishes(state.options, network.weight)
+    if not count:
+        return state
+    ends = _by_block(wishes.selectExpr("node", "degree", f"{_END} AS other"))
+    heard = _to_neighbours(network.leaving(ends), "node", "other")
+    rivals = _beside(heard, ends.withColumnRenamed("other", "own")).withColumn("count", F.lit(1))
+    return _after(network, state, _granted(wishes, count, rivals, network.weight))
+
+
+def _merge_shelves(network: _Network, state: _State) -> _State:
+    """Move many shelves at once, each as one node. The same state comes back if none can gain."""
+    shelves, outward = state.shelves, F.expr("sum(if(option = shelf, 0, count)) AS count")
+    contracted = materialize(state.options.groupBy("shelf", "option", "volume").agg(outward))
+    options = shelves.join(contracted, shelves.volumes.toDF("shelf", "degree"), "shelf")
+    wishes, count = _wishes(options.selectExpr("*", "shelf AS node", "0 AS block"), network.weight)
+    if not count:
+        return state
+    ends = wishes.selectExpr("shelf", f"{_END} AS own")
+    near = shelves.join(contracted, ends, "shelf")
+    rivals = shelves.join(near, ends.toDF("option", "other"), "option")
+    merges = _granted(wishes, count, rivals, network.weight).select("shelf", "target")
+    members = state.nodes.where("block = 0").drop("block")
+    return _after(network, state, shelves.join(members, merges, "shelf"))
+
+
+def _wishes(options: DataFrame, weight: int) -> tuple[DataFrame, int]:
+    """Each node that would gain by moving alone, with its best ``target`` and ``turn``; how many.
+
+    A gain is the rise in modularity times half the squared weight, which is a whole number.
+    """
+    worth = f"count * {weight}BD - degree * 1BD * (volume - if(option = shelf, degree, 0))"
+    draw = f"shiftrightunsigned(xxhash64(node), {64 - _HASH_BITS})"
+    turn = f"shiftleft(-floor(16 * log2(double(gain) / degree)), {_HASH_BITS}) + {draw}"
+    wishes, found = measure(
+        options.groupBy(*_BLOCK, "degree", "shelf")
+        .agg(
+            F.expr(f"max(struct({worth} AS worth, option)) FILTER (WHERE option != shelf) AS best"),
+            F.expr(f"max({worth}) FILTER (WHERE option = shelf) AS at_home"),
+        )
+        # A node of one block is settled here, so those content with their shelf are not shuffled.
+        .where(f"degree > {BLOCK_EDGES} OR best.worth > at_home")
+        .groupBy("node", "degree", "shelf")
+        .agg(F.max("best").alias("best"), F.max("at_home").alias("at_home"))
+        .withColumn("gain", F.expr("best.worth - at_home"))
+        .where("gain > 0")
+        .selectExpr("node", "degree", "shelf", "best.option AS target", "gain", f"{turn} AS turn"),
+        nodes=F.count("*"),
+    )
+    return wishes, found["nodes"]
+
+
+def _granted(wishes: DataFrame, count: int, rivals: DataFrame, weight: int) -> DataFrame:
+    """``(node, degree, shelf, target)`` for those of ``count`` wishes that can come true at once.
 
     Movers take turns, the highest gain for their size first. One waits for a later sweep unless it
     would still gain after all the harm that those before it could do: by leaving its target or
     entering its shelf as its neighbours, and by crowding into its target or out of its shelf.
+    ``rivals`` has the ``count`` of edges between two movers, ``own`` and ``other``.
     """
-    wishes, found = measure(_wishes(network, state, unit), units=F.count("*"))
-    if not found["units"]:
-        return state
-    members = state.withColumn("unit", F.col(unit))
     crossed = "int(own.target = other.shelf) + int(other.target = own.shelf)"
     harm = (
-        network.between(network.join(members, wishes.select("unit", "target", "turn"), "unit"))
-        .where("(other.turn, other.unit) < (own.turn, own.unit)")
-        .groupBy("own.unit")
-        .agg(F.expr(f"sum({crossed}) * {network.weight}BD AS harm"))
+        rivals.where(f"(other.turn, other.node) < (own.turn, own.node) AND {crossed} > 0")
+        .groupBy("own.node")
+        .agg(F.expr(f"sum(count * ({crossed})) * {weight}BD AS harm"))
     )
     movers = (
-        network.join(wishes, harm, "unit", "left")
+        wishes.join(harm, "node", "left")
         .withColumn("gain", F.expr("gain - coalesce(harm, 0)"))
         .where("gain > 0")
+        .drop("harm")
     )
-    are_many = found["units"] > ranking.ROWS_FOR_ONE_TASK
-    chunk = F.shiftright("turn", _HASH_BITS - _CHUNK_BITS) if are_many else None
+    chunk = None
+    if count > ranking.ROWS_FOR_ONE_TASK:
+        movers, chunk = materialize(movers), F.shiftright("turn", _HASH_BITS - _CHUNK_BITS)
     for side in ("target", "shelf"):
-        ahead = {f"ahead_at_{side}": total(F.col("size"))}
-        movers = with_preceding(movers, [side], chunk, ["turn", "unit"], **ahead)
-    moves = movers.where("gain > size * 1BD * (ahead_at_target + ahead_at_shelf)")
-    moved = network.join(members, moves.select("unit", "target"), "unit", "left")
-    return materialize(moved.selectExpr("node", "degree", "coalesce(target, shelf) AS shelf"))
-
+        ahead = {f"ahead_at_{side}": total(F.col("degree"))}
+        movers = with_preceding(movers, [side], chunk, ["turn", "node"], **ahead)
+    moves = movers.where("gain > degree * 1BD * (ahead_at_target + ahead_at_shelf)")
+    return moves.select("node", "degree", "shelf", "target")
 
-def _wishes(network: _Network, state: DataFrame, unit: str) -> DataFrame:
-    """Each unit that would gain by moving alone, with its best ``target`` and its ``turn``.
 
-    A gain is the rise in modularity times half the squared weight, which is a whole number.
-    """
-    volumes = state.groupBy("shelf").agg(F.sum("degree").alias("volume"))
-    size = "degree" if unit == "node" else "volume"
-    ends = network.join(state, volumes, "shelf").selectExpr(
-        "node", f"{unit} AS unit", f"{size} AS size", "shelf", "volume"
+def _after(network: _Network, state: _State, moves: DataFrame) -> _State:
+    """The state once some nodes have gone from ``shelf`` to ``target``."""
+    moves = _by_block(materialize(moves))
+    arrived = moves.select(*_BLOCK, "degree", "target")
+    changes = network.leaving(moves).selectExpr(
+        "*", "stack(2, shelf, -1L, target, 1L) AS (option, count)"
     )
-    crowd = "option_volume - if(option = shelf, size, 0)"
-    worth = f"count * {network.weight}BD - size * 1BD * ({crowd})"
-    at_home = f"coalesce(max({worth}) FILTER (WHERE option = shelf), size * 1BD * (size - volume))"
-    draw = f"shiftrightunsigned(xxhash64(unit), {64 - _HASH_BITS})"
-    turn = f"shiftleft(-floor(16 * log2(double(gain) / size)), {_HASH_BITS}) + {draw}"
-    return (
-        network.between(ends)
-        .where("own.unit != other.unit")
-        .selectExpr("own.*", "other.shelf AS option", "other.volume AS option_volume")
-        .groupBy("unit", "size", "shelf", "volume", "option", "option_volume")
-        .count()
-        .groupBy("unit", "size", "shelf", "volume")
-        .agg(
-            F.expr(f"max(struct({worth} AS worth, option)) FILTER (WHERE option != shelf) AS best"),
-            F.expr(f"{at_home} AS at_home"),
-        )
-        .withColumn("gain", F.expr("best.worth - at_home"))
-        .where("gain > 0")
-        .selectExpr("unit", "size", "shelf", "best.option AS target", "gain", f"{turn} AS turn")
+    return _stored(
+        _beside(state.nodes, moves, "left_anti").union(arrived),
+        state.ties.union(_to_neighbours(changes, "option", "option", "count")),
     )
