@@ -154,6 +154,12 @@ def traffic(spark):
     found["collected"] = max(one.resultSize() - 10_000 * one.numTasks() for one in stages)
 
 
+def test_the_search_collects_nothing_that_grows_with_the_baskets(spark):
+    with traffic(spark) as found:
+        assert communities.find_shelves(shop_links(spark, 30_000)).count() == 30_016
+    assert found["collected"] < 30_000
+
+
 def test_the_search_does_not_shuffle_the_edges_in_every_sweep(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     links = shop_links(spark, 3_000)
