@@ -30,7 +30,10 @@ class CartOutcomes(TableJob):
         super().__init__(spark, folder)
         self.patience = patience
         schema = "user_id string, product_id string, time timestamp, transaction_id string"
-        self.signals = History(spark, f"{folder}/signals", schema, _ENTRY, patience, reach=1)
+        is_addition = F.col("transaction_id").isNull()
+        self.signals = History(
+            spark, f"{folder}/signals", schema, _ENTRY, patience, reach=1, looks_ahead=is_addition
+        )
 
     def open_table(self, path: str) -> BucketedTable:
         schema = """user_id string, product_id string, added_at timestamp,

@@ -21,6 +21,7 @@ class History:
 
     Time is cut into slots of ``width``. The context of a row is the earlier rows of its key in its
     own slot and in ``reach`` slots to either side, so even a hot key brings back only a sliver.
+    Where each row needs just one side, ``looks_ahead`` tells those that need the later slots.
     """
 
     def __init__(
@@ -31,10 +32,14 @@ class History:
         keys: Sequence[str],
         width: timedelta,
         reach: int,
+        looks_ahead: Column | None = None,
     ) -> None:
         self._keys = keys
         self._width = width
-        self._reach = reach
+        self._back = self._ahead = F.lit(reach)
+        if looks_ahead is not None:
+            self._ahead = F.when(looks_ahead, reach).otherwise(0)
+            self._back = reach - self._ahead
         day = time_slot(slot_start(F.col("slot"), width), DAY)
         self.table = BucketedTable(
             spark, path, f"{schema}, slot bigint", bucket_by=keys, period=day, sort_by=["slot"]
@@ -67,7 +72,7 @@ class History:
         if epoch == 0:
             return self.table.read(before=epoch).drop("slot")
         slot = self._slot()
-        near = F.explode(F.sequence(slot - self._reach, slot + self._reach)).alias("slot")
+        near = F.explode(F.sequence(slot - self._back, slot + self._ahead)).alias("slot")
         wanted = rows.select(*self._keys, near)
 
         listed = [one for (one,) in wanted.select("slot").distinct().take(_MOST_LISTED_SLOTS + 1)]
