@@ -160,6 +160,18 @@ def test_the_search_collects_nothing_that_grows_with_the_baskets(spark):
     assert found["collected"] < 30_000
 
 
+@pytest.mark.parametrize("report", [insights.product_communities, insights.product_recommendations])
+def test_reports_on_shelves_collect_no_row_per_basket_or_buyer(spark, tmp_path, report):
+    placed = [
+        order(f"t{n}", f"u{n}", products=[item(f"p{n % 3}-{side}") for side in "ab"])
+        for n in range(30_000)
+    ]
+    data_dir = deliver(tmp_path, transaction_events=placed)
+    with traffic(spark) as found:
+        report(spark, data_dir).write.format("noop").mode("overwrite").save()
+    assert found["collected"] < 30_000
+
+
 def test_the_search_does_not_shuffle_the_edges_in_every_sweep(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     links = shop_links(spark, 3_000)

@@ -91,11 +91,14 @@ def product_communities(transactions: DataFrame) -> DataFrame:
     """
     items = materialize(basket_items(transactions))
     catalogue, _ = numbered_catalogue(items)
-    linking = lookup_join(items, basket_sizes(items).where("size > 1"), ["basket"], "left_semi")
+    # Spark sizes the baskets by the compressed files, and unhinted would broadcast all their ids.
+    several = basket_sizes(items).where("size > 1").hint("merge")
+    linking = lookup_join(items, several, ["basket"], "left_semi")
     basket_node = -1 - F.shiftrightunsigned(F.xxhash64("basket"), 1)
     links = lookup_join(linking, catalogue, ["product_id"]).select("node", basket_node)
 
-    placed = catalogue.join(find_shelves(links), "node", "left")
+    product_shelves = find_shelves(links).where("node > 0")
+    placed = catalogue.join(product_shelves, "node", "left")
     placed = placed.withColumn("shelf", F.coalesce("shelf", "node"))
     names = placed.groupBy("shelf").agg(
         F.min_by("product_id", "node").alias("community_id"), F.count("*").alias("community_size")

@@ -65,7 +65,8 @@ def product_recommendations(transactions: DataFrame, cutoff: datetime, k: int =
     weighed = candidates.withColumn("weight", from_taste + _PRIOR_PRODUCTS * F.col("shop_share"))
     best = top_k_per_group(weighed, ["user_id"], [F.desc("weight"), F.asc("product_id")], k)
     score = F.col("weight") / (F.col("owned") + _PRIOR_PRODUCTS)
-    return best.join(buyers, "user_id").select(
+    # Both sides are already partitioned by buyer, so a broadcast of either would save nothing.
+    return best.join(buyers.hint("merge"), "user_id").select(
         "user_id", "position", "product_id", score.alias("score")
     )
 
