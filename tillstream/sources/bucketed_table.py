stream_dedup_user_events: shuffle a backlog of events once

Symptom: Dropping repeats from 0.04 GB of events wrote and read 296 MB of shuffle.
Evidence: Whole rows crossed two shuffles, 130 MB for distinct and 166 MB to lay out the files by day and bucket.
Fix: The first micro-batch of a stored table drops its copies in the shuffle that lays out the files; a sizing scan cuts large days into even tasks and collapses floods of copies first. Later micro-batches and message logs keep their plan.
Effect: at 1 GB of input CPU 531 -> 561 s, shuffle 3.18 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.41 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 352 MB; at 6 GB of input CPU 2050 -> 2187 s, shuffle 19.08 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 8.31 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 1 GB of input CPU 510 -> 659 s, shuffle 3.17 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.41 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 352 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.skew import gather_distinct
 from tillstream.session import measure, settings
 from tillstream.sources import folders
 from tillstream.sources.parquet import empty_frame
@@ -110,11 +111,14 @@ class BucketedTable:
         (found,) = wanted.select(self._parts_of(manifest, period)).first()
         return self._scan(self._folders(manifest, _as_masks(found)))
 
-    def commit(self, changes: DataFrame, version: int | None = None) -> None:
+    def commit(
+        self, changes: DataFrame, version: int | None = None, *, distinct_on: Sequence[str] = ()
+    ) -> None:
         """Merge in changes, at most one row per key, as the next version or as the one given.
 
         If a change moves a key to another period, the stored row must be among the changes too.
         Giving the last version again redoes that commit, which makes a stream's replay harmless.
+        Of changes that agree in ``distinct_on`` one is kept, for one more scan but no more shuffle.
         """
         version = self._checked(version)
         manifest, rows = self._manifest(before=version), changes.to(self._schema)
@@ -125,7 +129,7 @@ class BucketedTable:
             for parts in manifest.folders.values():
                 for period in parts.keys() & touched.keys():
                     parts[period] &= ~touched[period]
-        self._write(rows, manifest, version)
+        self._write(rows, manifest, version, distinct_on)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit rows as the whole content of the table."""
@@ -169,18 +173,19 @@ class BucketedTable:
         with settings(self._spark, self._settings):
             return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kept: _Manifest, version: int) -> None:
+    def _write(
+        self, rows: DataFrame, kept: _Manifest, version: int, distinct_on: Sequence[str] = ()
+    ) -> None:
         earlier = _manifests(self._spark, self._path)
         number = f"{int(earlier[-1][1]) + 1 if earlier else 0:010d}"
         folder, written = f"data-{number}-{uuid.uuid4().hex[:8]}", Observation()
-        placed = (
-            rows.to(self._schema)
-            .where(self._live)
-            .select("*", *self._place(kept))
-            .hint("rebalance", "period", "bucket")
-            .observe(written, F.collect_set(F.struct("period", "bucket")).alias("parts"))
-            .sortWithinPartitions("period", "bucket", *self._sort_by)
-        )
+        placed = rows.to(self._schema).where(self._live).select("*", *self._place(kept))
+        if distinct_on:
+            placed = gather_distinct(placed, distinct_on, ["period", "bucket"], self._sort_by)
+        else:
+            placed = placed.hint("rebalance", "period", "bucket")
+        placed = placed.observe(written, F.collect_set(F.struct("period", "bucket")).alias("parts"))
+        placed = placed.sortWithinPartitions("period", "bucket", *self._sort_by)
         with settings(rows.sparkSession, self._settings):
             placed.write.partitionBy("period", "bucket").parquet(f"{self._path}/{folder}")
         current = {

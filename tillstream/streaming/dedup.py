@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import MINUTE, parse_timestamp
 from tillstream.schemas import USER_EVENT, USER_TOPIC
 from tillstream.session import cached
 from tillstream.sources.bucketed_table import BucketedTable
+from tillstream.sources.topics import MessageLog
 from tillstream.streaming.history import History
 from tillstream.streaming.job import TableJob
 
@@ -17,9 +19,14 @@ class DistinctUserEvents(TableJob):
     The output is its own memory. A repeat carries the timestamp of the original, so it is looked
     for only among the SHA-256 digests of that minute. Unlike a streaming ``dropDuplicates``, this
     holds no state for all of history and collapses a flood of copies before it is shuffled.
+
+    The first micro-batch, which takes the backlog, has nothing to look up. Its copies are dropped
+    in the shuffle that lays out the files. That takes a second scan, which does not pay for a
+    message log, whose payloads would be decoded twice.
     """
 
     topics = (USER_TOPIC,)
+    _follows_log = False
 
     def open_table(self, path: str) -> BucketedTable:
         schema = f"{USER_EVENT.toDDL()}, digest binary, time timestamp"
@@ -29,11 +36,18 @@ class DistinctUserEvents(TableJob):
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select(*USER_EVENT.names)
 
+    def follow(self, log: MessageLog, interval: str | None = None) -> StreamingQuery:
+        self._follows_log = True
+        return super().follow(log, interval)
+
     def absorb(self, batch: DataFrame, epoch: int) -> None:
         identity = {
             "digest": F.unhex(F.sha2(F.to_json(F.array(*USER_EVENT.names)), 256)),
             "time": F.coalesce(parse_timestamp(F.col("timestamp")), F.timestamp_micros(F.lit(0))),
         }
+        if epoch == 0 and not self._follows_log:
+            self.seen.remember(batch.withColumns(identity), epoch, distinct_on=USER_EVENT.names)
+            return
         events = batch.distinct().withColumns(identity)
         if epoch == 0:
             self.seen.remember(events, epoch)

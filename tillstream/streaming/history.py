@@ -63,9 +63,9 @@ class History:
                 self.remember(rows.where("is_new"), epoch)
                 yield rows
 
-    def remember(self, rows: DataFrame, epoch: int) -> None:
-        """Store the rows of a micro-batch."""
-        self.table.commit(rows.withColumn("slot", self._slot()), epoch)
+    def remember(self, rows: DataFrame, epoch: int, *, distinct_on: Sequence[str] = ()) -> None:
+        """Store the rows of a micro-batch, and only one of those that agree in ``distinct_on``."""
+        self.table.commit(rows.withColumn("slot", self._slot()), epoch, distinct_on=distinct_on)
 
     def context(self, rows: DataFrame, epoch: int) -> DataFrame:
         """The rows of earlier micro-batches that lie near these, which should be cached."""
