@@ -22,7 +22,7 @@ from tests.support import (
     rows,
     wire,
 )
-from tillstream.jobs import compaction, drifting_batches
+from tillstream.jobs import compaction, drifting_batches, transform
 from tillstream.jobs.adoption import adopt_gold
 from tillstream.jobs.refresh import refresh_dashboard
 from tillstream.jobs.transform import backfill, check_gold, transform_latest_batch
@@ -180,6 +180,27 @@ def test_a_restart_completes_a_batch_that_stopped_between_tables(stream_in, stor
     assert stored() == of_events("b1", u1=1, u2=1) | of_orders("b1", 1)
 
 
+def test_envelopes_are_parsed_before_the_two_facts_read_them(stream_in, monkeypatch):
+    is_parsed = []
+
+    def write_gold(facts, *where):
+        for fact in facts.values():
+            cache = fact._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+            is_parsed.append(cache.cacheBuilder().isCachedColumnBuffersLoaded())
+        return storage.write_gold(facts, *where)
+
+    monkeypatch.setattr(transform, "write_gold", write_gold)
+    stream_in(envelope("b1", event()), envelope("b1", order()))
+    assert is_parsed == [True, True]
+
+
+def test_repeated_envelopes_count_and_incomplete_ones_do_not(stream_in, stored):
+    records = [order(), event(), order(user_id=None), order(products=[]), event(browser=None)]
+    arrived = [envelope("b1", record) for record in records * 2]
+    stream_in(*arrived, *(arrived[0] | odd for odd in ({"data": None}, {"data": ""})))
+    assert stored() == of_orders("b1", 2) | of_events("b1", u1=2)
+
+
 def test_array_files_can_be_streamed_too(spark, tmp_path, landing, gold, stored):
     for consumer in ("c1", "c2"):
         land(landing, f"{consumer}/b1.json", array_file(event()))

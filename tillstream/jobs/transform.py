@@ -36,6 +36,8 @@ def load_envelopes(
         "batch_id", _trimmed("order", facts.ORDER_FIELDS), _trimmed("event", facts.EVENT_COLUMNS)
     )
     with cached(needed):
+        # Both facts are read at once, and each would parse the envelopes to fill an empty cache.
+        needed.select().write.save(format="noop", mode="append")
         orders, events = (needed.select("batch_id", f"{name}.*") for name in ("order", "event"))
         rows = {
             FACT_TRANSACTIONS: facts.fact_transactions(orders, "batch_id"),
