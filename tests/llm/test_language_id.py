@@ -7,6 +7,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.support import frame, odd_rows, ordered, prose
 from tillstream.llm import language_id
@@ -85,6 +86,31 @@ def test_sharded_branches_change_no_code_length(spark, samples, monkeypatch):
     assert ordered(predict_languages(frame(spark, [(1, None)]), split)) == [(1, "und", 0, None)]
 
 
+@pytest.mark.parametrize("broadcast", [MAX_ENTRIES, 400])
+def test_coding_usual_strings_ahead_changes_no_bit(spark, monkeypatch, broadcast):
+    models = train_language_models(frame(spark, TRAINING, LABELLED), max_entries=broadcast)
+    docs = frame(spark, [*odd_rows(), *(row[:2] for row in TRAINING)])
+
+    def predictions(cells):
+        monkeypatch.setattr(language_id, "_USUAL_CELLS", cells)
+        return Counter(predict_languages(docs, models).collect())
+
+    assert predictions(1) == predictions(100) == predictions(1 << 20)
+
+
+def test_tasks_walk_the_trees_only_for_unusual_strings(spark, monkeypatch):
+    models = train_language_models(frame(spark, TRAINING, LABELLED))
+    walked, code_lengths = spark.sparkContext.accumulator(0), language_id._code_lengths
+
+    def counted(grams, *model):
+        walked.add(len(grams) if TaskContext.get() else 0)
+        return code_lengths(grams, *model)
+
+    monkeypatch.setattr(language_id, "_code_lengths", counted)
+    predict_languages(frame(spark, [(1, TRAINING[0][1] + "#")]), models).collect()
+    assert walked.value == len(SYLLABLES)
+
+
 def test_trees_cut_to_their_bound_still_give_distributions(spark):
     models = train_language_models(frame(spark, TRAINING, LABELLED), max_entries=400)
     assert 200 < sum(len(followers[0]) for followers, _ in models.trees.values()) <= 400

op10_language_predictions: code the usual strings once per run

Symptom: Predicting languages took 265 CPU seconds per GB, 183 of them in Python.
Evidence: The prediction stage held 88 s of task time. A profile showed it walking each language's tree for much the same strings in every block, and renumbering every byte to sort those strings.
Fix: The same coder works out a bounded table of the most usual strings once; tasks look those up, and sort and walk the trees only for the rest.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 483 -> 408 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 78 -> 78 MB; at 6 GB of input CPU 3187 -> 2363 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 300 -> 298 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -7,7 +7,8 @@ shorter context is tried, without the bytes already ruled out. Escapes follow me
 
 The trunks of the trees, a bounded number of frequent contexts, are broadcast and code nearly every
 byte on the spot. The rare branches lie in sharded tables, and only the bytes that may need them are
-shuffled. No context is left out, so code lengths are exact for a corpus of any size.
+shuffled. No context is left out, so code lengths are exact for a corpus of any size. The most usual
+strings would be coded again in every block of text, so they are coded once and broadcast too.
 
 A string of bytes is held as an integer: a leading 1, followed by the bytes.
 """
@@ -49,6 +50,9 @@ _SHARD_CELLS = 1 << 20
 _PART_CELLS = 1 << 18
 _BATCHES_TOGETHER = 32
 
+# Strings times languages: the most code lengths that are broadcast beside the trunks.
+_USUAL_CELLS = 1 << 20
+
 _PARTS = "origin long, doc_ids array<long>, packed binary"
 _PREDICTIONS = "doc_id long, lang_pred string, score double, code_bits double"
 
@@ -133,8 +137,10 @@ def predict_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     names = sorted(models.trees)
     trees = [models.trees[name] for name in names]
     frequent = np.unique(np.hstack([keys for _, (keys, _) in trees])) if models.shards else None
+    usual = _usual_strings(trees, models.order)
+    lengths = [np.append(_code_lengths(usual.values, *tree, models.order), 0) for tree in trees]
     shared = docs.sparkSession.sparkContext.broadcast(
-        (models.order, np.array(names or [UNDETERMINED], object), trees, frequent)
+        (models.order, np.array(names or [UNDETERMINED], object), trees, frequent, usual, lengths)
     )
 
     def coder() -> _Coder:
@@ -165,6 +171,14 @@ def _frequent_contexts(entries: DataFrame, max_entries: int) -> DataFrame:
     return contexts.where(F.col("count") > threshold).select("context")
 
 
+def _usual_strings(trees: list[_Tree], order: int) -> pd.Index:
+    """A bounded number of the trunks' longest strings: those seen most often in all languages."""
+    if not trees:
+        return pd.Index([], np.int64)
+    counts = [pd.Series(n[0, :-1], grams)[grams >= 256 ** (order + 1)] for (grams, n), _ in trees]
+    return pd.concat(counts).groupby(level=0).sum().nlargest(_strings(_USUAL_CELLS, trees)).index
+
+
 def _branches(rare: DataFrame, entries: DataFrame, langs: list[str], shards: int) -> DataFrame:
     """The rare entries as the stored, sharded tables ``followers`` and ``contexts``."""
 
@@ -188,6 +202,8 @@ def _branches(rare: DataFrame, entries: DataFrame, langs: list[str], shards: int
 class _Coder(NamedTuple):
     """What tasks do with the broadcast trunks. ``frequent`` is None if those are the whole trees.
 
+    ``usual_lengths`` has each language's bits for the ``usual`` strings, and a last 0 for others.
+
     A part holds bits spent on each text of one block, its ``origin``, and a bounded number of that
     block's bytes which wait for the branches.
     """
@@ -196,6 +212,8 @@ class _Coder(NamedTuple):
     names: np.ndarray
     trees: list[_Tree]
     frequent: np.ndarray | None
+    usual: pd.Index
+    usual_lengths: list[np.ndarray]
 
     def predict(self, batches: _Batches) -> _Batches:
         for doc_ids, bits, _ in self._coded(batches):
@@ -237,16 +255,26 @@ class _Coder(NamedTuple):
         for block in text_blocks(batches, _SLICE_BYTES * 7 // 8):
             bits, waiting = np.zeros((len(self.names), len(block))), [np.empty((2, 0), np.int64)]
             for grams, offsets in _grams(block["text"], self.order):
-                places, distinct = pd.factorize(grams, sort=True)
-                is_settled, lengths = self._is_frequent(distinct >> 8), np.zeros(len(distinct))
-                rows = np.flatnonzero(np.diff(offsets))
-                for own, tree in zip(bits, self.trees):
-                    lengths[is_settled] = _code_lengths(distinct[is_settled], *tree, self.order)
-                    own[rows] += np.add.reduceat(lengths.take(places), offsets[rows])
-                left = np.flatnonzero(~is_settled[places])
+                left = self._add_bits(bits, grams, offsets)
                 waiting.append([np.searchsorted(offsets, left, "right") - 1, grams[left]])
             yield block["doc_id"], bits, np.hstack(waiting)
 
+    def _add_bits(self, bits: np.ndarray, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Add what the trunks settle of a slice to ``bits``; return the places of the rest."""
+        places, distinct = pd.factorize(grams, size_hint=1)
+        in_usual = self.usual.get_indexer(distinct)
+        is_settled, others = in_usual >= 0, np.flatnonzero(in_usual < 0)
+        # The trunks are searched faster in ascending order.
+        others = others[distinct[others].argsort()]
+        uncoded = others[self._is_frequent(distinct[others] >> 8)]
+        is_settled[uncoded] = True
+        rows = np.flatnonzero(np.diff(offsets))
+        for own, tree, usual_lengths in zip(bits, self.trees, self.usual_lengths):
+            lengths = usual_lengths[in_usual]
+            lengths[uncoded] = _code_lengths(distinct[uncoded], *tree, self.order)
+            own[rows] += np.add.reduceat(lengths.take(places), offsets[rows])
+        return np.flatnonzero(~is_settled[places])
+
     def _is_frequent(self, contexts: np.ndarray) -> np.ndarray:
         if self.frequent is None:
             return np.ones(len(contexts), bool)
